@@ -6,6 +6,9 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+TIME_TYPES = (TimestampNTZType, TimestampType, DateType)
 
 EPOCH = datetime(1970, 1, 1)
 MILLIS_PER_DAY = 86_400_000

@@ -23,7 +23,7 @@ from rowtide.operators import cursors
 from rowtide.operators.detect import in_window
 from rowtide.operators.frames import union_all
 from rowtide.plans import catchup
-from rowtide.plans.preview import fix_edge_windows
+from rowtide.plans.preview import fix_edge_windows, fix_whole_table
 from rowtide.windows import ChildWindow, edge_cursors
 
 RESTORE_POINT = datetime(2025, 1, 25)
@@ -101,5 +101,5 @@ def edge_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep of the payments over the next day's hourly runs, with the rows each will find."""
     billing = Billing(spark, data_dir)
-    first = billing.windows(billing.capped(PAYMENT))[PAYMENT.name]
+    first = fix_whole_table(billing.capped(PAYMENT), billing, billing.read("keylog"), RUN_TIME)
     return catchup.sweep_advance(billing.read(PAYMENT.name), first, timedelta(hours=1), runs=24)

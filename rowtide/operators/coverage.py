@@ -1,8 +1,8 @@
 """How well key cursors have covered the source rows.
 
 Each question here is a range join: rows against larger keys, against checkpoints or against
-windows. All are answered by laying the rows out in key order and carrying one running value
-along them, so their cost stays linear however many ranges overlap.
+windows. All are answered with running values along the keys instead of pairs of rows, so their
+cost stays linear.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from rowtide.operators.frames import union_all
 from rowtide.operators.health import cursor_timelines
 from rowtide.operators.ordered import OrderedGroups, earlier_rows, later_rows, previous_row
 from rowtide.operators.profile import Tables, table_name
+from rowtide.operators.ranges import least_ahead
 from rowtide.spec import TableSpec
 from rowtide.store.folders import materialize
 
@@ -42,18 +43,12 @@ def load_latency(tables: Tables, created: str, history: DataFrame) -> DataFrame:
     ``n_pending`` rows are not covered yet, and ``n_passed`` were covered before they existed.
     The waits are those of the ``n_covered`` others.
     """
-    commits = _commits(tables, created)
     checkpoints = (
         _key_history(tables, history)
         .groupBy("table_name", F.col("cursor_value").alias("key_value"))
-        .agg(F.min("date_created").alias("saved_at"))
-    )
-    # A row has no saved_at, so it sorts before a checkpoint at its own key, which covers it.
-    in_key_order = OrderedGroups.cut_all(commits, ["table_name"], ["key_value", "saved_at"])
-    covered = in_key_order.annotate(
-        union_all([commits, checkpoints]), covered_at=later_rows(F.min, F.col("saved_at"))
+        .agg(F.min("date_created").alias("covered_at"))
     )
-    waits = covered.where("saved_at IS NULL").select(
+    waits = least_ahead(_commits(tables, created), checkpoints).select(
         "table_name",
         F.col("date_created").cast("date").alias("created_on"),
         seconds_between(F.col("date_created"), F.col("covered_at")).alias("wait"),
@@ -86,18 +81,23 @@ def reconcile_windows(tables: Tables, history: DataFrame, audit: DataFrame) -> D
         ]
     ).where(in_any_window)
     keys = sightings.groupBy("table_name", "key_value").agg(
-        F.expr("int(bool_or(in_source)) AS n_source"),
-        F.expr("int(bool_and(in_source)) AS n_unaudited"),
-        F.expr("int(NOT bool_or(in_source)) AS n_vanished"),
+        F.bool_or("in_source").alias("in_source"), F.bool_and("in_source").alias("only_there")
+    )
+
+    # Keys are counted between neighbouring bounds. A window's count is then the running count
+    # at its hi minus that at its lo, however many windows overlap.
+    bounds = windows.selectExpr("*", "stack(2, lo, -1, hi, 1) AS (bound, sign)")
+    milestones = bounds.selectExpr("table_name", "bound AS key_value", "bound").distinct()
+    stretches = least_ahead(keys, milestones).groupBy("table_name", "bound")
+    counted = stretches.agg(
+        F.expr("count_if(in_source) AS n_source"),
+        F.expr("count_if(only_there) AS n_unaudited"),
+        F.expr("count_if(NOT in_source) AS n_vanished"),
     )
-    counts = keys.columns[2:]
-
-    # A window's count is the running count at hi minus that at lo. Keys have no saved_at, so
-    # each sorts before the bounds that equal it.
-    bounds = windows.selectExpr("*", "stack(2, lo, -1, hi, 1) AS (key_value, sign)")
-    in_key_order = OrderedGroups.cut_all(sightings, ["table_name"], ["key_value", "saved_at"])
-    running = in_key_order.annotate(
-        union_all([keys, bounds]), **{name: earlier_rows(F.sum, F.col(name)) for name in counts}
+    counts = counted.columns[2:]
+    # Counts have no saved_at, so they sort before the windows that end at their bound.
+    running = OrderedGroups.cut_hot(bounds, ["table_name"], ["bound", "saved_at"]).annotate(
+        union_all([counted, bounds]), **{name: earlier_rows(F.sum, F.col(name)) for name in counts}
     )
     return (
         running.where("saved_at IS NOT NULL")

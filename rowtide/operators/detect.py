@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import any_of, field_named, is_true, quoted
-from rowtide.functions.times import MAX_MILLIS, MILLIS_PER_DAY, from_millis
+from rowtide.functions.times import MAX_MILLIS, MILLIS_PER_DAY, TIME_TYPES, from_millis
 from rowtide.operators.frames import BROADCAST_BYTES, BROADCAST_ROW_BYTES, union_all
 from rowtide.spec import TableSpec
 from rowtide.store.folders import materialize
@@ -20,16 +20,9 @@ from rowtide.windows import LOWEST_CURSOR, ChildWindow, TableWindows, Window
 
 Reader = Callable[[str], DataFrame]
 
-_TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 _NUMERIC_KEY_BYTES = 16
 
 
-def updates_are_times(rows: DataFrame, table: TableSpec) -> bool:
-    """Whether the table's update column holds times, going by its type and not its name."""
-    column = table.update_column
-    return bool(column) and isinstance(field_named(rows.schema, column).dataType, _TIME_TYPES)
-
-
 def in_window(rows: DataFrame, column: str, window: Window) -> Column:
     """Whether a key, version or time column lies in a window of cursor values.
 
@@ -58,9 +51,8 @@ def updated_rows(rows: DataFrame, windows: TableWindows) -> DataFrame:
 
 def is_updated(rows: DataFrame, windows: TableWindows) -> Column:
     """Whether a row is edited, and either loaded before or in this run's slice of the sweep."""
-    searched = windows.sweep or Window(None, windows.keys.lo)
     edited = in_window(rows, windows.table.update_column, windows.updates)
-    return in_window(rows, windows.table.key, searched) & edited
+    return in_window(rows, windows.table.key, windows.searched) & edited
 
 
 def own_detectors(rows: DataFrame, windows: TableWindows) -> dict[str, Column]:
@@ -182,7 +174,7 @@ def _provably_few(fks_by_child: dict[ChildWindow, list[str]]) -> bool:
 
 def _bound(cursor: int, kind: T.DataType) -> Column:
     """A cursor value as a literal of the column's own type."""
-    if not isinstance(kind, _TIME_TYPES):
+    if not isinstance(kind, TIME_TYPES):
         return F.lit(cursor)
     millis = max(-MAX_MILLIS, min(cursor, MAX_MILLIS))
     if isinstance(kind, T.DateType):

@@ -127,7 +127,9 @@ class OrderedGroups:
         if not self.cuts:
             return rows.withColumns(windows(self.by, self.order))
 
-        sliced = self._with_slice(rows)
+        sliced = with_bucket(rows, _position(rows, self.order[0]), self.cuts, "_slice")
+        if self.is_hot is not None:
+            sliced = sliced.withColumn("_slice", F.when(self.is_hot, F.col("_slice")))
         padding = (
             sliced.where("_slice IS NOT NULL")
             .groupBy(*self.by, "_slice")
@@ -138,21 +140,20 @@ class OrderedGroups:
         return (
             sliced.withColumn("_side", F.lit(0))
             .unionByName(padding, allowMissingColumns=True)
+            .repartition(*self.by, "_slice")
             .withColumns(windows([*self.by, "_slice"], ["_side", *self.order]))
             .where("_side = 0")
             .drop("_slice", "_side")
         )
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        position = F.coalesce(_position(rows, self.order[0]), F.lit(-math.inf))
-        splits = [-math.inf, *self.cuts, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket")
-        number = F.col("_bucket").cast("int")
-        return (
-            bucketizer.transform(rows.withColumn("_position", position))
-            .withColumn("_slice", number if self.is_hot is None else F.when(self.is_hot, number))
-            .drop("_position", "_bucket")
-        )
+
+def with_bucket(rows: DataFrame, position: Column, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of cuts at or below a position, found by binary search. Null gives 0."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    located = rows.withColumn("_position", F.coalesce(position.cast("double"), F.lit(-math.inf)))
+    buckets = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol=name)
+    return buckets.transform(located).withColumn(name, F.col(name).cast("int")).drop("_position")
 
 
 def _position(rows: DataFrame, column: str) -> Column:

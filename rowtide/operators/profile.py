@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rowtide.functions.columns import quoted
-from rowtide.functions.times import whole_seconds_between
-from rowtide.operators.detect import updates_are_times
+from rowtide.functions.columns import field_named, quoted
+from rowtide.functions.times import TIME_TYPES, whole_seconds_between
 from rowtide.operators.frames import union_all
 from rowtide.spec import TableSpec
 
@@ -33,6 +32,13 @@ def table_name(table: TableSpec) -> Column:
     return F.lit(table.name).alias("table_name")
 
 
+def version_column(rows: DataFrame, table: TableSpec) -> str | None:
+    """The table's update column, unless it holds times. Its type decides, never its name."""
+    column = table.update_column
+    is_time = column and isinstance(field_named(rows.schema, column).dataType, TIME_TYPES)
+    return None if is_time else column
+
+
 def high_water_marks(tables: Tables) -> DataFrame:
     """Each table's ``key_column``, ``min_key``, ``max_key`` and ``max_version``.
 
@@ -40,15 +46,14 @@ def high_water_marks(tables: Tables) -> DataFrame:
     """
 
     def marks(table: TableSpec, rows: DataFrame) -> DataFrame:
-        timed = updates_are_times(rows, table)
-        version = quoted(table.update_column) if table.update_column and not timed else "NULL"
+        version = version_column(rows, table)
         return rows.agg(
             table_name(table),
             F.lit(table.key).alias("key_column"),
-            F.expr(f"CAST(min({quoted(table.key)}) AS BIGINT) AS min_key"),
-            F.expr(f"CAST(max({quoted(table.key)}) AS BIGINT) AS max_key"),
-            F.expr(f"max(CAST({version} AS BIGINT)) AS max_version"),
-            F.lit(timed).alias("updates_are_times"),
+            F.min(quoted(table.key)).cast("long").alias("min_key"),
+            F.max(quoted(table.key)).cast("long").alias("max_key"),
+            F.max(quoted(version) if version else F.lit(None)).cast("long").alias("max_version"),
+            F.lit(version != table.update_column).alias("updates_are_times"),
         )
 
     return union_all(marks(table, rows) for table, rows in tables.items())

@@ -6,6 +6,7 @@ Touched rows carry ``hops``: the fewest steps that lead to them from a changed r
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +33,19 @@ def follow_chains(touched: DataFrame, table: DataFrame, key: str, link: str) ->
     Chains may be of any length and may be cycles. Each pass doubles how far a link reaches, so
     a chain of n rows takes about log2(n) passes instead of n.
     """
-    spark = table.sparkSession
-    links = table.select(F.col(key).alias("start"), F.col(link).alias("end"))
-    links = links.join(table.select(F.col(key).alias("end")), "end", "left_semi")
-    reached = touched.select(F.col(key).alias("start"), "hops", F.lit(True).alias("improved"))
-    stride = 1
-    while True:
-        reached, links = concurrently(spark, (partial(materialize, f) for f in (reached, links)))
+    spark, start = table.sparkSession, F.col(key).alias("start")
+
+    def stored(*frames: DataFrame) -> list[DataFrame]:
+        return concurrently(spark, (partial(materialize, frame) for frame in frames))
+
+    links = table.select(start, F.col(link).alias("end")).where("start <> end")
+    reached, links = stored(touched.select(start, "hops"), links)
+    for stride in (2**doublings for doublings in count()):
+        reached, links = stored(_advance(reached, links, stride), _doubled(links))
         if reached.where("improved").isEmpty():
-            return reached.select(F.col("start").alias(key), "hops")
-        reached, links = _advance(reached, links, stride), _doubled(links)
-        stride *= 2
+            break
+    # A link may lead to a row that no longer exists, and ends there.
+    return reached.select(F.col("start").alias(key), "hops").join(table.select(key), key)
 
 
 def _advance(reached: DataFrame, links: DataFrame, stride: int) -> DataFrame:

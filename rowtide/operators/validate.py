@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from rowtide.functions.text import repaired
 # A load fails when its rejected rows reach this number, so nine are tolerated.
 REJECT_LIMIT = 10
 
+_TEXT = T.StringType()
+
 
 @dataclass(frozen=True)
 class CheckedRows:
@@ -37,14 +39,13 @@ def align_to_target(rows: DataFrame, target: T.StructType) -> DataFrame:
 
     A column that the destination lacks is an error. Those that only it has are left to it.
     """
-    given = {field_named(target, name).name: name for name in rows.columns}
-    return rows.select(
-        *(
-            F.col(quoted(given[field.name])).cast(field.dataType).alias(field.name)
-            for field in target
-            if field.name in given
-        )
-    )
+    given = {field_named(target, column.name).name: column for column in rows.schema}
+
+    def aligned(column: T.StructField, wanted: T.StructField) -> Column:
+        value = F.col(quoted(column.name))
+        return value if _same(column, wanted) else value.cast(wanted.dataType).alias(wanted.name)
+
+    return rows.select(*(aligned(given[f.name], f) for f in target if f.name in given))
 
 
 def check_rows(
@@ -56,33 +57,30 @@ def check_rows(
     """Convert rows to a destination's types, rejecting each that has an unconvertible value.
 
     Text is repaired first, in the columns of ``text_widths`` and in binary columns bound for
-    text columns. Nulls always pass. Without a ``target`` the columns keep their types.
+    text columns. Nulls always pass. Without a ``target`` the other columns keep their types.
     """
     widths = {field_named(rows.schema, c).name: w for c, w in (text_widths or {}).items()}
-    converted, bad = [], {}
+    target = target or T.StructType(
+        [T.StructField(c.name, _TEXT if c.name in widths else c.dataType) for c in rows.schema]
+    )
+    converted, bad = {}, {}
     for column in rows.schema:
-        name, kind = column.name, column.dataType
-        default = T.StructField(name, T.StringType() if name in widths else kind)
-        wanted = default if target is None else field_named(target, name)
-        is_raw_text = isinstance(kind, T.BinaryType) and isinstance(wanted.dataType, T.StringType)
-        needs_repair = is_raw_text or name in widths
-        if not needs_repair and (name, kind) == (wanted.name, wanted.dataType):
-            if always_fits(kind, wanted):
-                converted.append(quoted(name))
-                continue
+        name, kind, wanted = column.name, column.dataType, field_named(target, column.name)
+        needs_repair = name in widths or (kind, wanted.dataType) == (T.BinaryType(), _TEXT)
+        if not needs_repair and _same(column, wanted) and always_fits(kind, wanted):
+            continue
         value = F.col(quoted(name))
         if needs_repair:
-            value, kind = repaired(value, charset, widths.get(name)), T.StringType()
-        result = try_convert(value, kind, wanted)
-        converted.append(result.alias(wanted.name))
+            value, kind = repaired(value, charset, widths.get(name)), _TEXT
+        converted[name] = try_convert(value, kind, wanted)
         if not always_fits(kind, wanted):
-            bad[name] = value.isNotNull() & result.isNull()
+            bad[name] = value.isNotNull() & converted[name].isNull()
 
     is_bad = any_of(bad.values())
-    flags = {f"bad_{name}": condition for name, condition in bad.items()}
+    names = [field_named(target, name).name for name in rows.columns]
     return CheckedRows(
-        accepted=rows.where(~is_bad).select(*converted),
-        rejected=rows.where(is_bad).withColumns(flags),
+        accepted=rows.where(~is_bad).withColumns(converted).toDF(*names),
+        rejected=rows.where(is_bad).withColumns({f"bad_{name}": bad[name] for name in bad}),
         checked=tuple(bad),
     )
 
@@ -100,3 +98,7 @@ def reject_bad_rows(
     rejected = check_rows(rows, target).rejected
     counted = rejected.join(batch_rejects(rejected, batch, limit), batch, "left")
     return counted.select(*map(quoted, rejected.columns), "batch_rejects", "batch_failed")
+
+
+def _same(column: T.StructField, wanted: T.StructField) -> bool:
+    return (column.name, column.dataType) == (wanted.name, wanted.dataType)

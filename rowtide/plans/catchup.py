@@ -1,6 +1,6 @@
 """Working through a capped table in bounded runs: its first load, and sweeps for edits.
 
-Every run takes its position from the state store, so the work can stop after any run and be
+Every run saves its position in the state store, so the work can stop after any run and be
 taken up again by another process.
 """
 
@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from rowtide.errors import DefinitionError
 from rowtide.operators.detect import is_updated
-from rowtide.plans.preview import fix_windows
+from rowtide.plans.preview import fix_whole_table
 from rowtide.plans.sync import Load, Sync
 from rowtide.session import small_frame
-from rowtide.spec import Definitions
-from rowtide.store.state import read_checkpoints
-from rowtide.windows import LOWEST_CURSOR, Checkpoint, TableWindows, Window, own_windows
+from rowtide.windows import LOWEST_CURSOR, TableWindows, Window
 
 _SWEEP_RUNS = (
     "run_no int, restarted boolean, key_lo bigint, key_hi bigint, update_lo bigint,"
@@ -33,8 +31,7 @@ def capped_backfill(sync: Sync, name: str, as_of: datetime) -> Iterator[Load]:
     windows = _windows_alone(sync, name, as_of)
     while not windows.keys.is_empty:
         yield sync.load(windows)
-        saved = read_checkpoints(sync.state.history.read(), Definitions([windows.table]))[name]
-        windows = own_windows(windows.table, windows.marks, saved, windows.as_of)
+        windows = windows.following(windows.as_of)
 
 
 def start_sweep(sync: Sync, name: str, as_of: datetime) -> None:
@@ -72,9 +69,7 @@ def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs:
         return small_frame(rows.sparkSession, [], _SWEEP_RUNS)
     coming = [first]
     while len(coming) < runs:
-        saved = Checkpoint(coming[-1].next_cursors())
-        as_of = coming[-1].as_of + every // timedelta(milliseconds=1)
-        coming.append(own_windows(first.table, first.marks, saved, as_of))
+        coming.append(coming[-1].following(coming[-1].as_of + every // timedelta(milliseconds=1)))
     counts = rows.agg(*(F.count_if(is_updated(rows, run)) for run in coming)).first()
     report = [
         (number, run.restarted, run.sweep.lo, run.sweep.hi, run.updates.lo, run.updates.hi, n_rows)
@@ -84,8 +79,7 @@ def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs:
 
 
 def _windows_alone(sync: Sync, name: str, as_of: datetime) -> TableWindows:
-    alone = Definitions([sync.definitions[name]])
-    return fix_windows(alone, sync.source, sync.state.history.read(), as_of)[name]
+    return fix_whole_table(sync.definitions[name], sync.source, sync.state.history.read(), as_of)
 
 
 def _sweep_windows(sync: Sync, name: str, as_of: datetime) -> TableWindows:

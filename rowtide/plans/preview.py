@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.errors import DefinitionError
 from rowtide.functions.times import to_millis
 from rowtide.operators.frames import union_all
 from rowtide.operators.profile import table_name
@@ -17,7 +18,16 @@ from rowtide.sources.custom import custom_marks, custom_query_extract
 from rowtide.sources.tables import Source
 from rowtide.spec import Definitions, TableSpec
 from rowtide.store.state import read_checkpoints
-from rowtide.windows import ChildWindow, Marks, TableWindows, child_windows, run_windows
+from rowtide.windows import (
+    ChildWindow,
+    Floor,
+    Marks,
+    TableWindows,
+    child_windows,
+    floors,
+    own_windows,
+    run_windows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +39,8 @@ def fix_windows(
 
     Rows that arrive afterwards lie beyond these bounds and are left to the next run.
     """
-    marks, checkpoints = concurrently(
-        source.spark,
-        [lambda: _marks(definitions, source), lambda: read_checkpoints(history, definitions)],
-    )
+    checkpoints = read_checkpoints(history, definitions)
+    marks = _marks(definitions, source, floors(definitions, checkpoints))
     return run_windows(definitions, marks, checkpoints, to_millis(as_of))
 
 
@@ -41,12 +49,23 @@ def fix_edge_windows(
 ) -> dict[str, tuple[ChildWindow, ...]]:
     """The windows of just the edges, by parent. Only the children are measured."""
     children = {definitions[edge.child] for edge in definitions.edges}
+    checkpoints = read_checkpoints(history, definitions)
+    marks = _marks(children, source, floors(definitions, checkpoints))
+    parents = dict.fromkeys(edge.parent for edge in definitions.edges)
+    return {name: child_windows(definitions, name, marks, checkpoints) for name in parents}
+
+
+def fix_whole_table(
+    table: TableSpec, source: Source, history: DataFrame, as_of: datetime
+) -> TableWindows:
+    """One table's own windows, with both its ends measured, so that later runs can follow on."""
+    if table.is_incomplete:
+        raise DefinitionError(f"{table.name} has only one of query and key_query")
     marks, checkpoints = concurrently(
         source.spark,
-        [lambda: _marks(children, source), lambda: read_checkpoints(history, definitions)],
+        [lambda: _marks([table], source, {}), lambda: read_checkpoints(history, Definitions([table]))],
     )
-    parents = dict.fromkeys(edge.parent for edge in definitions.edges)
-    return {name: child_windows(definitions, name, marks, checkpoints) for name in parents}
+    return own_windows(table, marks[table.name], checkpoints[table.name], to_millis(as_of))
 
 
 def extract(source: Source, windows: TableWindows) -> DataFrame:
@@ -75,7 +94,9 @@ def extract_count(source: Source, windows: Iterable[TableWindows]) -> DataFrame:
     return union_all(counts or [small_frame(source.spark, [], "table_name string, n_rows bigint")])
 
 
-def _marks(tables: Iterable[TableSpec], source: Source) -> dict[str, Marks]:
+def _marks(
+    tables: Iterable[TableSpec], source: Source, known: Mapping[str, Floor]
+) -> dict[str, Marks]:
     standard, marks = [], {}
     for table in tables:
         if table.is_incomplete:
@@ -84,4 +105,4 @@ def _marks(tables: Iterable[TableSpec], source: Source) -> dict[str, Marks]:
             marks[table.name] = custom_marks(source, table)
         else:
             standard.append(table)
-    return marks | source.marks(standard)
+    return marks | source.marks(standard, known)

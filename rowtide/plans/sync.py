@@ -93,12 +93,17 @@ class Sync:
         with ExitStack() as copies:
             rows, rows_rejected = self._accepted_rows(windows, copies)
             loaded = self.sink.load(table, rows, self._load_id(windows))
-            audit = [partial(self.state.record_audit, table, loaded, windows.as_of)] * self.audit
-            rows_loaded, *_ = concurrently(self.source.spark, [loaded.count, *audit])
-        self.state.save({table.name: windows.next_cursors()}, windows.save_time)
+            commit = partial(self._commit, windows, loaded)
+            rows_loaded, _ = concurrently(self.source.spark, [loaded.count, commit])
         log.info("%s: %d rows loaded, %d rejected", table.name, rows_loaded, rows_rejected)
         return Load(windows, rows_loaded, rows_rejected)
 
+    def _commit(self, windows: TableWindows, loaded: DataFrame) -> None:
+        """Audit first, so that no cursor ever passes rows that have no record of their load."""
+        if self.audit:
+            self.state.record_audit(windows.table, loaded, windows.as_of)
+        self.state.save({windows.table.name: windows.next_cursors()}, windows.save_time)
+
     def _accepted_rows(self, windows: TableWindows, copies: ExitStack) -> tuple[DataFrame, int]:
         """The changed rows in the destination's types, and how many could not take them.
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.times import timestamp
 from rowtide.operators import detect
-from rowtide.operators.profile import high_water_marks
+from rowtide.sources.marks import measure
 from rowtide.spec import TableSpec, strip_schema
-from rowtide.windows import Marks, TableWindows
+from rowtide.windows import Floor, Marks, TableWindows
 
 Parameters = Mapping[str, int | Decimal | datetime]
 
@@ -29,15 +29,11 @@ class Source(ABC):
     def read(self, name: str) -> DataFrame:
         """All rows of a table as it is now."""
 
-    def marks(self, tables: Sequence[TableSpec]) -> dict[str, Marks]:
-        """How far each table reaches, from one job that returns a row per table."""
-        frames = {table: self.read(table.name) for table in tables}
-        if not frames:
-            return {}
-        return {
-            row.table_name: Marks(row.min_key, row.max_key, row.max_version, row.updates_are_times)
-            for row in high_water_marks(frames).collect()
-        }
+    def marks(
+        self, tables: Sequence[TableSpec], floors: Mapping[str, Floor] | None = None
+    ) -> dict[str, Marks]:
+        """How far each table reaches. For one with a floor, ``min_key`` may be left out."""
+        return measure({table: self.read(table.name) for table in tables}, floors or {})
 
     def changes(self, windows: TableWindows) -> DataFrame:
         """The rows that the windows select, each once."""

@@ -56,6 +56,11 @@ class TableSpec:
         """Whether only one of the two SQL texts is given, so that runs skip the table."""
         return bool(self.query) != bool(self.key_query)
 
+    @property
+    def is_swept(self) -> bool:
+        """Whether edits are searched for one slice of keys per run."""
+        return bool(self.cap and self.update_column)
+
     @property
     def frozen_cursor(self) -> str:
         """Name of the cursor that holds the upper bound of the update window."""

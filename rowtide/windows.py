@@ -7,6 +7,7 @@ and versions are taken as they are, and times as epoch milliseconds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -31,7 +32,10 @@ class Window:
 
 @dataclass(frozen=True)
 class Marks:
-    """How far a source table reaches at the start of a run."""
+    """How far a source table reaches at the start of a run.
+
+    ``min_key`` is None where only the end of the table was measured; see :class:`Floor`.
+    """
 
     min_key: int | None = None
     max_key: int | None = None
@@ -53,6 +57,18 @@ class Marks:
         return None if self.is_empty else -((self.start - self.max_key) // runs)
 
 
+@dataclass(frozen=True)
+class Floor:
+    """The key and update cursor that a table had reached at its last run.
+
+    Its new marks nearly always lie at or above them, so a source can look there first and skip
+    all older files.
+    """
+
+    key: int
+    update: int | None
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     """A table's current cursors, and when the latest was saved, in epoch milliseconds."""
@@ -99,6 +115,11 @@ class TableWindows:
         """Where a fresh update window ends. Times end at the clock, as rows may be misdated."""
         return self.as_of if self.marks.updates_are_times else self.marks.max_version
 
+    @property
+    def searched(self) -> Window:
+        """The keys in which edits are looked for."""
+        return self.sweep or Window(None, self.keys.lo)
+
     @property
     def is_full_load(self) -> bool:
         """Whether every row counts as new."""
@@ -138,12 +159,35 @@ class TableWindows:
             cursors[self.table.frozen_cursor] = self.updates.hi
         return cursors | edge_cursors(self.children)
 
+    def following(self, as_of: int) -> TableWindows:
+        """The table's own windows in the run after this one, if its marks stay as they are."""
+        saved = Checkpoint({**self.checkpoint.cursors, **self.next_cursors()}, self.save_time)
+        return own_windows(self.table, self.marks, saved, as_of)
+
     def without_idle_edges(self) -> TableWindows:
         """The same changes for less work: without edges that can add no row."""
         busy = tuple(child for child in self.children if not child.keys.is_empty)
         return replace(self, children=() if self.is_full_load else busy)
 
 
+def floors(definitions: Definitions, checkpoints: Mapping[str, Checkpoint]) -> dict[str, Floor]:
+    """The floor of each table in which no window of the next run can start at the first key."""
+    unread = {
+        edge.child
+        for edge in definitions.edges
+        if definitions[edge.child].edge_cursor not in checkpoints[edge.parent].cursors
+    }
+    found = {}
+    for table in definitions:
+        saved = checkpoints[table.name].cursors
+        if table.key not in saved or table.name in unread:
+            continue
+        if table.is_swept and saved.get(table.sweep_cursor, math.inf) > saved[table.key]:
+            continue
+        found[table.name] = Floor(saved[table.key], saved.get(table.update_column))
+    return found
+
+
 def run_windows(
     definitions: Definitions,
     marks: Mapping[str, Marks],
@@ -193,7 +237,7 @@ def own_windows(table: TableSpec, marks: Marks, checkpoint: Checkpoint, as_of: i
     windows = TableWindows(table, marks, checkpoint, as_of, keys)
     if not table.update_column:
         return windows
-    if table.cap:
+    if table.is_swept:
         return _with_sweep(windows)
     lo, hi = checkpoint.cursors.get(table.update_column), windows.newest_update
     return replace(windows, updates=Window(lo, lo if hi is None else hi))

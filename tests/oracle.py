@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.session import concurrently
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -19,13 +23,24 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def assert_job_matches_sql(
+    spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], sql: str, data_dirs: list[str]
+) -> None:
+    """Run a job on several folders side by side, and compare each result."""
+
+    def check(data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    concurrently(spark, (partial(check, data_dir) for data_dir in data_dirs))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same columns in the same order and types, and the same rows as often, in any order."""
     actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     got, wanted = _rows(actual), _rows(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+    assert not surplus and not missing, f"{data_dir}: surplus {surplus[:3]}, missing {missing[:3]}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
