@@ -127,12 +127,18 @@ class StateStore:
         if added is None:
             self.current.rewrite(lambda _: cursors.current_cursors(self.history.read()), latest)
         else:
-            candidates = cursors.as_current(added)
-            self.current.fold(candidates, cursors.CURSOR, cursors.combine_current, latest)
+            self._fold_into_current(added, latest)
 
     def prune(self, since: datetime) -> DataFrame:
         """Drop history up to ``since``, except each cursor's current row; return what is left."""
-        return self.history.rewrite(lambda history: cursors.pruned(history, since))
+        has_current = self.current.version().number > 0
+        if has_current:
+            self.refresh_current()
+        kept = self.history.rewrite(lambda history: cursors.pruned(history, since))
+        if has_current:
+            # Folding, unlike a rebuild, keeps the times of first saves that are now pruned.
+            self._fold_into_current(kept, str(self.history.version().base))
+        return kept
 
     def rewind(self, restore_point: datetime) -> DataFrame:
         """Make the next runs resume from the restore point, and report what was undone."""
@@ -142,5 +148,9 @@ class StateStore:
             self.refresh_current()
         return report
 
+    def _fold_into_current(self, history: DataFrame, version: str) -> None:
+        candidates = cursors.as_current(history)
+        self.current.fold(candidates, cursors.CURSOR, cursors.combine_current, version)
+
     def _table(self, name: str, schema: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", StructType.fromDDL(schema))

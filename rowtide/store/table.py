@@ -188,6 +188,15 @@ class StoredTable:
                 return rows_with_keys(self.read(), keys)
         return self.read()
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need, for housekeeping to remove.
+
+        Older readers and a write under way may still be using them.
+        """
+        prefix = f"{self._data.path}/"
+        used = {part.removeprefix(prefix).split("/")[0] for part in self.version().parts}
+        return [self._data / name for name in sorted(self._data.entries().keys() - used)]
+
     def _files_by_keys(self, version: Version, keys: DataFrame) -> tuple[list[str], dict[str, int]]:
         """The files that hold any of the keys, and all others. Only key columns are read."""
         held = self._read(version.parts, version.schema)
