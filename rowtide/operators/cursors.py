@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import any_of
 from rowtide.functions.times import from_millis, timestamp, to_millis
 from rowtide.spec import FROZEN_SUFFIX, SWEEP_PREFIX
+from rowtide.store.folders import materialize
 
 CURSOR = ["table_name", "cursor_name"]
 
@@ -136,7 +137,7 @@ def edge_lag(history: DataFrame, tables: DataFrame, links: DataFrame) -> DataFra
         " AS (is_edge, table_name, cursor_name)",
     )
     return (
-        wanted.join(current_cursors(history), CURSOR, "left")
+        wanted.join(materialize(current_cursors(history)), CURSOR, "left")
         .groupBy("parent_table", "target_table")
         .agg(
             F.expr("max(cursor_value) FILTER (WHERE is_edge) AS edge_cursor"),

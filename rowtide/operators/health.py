@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import seconds_between, timestamp, whole_seconds_between
@@ -39,11 +40,22 @@ def cursor_regressions(history: DataFrame) -> DataFrame:
 def sync_outages(
     history: DataFrame, tables: DataFrame, now: datetime, longer_than: timedelta
 ) -> DataFrame:
-    """The long gaps between the checkpoints of each defined table, and after its last one."""
-    history = key_cursors(history.where(F.col("date_created") <= timestamp(now)), tables)
-    steps = cursor_timelines(history).annotate(saves(history), following=next_row("date_created"))
-    start, end = F.col("date_created"), F.coalesce("following.date_created", timestamp(now))
-    return steps.where(seconds_between(start, end) > longer_than.total_seconds()).select(
+    """The long gaps between the checkpoints of each defined table, and after its last one.
+
+    No such gap fits inside a period of ``longer_than``, so only each period's first and last
+    checkpoint matter. However often a table runs, that leaves a few rows per week.
+    """
+    limit, time = longer_than.total_seconds(), F.col("date_created")
+    period = F.floor(whole_seconds_between(time, timestamp(now)) / math.floor(limit))
+    periods = (
+        history.where(time <= timestamp(now))
+        .groupBy(*CURSOR, period.alias("period"))
+        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"))
+    )
+    following = F.lead("first_at").over(Window.partitionBy(*CURSOR).orderBy("first_at"))
+    steps = key_cursors(periods, tables).withColumn("following", following)
+    start, end = F.col("last_at"), F.coalesce("following", timestamp(now))
+    return steps.where(seconds_between(start, end) > limit).select(
         "table_name",
         start.alias("gap_start"),
         end.alias("gap_end"),

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -28,6 +28,9 @@ MIN_HOT_ROWS = 20_000
 SLICES_PER_PARTITION = 4
 CELLS_PER_PARTITION = 32
 
+# The limit of Spark's quantile sketch.
+_LARGEST_SKETCH = 65_535
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -37,15 +40,18 @@ class Lookup:
     aggregate: Aggregate | None
     looks_back: bool
 
-    def over(self, name: str, by: Sequence[str], order: Sequence[str]) -> Column:
-        """The lookup as a window function on the column that holds its values."""
-        group = Window.partitionBy(*by)
+    def over(self, name: str, forwards: WindowSpec, backwards: WindowSpec, reverse: bool) -> Column:
+        """The lookup as a window function on the column that holds its values.
+
+        A neighbour is found in either direction, so ``reverse`` picks the one that needs no
+        further sort.
+        """
         if self.aggregate is None:
-            return (F.lag if self.looks_back else F.lead)(name).over(group.orderBy(*order))
+            neighbour = F.lead if self.looks_back == reverse else F.lag
+            return neighbour(name).over(backwards if reverse else forwards)
         # A frame that grows is linear and one that shrinks quadratic, so reverse to look ahead.
-        direction = order if self.looks_back else [F.desc(column) for column in order]
-        frame = group.orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
-        return self.aggregate(name).over(frame)
+        window = forwards if self.looks_back else backwards
+        return self.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def summary(self, name: str, order: Sequence[str]) -> Column:
         """The one value that stands for a whole slice."""
@@ -99,9 +105,14 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Cut every group, or every hot one, without first measuring their sizes."""
         slices = SLICES_PER_PARTITION * _partitions(rows)
-        quantiles = F.expr(f"array({', '.join(f'{i / slices}D' for i in range(1, slices))})")
-        sketch = F.percentile_approx(_position(rows, order[0]), quantiles, 10 * slices)
-        cuts = (rows if is_hot is None else rows.where(is_hot)).agg(sketch).first()[0] or []
+        position = _position(rows, order[0])
+        size = min(10 * slices, _LARGEST_SKETCH)
+        sketch = (rows if is_hot is None else rows.where(is_hot)).agg(
+            F.kll_sketch_agg_double(position, size).alias("sketch"), F.count(position).alias("n")
+        )
+        ranks = ", ".join(f"{number / slices}D" for number in range(1, slices))
+        quantiles = f"IF(n > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), array())"
+        (cuts,) = sketch.selectExpr(quantiles).first()
         return cls(by, order, sorted({cut for cut in cuts if math.isfinite(cut)}), is_hot)
 
     @classmethod
@@ -119,9 +130,12 @@ class OrderedGroups:
 
     def annotate(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
         """Add one column per lookup, under the name of its keyword."""
+        reverse = any(lookup.aggregate and not lookup.looks_back for lookup in lookups.values())
 
         def windows(by: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-            return {name: lookup.over(name, by, order) for name, lookup in lookups.items()}
+            group = Window.partitionBy(*by)
+            directions = group.orderBy(*order), group.orderBy(*map(F.desc, order))
+            return {n: lookup.over(n, *directions, reverse) for n, lookup in lookups.items()}
 
         rows = rows.withColumns({name: lookup.value for name, lookup in lookups.items()})
         if not self.cuts:

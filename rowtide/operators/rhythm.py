@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import seconds_between
 from rowtide.operators.cursors import key_cursors, saves
 from rowtide.operators.health import cursor_timelines
-from rowtide.operators.ordered import earlier_rows, later_rows, previous_row
+from rowtide.operators.ordered import later_rows, previous_row
 from rowtide.store.folders import materialize
+from rowtide.windows import HIGHEST_CURSOR
 
 # A forecast follows the level of this many latest runs.
 RECENT_RUNS = 12
@@ -36,35 +37,38 @@ UNUSUAL_RATIO = 3.0
 # Differences of fewer keys than this are noise, whatever their ratio.
 UNUSUAL_KEYS = 20
 
-# The standard deviation of a normal distribution, in median absolute deviations.
-_SIGMA_PER_MAD = 1.4826
-_MIN_SIGMA = 0.1
+# A run is late after this many usual intervals: three missed runs, with room for jitter.
+LATE_INTERVALS = 3.5
+
+# The middle half of a normal distribution is this many standard deviations wide.
+_QUARTILE_SPREAD = 1.349
+_MIN_DEVIATION = 0.1
 
 
 def key_advances(history: DataFrame, tables: DataFrame) -> DataFrame:
     """Each checkpoint after a table's first: how far its key moved, and in how many ``hours``.
 
-    A cursor that was set back counts as no ``advance``. ``age`` is 0 for the latest of the
-    table's ``n_checkpoints``.
+    A cursor that was set back counts as no ``advance``. ``rate`` is the logarithm of keys per
+    hour in hundredths, null without an advance. ``age`` is 0 for a table's latest checkpoint.
     """
-    history = key_cursors(history, tables)
+    history = materialize(key_cursors(history, tables))
     steps = cursor_timelines(history).annotate(
         saves(history),
         previous=previous_row("date_created", "cursor_value"),
-        n_before=earlier_rows(F.sum, F.lit(1)),
         n_after=later_rows(F.sum, F.lit(1)),
     )
     start, end = F.col("previous.date_created"), F.col("date_created")
+    old, new = F.col("previous.cursor_value"), F.col("cursor_value")
     hours = seconds_between(start, end).cast("double") / 3600
-    rise = "CAST(cursor_value AS DECIMAL(20)) - previous.cursor_value"
+    advance = F.when(new > old, F.nvl(F.try_subtract(new, old), F.lit(HIGHEST_CURSOR))).otherwise(0)
     return steps.where("previous IS NOT NULL").select(
         "table_name",
         end.alias("saved_at"),
-        F.expr(f"CAST(least(greatest({rise}, 0), {2**63 - 1}) AS BIGINT) AS advance"),
+        advance.alias("advance"),
         hours.alias("hours"),
+        _log_hundredths(advance / hours).alias("rate"),
         _season_slot(start + (end - start) / 2, hours).alias("slot"),
         F.zeroifnull("n_after").alias("age"),
-        F.expr("n_before + 1 + zeroifnull(n_after) AS n_checkpoints"),
     )
 
 
@@ -75,25 +79,26 @@ def forecast_last_advance(history: DataFrame, tables: DataFrame, min_checkpoints
     used. ``baseline_advance``, the advance before it, is the naive forecast to beat.
     """
     advances = materialize(key_advances(history, tables))
-    age, advance = F.col("age"), F.col("advance")
-    level = _log_rate() - F.col("season")
+    age = F.col("age")
 
-    def at(wanted_age: int, column: str) -> Column:
+    def of_run(wanted_age: int, column: str) -> Column:
         return F.max(F.when(age == wanted_age, F.col(column)))
 
+    latest = advances.where(age <= max(RECENT_RUNS, min_checkpoints))
     summary = (
-        _with_season(advances, learn_from=advances.where(age > 0))
-        .where(F.col("n_checkpoints") >= min_checkpoints)
+        _with_season(latest, learn_from=advances.where(age > 0))
         .groupBy("table_name")
         .agg(
-            at(0, "saved_at").alias("saved_at"),
-            at(0, "advance").alias("actual_advance"),
-            at(1, "advance").alias("baseline_advance"),
-            at(0, "hours").alias("hours"),
-            at(0, "season").alias("season"),
-            F.median(F.when(age.between(1, RECENT_RUNS), level)).alias("level"),
-            F.max(F.when(age.between(1, IDLE_RUNS), advance)).alias("lately"),
+            of_run(0, "saved_at").alias("saved_at"),
+            of_run(0, "advance").alias("actual_advance"),
+            of_run(1, "advance").alias("baseline_advance"),
+            of_run(0, "hours").alias("hours"),
+            of_run(0, "season").alias("season"),
+            F.median(F.when(age.between(1, RECENT_RUNS), F.expr("rate - season"))).alias("level"),
+            F.max(F.when(age.between(1, IDLE_RUNS), F.col("advance"))).alias("lately"),
+            (F.count("*") + 1).alias("n_checkpoints"),
         )
+        .where(F.col("n_checkpoints") >= min_checkpoints)
     )
     cap = F.expr("IF(max_record_pull > 0, max_record_pull, NULL)")
     forecast = F.when(F.col("lately") > 0, F.least(_expected_advance(), cap)).otherwise(0.0)
@@ -117,63 +122,58 @@ def unusual_runs(history: DataFrame, tables: DataFrame, min_checkpoints: int) ->
     deviations, on a logarithmic scale.
     """
     advances = materialize(key_advances(history, tables))
-    runs = _with_season(advances, advances).where(F.col("n_checkpoints") >= min_checkpoints)
-    level = _log_rate() - F.col("season")
-    habits = runs.groupBy("table_name").agg(
-        F.percentile(level, [0.25, 0.5, 0.75]).alias("quartiles"),
-        F.exp(F.median(_hundredths(F.log("hours"))) / 100).alias("usual_hours"),
-    )
-    sigma = F.expr(f"greatest((quartiles[2] - quartiles[0]) / 200 * {_SIGMA_PER_MAD}, {_MIN_SIGMA})")
+    runs = _with_season(advances, learn_from=advances)
+    habits = materialize(_habits(runs).where(F.col("n_checkpoints") >= min_checkpoints))
     advance, expected, score = F.col("advance"), F.col("expected_advance"), F.col("score")
     is_off = (F.abs(score) >= UNUSUAL_SCORE) & (F.abs(advance - expected) >= UNUSUAL_KEYS)
     finding = (
         F.when(is_off & (advance >= expected * UNUSUAL_RATIO), "bulk_change")
         .when(is_off & (advance <= expected / UNUSUAL_RATIO), "stalled_source")
-        .when(F.col("hours") > F.col("usual_hours") * UNUSUAL_RATIO, "late_run")
+        .when(F.col("hours") > F.col("usual_hours") * LATE_INTERVALS, "late_run")
     )
+    figures = ["advance", "expected_advance", "score", "hours", "usual_hours"]
     return (
         runs.join(habits, "table_name")
-        .withColumn("level", F.col("quartiles")[1])
         .withColumn("expected_advance", _expected_advance())
-        .withColumn("score", (F.log1p(advance) - F.log1p(expected)) / sigma)
-        .select(
-            "table_name",
-            "saved_at",
-            finding.alias("finding"),
-            "advance",
-            "expected_advance",
-            "score",
-            "hours",
-            "usual_hours",
-        )
+        .withColumn("score", (F.log1p(advance) - F.log1p(expected)) / F.col("deviation"))
+        .select("table_name", "saved_at", finding.alias("finding"), *figures)
         .where("finding IS NOT NULL")
     )
 
 
+def _habits(runs: DataFrame) -> DataFrame:
+    """Each table's usual ``level`` and ``usual_hours``, and the ``deviation`` of its log rates."""
+    quartiles = F.percentile(F.expr("rate - season"), [0.25, 0.5, 0.75])
+    deviation = (quartiles[2] - quartiles[0]) / 100 / _QUARTILE_SPREAD
+    return runs.groupBy("table_name").agg(
+        quartiles[1].alias("level"),
+        F.greatest(deviation, F.lit(_MIN_DEVIATION)).alias("deviation"),
+        F.exp(F.median(_log_hundredths(F.col("hours"))) / 100).alias("usual_hours"),
+        (F.count("*") + 1).alias("n_checkpoints"),
+    )
+
+
 def _with_season(advances: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Add each run's ``season``: how far rates in its slot usually lie from their table's."""
-    rates = learn_from.where("advance > 0").select("table_name", "slot", _log_rate().alias("rate"))
-    levels = rates.groupBy("table_name").agg(F.median("rate").alias("level"))
-    season = f"median(rate - level) * count(*) / (count(*) + {SEASON_PRIOR_RUNS}) AS season"
-    seasons = rates.join(levels, "table_name").groupBy("slot").agg(F.expr(season))
-    # There are at most 7 * 24 * 4 slots.
-    return advances.join(F.broadcast(seasons), "slot", "left").fillna(0, "season")
+    rates = learn_from.where("rate IS NOT NULL")
+    levels = materialize(rates.groupBy("table_name").agg(F.median("rate").alias("level")))
+    weight = F.count("*") / (F.count("*") + SEASON_PRIOR_RUNS)
+    season = F.rint(F.median(F.expr("rate - level")) * weight).alias("season")
+    seasons = rates.join(levels, "table_name").groupBy("slot").agg(season)
+    # There are at most 4 * 7 * 24 slots.
+    known = advances.sparkSession.createDataFrame(seasons.toArrow(), seasons.schema)
+    return advances.join(F.broadcast(known), "slot", "left").fillna(0, "season")
 
 
 def _season_slot(middle: Column, hours: Column) -> Column:
-    """Weekday, time of day and length class of an interval. Longer ones get coarser times."""
+    """Length class, weekday and time of day of an interval. Longer ones get coarser times."""
     length = F.when(hours < 2, 0).when(hours < 12, 1).when(hours < 60, 2).otherwise(3)
     resolution = F.when(hours < 12, 1).when(hours < 60, 12).otherwise(24)
     return (length * 7 + F.weekday(middle)) * 24 + F.floor(F.hour(middle) / resolution)
 
 
-def _log_rate() -> Column:
-    """Keys per hour; null for a run that did not advance."""
-    return _hundredths(F.log(F.col("advance") / F.col("hours")))
-
-
-def _hundredths(logarithm: Column) -> Column:
-    return F.rint(logarithm * 100)
+def _log_hundredths(value: Column) -> Column:
+    return F.rint(F.log(value) * 100)
 
 
 def _expected_advance() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from rowtide.functions.columns import any_of, field_named, quoted
 from rowtide.functions.convert import always_fits, try_convert
 from rowtide.functions.text import repaired
+from rowtide.store.folders import materialize
 
 # A load fails when its rejected rows reach this number, so nine are tolerated.
 REJECT_LIMIT = 10
@@ -96,7 +97,7 @@ def reject_bad_rows(
 ) -> DataFrame:
     """The rejected rows, each with the figures of its batch from :func:`batch_rejects`."""
     rejected = check_rows(rows, target).rejected
-    counted = rejected.join(batch_rejects(rejected, batch, limit), batch, "left")
+    counted = rejected.join(materialize(batch_rejects(rejected, batch, limit)), batch, "left")
     return counted.select(*map(quoted, rejected.columns), "batch_rejects", "batch_failed")
 
 

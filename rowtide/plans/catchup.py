@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.errors import DefinitionError
-from rowtide.operators.detect import is_updated
+from rowtide.operators.detect import in_window, is_updated
 from rowtide.plans.preview import fix_whole_table
 from rowtide.plans.sync import Load, Sync
 from rowtide.session import small_frame
@@ -70,7 +70,9 @@ def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs:
     coming = [first]
     while len(coming) < runs:
         coming.append(coming[-1].following(coming[-1].as_of + every // timedelta(milliseconds=1)))
-    counts = rows.agg(*(F.count_if(is_updated(rows, run)) for run in coming)).first()
+    overall = Window(min(run.updates.lo for run in coming), max(run.updates.hi for run in coming))
+    edited = rows.where(in_window(rows, first.table.update_column, overall))
+    counts = edited.agg(*(F.count_if(is_updated(rows, run)) for run in coming)).first()
     report = [
         (number, run.restarted, run.sweep.lo, run.sweep.hi, run.updates.lo, run.updates.hi, n_rows)
         for number, (run, n_rows) in enumerate(zip(coming, counts), start=1)

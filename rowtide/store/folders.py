@@ -89,8 +89,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
-    This cuts their lineage in a way that outlives any executor, and tells the optimizer their
-    true size.
+    This cuts their lineage in a way that outlives any executor. It also prepares an aggregate to
+    be joined back to its rows: Spark learns its true size, so it broadcasts it if it is small,
+    and otherwise can split a hot key, which it cannot do while one side ends in an aggregate.
     """
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 

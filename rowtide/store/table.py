@@ -28,7 +28,7 @@ from rowtide.store.folders import Folder
 Transform = Callable[[DataFrame], DataFrame]
 
 # Up to this size, rewriting a table costs less than finding out which files to rewrite.
-SMALL_TABLE_BYTES = 128 * 2**20
+SMALL_TABLE_BYTES = 16 * 2**20
 
 _publishing = threading.Lock()
 

@@ -76,13 +76,8 @@ def stream_related_changes(
         # Written out, the touched keys have a known size, so few are joined without a shuffle.
         with staged(named.groupBy(key).agg(F.max(child_key).alias(last))) as touched:
             parents = read_parents().join(touched, key)
-
-            def merge(held: DataFrame) -> DataFrame:
-                known = parents.join(held.select(key, F.col(last).alias("_held")), key, "left")
-                changes = known.withColumn(last, F.greatest(last, "_held")).drop("_held")
-                return merge_upsert(held, changes, key)
-
             if destination.version().parts:
+                merge = partial(merge_upsert, changes=parents, key=key, only_rising=[last])
                 destination.upsert(touched.select(key), merge)
             else:
                 destination.append(parents)
