@@ -1,4 +1,4 @@
-"""A sync described in TOML files. The README has an example with every setting."""
+"""Reading a sync's description from TOML files, as in the README, or from shared tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.database import Database
 from rowtide.errors import DefinitionError
@@ -71,6 +72,24 @@ def read_config(paths: Iterable[str | Path]) -> Config:
         raise DefinitionError(f"missing or unknown setting: {error}") from error
 
 
+def read_definitions(tables: DataFrame, links: DataFrame, names: Iterable[str]) -> Definitions:
+    """One site's definitions, with the edges among them, out of the tables of all sites.
+
+    The two frames have the columns that :mod:`rowtide.operators.cursors` describes, and the
+    links also ``parent_key`` and ``fks``. Only the rows of the named tables are collected.
+    """
+    names = list(names)
+    columns = ["table_name", "pk", "update_column", "max_record_pull", "custom_query", "key_query"]
+    defined = tables.where(F.col("table_name").isin(names)).select(*columns).collect()
+    specs = Definitions(TableSpec(*row) for row in defined)
+    among = links.where(F.col("parent_table").isin(names) & F.col("target_table").isin(names))
+    edges = (
+        Edge(row.parent_table, row.target_table, row.fks or (), row.parent_key)
+        for row in among.distinct().collect()
+    )
+    return Definitions((specs[name] for name in names), edges)
+
+
 def _config(
     state: str,
     tables: Mapping[str, Mapping[str, Any]],

@@ -7,7 +7,7 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REPLACEMENT = "�"
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 REPLACEMENT_BYTES = len(REPLACEMENT.encode())
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.plans.preview import fix_windows
+from rowtide.plans.extraction import fix_windows
 from rowtide.plans.sync import Sync
 from rowtide.sinks.base import Sink
 from rowtide.sources.tables import FolderSource
@@ -116,7 +116,7 @@ class Billing(FolderSource):
         return state
 
     def blank_state(self) -> StateStore:
-        """A state store that no run has written to at first."""
+        """Open the workspace's other state store, which starts without any history."""
         return StateStore(self.spark, f"{self.workspace}/blank_state")
 
     def table(self, name: str, schema: StructType | None = None) -> StoredTable:

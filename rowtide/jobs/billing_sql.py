@@ -73,8 +73,8 @@ def per_source(template: str, sources: tuple[str, ...] = tuple(SOURCES)) -> str:
 
 def as_warehouse_rows(condition: str, tier: str = "NULL::VARCHAR", extra: str = "") -> str:
     """The persons that meet a condition, in the columns of dw_person."""
-    columns = ", ".join(f"person.{name}" for name in PERSON_FIELDS)
-    return f"SELECT person.person_id, {tier} AS tier, {columns}{extra} FROM person WHERE {condition}"
+    columns = ", ".join(f"person.{name}" for name in PERSON_FIELDS) + extra
+    return f"SELECT person.person_id, {tier} AS tier, {columns} FROM person WHERE {condition}"
 
 
 def merged_warehouse(condition: str, if_merged: str = "", if_kept: str = "") -> str:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.bounds import in_window
 from rowtide.functions.times import to_millis
 from rowtide.jobs.billing import (
     INVOICE,
@@ -17,15 +18,16 @@ from rowtide.jobs.billing import (
     Billing,
     linked,
 )
-from rowtide.operators import detect
+from rowtide.operators import detect, related
+from rowtide.operators.frames import union_all
 from rowtide.operators.profile import table_name
 from rowtide.operators.transitive import follow_chains, touch_parents
-from rowtide.plans.preview import fix_edge_windows
+from rowtide.plans.extraction import fix_edge_windows
 from rowtide.spec import Definitions, Edge, TableSpec
 from rowtide.store.folders import materialize
 from rowtide.windows import Checkpoint, ChildWindow, own_windows
 
-PERSON_FLAGS = {detect.edge_flag(PERSON_NAME): "by_name", detect.edge_flag(INVOICE): "by_invoice"}
+PERSON_FLAGS = {related.edge_flag(PERSON_NAME): "by_name", related.edge_flag(INVOICE): "by_invoice"}
 
 LINE_ITEM = TableSpec("lineitem", "l_orderkey", "l_shipdate", unique_key=False)
 LINE_ITEM_PERCENT_LOADED = 80
@@ -81,7 +83,7 @@ def related_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who have been given a new name."""
     billing = Billing(spark, data_dir)
     new_names = _edge_window(billing, linked(PERSON, PERSON_NAME))
-    return detect.related_changes(billing.read(PERSON.name), [new_names], billing.read)
+    return related.related_changes(billing.read(PERSON.name), [new_names], billing.read)
 
 
 def related_changes_any_fk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def related_changes_any_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     billing = Billing(spark, data_dir)
     edge = Edge(PERSON.name, INVOICE.name, INVOICE_PARTIES)
     new_invoices = _edge_window(billing, Definitions([PERSON, INVOICE], [edge]))
-    return detect.related_changes(billing.read(PERSON.name), [new_invoices], billing.read)
+    return related.related_changes(billing.read(PERSON.name), [new_invoices], billing.read)
 
 
 def related_changes_other_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +103,14 @@ def related_changes_other_key(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = billing.windows(PAYMENT)[PAYMENT.name]
     edge = Edge(PERSON.name, PAYMENT.name, "account_no", parent_key="account_no")
     new_payments = ChildWindow(PAYMENT, payments.marks, (edge,), payments.keys)
-    return detect.related_changes(billing.read(PERSON.name), [new_payments], billing.read)
+    return related.related_changes(billing.read(PERSON.name), [new_payments], billing.read)
 
 
 def related_changes_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices paid by the next capped span of payments, which ends at ``edge_hi``."""
     billing = Billing(spark, data_dir)
     new_payments = _edge_window(billing, linked(INVOICE, billing.capped(PAYMENT)))
-    paid = detect.related_changes(billing.read(INVOICE.name), [new_payments], billing.read)
+    paid = related.related_changes(billing.read(INVOICE.name), [new_payments], billing.read)
     return paid.withColumn("edge_hi", F.lit(new_payments.keys.hi).cast("long"))
 
 
@@ -117,17 +119,16 @@ def related_changes_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
     billing = Billing(spark, data_dir)
     payments, invoices, persons = billing.frames(PAYMENT, INVOICE, PERSON).values()
     window = _edge_window(billing, linked(INVOICE, PAYMENT)).keys
-    new = payments.where(detect.in_window(payments, PAYMENT.key, window)).withColumn("hops", F.lit(0))
+    new = payments.where(in_window(payments, PAYMENT.key, window)).withColumn("hops", F.lit(0))
 
     billed = invoices.select(INVOICE.key, "customer_id")
     paid = materialize(touch_parents(new, "invoice_id", billed, INVOICE.key))
     customers = touch_parents(paid, "customer_id", persons, PERSON.key)
     touched = {INVOICE: paid, PERSON: follow_chains(customers, persons, PERSON.key, "sponsor_id")}
-    first, second = (
+    return union_all(
         rows.select(table_name(table), F.col(table.key).alias("key_value"), "hops")
         for table, rows in touched.items()
     )
-    return first.unionByName(second)
 
 
 def _edge_window(billing: Billing, parent_and_child: Definitions) -> ChildWindow:

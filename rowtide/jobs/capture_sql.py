@@ -23,7 +23,8 @@ CHANGE_SET_REPEATED_KEYS = """
 
 NEW_ROWS = f"SELECT * FROM person_name WHERE {is_new('person_name')}"
 
-UPDATED_ROWS_BY_TIME = f"SELECT * FROM payment WHERE NOT {is_new('payment')} AND {edited('payment')}"
+UPDATED_ROWS_BY_TIME = f"""
+    SELECT * FROM payment WHERE NOT {is_new("payment")} AND {edited("payment")}"""
 
 UPDATED_ROWS_BY_VERSION = f"""
     SELECT *, (SELECT max(row_version) FROM invoice) AS version_hi FROM invoice

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.bounds import in_window
 from rowtide.functions.times import to_millis
 from rowtide.jobs.billing import (
     INVOICE,
@@ -20,10 +21,9 @@ from rowtide.jobs.billing import (
     linked,
 )
 from rowtide.operators import cursors
-from rowtide.operators.detect import in_window
 from rowtide.operators.frames import union_all
 from rowtide.plans import catchup
-from rowtide.plans.preview import fix_edge_windows, fix_whole_table
+from rowtide.plans.extraction import fix_edge_windows, fix_whole_table
 from rowtide.windows import ChildWindow, edge_cursors
 
 RESTORE_POINT = datetime(2025, 1, 25)

@@ -20,7 +20,8 @@ LATEST_CHECKPOINTS = f"""
     WHERE date_created > {_LOOK_BACK_START}"""
 
 LAST_RUN_PER_TABLE = f"""
-    SELECT table_name, max(date_created) AS last_run_at FROM keylog JOIN table_defs USING (table_name)
+    SELECT table_name, max(date_created) AS last_run_at
+    FROM keylog JOIN table_defs USING (table_name)
     GROUP BY table_name HAVING last_run_at > {_LOOK_BACK_START}"""
 
 TYPED_CURSORS = """

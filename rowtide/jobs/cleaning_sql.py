@@ -77,8 +77,8 @@ SYNC_VALIDATED_LOAD = f"""
     FROM ({CHECKED_LINES})
     JOIN ({REPAIR_TEXT}) decoded USING (line_id)
     LEFT JOIN ({_REPAIRED_NOTES}) USING (line_id)
-    WHERE NOT is_bad AND batch_id NOT IN (SELECT batch_id FROM ({REJECT_BAD_ROWS}) WHERE batch_failed)
-"""
+    WHERE NOT is_bad
+      AND batch_id NOT IN (SELECT batch_id FROM ({REJECT_BAD_ROWS}) WHERE batch_failed)"""
 
 MERGE_KEY_VIOLATIONS = """
     SELECT batch_id, person_id, if(person_id IS NULL, 'null_key', 'repeated_key') AS violation,

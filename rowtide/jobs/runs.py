@@ -27,7 +27,8 @@ from rowtide.operators import detect, merge
 from rowtide.operators.frames import union_all
 from rowtide.operators.profile import table_name
 from rowtide.plans import catchup, loads
-from rowtide.plans.preview import extract, extract_count, pending_windows
+from rowtide.plans.extraction import extract
+from rowtide.plans.preview import extract_count, pending_windows
 from rowtide.plans.run import Output, incremental_sync
 from rowtide.plans.sync import Sync
 from rowtide.session import concurrently, small_frame
@@ -175,11 +176,12 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     billing = Billing(spark, data_dir)
     tables = (PERSON, PERSON_NAME, replace(INVOICE, update_column=None))
-    sink = AppendSink(spark, billing.workspace)
-    sync = billing.sync(sink, *tables)
+    first = billing.sync(AppendSink(spark, billing.workspace), *tables)
     with suppress(_Stopped):
-        replace(sync, state=_StopsAtNames(spark, billing.state.path), parallelism=1).run(RUN_TIME)
-    sync.run(RUN_TIME)
+        replace(first, state=_StopsAtNames(spark, billing.state.path), parallelism=1).run(RUN_TIME)
+
+    sink = AppendSink(spark, billing.workspace)
+    billing.sync(sink, *tables).run(RUN_TIME)
     keys = union_all(
         _appended(sink, table).select(table_name(table), F.col(table.key).alias("key_value"))
         for table in tables
@@ -277,6 +279,8 @@ class _Stopped(Exception):
 
 
 class _StopsAtNames(StateStore):
+    """A state store that fails instead of saving the names' cursor."""
+
     def save(self, by_table: Mapping[str, Mapping[str, int]], at: int) -> DataFrame:
         if PERSON_NAME.name in by_table:
             raise _Stopped

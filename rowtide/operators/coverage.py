@@ -111,7 +111,10 @@ def _audited_windows(key_history: DataFrame, audit: DataFrame) -> DataFrame:
         saves(key_history), previous=previous_row("cursor_value")
     )
     windows = steps.selectExpr(
-        "table_name", "date_created AS saved_at", "previous.cursor_value AS lo", "cursor_value AS hi"
+        "table_name",
+        "date_created AS saved_at",
+        "previous.cursor_value AS lo",
+        "cursor_value AS hi",
     )
     audit_began = audit.agg(F.min("date_created")).scalar()
     return windows.where("lo < hi").where(F.col("saved_at") >= audit_began)

@@ -1,42 +1,17 @@
 """Finding changed rows: new keys, newer update values and parents of new child rows.
 
-Window bounds are literals, so they reach the Parquet or JDBC scan. Nulls match nothing.
+All detectors share one scan of the table, so a row comes once however many of them find it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rowtide.functions.columns import any_of, field_named, is_true, quoted
-from rowtide.functions.times import MAX_MILLIS, MILLIS_PER_DAY, TIME_TYPES, from_millis
-from rowtide.operators.frames import BROADCAST_BYTES, BROADCAST_ROW_BYTES, union_all
+from rowtide.functions.bounds import in_window
+from rowtide.functions.columns import any_of, is_true, quoted
+from rowtide.operators.related import Reader, join_children
 from rowtide.spec import TableSpec
-from rowtide.store.folders import materialize
-from rowtide.windows import LOWEST_CURSOR, ChildWindow, TableWindows, Window
-
-Reader = Callable[[str], DataFrame]
-
-_NUMERIC_KEY_BYTES = 16
-
-
-def in_window(rows: DataFrame, column: str, window: Window) -> Column:
-    """Whether a key, version or time column lies in a window of cursor values.
-
-    A date cannot tell whether an edit came before or after a run on the same day, so the day
-    of the lower bound is read again.
-    """
-    if window.is_empty:
-        return F.lit(False)
-    value, kind = F.col(quoted(column)), field_named(rows.schema, column).dataType
-    inside = value <= _bound(window.hi, kind)
-    if window.lo is None or window.lo < LOWEST_CURSOR:
-        return inside
-    lo = _bound(window.lo, kind)
-    return (value >= lo if isinstance(kind, T.DateType) else value > lo) & inside
+from rowtide.windows import TableWindows
 
 
 def new_rows(rows: DataFrame, windows: TableWindows) -> DataFrame:
@@ -63,21 +38,6 @@ def own_detectors(rows: DataFrame, windows: TableWindows) -> dict[str, Column]:
     return detectors
 
 
-def edge_flag(child: TableSpec) -> str:
-    """The name of the flag for rows touched through a child, such as ``by_db2_invoice``."""
-    return "by_" + child.name.replace(".", "_")
-
-
-def related_changes(parents: DataFrame, children: Sequence[ChildWindow], read: Reader) -> DataFrame:
-    """Each parent that at least one new child row refers to, once."""
-    touched = _touched_keys(children, read)
-    if len(touched) == 1:
-        ((column, keys),) = touched.items()
-        return parents.join(keys, F.col(quoted(column)) == F.col("_touched"), "left_semi")
-    joined, flags = _join_touched(parents, touched, children)
-    return joined.where(any_of(flags.values())).select(*map(quoted, parents.columns))
-
-
 def flag_changes(rows: DataFrame, windows: TableWindows, read: Reader) -> DataFrame:
     """All rows, with one flag per detector that says whether it selects them."""
     joined, detectors = _with_detectors(rows, windows, read)
@@ -99,86 +59,17 @@ def changed_rows(rows: DataFrame, windows: TableWindows, read: Reader) -> DataFr
 
 
 def once_each(changed: DataFrame, table: TableSpec) -> DataFrame:
-    """Drop repeats of whole rows. Detectors share one scan, so a unique key rules them out."""
+    """Drop repeats of whole rows, unless a unique key rules them out and saves the shuffle."""
     return changed if table.unique_key else changed.distinct()
 
 
-def _with_flags(rows: DataFrame, columns: list[str], detectors: dict[str, Column]) -> DataFrame:
-    flags = (is_true(condition).alias(name) for name, condition in detectors.items())
-    return rows.select(*map(quoted, columns), *flags)
-
-
 def _with_detectors(
     rows: DataFrame, windows: TableWindows, read: Reader
 ) -> tuple[DataFrame, dict[str, Column]]:
-    touched = _touched_keys(windows.children, read)
-    joined, by_edge = _join_touched(rows, touched, windows.children)
+    joined, by_edge = join_children(rows, windows.children, read)
     return joined, own_detectors(rows, windows) | by_edge
 
 
-def _join_touched(
-    parents: DataFrame, touched: dict[str, DataFrame], children: Sequence[ChildWindow]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Join the touched keys to the parents, and say for each child which rows it touched."""
-    hits: dict[str, list[Column]] = {edge_flag(window.child): [] for window in children}
-    for number, (column, keys) in enumerate(touched.items()):
-        side = f"_edges{number}"
-        matches = F.col(quoted(column)) == F.col(f"{side}._touched")
-        parents = parents.join(keys.alias(side), matches, "left")
-        for flag in keys.schema["_through"].dataType.names:
-            hits[flag].append(F.col(f"{side}._through")[flag])
-    return parents, {flag: any_of(conditions) for flag, conditions in hits.items()}
-
-
-def _touched_keys(children: Sequence[ChildWindow], read: Reader) -> dict[str, DataFrame]:
-    """Per parent column, the distinct values that new child rows hold, and through which child.
-
-    Several foreign keys are exploded into one column, which keeps the join a hash join. Values
-    are made distinct before any shuffle, so a parent with very many children is no hot spot.
-    """
-    by_column: dict[str, dict[ChildWindow, list[str]]] = {}
-    for window in children:
-        for edge in window.edges:
-            by_column.setdefault(edge.parent_key, {}).setdefault(window, []).extend(edge.fks)
-
-    touched = {}
-    for column, fks_by_child in by_column.items():
-        held, through = [], []
-        for number, (window, fks) in enumerate(fks_by_child.items()):
-            child = read(window.child.name)
-            value = F.explode(F.array(*map(quoted, fks))) if fks[1:] else F.col(quoted(fks[0]))
-            new = child.where(in_window(child, window.child.key, window.keys))
-            held.append(new.select(value.alias("_touched"), F.lit(number).alias("_child")))
-            through.append(F.expr(f"bool_or(_child = {number})").alias(edge_flag(window.child)))
-        values = union_all(held).where("_touched IS NOT NULL")
-        keys = values.groupBy("_touched").agg(F.struct(*through).alias("_through"))
-        # Spark would guess the size from the whole child and shuffle the parent. Where the
-        # windows do not prove the keys few, writing them out shows it their true size.
-        is_numeric = isinstance(keys.schema["_touched"].dataType, T.NumericType)
-        proven_few = is_numeric and _provably_few(fks_by_child)
-        touched[column] = F.broadcast(keys) if proven_few else materialize(keys)
-    return touched
-
-
-def _provably_few(fks_by_child: dict[ChildWindow, list[str]]) -> bool:
-    """A window of unique keys holds at most as many rows as it is wide."""
-    values = 0
-    for window, fks in fks_by_child.items():
-        if not window.keys.is_empty:
-            lo = window.marks.start if window.keys.lo is None else window.keys.lo
-            if lo is None or not window.child.unique_key:
-                return False
-            values += (window.keys.hi - lo) * len(fks)
-    return values * (_NUMERIC_KEY_BYTES + BROADCAST_ROW_BYTES) <= BROADCAST_BYTES
-
-
-def _bound(cursor: int, kind: T.DataType) -> Column:
-    """A cursor value as a literal of the column's own type."""
-    if not isinstance(kind, TIME_TYPES):
-        return F.lit(cursor)
-    millis = max(-MAX_MILLIS, min(cursor, MAX_MILLIS))
-    if isinstance(kind, T.DateType):
-        return F.date_from_unix_date(F.lit(millis // MILLIS_PER_DAY))
-    if isinstance(kind, T.TimestampType):
-        return F.timestamp_millis(F.lit(millis))
-    return from_millis(F.lit(millis))
+def _with_flags(rows: DataFrame, columns: list[str], detectors: dict[str, Column]) -> DataFrame:
+    flags = (is_true(condition).alias(name) for name, condition in detectors.items())
+    return rows.select(*map(quoted, columns), *flags)

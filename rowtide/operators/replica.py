@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.bounds import in_window
 from rowtide.functions.columns import any_of, differing_fields, quoted
-from rowtide.operators.detect import Reader, change_set, flag_changes, in_window
+from rowtide.operators.detect import change_set, flag_changes
 from rowtide.operators.merge import OUTCOME
+from rowtide.operators.related import Reader
 from rowtide.operators.validate import align_to_target
 from rowtide.windows import TableWindows, Window
 
@@ -96,7 +98,7 @@ def missed_changes(
 def needless_reloads(
     source: DataFrame, replica: DataFrame, windows: TableWindows, read: Reader
 ) -> DataFrame:
-    """Per mix of detector flags, the selected rows absent, different or identical in the replica."""
+    """Per mix of flags, how many selected rows the replica lacks, differs in or already has."""
     key, selected = windows.table.key, change_set(source, windows, read)
     flags = selected.columns[len(source.columns) :]
     pairs = _paired(selected, replica, key, "left", flags, source.columns)

@@ -22,7 +22,7 @@ def repair_text(rows: DataFrame, column: str, charset: str = "utf-8") -> DataFra
 
 
 def fit_text_to_bytes(rows: DataFrame, column: str, widths: Sequence[int]) -> DataFrame:
-    """Each row once per ``byte_width``, with the text ``fitted`` and whether it ``was_shortened``."""
+    """Each row per ``byte_width``, with the text ``fitted`` and whether it ``was_shortened``."""
     text, width = F.col(quoted(column)), F.col("byte_width")
     return rows.withColumn("byte_width", F.explode(F.lit(list(widths)))).withColumns(
         {

@@ -26,13 +26,13 @@ class CheckedRows:
 
     Attributes:
         accepted: The good rows, converted to the destination's types.
-        rejected: The others as they came, with a flag ``bad_<column>`` per checked column.
-        checked: The columns whose conversion can fail. Without any, no row is rejected.
+        rejected: The others as they came, with a flag ``bad_<column>`` per fallible column.
+        fallible: The columns whose conversion can fail. Without any, no row is rejected.
     """
 
     accepted: DataFrame
     rejected: DataFrame
-    checked: tuple[str, ...]
+    fallible: tuple[str, ...]
 
 
 def align_to_target(rows: DataFrame, target: T.StructType) -> DataFrame:
@@ -82,7 +82,7 @@ def check_rows(
     return CheckedRows(
         accepted=rows.where(~is_bad).withColumns(converted).toDF(*names),
         rejected=rows.where(is_bad).withColumns({f"bad_{name}": bad[name] for name in bad}),
-        checked=tuple(bad),
+        fallible=tuple(bad),
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.errors import DefinitionError
-from rowtide.operators.detect import in_window, is_updated
-from rowtide.plans.preview import fix_whole_table
+from rowtide.functions.bounds import in_window
+from rowtide.operators.detect import is_updated
+from rowtide.plans.extraction import fix_whole_table
 from rowtide.plans.sync import Load, Sync
 from rowtide.session import small_frame
 from rowtide.windows import LOWEST_CURSOR, TableWindows, Window

@@ -1,108 +1,34 @@
-"""What the next run would read. Nothing here writes to a destination or to the state."""
+"""What the next run would do. Nothing here writes to a destination or to the state."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.errors import DefinitionError
-from rowtide.functions.times import to_millis
 from rowtide.operators.frames import union_all
 from rowtide.operators.profile import table_name
-from rowtide.session import concurrently, small_frame
-from rowtide.sources.custom import custom_marks, custom_query_extract
+from rowtide.plans.extraction import extract
+from rowtide.session import small_frame
 from rowtide.sources.tables import Source
-from rowtide.spec import Definitions, TableSpec
-from rowtide.store.state import read_checkpoints
-from rowtide.windows import (
-    ChildWindow,
-    Floor,
-    Marks,
-    TableWindows,
-    child_windows,
-    floors,
-    own_windows,
-    run_windows,
-)
+from rowtide.windows import TableWindows
 
-log = logging.getLogger(__name__)
 
-
-def fix_windows(
-    definitions: Definitions, source: Source, history: DataFrame, as_of: datetime
-) -> dict[str, TableWindows]:
-    """Fix the bounds of every table at once, before any is extracted.
-
-    Rows that arrive afterwards lie beyond these bounds and are left to the next run.
-    """
-    checkpoints = read_checkpoints(history, definitions)
-    marks = _marks(definitions, source, floors(definitions, checkpoints))
-    return run_windows(definitions, marks, checkpoints, to_millis(as_of))
-
-
-def fix_edge_windows(
-    definitions: Definitions, source: Source, history: DataFrame
-) -> dict[str, tuple[ChildWindow, ...]]:
-    """The windows of just the edges, by parent. Only the children are measured."""
-    children = {definitions[edge.child] for edge in definitions.edges}
-    checkpoints = read_checkpoints(history, definitions)
-    marks = _marks(children, source, floors(definitions, checkpoints))
-    parents = dict.fromkeys(edge.parent for edge in definitions.edges)
-    return {name: child_windows(definitions, name, marks, checkpoints) for name in parents}
-
-
-def fix_whole_table(
-    table: TableSpec, source: Source, history: DataFrame, as_of: datetime
-) -> TableWindows:
-    """One table's own windows, with both its ends measured, so that later runs can follow on."""
-    if table.is_incomplete:
-        raise DefinitionError(f"{table.name} has only one of query and key_query")
-    marks, checkpoints = concurrently(
-        source.spark,
-        [lambda: _marks([table], source, {}), lambda: read_checkpoints(history, Definitions([table]))],
-    )
-    return own_windows(table, marks[table.name], checkpoints[table.name], to_millis(as_of))
-
-
-def extract(source: Source, windows: TableWindows) -> DataFrame:
-    """The rows of one table that a run over these windows moves."""
-    if windows.table.is_custom:
-        return custom_query_extract(source, windows)
-    return source.changes(windows)
-
-
-def pending_windows(spark: SparkSession, windows: Iterable[TableWindows]) -> DataFrame:
+def pending_windows(spark: SparkSession, run: Iterable[TableWindows]) -> DataFrame:
     """A dry run: the window ``(lo, hi]`` of every key, update, sweep and edge cursor."""
     rows = [
-        (table.table.name, cursor, window.lo, window.hi)
-        for table in windows
-        for cursor, window in table.by_cursor().items()
+        (windows.table.name, cursor, window.lo, window.hi)
+        for windows in run
+        for cursor, window in windows.by_cursor().items()
     ]
     return small_frame(spark, rows, "table_name string, cursor_name string, lo bigint, hi bigint")
 
 
-def extract_count(source: Source, windows: Iterable[TableWindows]) -> DataFrame:
+def extract_count(source: Source, run: Iterable[TableWindows]) -> DataFrame:
     """``n_rows`` that each table would move, reading only the columns that decide it."""
     counts = [
-        extract(source, table).agg(table_name(table.table), F.count("*").alias("n_rows"))
-        for table in windows
+        extract(source, windows).agg(table_name(windows.table), F.count("*").alias("n_rows"))
+        for windows in run
     ]
     return union_all(counts or [small_frame(source.spark, [], "table_name string, n_rows bigint")])
-
-
-def _marks(
-    tables: Iterable[TableSpec], source: Source, known: Mapping[str, Floor]
-) -> dict[str, Marks]:
-    standard, marks = [], {}
-    for table in tables:
-        if table.is_incomplete:
-            log.warning("skipping %s: it has only one of query and key_query", table.name)
-        elif table.is_custom:
-            marks[table.name] = custom_marks(source, table)
-        else:
-            standard.append(table)
-    return marks | source.marks(standard, known)

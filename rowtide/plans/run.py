@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.database import Database
 from rowtide.errors import DefinitionError
-from rowtide.plans.preview import extract_count, fix_windows, pending_windows
+from rowtide.plans.extraction import fix_windows
+from rowtide.plans.preview import extract_count, pending_windows
 from rowtide.plans.sync import Sync
 from rowtide.session import small_frame
 from rowtide.sinks.base import Naming, Sink

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rowtide.errors import DefinitionError, TooManyRejectsError
 from rowtide.operators.validate import REJECT_LIMIT, check_rows
-from rowtide.plans.preview import extract, fix_windows
+from rowtide.plans.extraction import extract, fix_windows
 from rowtide.session import concurrently
 from rowtide.sinks.base import Sink
 from rowtide.sources.tables import Source
@@ -111,13 +111,14 @@ class Sync:
         """
         table, rows = windows.table, extract(self.source, windows)
         if windows.is_scattered:
+            # Otherwise every task of the scan would write a nearly empty file.
             rows = rows.hint("rebalance")
         target = self.sink.schema(table)
-        check = partial(check_rows, target=target, text_widths=table.text_widths, charset=self.charset)
-        checked = check(rows)
-        if checked.checked or self.sink.needs_stable_rows:
-            checked = check(copies.enter_context(staged(rows)))
-        if not checked.checked or checked.rejected.isEmpty():
+        checked = check_rows(rows, target, table.text_widths, self.charset)
+        if checked.fallible or self.sink.needs_stable_rows:
+            rows = copies.enter_context(staged(rows))
+            checked = check_rows(rows, target, table.text_widths, self.charset)
+        if not checked.fallible or checked.rejected.isEmpty():
             return checked.accepted, 0
         rejected = self.state.record_rejects(table, checked, windows.as_of).count()
         if rejected >= self.reject_limit:

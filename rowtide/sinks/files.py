@@ -75,7 +75,8 @@ class FileSink(Sink):
         # The other formats are copied from the first, so all describe one read of the source.
         first, *others = self.formats
         written = self._deliver(table, rows, load_id, first)
-        concurrently(self._spark, (partial(self._deliver, table, written, load_id, f) for f in others))
+        copies = (partial(self._deliver, table, written, load_id, name) for name in others)
+        concurrently(self._spark, copies)
         return written
 
     def read(
@@ -88,7 +89,9 @@ class FileSink(Sink):
             return small_frame(self._spark, [], schema)
         return self._spark.read.load(paths, file_format, schema, **read_options(file_format))
 
-    def _deliver(self, table: TableSpec, rows: DataFrame, load_id: str, file_format: str) -> DataFrame:
+    def _deliver(
+        self, table: TableSpec, rows: DataFrame, load_id: str, file_format: str
+    ) -> DataFrame:
         folder = self._format_folder(table, file_format)
         delivered = partial(self.read, table, file_format, rows.schema, load_id)
         attempts = len(_runs(folder, load_id))

@@ -3,7 +3,8 @@
 The key query's first row gives the new upper bounds, in columns named after the key and, if
 there is one, the version column. The extract query gets each window as two named parameters.
 For ``db2.invoice`` with key ``invoice_id`` they are ``:prev_db2_invoice_invoice_id`` (excluded)
-and ``:db2_invoice_invoice_id`` (included). Times are passed as UTC wall-clock values.
+and ``:db2_invoice_invoice_id`` (included). Times are passed as UTC wall-clock values. The
+result must include the key column.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def custom_marks(source: Source, table: TableSpec) -> Marks:
     if table.update_column and not stored.updates_are_times:
         version = given.get(table.update_column.lower(), version)
     return Marks(
-        min_key=int(first[key]) if stored.min_key is None else stored.min_key,
+        min_key=int(first[key]) if table.cap and stored.is_empty else stored.min_key,
         max_key=int(first[key]),
         max_version=None if version is None else int(version),
         updates_are_times=stored.updates_are_times,

@@ -102,8 +102,8 @@ class StateStore:
 
     def record_rejects(self, table: TableSpec, rows: CheckedRows, at: int) -> DataFrame:
         """Keep the rejected rows of a load and return them as stored."""
-        raw = rows.rejected.columns[: -len(rows.checked)]
-        bad = (F.when(F.col(quoted(f"bad_{name}")), name) for name in rows.checked)
+        raw = rows.rejected.columns[: -len(rows.fallible)]
+        bad = (F.when(F.col(quoted(f"bad_{name}")), name) for name in rows.fallible)
         return self.rejects.append(
             rows.rejected.select(
                 F.lit(table.name).alias("table_name"),

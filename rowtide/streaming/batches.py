@@ -22,8 +22,11 @@ def arriving_files(
 
     ``max_batch_bytes`` spreads a backlog over several batches.
     """
-    limit = {"maxBytesPerTrigger": str(max_batch_bytes)} if max_batch_bytes else {}
-    return spark.readStream.load(str(path), file_format, schema, **read_options(file_format), **limit)
+    # By default Spark skips files that are dated a week before the newest one it has seen.
+    options = read_options(file_format) | {"maxFileAge": "36500d"}
+    if max_batch_bytes:
+        options["maxBytesPerTrigger"] = str(max_batch_bytes)
+    return spark.readStream.load(str(path), file_format, schema, **options)
 
 
 def for_each_batch(

@@ -18,23 +18,22 @@ import pyarrow.parquet as pq
 from rowtide.functions.times import to_millis
 from rowtide.jobs.billing import EDGES, RUN_TIME, SCHEMAS, TABLES, linked
 
-TICK = timedelta(microseconds=1)
+NUDGES = [timedelta(microseconds=n) for n in (-1, 0, 1)]
 
 # Times on, just before and just after the bounds that the jobs use.
 DAYS = [RUN_TIME - timedelta(days=back) for back in (20, 11, 9, 8, 7, 5, 2, 1)]
-TIMES = [t + d for t in (*DAYS, RUN_TIME, RUN_TIME + timedelta(days=1)) for d in (-TICK, 0 * TICK, TICK)]
+TIMES = [day + nudge for day in (*DAYS, RUN_TIME, RUN_TIME + timedelta(days=1)) for nudge in NUDGES]
 SAVE_TIMES = [day + timedelta(seconds=s) for day in DAYS for s in (0, 1, 3600)]
 
 TEXTS = ["", " ", "NULL", "paid", "paid", "Paid ", "open", "void", 'a "b", c\\', "x\r\ny\n", "é€😀"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "-0.01", "12.50", "9999999999.99")]
-RAW_DATES = ["2024-02-29", " 0001-01-01 ", "1582-10-10", "9999-12-31"] * 6 + [
-    *("", "2023-02-29", "0000-01-01", "2024-1-1", "2024", "2024-01-01T00", "2024-01-01\n"),
-    *("\t2024-01-01", "２０２４-01-01"),
-]
-RAW_AMOUNTS = ["0", "-0.5", " 12.34 ", "999999999999.99", "007"] * 6 + [
-    *("", "1.234", "1.", ".5", "+1", "1e3", "1,000", "1000000000000", "NaN", "1\n", "٣"),
-]
-RAW_PIECES = [b"a", b" ", b"word " * 5, "é€😀".encode(), "�".encode(), b"\xff", b"\x81", b"\xe2\x82"]
+RAW_DATES = ["2024-02-29", " 0001-01-01 ", "1582-10-10", "9999-12-31"] * 6
+RAW_DATES += ["", "2023-02-29", "0000-01-01", "2024-1-1", "2024", "2024-01-01T00"]
+RAW_DATES += ["2024-01-01\n", "\t2024-01-01", "２０２４-01-01"]
+RAW_AMOUNTS = ["0", "-0.5", " 12.34 ", "999999999999.99", "007"] * 6
+RAW_AMOUNTS += ["", "1.234", "1.", ".5", "+1", "1e3", "1,000", "1000000000000", "NaN", "1\n", "٣"]
+RAW_PIECES = [b"a", b" ", b"word " * 5, "é€😀".encode()]
+RAW_PIECES += [b"\xef\xbf\xbd", b"\xff", b"\x81", b"\xe2\x82"]
 
 _LINE_ITEM = (
     "l_orderkey bigint, l_linenumber int, l_quantity double, l_returnflag string,"
@@ -149,7 +148,7 @@ class _Draws:
         rows = [("site.a", "changed_at", value, DAYS[0]) for value in (-(2**63), -1, 2**63 - 1)]
         for table, name in cursors:
             if name.startswith("date_modified"):
-                values = [to_millis(day) for day in (DAYS[5:] if name.endswith("next") else DAYS[:5])]
+                values = list(map(to_millis, DAYS[5:] if name.endswith("next") else DAYS[:5]))
             elif name.startswith("row_version"):
                 values = [v + self.variant.cursor_shift for v in range(15, 30)]
             else:
@@ -180,6 +179,6 @@ class _Draws:
         return [(*pair, None, self.any([["id"]])) for pair in pairs]
 
     def line_item(self) -> tuple:
-        dates = [datetime(year, 1, 1) + offset for year in (2000, 2001) for offset in (0 * TICK, TICK)]
+        dates = [datetime(year, 1, 1) + nudge for year in (2000, 2001) for nudge in NUDGES]
         others = map(self.any, ([1], [1.5, float("nan")], ["A", "a"], dates))
         return (self.random.choice(self.keys[::5]), *others)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.session import concurrently
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table of the folder."""
@@ -23,9 +25,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_job_matches_sql(
-    spark: SparkSession, job: Callable[[SparkSession, str], DataFrame], sql: str, data_dirs: list[str]
-) -> None:
+def assert_job_matches_sql(spark: SparkSession, job: Job, sql: str, data_dirs: list[str]) -> None:
     """Run a job on several folders side by side, and compare each result."""
 
     def check(data_dir: str) -> None:

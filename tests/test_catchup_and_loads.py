@@ -41,8 +41,9 @@ def test_a_sweep_resumed_days_later_keeps_its_window(spark, tmp_path):
     sync = fresh_sync(spark, tmp_path, table, rows)
     sync.state.save({"t": {"at": to_millis(T0 - DAY)}}, to_millis(T0 - DAY))
     start_sweep(sync, "t", T0)
-    runs = [sweep_updates(fresh_sync(spark, tmp_path, table, rows), "t", T0 + n * DAY) for n in (1, 2, 3)]
-    assert runs[-1] is None
+    for days in (1, 2, 3):
+        load = sweep_updates(fresh_sync(spark, tmp_path, table, rows), "t", T0 + days * DAY)
+        assert (load is None) == (days == 3)
     assert values(sync.sink.destination_of(table).read(), "id") == [0, 3]
     assert "id" not in values(sync.state.history.read(), "cursor_name")
 
@@ -60,9 +61,10 @@ def test_a_failed_extract_is_reported_and_its_rejects_are_kept_raw(spark, tmp_pa
 
 def test_a_repair_reports_deletes_and_a_second_one_changes_nothing(spark, tmp_path):
     replica, deleted = (StoredTable(spark, tmp_path / name) for name in ("replica", "deleted"))
-    replica.append(small_frame(spark, [(1, "a", "x"), (2, "b", "y")], "id long, v string, t string"))
+    held = [(1, "a", "x"), (2, "b", "y")]
+    replica.append(small_frame(spark, held, "id long, v string, tier string"))
     source = small_frame(spark, [(2, None), (3, "c")], "id long, v string")
-    assert values(repair_replica(source, replica, "id", deleted), OUTCOME) == ["inserted", "updated"]
-    assert values(repair_replica(source, replica, "id", deleted), OUTCOME) == ["unchanged"] * 2
+    for outcomes in (["inserted", "updated"], ["unchanged", "unchanged"]):
+        assert values(repair_replica(source, replica, "id", deleted), OUTCOME) == outcomes
     assert set(bag(replica.read())) == {(2, None, "y"), (3, "c", None)}
     assert values(deleted.read(), "id") == [1]

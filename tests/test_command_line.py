@@ -9,8 +9,9 @@ import pytest
 
 from rowtide import JdbcSource, StoredTable
 from rowtide import __main__ as command
-from rowtide.config import read_config
+from rowtide.config import read_config, read_definitions
 from rowtide.errors import DefinitionError
+from rowtide.jobs.billing import PAYMENT, TABLES, Billing, linked
 from tests.helpers import values
 
 
@@ -43,7 +44,9 @@ def test_later_files_win_and_one_table_can_be_picked(spark, tmp_path, config, ca
     assert not (tmp_path / "state/audit").exists()
 
 
-@pytest.mark.parametrize("text", ["audti = false", 'tables."db.a".kye = "id"', 'output.method = "x"'])
+@pytest.mark.parametrize(
+    "text", ["audti = false", 'tables."db.a".kye = "id"', 'output.method = "x"']
+)
 def test_a_misspelt_setting_stops_the_run(config, text):
     with pytest.raises(DefinitionError):
         read_config(config(text))
@@ -56,3 +59,13 @@ def test_the_readme_example_is_a_valid_configuration(spark, tmp_path):
     example = read_config([tmp_path / "sync.toml"])
     assert isinstance(example.source.open(spark), JdbcSource)
     assert example.output.sink(spark).naming.route("db1.person") == "dw.person"
+
+
+def test_one_sites_definitions_are_read_from_the_shared_tables(spark, data_root):
+    billing = Billing(spark, data_root / "sf0.001")
+    shared = billing.read("table_defs"), billing.read("table_links")
+    found = read_definitions(*shared, (table.name for table in TABLES))
+    expected = linked(*TABLES[:-1], billing.capped(PAYMENT))
+    assert (list(found), set(found.edges)) == (list(expected), set(expected.edges))
+    with pytest.raises(DefinitionError):
+        read_definitions(*shared, ["db1.nobody"])

@@ -8,8 +8,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from rowtide import Definitions, Edge, FolderSource, TableSpec
+from rowtide.functions.bounds import in_window
 from rowtide.functions.times import to_millis
 from rowtide.operators import detect
+from rowtide.operators.related import related_changes
 from rowtide.session import small_frame
 from rowtide.windows import Checkpoint, Floor, Marks, Window, own_windows, run_windows
 from tests.helpers import bag, plan_of, values
@@ -66,13 +68,14 @@ def person_windows(source, *edges, person=PERSON, name=NAME):
 
 def related(source, *edges, **specs):
     children = person_windows(source, *edges, **specs).children
-    return detect.related_changes(source.read(PERSON.name), children, source.read)
+    return related_changes(source.read(PERSON.name), children, source.read)
 
 
 def test_new_rows_exclude_the_cursor_and_respect_the_cap(source):
-    persons, capped = source.read(PERSON.name), replace(PERSON, cap=2)
+    persons = source.read(PERSON.name)
+    capped = person_windows(source, person=replace(PERSON, cap=2))
     assert values(detect.new_rows(persons, person_windows(source)), "person_id") == [6, 9]
-    assert values(detect.new_rows(persons, person_windows(source, person=capped)), "person_id") == [6]
+    assert values(detect.new_rows(persons, capped), "person_id") == [6]
 
 
 def test_updated_rows_exclude_the_lower_bound_and_include_the_upper(source):
@@ -133,7 +136,7 @@ def test_touched_keys_are_broadcast_only_when_provably_few(spark, source):
         (replace(narrow, keys=Window(10, 10**9)), False),
         (replace(narrow, child=replace(NAME, unique_key=False)), False),
     ]:
-        parents = detect.related_changes(read(PERSON.name), [window], read)
+        parents = related_changes(read(PERSON.name), [window], read)
         assert ("Broadcast" in plan_of(parents)) == is_broadcast
         assert values(parents, "person_id") == [2, 3]
 
@@ -142,19 +145,19 @@ def test_touched_keys_are_broadcast_only_when_provably_few(spark, source):
     ("kind", "stamps", "expected"),
     [
         ("timestamp", [datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2, 3)], [1]),
-        ("date", [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)], [1, 2]),
+        ("date", [date(2023, 12, 31), *(date(2024, 1, day) for day in (1, 2, 3))], [1, 2]),
     ],
 )
 def test_other_time_types(spark, kind, stamps, expected):
     rows = small_frame(spark, list(enumerate(stamps)), f"id long, u {kind}")
     window = Window(to_millis(LAST_RUN), to_millis(THIS_RUN))
-    assert values(rows.where(detect.in_window(rows, "u", window)), "id") == expected
+    assert values(rows.where(in_window(rows, "u", window)), "id") == expected
 
 
 def test_columns_of_any_name_and_type_pass_through(spark):
     rows = spark.sql("SELECT id AS `the.id`, map('a', id) AS `a map` FROM range(4)")
     windows = own_windows(TableSpec("t", "the.id"), Marks(0, 3), Checkpoint({"the.id": 2}), 0)
-    assert [tuple(row) for row in detect.changed_rows(rows, windows, None).collect()] == [(3, {"a": 3})]
+    assert detect.changed_rows(rows, windows, None).collect() == [(3, {"a": 3})]
 
 
 @pytest.mark.parametrize(

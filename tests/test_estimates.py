@@ -86,14 +86,16 @@ def test_distinct_keys_are_within_five_percent(spark, folders):
 
 
 def test_the_top_twenty_are_picked_before_the_shuffle(spark, data_dirs):
-    assert "row_number(), 20, Partial" in plan_of(monitoring.audit_most_reloaded(spark, data_dirs[0]))
+    plan = plan_of(monitoring.audit_most_reloaded(spark, data_dirs[0]))
+    assert "row_number(), 20, Partial" in plan
 
 
 def test_the_forecast_beats_repeating_the_last_advance(spark, data_root):
     rows = monitoring.forecast_key_advance(spark, str(data_root / "sf0.1")).collect()
 
     def error(forecast):
-        return statistics.mean(abs(math.log1p(r[forecast]) - math.log1p(r.actual_advance)) for r in rows)
+        misses = (math.log1p(row[forecast]) - math.log1p(row.actual_advance) for row in rows)
+        return statistics.mean(map(abs, misses))
 
     assert len(rows) >= 500
     assert error("predicted_advance") < 0.6 * error("baseline_advance")
@@ -150,4 +152,8 @@ def test_planted_oddities_are_flagged_and_nothing_else(spark):
     runs["t3"][10] = (80, 3000)
     runs["never_moves"] = [(8, 0)] * 20
     flagged = rhythm.unusual_runs(*history_of(spark, runs), 10).select("table_name", "finding")
-    assert bag(flagged) == {("t1", "bulk_change"): 1, ("t2", "stalled_source"): 2, ("t3", "late_run"): 1}
+    assert bag(flagged) == {
+        ("t1", "bulk_change"): 1,
+        ("t2", "stalled_source"): 2,
+        ("t3", "late_run"): 1,
+    }

@@ -17,10 +17,11 @@ TABLE = TableSpec("db.t", "id")
 FORMATS = ("parquet", "csv", "json")
 
 # Made-up text: everything that a CSV or JSON reader could take for syntax.
-PIECES = ['"', "'", ",", "\\", "\n", "\r", "\t", " ", "\0", "#", "﻿", " ", "NULL", "N", "😀"]
+PIECES = ['"', "'", ",", "\\", "\n", "\r", "\t", " ", "\0", "#", "NULL", "N", "😀"]
+PIECES += ["\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
 
 
-def assert_round_trips(spark, folder, rows):
+def assert_reads_back(spark, folder, rows):
     sink = FileSink(spark, folder, FORMATS)
     sink.load(TABLE, rows, "load")
     for file_format in FORMATS:
@@ -31,7 +32,8 @@ def test_awkward_text_survives_in_any_column(spark, tmp_path):
     texts = [None, "x" * 50_000]
     texts += ["".join(parts) for n in range(4) for parts in itertools.product(PIECES, repeat=n)]
     rows = [(text, number, text, text) for number, text in enumerate(texts)]
-    assert_round_trips(spark, tmp_path, small_frame(spark, rows, "a string, id long, b string, c string"))
+    schema = "a string, id long, b string, c string"
+    assert_reads_back(spark, tmp_path, small_frame(spark, rows, schema))
 
 
 def test_numbers_and_times_survive(spark, tmp_path):
@@ -43,7 +45,7 @@ def test_numbers_and_times_survive(spark, tmp_path):
         (None, None, None, None, None),
     ]
     schema = "id long, amount decimal(12,2), day date, wall timestamp_ntz, instant timestamp"
-    assert_round_trips(spark, tmp_path, small_frame(spark, rows, schema))
+    assert_reads_back(spark, tmp_path, small_frame(spark, rows, schema))
 
 
 def test_a_retry_leaves_no_second_folder(spark, tmp_path):

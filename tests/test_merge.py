@@ -18,7 +18,11 @@ def test_a_merge_overwrites_with_null_and_keeps_other_rows_and_columns(spark):
     target = small_frame(spark, [(1, "a", "x"), (2, "b", "y")], "id long, v string, note string")
     changes = small_frame(spark, [(None, 2), ("c", 3)], "V string, ID int")
     merged = merge_upsert(target, changes, "ID")
-    assert set(bag(merged)) == {(1, "a", "x", "kept"), (2, None, "y", "updated"), (3, "c", None, "inserted")}
+    assert bag(merged) == {
+        (1, "a", "x", "kept"): 1,
+        (2, None, "y", "updated"): 1,
+        (3, "c", None, "inserted"): 1,
+    }
     once = merged.drop(OUTCOME)
     assert bag(merge_upsert(once, changes, "id").drop(OUTCOME)) == bag(once)
 
@@ -47,7 +51,8 @@ def test_only_narrowing_conversions_are_checked(spark):
         [(1, 5, Decimal("1.50")), (2, 2**40, Decimal("1.50")), (3, None, Decimal("100.00"))],
         "id int, n long, amount decimal(5,2)",
     )
-    assert not check_rows(rows, StructType.fromDDL("id long, n string, amount decimal(7,3)")).checked
+    wider = StructType.fromDDL("id long, n string, amount decimal(7,3)")
+    assert not check_rows(rows, wider).fallible
     checked = check_rows(rows, StructType.fromDDL("id long, n int, amount decimal(5,3)"))
     assert values(checked.accepted, "id") == [1]
     flags = checked.rejected.select("id", "bad_n", "bad_amount")

@@ -7,7 +7,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.ordered import OrderedGroups, earlier_rows, later_rows, next_row, previous_row
+from rowtide.operators.ordered import (
+    OrderedGroups,
+    earlier_rows,
+    later_rows,
+    next_row,
+    previous_row,
+)
 from rowtide.operators.ranges import least_ahead
 from rowtide.session import small_frame
 from tests.helpers import bag, plan_of
@@ -23,7 +29,8 @@ def test_lookups_do_not_depend_on_the_cuts(spark, cuts, hot):
         places = [None, *sorted(draw.sample(range(-50, 50), 25))]
         held = [draw.choice([None, *range(9)]) for _ in places]
         for i, (place, value) in enumerate(zip(places, held)):
-            before, after = ([v for v in part if v is not None] for part in (held[:i], held[i + 1 :]))
+            before = [v for v in held[:i] if v is not None]
+            after = [v for v in held[i + 1 :] if v is not None]
             neighbours = (tuple(held[i - 1 : i]) or None, tuple(held[i + 1 : i + 2]) or None)
             totals = (sum(before) if before else None, min(after, default=None))
             rows.append((group, place, value))
@@ -64,7 +71,7 @@ def test_least_ahead_with_few_and_with_many_milestones(spark, offset, max_answer
     draw = random.Random(2)
     keys = [offset + key for key in range(-20, 20)]
     rows = [(group, key) for group in "abc" for key in keys]
-    marks = [(group, key, draw.randrange(50)) for group in "ab" for key in draw.sample(keys[:-3], 9)]
+    marks = [(g, key, draw.randrange(50)) for g in "ab" for key in draw.sample(keys[:-3], 9)]
     expected = {
         (group, key, min((v for g, k, v in marks if g == group and k >= key), default=None)): 1
         for group, key in rows

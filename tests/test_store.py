@@ -47,8 +47,8 @@ def test_only_a_retry_of_the_latest_load_takes_its_place(spark, tmp_path):
 
 
 def test_appends_side_by_side_all_arrive(spark, tmp_path):
-    appends = (partial(StoredTable(spark, tmp_path).append, spark.range(n, n + 1)) for n in range(6))
-    concurrently(spark, appends)
+    loads = [spark.range(n, n + 1) for n in range(6)]
+    concurrently(spark, (partial(StoredTable(spark, tmp_path).append, rows) for rows in loads))
     assert values(StoredTable(spark, tmp_path).read(), "id") == list(range(6))
 
 
@@ -73,7 +73,9 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path, column):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, monkeypatch, broadcast_bytes):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     existing = tmp_path / "given data"
     spark.range(0, 100, 1, 10).withColumn("v", F.lit("old")).write.parquet(str(existing))
@@ -101,7 +103,8 @@ def test_superseded_folders_are_listed_but_not_removed(spark, tmp_path):
 
 
 def test_adopting_a_partitioned_folder_keeps_its_partition_column(spark, tmp_path):
-    spark.range(3).selectExpr("id", "int(id) AS day").write.partitionBy("day").parquet(f"{tmp_path}/in")
+    rows = spark.range(3).selectExpr("id", "int(id) AS day")
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/in")
     table = StoredTable(spark, tmp_path / "table").adopt(f"{tmp_path}/in")
     table.append(spark.range(3, 4))
     assert set(bag(table.read())) == {(0, 0), (1, 1), (2, 2), (3, None)}
@@ -149,4 +152,5 @@ def test_pruning_keeps_current_values_and_first_save_times(spark, tmp_path):
     state.refresh_current()
     assert values(state.prune(datetime(2024, 6, 1)), "cursor_value") == [3]
     state.refresh_current()
-    assert set(bag(state.current.read())) == {("t", "id", 3, datetime(2024, 1, 1), datetime(2024, 1, 3))}
+    (current,) = state.current.read().collect()
+    assert tuple(current) == ("t", "id", 3, datetime(2024, 1, 1), datetime(2024, 1, 3))

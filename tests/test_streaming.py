@@ -43,7 +43,8 @@ def play(spark, tmp_path, monkeypatch):
     def deliver(schema, chunks, writer):
         def drain():
             stream = arriving_files(spark, tmp_path / "inbox", schema, max_batch_bytes=2**20)
-            writer(stream, tmp_path / "progress").trigger(availableNow=True).start().awaitTermination()
+            query = writer(stream, tmp_path / "progress").trigger(availableNow=True).start()
+            query.awaitTermination()
 
         for chunk in chunks:
             small_frame(spark, chunk, schema).write.parquet(f"{tmp_path}/inbox", "append")
@@ -68,7 +69,10 @@ def test_append_delivers_each_row_once(spark, tmp_path, play):
 
 
 def test_upsert_ignores_older_images(play, table):
-    chunks = [[(1, 5, "a"), (2, None, "b"), (3, 1, "c")], [(1, 4, "old"), (2, 0, None), (3, None, "x")]]
+    chunks = [
+        [(1, 5, "a"), (2, None, "b"), (3, 1, "c")],
+        [(1, 4, "old"), (2, 0, None), (3, None, "x")],
+    ]
     schema = "id long, version long, v string"
     play(schema, chunks, lambda s, c: loads.stream_upsert(s, "id", ["version"], table, c))
     assert bag(table.read()) == {(1, 5, "a"): 1, (2, 0, None): 1, (3, 1, "c"): 1}
@@ -87,7 +91,9 @@ def test_parents_are_resent_as_they_are_now(spark, play, table):
         return spark.range(1, 4).selectExpr("id", f"'{states.pop()}' AS state")
 
     def writer(children, checkpoint):
-        return loads.stream_related_changes(children, "cid", ["a", "b"], read_parents, "id", table, checkpoint)
+        return loads.stream_related_changes(
+            children, "cid", ["a", "b"], read_parents, "id", table, checkpoint
+        )
 
     play("cid long, a long, b long", [[(9, 1, 2), (8, 77, None)], [(3, None, 1)]], writer)
     assert bag(table.read()) == {(1, "later", 9): 1, (2, "first", 9): 1}
@@ -98,7 +104,8 @@ def test_each_line_ends_in_exactly_one_output(spark, tmp_path, play):
     targets = ExtractTargets(typed, StoredTable(spark, tmp_path / "quarantine"))
     chunks = [[("1",), *[("x",)] * 12], [("2",)]]
     play("n string", chunks, lambda s, c: loads.stream_quarantine(s, targets, c))
-    assert (values(typed.read(), "n"), values(targets.quarantine.read(), "n")) == ([1, 2], ["x"] * 12)
+    assert values(typed.read(), "n") == [1, 2]
+    assert values(targets.quarantine.read(), "n") == ["x"] * 12
 
 
 def test_a_late_history_row_moves_only_the_first_save(play, table):

@@ -83,7 +83,9 @@ def test_auditing_can_be_turned_off(spark, sync, tables):
 
 
 @pytest.mark.parametrize("sink_type", [AppendSink, MergeSink, FileSink])
-def test_a_later_restart_of_a_stopped_run_delivers_each_row_once(spark, sync, tables, tmp_path, sink_type):
+def test_a_later_restart_of_a_stopped_run_delivers_each_row_once(
+    spark, sync, tables, tmp_path, sink_type
+):
     sync = replace(sync, sink=sink_type(spark, tmp_path), audit=False)
     tables[ITEMS.name] = spark.range(2)
     sync.run(T0)
@@ -201,7 +203,8 @@ def test_catalog_to_catalog(spark, sync):
 @pytest.mark.parametrize("cap", [None, 5])
 def test_merge_runs_converge_on_a_changing_source(spark, sync, tables, tmp_path, cap):
     """Parents change by insert, by a new version, and silently whenever they get a child."""
-    parent, child = TableSpec("db.parent", "id", "version", cap), TableSpec("db.child", "cid", cap=cap)
+    parent = TableSpec("db.parent", "id", "version", cap)
+    child = TableSpec("db.child", "cid", cap=cap)
     definitions = Definitions([parent, child], [Edge(parent.name, child.name)])
     sync = replace(sync, definitions=definitions, sink=MergeSink(spark, tmp_path), audit=False)
     draw, parents, children = random.Random(5), {}, []

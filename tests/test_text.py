@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.functions.text import decode_leniently, fit_to_bytes, is_damaged, repaired
+from rowtide.functions.text import REPLACEMENT, decode_leniently, fit_to_bytes, is_damaged, repaired
 from rowtide.session import small_frame
 from tests.helpers import plan_of
 
@@ -21,41 +21,40 @@ TELLING_BYTES = bytes.fromhex("41 80 8f 90 9f a0 bd bf c0 c2 e0 e1 ed ef f0 f1 f
 
 def shrink(text: str | None, width: int) -> str | None:
     while text is not None and len(text.encode()) > width:
-        head, found, tail = text.rpartition("�")
+        head, found, tail = text.rpartition(REPLACEMENT)
         text = head + tail if found else text[:-1] or None
     return text
 
 
 def test_every_short_byte_sequence_decodes_as_unicode_recommends(spark):
     samples = [(bytes(s),) for n in range(5) for s in itertools.product(TELLING_BYTES, repeat=n)]
-    raw = F.col("raw")
-    decoded = small_frame(spark, samples, "raw binary").select(raw, decode_leniently(raw), is_damaged(raw))
+    rows, raw = small_frame(spark, samples, "raw binary"), F.col("raw")
+    decoded = rows.select(raw, decode_leniently(raw), is_damaged(raw))
     for data, text, damaged in zip(*decoded.toArrow().to_pydict().values()):
         assert text == data.decode("utf-8", "replace")
         assert damaged == (text.encode() != data)
 
 
-@pytest.mark.parametrize(
-    ("charset", "in_python"),
-    [("windows-1252", False), ("latin-1", False), ("koi8-r", False), ("cp037", False), ("sjis", True)],
-)
-def test_other_character_sets(spark, charset, in_python):
+@pytest.mark.parametrize("charset", ["windows-1252", "latin-1", "koi8-r", "cp037", "sjis"])
+def test_other_character_sets(spark, charset):
     samples = [bytes(range(256)), "日本".encode("sjis") + b"\x82", b""]
     rows = small_frame(spark, [(sample,) for sample in (*samples, None)], "raw binary")
     decoded = rows.select(decode_leniently(F.col("raw"), charset))
-    assert [row[0] for row in decoded.collect()] == [*(s.decode(charset, "replace") for s in samples), None]
-    assert ("EvalPython" in plan_of(decoded)) == in_python
+    expected = [sample.decode(charset, "replace") for sample in samples]
+    assert [row[0] for row in decoded.collect()] == [*expected, None]
+    assert ("EvalPython" in plan_of(decoded)) == (charset == "sjis")
 
 
 def test_fitting_equals_removing_one_character_at_a_time(spark):
     draw = random.Random(4)
-    texts = [None, *("".join(draw.choices("a é€😀��", k=draw.randrange(9))) for _ in range(600))]
+    alphabet = "a é€😀" + 2 * REPLACEMENT
+    texts = [None, *("".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(600))]
     rows = small_frame(spark, list(itertools.product(texts, range(14))), "text string, width int")
-    for text, width, fitted in rows.select("*", fit_to_bytes(F.col("text"), F.col("width"))).collect():
+    for text, width, fitted in rows.select("*", fit_to_bytes(rows.text, rows.width)).collect():
         assert fitted == shrink(text, width)
 
 
 def test_only_repaired_values_are_fitted(spark):
     rows = small_frame(spark, [(b"long but valid",), (b"a\xffb\xffc",), (None,)], "raw binary")
     result = [row[0] for row in rows.select(repaired(F.col("raw"), width=6)).collect()]
-    assert result == ["long but valid", "a�bc", None]
+    assert result == ["long but valid", f"a{REPLACEMENT}bc", None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 from rowtide.operators import transitive
 from rowtide.session import small_frame
@@ -27,13 +28,14 @@ def test_cycles_dead_ends_and_uneven_starts(spark):
     draw = random.Random(3)
     links = {key: draw.choice([None, key, 999, *range(60)]) for key in range(60)}
     links |= {100: 101, 101: 102, 102: 100, 103: 104, 104: 103, 105: 105, 106: 999}
-    touched = {key: draw.choice([2, 2, 40]) for key in (*draw.sample(range(60), 12), 100, 103, 105, 106)}
+    starts = [*draw.sample(range(60), 12), 100, 103, 105, 106]
+    touched = {key: draw.choice([2, 2, 40]) for key in starts}
     assert follow(spark, touched, links) == sorted(walk(touched, links).items())
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    written, materialize = [], transitive.materialize
-    monkeypatch.setattr(transitive, "materialize", lambda rows: written.append(1) or materialize(rows))
+    materialize = Mock(wraps=transitive.materialize)
+    monkeypatch.setattr(transitive, "materialize", materialize)
     links = {key: key + 1 for key in range(500)}
     assert follow(spark, {0: 2}, links) == [(key, key + 2) for key in range(500)]
-    assert len(written) <= 2 * 11
+    assert materialize.call_count <= 2 * 11
