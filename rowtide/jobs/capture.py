@@ -19,8 +19,7 @@ from rowtide.jobs.billing import (
     linked,
 )
 from rowtide.operators import detect, related
-from rowtide.operators.frames import union_all
-from rowtide.operators.profile import table_name
+from rowtide.operators.frames import table_name, union_all
 from rowtide.operators.transitive import follow_chains, touch_parents
 from rowtide.plans.extraction import fix_edge_windows
 from rowtide.spec import Definitions, Edge, TableSpec

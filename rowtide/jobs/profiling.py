@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.billing import INVOICE_PARTIES, PAYMENT, PERSON, TABLES, Billing
 from rowtide.operators import coverage, profile
-from rowtide.operators.frames import union_all
+from rowtide.operators.frames import Tables, union_all
 from rowtide.sources.tables import FolderSource
 
 # The width of a plain text column in many databases.
@@ -60,7 +60,7 @@ def late_key_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.late_key_commits(Billing(spark, data_dir).frames(*TABLES), "date_created")
 
 
-def _as_stored(spark: SparkSession, data_dir: str) -> profile.Tables:
+def _as_stored(spark: SparkSession, data_dir: str) -> Tables:
     """The sources with the columns that their files have, rather than the declared ones."""
     source = FolderSource(spark, data_dir)
     return {table: source.read(table.name) for table in TABLES}

@@ -24,8 +24,7 @@ from rowtide.jobs.billing import (
     schema_of,
 )
 from rowtide.operators import detect, merge
-from rowtide.operators.frames import union_all
-from rowtide.operators.profile import table_name
+from rowtide.operators.frames import table_name, union_all
 from rowtide.plans import catchup, loads
 from rowtide.plans.extraction import extract
 from rowtide.plans.preview import extract_count, pending_windows

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import any_of, quoted
 from rowtide.functions.times import seconds_between, whole_seconds_between
 from rowtide.operators.cursors import named_cursors, saves
-from rowtide.operators.frames import union_all
+from rowtide.operators.frames import Tables, table_name, union_all
 from rowtide.operators.health import cursor_timelines
 from rowtide.operators.ordered import OrderedGroups, earlier_rows, later_rows, previous_row
-from rowtide.operators.profile import Tables, table_name
 from rowtide.operators.ranges import least_ahead
 from rowtide.spec import TableSpec
 from rowtide.store.folders import materialize

@@ -1,46 +1,29 @@
-"""Unions and key joins that several operators share."""
+"""Working on several tables at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import quoted
+from rowtide.spec import TableSpec
 
-# The most that is ever broadcast, and what one row costs in a hash table beside its values.
-BROADCAST_BYTES = 64 * 2**20
-BROADCAST_ROW_BYTES = 32
+# Source tables with their rows.
+Tables = Mapping[TableSpec, DataFrame]
+
+
+def table_name(table: TableSpec) -> Column:
+    """A table's name as the ``table_name`` column."""
+    return F.lit(table.name).alias("table_name")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that some of them lack is null there."""
+    """Stack one or more frames by column name. A column that some of them lack is null there."""
     frames = list(frames)
     if len(frames) <= 1:
         return frames[0]
+    # Halving keeps the plan shallow when there are hundreds of tables.
     middle = len(frames) // 2
     first, second = union_all(frames[:middle]), union_all(frames[middle:])
     return first.unionByName(second, allowMissingColumns=True)
-
-
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Measure whether a frame of keys is small enough to send to every executor."""
-    width = F.octet_length(F.concat_ws("", *keys.columns)) + BROADCAST_ROW_BYTES
-    return (keys.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns. Nulls equal each other."""
-    return _join_keys(rows, keys, "left_semi")
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that :func:`rows_with_keys` leaves out."""
-    return _join_keys(rows, keys, "left_anti")
-
-
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = [quoted(name) for name in keys.columns]
-    equal = " AND ".join(f"kept.{name} <=> wanted.{name}" for name in names)
-    return rows.alias("kept").join(keys.alias("wanted"), F.expr(equal), how)

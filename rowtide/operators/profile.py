@@ -15,11 +15,9 @@ from pyspark.sql.types import StringType
 
 from rowtide.functions.columns import field_named, quoted
 from rowtide.functions.times import TIME_TYPES, whole_seconds_between
-from rowtide.operators.frames import union_all
+from rowtide.operators.frames import Tables, table_name, union_all
 from rowtide.spec import TableSpec
 
-Tables = Mapping[TableSpec, DataFrame]
-
 # Size of the key quantile sketch. Its rank error is about 0.02% of the rows.
 _KLL_SIZE = 16_384
 
@@ -27,11 +25,6 @@ _KLL_SIZE = 16_384
 _TRACKED_VALUES = 10_000
 
 
-def table_name(table: TableSpec) -> Column:
-    """A table's name as the ``table_name`` column."""
-    return F.lit(table.name).alias("table_name")
-
-
 def version_column(rows: DataFrame, table: TableSpec) -> str | None:
     """The table's update column, unless it holds times. Its type decides, never its name."""
     column = table.update_column

@@ -14,7 +14,8 @@ from pyspark.sql.types import NumericType
 
 from rowtide.functions.bounds import in_window
 from rowtide.functions.columns import any_of, quoted
-from rowtide.operators.frames import BROADCAST_BYTES, BROADCAST_ROW_BYTES, union_all
+from rowtide.operators.frames import union_all
+from rowtide.operators.keys import BROADCAST_BYTES, BROADCAST_ROW_BYTES
 from rowtide.spec import TableSpec
 from rowtide.store.folders import materialize
 from rowtide.windows import ChildWindow

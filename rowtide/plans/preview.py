@@ -7,8 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.frames import union_all
-from rowtide.operators.profile import table_name
+from rowtide.operators.frames import table_name, union_all
 from rowtide.plans.extraction import extract
 from rowtide.session import small_frame
 from rowtide.sources.tables import Source

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import any_of, quoted
-from rowtide.operators.profile import Tables, high_water_marks, version_column
+from rowtide.operators.frames import Tables
+from rowtide.operators.profile import high_water_marks, version_column
 from rowtide.spec import TableSpec
 from rowtide.windows import LOWEST_CURSOR, Floor, Marks
 

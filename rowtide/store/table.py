@@ -20,16 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.errors import ConcurrentWriteError, SchemaMismatchError
-from rowtide.functions.columns import field_named
-from rowtide.operators.frames import fits_broadcast, rows_with_keys, rows_without_keys
+from rowtide.functions.columns import field_named, quoted
+from rowtide.operators.keys import WantedKeys, rows_without_keys
 from rowtide.session import small_frame
 from rowtide.store.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Folders and files that hold rows, oldest first, with their sizes in bytes.
+Parts = dict[str, int]
+
 # Up to this size, rewriting a table costs less than finding out which files to rewrite.
 SMALL_TABLE_BYTES = 16 * 2**20
 
+# A rewrite of this many times that size is worth a further shuffle to keep its files in key order.
+_ORDERED_FROM = 64
+
 _publishing = threading.Lock()
 
 
@@ -39,14 +45,13 @@ class Version:
 
     Attributes:
         number: Counts the table's writes; 0 before the first.
-        parts: Bytes in each folder or file that holds rows, oldest first.
         load_id: What the caller called the write that made this version.
         base: The latest version that did more than add rows.
     """
 
     number: int = 0
     schema: StructType | None = None
-    parts: dict[str, int] = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     load_id: str | None = None
     base: int = 0
 
@@ -150,7 +155,7 @@ class StoredTable:
         return self._swap(old, {}, transform(self._read(old.parts, old.schema)), load_id)
 
     def upsert(self, keys: DataFrame, combine: Transform, load_id: str | None = None) -> None:
-        """Replace the rows that have these keys, rewriting only the files that hold any.
+        """Replace the rows that have these keys, rewriting only the files that may hold any.
 
         ``combine`` is given those rows, and perhaps others, which it must pass through. It
         returns what takes their place, rows with new keys included.
@@ -159,16 +164,18 @@ class StoredTable:
         if old.size <= self._small_bytes:
             self.rewrite(combine, load_id)
             return
-        keys, are_few = _distinct_keys(keys)
-        touched, untouched = self._files_by_keys(old, keys)
+        wanted = WantedKeys.measure(keys, old.size)
+        touched, untouched = self._files_by_keys(old, wanted)
         held = self._read(touched, old.schema)
-        if are_few:
+        if wanted.few is not None:
             # The rows that stay are copied from file to file, with no shuffle.
-            changed = combine(rows_with_keys(held, keys))
-            rows = rows_without_keys(held, keys).unionByName(changed, allowMissingColumns=True)
-        else:
+            staying = rows_without_keys(held, wanted.few)
+            rows = staying.unionByName(combine(wanted.candidates(held)), allowMissingColumns=True)
+        elif sum(touched.values()) > _ORDERED_FROM * self._small_bytes:
             # Neighbouring keys go to one file, so that later upserts touch few files.
-            rows = combine(held).repartitionByRange(*keys.columns)
+            rows = combine(held).repartitionByRange(*map(quoted, keys.columns))
+        else:
+            rows = combine(held)
         self._swap(old, untouched, rows, load_id)
 
     def fold(
@@ -182,11 +189,10 @@ class StoredTable:
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows that have these keys, and perhaps others where that is cheaper."""
-        if self.version().size > self._small_bytes:
-            keys, are_few = _distinct_keys(keys)
-            if are_few:
-                return rows_with_keys(self.read(), keys)
-        return self.read()
+        rows, size = self.read(), self.version().size
+        if size <= self._small_bytes:
+            return rows
+        return WantedKeys.measure(keys, size).candidates(rows)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need, for housekeeping to remove.
@@ -197,28 +203,25 @@ class StoredTable:
         used = {part.removeprefix(prefix).split("/")[0] for part in self.version().parts}
         return [self._data / name for name in sorted(self._data.entries().keys() - used)]
 
-    def _files_by_keys(self, version: Version, keys: DataFrame) -> tuple[list[str], dict[str, int]]:
-        """The files that hold any of the keys, and all others. Only key columns are read."""
+    def _files_by_keys(self, version: Version, wanted: WantedKeys) -> tuple[Parts, Parts]:
+        """The files that may hold wanted keys, and all others. Only key columns are read."""
         held = self._read(version.parts, version.schema)
-        located = rows_with_keys(held.select(*keys.columns, "_metadata.file_name"), keys)
-        names = {unquote(name) for (name,) in located.select("file_name").distinct().collect()}
-        touched, untouched = [], {}
-        for part, size in version.parts.items():
-            for path, file_size in self._files(part, size).items():
-                if path.rsplit("/", 1)[1] in names:
-                    touched.append(path)
-                else:
-                    untouched[path] = file_size
+        located = wanted.candidates(held.withColumn("_file", F.col("_metadata.file_name")))
+        names = {unquote(name) for (name,) in located.select("_file").distinct().collect()}
+        touched, untouched = {}, {}
+        for path, size in self._files(version).items():
+            (touched if path.rsplit("/", 1)[1] in names else untouched)[path] = size
         return touched, untouched
 
-    def _files(self, part: str, size: int) -> dict[str, int]:
-        if part.startswith(self._data.path) and part.endswith(".parquet"):
-            return {part: size}
-        return Folder(self.spark, part).files()
+    def _files(self, version: Version) -> Parts:
+        """A version's parts with each folder replaced by its files."""
+        files = {}
+        for part, size in version.parts.items():
+            is_own_file = part.startswith(self._data.path) and part.endswith(".parquet")
+            files |= {part: size} if is_own_file else Folder(self.spark, part).files()
+        return files
 
-    def _swap(
-        self, old: Version, kept: dict[str, int], rows: DataFrame, load_id: str | None
-    ) -> DataFrame:
+    def _swap(self, old: Version, kept: Parts, rows: DataFrame, load_id: str | None) -> DataFrame:
         _check_types(rows.schema, old.schema, old.schema.names)
         written = self._write(rows)
         number = old.number + 1
@@ -231,7 +234,7 @@ class StoredTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame) -> Parts:
         name = uuid.uuid4().hex
         rows.write.parquet(self._data / name)
         return {self._data / name: self._data.size(name)}
@@ -253,12 +256,6 @@ def _file_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _distinct_keys(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """The keys without repeats, and whether they are few enough to be broadcast."""
-    keys = keys.distinct()
-    return (F.broadcast(keys), True) if fits_broadcast(keys) else (keys, False)
-
-
 def _check_types(given: StructType, wanted: StructType, names: Iterable[str]) -> None:
     for name in names:
         has, needs = (field_named(s, name).dataType.simpleString() for s in (given, wanted))

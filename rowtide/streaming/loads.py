@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.operators.frames import rows_without_keys
+from rowtide.operators.keys import rows_without_keys
 from rowtide.operators.merge import latest_images, merge_upsert
 from rowtide.plans.loads import ExtractTargets, load_table
 from rowtide.session import concurrently

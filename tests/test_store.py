@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide import Definitions, StateStore, StoredTable, TableSpec
 from rowtide.errors import ConcurrentWriteError, DefinitionError, SchemaMismatchError
 from rowtide.functions.times import to_millis
-from rowtide.operators import frames
+from rowtide.operators import keys
 from rowtide.operators.cursors import current_cursors
 from rowtide.operators.merge import merge_upsert
 from rowtide.session import concurrently, small_frame
@@ -72,18 +72,21 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path, column):
         table.append(spark.range(1).selectExpr(column))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(
+@pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0])
+def test_an_upsert_rewrites_only_files_with_its_keys_or_in_the_range_of_many(
     spark, tmp_path, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
     existing = tmp_path / "given data"
     spark.range(0, 100, 1, 10).withColumn("v", F.lit("old")).write.parquet(str(existing))
     given = sorted(existing.iterdir())
     table = StoredTable(spark, tmp_path / "table", small_bytes=0).adopt(str(existing))
     expected = dict.fromkeys(range(100), "old")
 
-    for changed, files_kept in [({5: "new", 77: None, 500: "added"}, 8), ({6: "x", 500: "y"}, 8)]:
+    steps = [({500: "added"}, 10), ({85: "new", 97: None, 500: "again"}, 8), ({6: "x"}, 7)]
+    if broadcast_bytes:
+        steps.append(({15: "far", 77: "apart"}, 5))
+    for changed, files_kept in steps:
         changes = small_frame(spark, list(changed.items()), "id long, v string")
         table.upsert(changes.select("id"), partial(merge_upsert, changes=changes, key="id"))
         expected |= changed
