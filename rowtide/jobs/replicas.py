@@ -22,13 +22,9 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons, credit and latest edit per day of creation, in the source and the warehouse."""
-    read = Billing(spark, data_dir).read
-    totals = replica.control_totals(
-        read(PERSON.name), read("dw_person"), "date_created", "credit_limit", PERSON.update_column
-    )
-    credit = {"source_amount": "source_credit", "replica_amount": "replica_credit"}
-    widened = totals.withColumns({name: F.col(name).cast("decimal(38,2)") for name in credit})
-    return widened.withColumnsRenamed(credit)
+    billing, credit = Billing(spark, data_dir), F.col("credit_limit").cast("decimal(38,2)")
+    sides = (billing.read(name).withColumn("credit", credit) for name in (PERSON.name, "dw_person"))
+    return replica.control_totals(*sides, "date_created", "credit", PERSON.update_column)
 
 
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:

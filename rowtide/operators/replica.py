@@ -45,7 +45,8 @@ def control_totals(
 ) -> DataFrame:
     """Row count, sum and latest edit of both sides per day of creation, and ``totals_agree``.
 
-    No rows are matched, only partial sums are shuffled, so this is cheap enough for every load.
+    The sums are ``source_<amount>`` and ``replica_<amount>``. No rows are matched and only
+    partial sums are shuffled, so this is cheap enough to follow every load.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -58,7 +59,7 @@ def control_totals(
 
     figures = {
         "rows": "count(*) {}",
-        "amount": "coalesce(sum(amount) {}, 0)",
+        amount: "coalesce(sum(amount) {}, 0)",
         "modified": "max(modified) {}",
     }
     totals = [

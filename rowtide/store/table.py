@@ -12,7 +12,7 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +87,15 @@ class StoredTable:
     def version(self) -> Version:
         """The latest version."""
         known = self._known
-        number = known.number or int(max(self._versions.entries(), default="0").split(".")[0])
-        while self._versions.has(_file_name(number + 1)):
-            number += 1
+        number, step = known.number, 1
+        # Numbers have no gaps, so a few probes find the last without listing them all.
+        while step:
+            if self._versions.has(_file_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number > known.number:
-            saved = json.loads(self._versions.read_text(_file_name(number)))
-            known = Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
-            self._known = known
+            self._known = known = self._load(number)
         return known
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ class StoredTable:
         version = self.version()
         if not version.base <= number <= version.number:
             return None
-        earlier = json.loads(self._versions.read_text(_file_name(number)))["parts"]
+        earlier = self._load(number).parts if number else {}
         return self._read(version.parts.keys() - earlier.keys(), version.schema)
 
     def adopt(self, path: str) -> StoredTable:
@@ -194,13 +196,23 @@ class StoredTable:
             return rows
         return WantedKeys.measure(keys, size).candidates(rows)
 
+    def compact(self) -> None:
+        """Combine the small parts that many appends leave. The latest load can still be retried."""
+        old = self.version()
+        earlier = list(old.parts)[:-1]
+        small = {part for part in earlier if old.parts[part] <= self._small_bytes}
+        if len(small) > 1:
+            combined = self._write(self._read(small, old.schema).hint("rebalance"))
+            others = {part: size for part, size in old.parts.items() if part not in small}
+            number = old.number + 1
+            self._publish(replace(old, number=number, parts=combined | others, base=number))
+
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need, for housekeeping to remove.
 
         Older readers and a write under way may still be using them.
         """
-        prefix = f"{self._data.path}/"
-        used = {part.removeprefix(prefix).split("/")[0] for part in self.version().parts}
+        used = {self._own_name(part).split("/")[0] for part in self.version().parts}
         return [self._data / name for name in sorted(self._data.entries().keys() - used)]
 
     def _files_by_keys(self, version: Version, wanted: WantedKeys) -> tuple[Parts, Parts]:
@@ -239,12 +251,22 @@ class StoredTable:
         rows.write.parquet(self._data / name)
         return {self._data / name: self._data.size(name)}
 
+    def _load(self, number: int) -> Version:
+        saved = json.loads(self._versions.read_text(_file_name(number)))
+        parts = {p if ":/" in p else self._data / p: size for p, size in saved["parts"].items()}
+        return Version(**saved | {"schema": StructType.fromJson(saved["schema"]), "parts": parts})
+
+    def _own_name(self, part: str) -> str:
+        """A part's path below ``data/``, so that the table can be moved. Others keep their URI."""
+        return part.removeprefix(f"{self._data.path}/")
+
     def _publish(self, version: Version) -> None:
         if not self._try_publish(version):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
 
     def _try_publish(self, version: Version) -> bool:
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
+        parts = {self._own_name(part): size for part, size in version.parts.items()}
+        text = json.dumps(vars(version) | {"schema": version.schema.jsonValue(), "parts": parts})
         with _publishing:
             published = self._versions.publish_text(_file_name(version.number), text)
             if published:

@@ -18,7 +18,8 @@ from tests.datasets import VARIANTS, write_dataset
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # Every task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),

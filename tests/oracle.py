@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +10,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.jobs.__main__ import Job
 from rowtide.session import concurrently
 
-Job = Callable[[SparkSession, str], DataFrame]
-
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table of the folder."""

@@ -2,15 +2,94 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-
 import pytest
 
+from rowtide.jobs import __main__ as command
+from rowtide.jobs import (
+    capture,
+    capture_sql,
+    checkpoints,
+    checkpoints_sql,
+    cleaning,
+    cleaning_sql,
+    monitoring,
+    monitoring_sql,
+    profiling,
+    profiling_sql,
+    replicas,
+    replicas_sql,
+    runs,
+    runs_sql,
+)
 from tests.helpers import plan_of
-from tests.oracle import assert_job_matches_sql
+from tests.oracle import assert_job_matches_sql, assert_matches_sql
 
-MODULES = ("capture", "runs", "checkpoints", "cleaning", "profiling", "replicas", "monitoring")
+EXPECTED = {
+    capture.change_set: capture_sql.CHANGE_SET,
+    capture.change_set_repeated_keys: capture_sql.CHANGE_SET_REPEATED_KEYS,
+    capture.new_rows: capture_sql.NEW_ROWS,
+    capture.updated_rows_by_time: capture_sql.UPDATED_ROWS_BY_TIME,
+    capture.updated_rows_by_version: capture_sql.UPDATED_ROWS_BY_VERSION,
+    capture.related_changes: capture_sql.RELATED_CHANGES,
+    capture.related_changes_any_fk: capture_sql.RELATED_CHANGES_ANY_FK,
+    capture.related_changes_other_key: capture_sql.RELATED_CHANGES_OTHER_KEY,
+    capture.related_changes_capped: capture_sql.RELATED_CHANGES_CAPPED,
+    capture.related_changes_transitive: capture_sql.RELATED_CHANGES_TRANSITIVE,
+    runs.sync_full_run: runs_sql.SYNC_FULL_RUN,
+    runs.sync_append: runs_sql.SYNC_APPEND,
+    runs.sync_merge: runs_sql.SYNC_MERGE,
+    runs.sync_to_files: runs_sql.SYNC_TO_FILES,
+    runs.sync_dry_run: runs_sql.SYNC_DRY_RUN,
+    runs.sync_count_only: runs_sql.SYNC_COUNT_ONLY,
+    runs.sync_scoped: runs_sql.SYNC_SCOPED,
+    runs.sync_custom_query: runs_sql.SYNC_CUSTOM_QUERY,
+    runs.sync_capped: runs_sql.SYNC_CAPPED,
+    runs.sync_first_run: runs_sql.SYNC_FIRST_RUN,
+    runs.sync_restart_after_stop: runs_sql.SYNC_RESTART_AFTER_STOP,
+    runs.capped_backfill: runs_sql.CAPPED_BACKFILL,
+    runs.sweep_updates: runs_sql.SWEEP_UPDATES,
+    runs.routed_load: runs_sql.ROUTED_LOAD,
+    runs.audit_trail: runs_sql.AUDIT_TRAIL,
+    runs.merge_upsert: runs_sql.MERGE_UPSERT,
+    checkpoints.latest_checkpoints: checkpoints_sql.LATEST_CHECKPOINTS,
+    checkpoints.last_run_per_table: checkpoints_sql.LAST_RUN_PER_TABLE,
+    checkpoints.typed_cursors: checkpoints_sql.TYPED_CURSORS,
+    checkpoints.check_definitions: checkpoints_sql.CHECK_DEFINITIONS,
+    checkpoints.checkpoint_append: checkpoints_sql.CHECKPOINT_APPEND,
+    checkpoints.checkpoint_current: checkpoints_sql.CHECKPOINT_CURRENT,
+    checkpoints.checkpoint_prune: checkpoints_sql.CHECKPOINT_PRUNE,
+    checkpoints.checkpoint_rewind: checkpoints_sql.CHECKPOINT_REWIND,
+    checkpoints.edge_checkpoints: checkpoints_sql.EDGE_CHECKPOINTS,
+    checkpoints.sweep_advance: checkpoints_sql.SWEEP_ADVANCE,
+    cleaning.sync_validated_load: cleaning_sql.SYNC_VALIDATED_LOAD,
+    cleaning.reject_bad_rows: cleaning_sql.REJECT_BAD_ROWS,
+    cleaning.merge_key_violations: cleaning_sql.MERGE_KEY_VIOLATIONS,
+    cleaning.align_to_target: cleaning_sql.ALIGN_TO_TARGET,
+    cleaning.repair_text: cleaning_sql.REPAIR_TEXT,
+    cleaning.repair_text_other_charset: cleaning_sql.REPAIR_TEXT_OTHER_CHARSET,
+    cleaning.fit_text_to_bytes: cleaning_sql.FIT_TEXT_TO_BYTES,
+    profiling.high_water_marks: profiling_sql.HIGH_WATER_MARKS,
+    profiling.schema_probe: profiling_sql.SCHEMA_PROBE,
+    profiling.text_width_profile: profiling_sql.TEXT_WIDTH_PROFILE,
+    profiling.late_key_commits: profiling_sql.LATE_KEY_COMMITS,
+    replicas.replica_drift: replicas_sql.REPLICA_DRIFT,
+    replicas.replica_control_totals: replicas_sql.REPLICA_CONTROL_TOTALS,
+    replicas.missed_changes: replicas_sql.MISSED_CHANGES,
+    replicas.needless_reloads: replicas_sql.NEEDLESS_RELOADS,
+    replicas.replica_repair: replicas_sql.REPLICA_REPAIR,
+    replicas.replica_orphans: replicas_sql.REPLICA_ORPHANS,
+    replicas.append_compact_latest: replicas_sql.APPEND_COMPACT_LATEST,
+    replicas.append_row_history: replicas_sql.APPEND_ROW_HISTORY,
+    replicas.append_replay_report: replicas_sql.APPEND_REPLAY_REPORT,
+    monitoring.audit_run_volumes: monitoring_sql.AUDIT_RUN_VOLUMES,
+    monitoring.audit_most_reloaded: monitoring_sql.AUDIT_MOST_RELOADED,
+    monitoring.audit_window_reconcile: monitoring_sql.AUDIT_WINDOW_RECONCILE,
+    monitoring.load_latency: monitoring_sql.LOAD_LATENCY,
+    monitoring.cursor_regressions: monitoring_sql.CURSOR_REGRESSIONS,
+    monitoring.sync_outages: monitoring_sql.SYNC_OUTAGES,
+    monitoring.sweep_cycle_times: monitoring_sql.SWEEP_CYCLE_TIMES,
+    monitoring.edge_lag: monitoring_sql.EDGE_LAG,
+}
 
 # These estimate or learn, and have tests of their own.
 WITHOUT_SQL = {
@@ -23,21 +102,25 @@ WITHOUT_SQL = {
 }
 
 
-def exact_jobs():
-    for name in MODULES:
-        jobs, sql = (importlib.import_module(f"rowtide.jobs.{name}{end}") for end in ("", "_sql"))
-        for job_name, job in inspect.getmembers(jobs, inspect.isfunction):
-            is_job = list(inspect.signature(job).parameters) == ["spark", "data_dir"]
-            if is_job and not job_name.startswith("_") and job_name not in WITHOUT_SQL:
-                yield pytest.param(job, getattr(sql, job_name.upper()), id=job_name)
-
-
-@pytest.mark.parametrize(("job", "sql"), list(exact_jobs()))
-def test_job_matches_its_sql(spark, data_dirs, job, sql):
-    def checked(spark, data_dir):
+@pytest.mark.parametrize("job", EXPECTED)
+def test_job_matches_its_sql(spark, data_dirs, job):
+    def with_plan_check(spark, data_dir):
         result = job(spark, data_dir)
         plan = plan_of(result)
         assert not any(node in plan for node in ("EvalPython", "NestedLoop", "CartesianProduct"))
         return result
 
-    assert_job_matches_sql(spark, checked, sql, data_dirs)
+    assert_job_matches_sql(spark, with_plan_check, EXPECTED[job], data_dirs)
+
+
+def test_every_listed_job_is_tested(capsys):
+    command.main([])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
+    assert listed == {job.__name__ for job in EXPECTED} | WITHOUT_SQL
+
+
+def test_a_job_runs_from_the_command_line(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    data_dir, output = str(data_root / "sf0.001"), str(tmp_path / "result")
+    command.main(["new_rows", data_dir, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), capture_sql.NEW_ROWS, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -95,6 +96,22 @@ def test_an_upsert_rewrites_only_files_with_its_keys_or_in_the_range_of_many(
     assert sorted(existing.iterdir()) == given
 
 
+def test_compaction_keeps_all_rows_and_the_chance_to_retry(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for key in range(5):
+        table.append(spark.range(key, key + 1), f"load {key}")
+    table.compact()
+    StoredTable(spark, tmp_path).append(spark.range(4, 6), "load 4")
+    assert (len(table.version().parts), values(table.read(), "id")) == (2, list(range(6)))
+
+
+def test_a_copied_table_reads_its_own_files(spark, tmp_path):
+    StoredTable(spark, tmp_path / "first").append(spark.range(2))
+    copy = StoredTable(spark, shutil.copytree(tmp_path / "first", tmp_path / "second"))
+    assert all("/second/" in path for path in copy.read().inputFiles())
+    assert (values(copy.read(), "id"), copy.unused_folders()) == ([0, 1], [])
+
+
 def test_superseded_folders_are_listed_but_not_removed(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.append(spark.range(1))

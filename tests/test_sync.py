@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from rowtide import (
     AppendSink,
@@ -102,6 +103,20 @@ def test_a_later_restart_of_a_stopped_run_delivers_each_row_once(
     assert (values(held, "id"), cursors(sync)) == (list(range(6)), {"id": 5})
 
 
+@pytest.mark.parametrize("sink_type", [AppendSink, MergeSink])
+def test_tasks_that_die_halfway_leave_no_trace(spark, sync, tables, tmp_path, sink_type):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    tables[ITEMS.name] = spark.range(0, 50_000, 1, 2).mapInArrow(die_on_first_attempt, "id long")
+    sync = replace(sync, sink=sink_type(spark, tmp_path))
+    assert sync.run(T0)[ITEMS.name].rows_loaded == 50_000
+    assert values(sync.sink.destination_of(ITEMS).read(), "id") == list(range(50_000))
+    assert values(sync.state.audit.read(), "key_value") == list(range(50_000))
+
+
 def test_a_run_after_a_rewind_adds_to_the_earlier_load(spark, sync, tables):
     for hour, size in enumerate([1, 2]):
         tables[ITEMS.name] = spark.range(size)
