@@ -35,7 +35,10 @@ LINE_ITEM_RUN_TIME = datetime(2001, 1, 1)
 
 
 def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons to send again, flagged as new, updated, or touched by a name or an invoice."""
+    """The persons to send again, flagged as new, updated, or touched by a name or an invoice.
+
+    A person comes once however many flags apply. Only new children count, not edits to them.
+    """
     billing = Billing(spark, data_dir)
     windows = billing.windows(PERSON, PERSON_NAME, INVOICE)[PERSON.name]
     changed = detect.change_set(billing.read(PERSON.name), windows, billing.read)
@@ -58,14 +61,21 @@ def change_set_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names keyed above the saved cursor."""
+    """The names keyed above the saved cursor.
+
+    Names are only ever inserted, so the key alone finds all their changes.
+    """
     billing = Billing(spark, data_dir)
     windows = billing.windows(PERSON_NAME)[PERSON_NAME.name]
     return detect.new_rows(billing.read(PERSON_NAME.name), windows)
 
 
 def updated_rows_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments loaded before and edited between the saved cursor and the run time."""
+    """The payments loaded before and edited between the saved cursor and the run time.
+
+    The window ends at the clock rather than at the latest edit, so that one row dated in the
+    future cannot push the cursor past edits still to come.
+    """
     billing = Billing(spark, data_dir)
     return detect.updated_rows(billing.read(PAYMENT.name), billing.windows(PAYMENT)[PAYMENT.name])
 
@@ -106,7 +116,10 @@ def related_changes_other_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_changes_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoices paid by the next capped span of payments, which ends at ``edge_hi``."""
+    """The invoices paid by the next capped span of payments, which ends at ``edge_hi``.
+
+    The edge never runs ahead of the payments' own cap, so a backlog cannot swell the run.
+    """
     billing = Billing(spark, data_dir)
     new_payments = _edge_window(billing, linked(INVOICE, billing.capped(PAYMENT)))
     paid = related.related_changes(billing.read(INVOICE.name), [new_payments], billing.read)
@@ -114,7 +127,10 @@ def related_changes_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_changes_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What new payments touch: invoices, their customers and all sponsors above, with ``hops``."""
+    """What new payments touch: invoices, their customers and all sponsors above, with ``hops``.
+
+    A sync follows edges one hop only. This shows everything whose derived figures may be stale.
+    """
     billing = Billing(spark, data_dir)
     payments, invoices, persons = billing.frames(PAYMENT, INVOICE, PERSON).values()
     window = _edge_window(billing, linked(INVOICE, PAYMENT)).keys

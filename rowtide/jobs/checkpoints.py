@@ -42,19 +42,28 @@ def last_run_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every history row with the kind of its cursor, and time cursors as times."""
+    """Every history row with the kind of its cursor, and time cursors as times.
+
+    Cursors are saved as bare integers. The definitions say which of them are times.
+    """
     read = Billing(spark, data_dir).read
     return cursors.typed_cursors(read("keylog"), read("table_defs"))
 
 
 def check_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables of all sites would be skipped, refused or loaded in full."""
+    """Which tables of all sites would be skipped, refused or loaded in full.
+
+    Run it after editing definitions, before a nightly run meets the mistake.
+    """
     read = Billing(spark, data_dir).read
     return cursors.check_definitions(read("table_defs"), read("table_links"), read("keylog"))
 
 
 def checkpoint_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the cursors of an uncapped run to the history. Returns the rows added."""
+    """Commit the cursors of an uncapped run to the history. Returns the rows added.
+
+    Cursors are saved even if no rows moved, so a quiet table can be told from a failed one.
+    """
     billing = Billing(spark, data_dir)
     reached = {name: table.next_cursors() for name, table in billing.windows(*TABLES).items()}
     return billing.state.save(reached, to_millis(RUN_TIME))
@@ -69,17 +78,26 @@ def checkpoint_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim the history to the look-back and the current values. Returns what is left."""
+    """Trim the history to the look-back and the current values. Returns what is left.
+
+    Every run reads the history, and it grows with every run.
+    """
     return Billing(spark, data_dir).state.prune(RUN_TIME - LOOK_BACK)
 
 
 def checkpoint_rewind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set all cursors back to the restore point. Returns those that were saved since."""
+    """Set all cursors back to the restore point. Returns those that were saved since.
+
+    After a destination is restored from a backup, the next runs then reload what it has lost.
+    """
     return Billing(spark, data_dir).state.rewind(RESTORE_POINT)
 
 
 def edge_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advance each parent's cursor into each child. Returns the windows and the rows in them."""
+    """Advance each parent's cursor into each child. Returns the windows and the rows in them.
+
+    A parent keeps its own place in a child, since the two may be synced at different times.
+    """
     billing = Billing(spark, data_dir)
     definitions = linked(PERSON, PERSON_NAME, INVOICE, billing.capped(PAYMENT))
     edges = fix_edge_windows(definitions, billing, billing.read("keylog"))
@@ -99,7 +117,10 @@ def edge_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sweep of the payments over the next day's hourly runs, with the rows each will find."""
+    """The sweep of the payments over the next day's hourly runs, with the rows each will find.
+
+    It shows when the sweep starts over, and so how long recent edits have to wait.
+    """
     billing = Billing(spark, data_dir)
     first = fix_whole_table(billing.capped(PAYMENT), billing, billing.read("keylog"), RUN_TIME)
     return catchup.sweep_advance(billing.read(PAYMENT.name), first, timedelta(hours=1), runs=24)

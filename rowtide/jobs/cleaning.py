@@ -31,7 +31,10 @@ def extract_targets(billing: Billing) -> ExtractTargets:
 
 
 def sync_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all extracts, setting bad rows and failed batches aside. Returns the typed table."""
+    """Load all extracts, setting bad rows and failed batches aside. Returns the typed table.
+
+    A batch with ten bad lines is probably broken as a whole, so none of its lines is loaded.
+    """
     billing = Billing(spark, data_dir)
     targets = extract_targets(billing)
     load_extracts(billing.read("person_raw"), "batch_id", targets, billing.table("failed_batches"))
@@ -72,7 +75,10 @@ def repair_text_other_charset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_text_to_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of the notes of every line in columns of 2 and of 40 bytes."""
+    """What is left of the notes of every line in columns of 2 and of 40 bytes.
+
+    Replacement characters carry no information, so they are given up before real ones.
+    """
     notes = text.repair_text(_raw_notes(spark, data_dir), "notes")
     fitted = text.fit_text_to_bytes(notes, "notes", TRIAL_WIDTHS)
     return fitted.select("line_id", "byte_width", "fitted", "was_shortened")

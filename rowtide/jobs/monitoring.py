@@ -19,17 +19,26 @@ def audit_run_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_most_reloaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's twenty most often loaded rows."""
+    """Each table's twenty most often loaded rows.
+
+    These are usually busy parents that an edge resends in every run.
+    """
     return audit.most_reloaded(Billing(spark, data_dir).read("auditlog"), MOST_RELOADED)
 
 
 def approx_keys_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows sent beside the estimated number of different rows, per table and day and overall."""
+    """Rows sent beside the estimated number of different rows, per table and day and overall.
+
+    The gap between the two is repeated loading.
+    """
     return audit.approx_keys_loaded(Billing(spark, data_dir).read("auditlog"))
 
 
 def audit_window_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every checkpointed key window, with the rows in it that have no record of a load."""
+    """Every checkpointed key window, with the rows in it that have no record of a load.
+
+    The cursor has passed such rows, so no later run will send them as new.
+    """
     billing = Billing(spark, data_dir)
     sources = billing.frames(*TABLES)
     return coverage.reconcile_windows(sources, billing.read("keylog"), billing.read("auditlog"))
@@ -42,7 +51,10 @@ def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saves that moved a key, update or edge cursor backwards."""
+    """The saves that moved a key, update or edge cursor backwards.
+
+    Each made later runs send rows again, which explains copies in an append-mode destination.
+    """
     return health.cursor_regressions(Billing(spark, data_dir).read("keylog"))
 
 
@@ -53,18 +65,27 @@ def sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capped table's sweeps, and how long it took until the next began."""
+    """Each capped table's sweeps, and how long it took until the next began.
+
+    That is how long an edit can go unnoticed, and the reason to raise a cap.
+    """
     return health.sweep_cycle_times(Billing(spark, data_dir).read("keylog"))
 
 
 def edge_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each parent's cursor into a child trails or leads the child's own."""
+    """How far each parent's cursor into a child trails or leads the child's own.
+
+    While a parent trails, its destination does not reflect children that are already loaded.
+    """
     read = Billing(spark, data_dir).read
     return cursors.edge_lag(read("keylog"), read("table_defs"), read("table_links"))
 
 
 def forecast_key_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of each table's latest key advance, beside the actual and the naive one."""
+    """A forecast of each table's latest key advance, beside the actual and the naive one.
+
+    A cap below the usual advance never catches up, so forecasts are the basis for setting one.
+    """
     read = Billing(spark, data_dir).read
     return rhythm.forecast_last_advance(read("keylog"), read("table_defs"), MIN_CHECKPOINTS)
 

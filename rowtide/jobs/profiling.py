@@ -26,7 +26,10 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's columns as stored, and whether it is empty."""
+    """Each source's columns as stored, and whether it is empty.
+
+    A run takes its columns from the source, and skips a table that is empty.
+    """
     return profile.schema_probe(_as_stored(spark, data_dir))
 
 
@@ -36,7 +39,10 @@ def text_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that cut each source into sixteen equal slices, for parallel extraction."""
+    """The keys that cut each source into sixteen equal slices, for parallel extraction.
+
+    Equal key ranges would not do, because the keys have wide gaps.
+    """
     return profile.balanced_key_splits(Billing(spark, data_dir).frames(*TABLES), EXTRACTION_SLICES)
 
 

@@ -15,7 +15,11 @@ FEED = images.ImageLog(INVOICE.key, INVOICE.update_column, "landed_at")
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons who are missing, surplus or different in the warehouse."""
+    """The persons who are missing, surplus or different in the warehouse.
+
+    This compares every row, so it finds what cursors miss. Use the control totals for routine
+    checks.
+    """
     read = Billing(spark, data_dir).read
     return replica.replica_drift(read(PERSON.name), read("dw_person"), PERSON.key)
 
@@ -35,7 +39,10 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def needless_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each mix of detectors, how many of the persons it selects would change the warehouse."""
+    """For each mix of detectors, how many of the persons it selects would change the warehouse.
+
+    An edge that mostly resends identical rows may not be worth its cost.
+    """
     billing = Billing(spark, data_dir)
     windows, read = billing.windows(PERSON, PERSON_NAME, INVOICE)[PERSON.name], billing.read
     report = replica.needless_reloads(read(PERSON.name), read("dw_person"), windows, read)
@@ -43,7 +50,10 @@ def needless_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resync the warehouse's persons in full, deletes included. Returns each one's ``outcome``."""
+    """Resync the warehouse's persons in full, deletes included. Returns each one's ``outcome``.
+
+    No cursors are used, so this fixes what they cannot see. ``tier`` is kept.
+    """
     billing = Billing(spark, data_dir)
     warehouse, deleted = billing.copy_of("dw_person"), billing.table("deleted_keys")
     repaired = repair_replica(billing.read(PERSON.name), warehouse, PERSON.key, deleted)
@@ -51,7 +61,11 @@ def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons whom delivered invoices name but who have not reached the warehouse."""
+    """The persons whom delivered invoices name but who have not reached the warehouse.
+
+    Tables are synced independently, so a child can arrive first. Those ``in_source`` can still be
+    loaded.
+    """
     read = Billing(spark, data_dir).read
     feed = read("invoice_feed").select(FEED.key, *FEED.order, *INVOICE_PARTIES)
     invoices = latest_images(feed, FEED.key, FEED.order)
@@ -62,7 +76,10 @@ def replica_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_compact_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the invoice feed as one current row per invoice, and return that table."""
+    """Write the invoice feed as one current row per invoice, and return that table.
+
+    The highest version wins, not the last to land, because deliveries can be late.
+    """
     billing = Billing(spark, data_dir)
     current = images.compact_latest(billing.read("invoice_feed"), FEED)
     return billing.table("current_invoice").append(current)
@@ -75,5 +92,8 @@ def append_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivery of invoices, the rows that were first, newer, replayed, stale or repeats."""
+    """Per delivery of invoices, the rows that were first, newer, replayed, stale or repeats.
+
+    It shows how much of the feed is only the price of delivering at least once.
+    """
     return images.replay_report(Billing(spark, data_dir).read("invoice_feed"), FEED)

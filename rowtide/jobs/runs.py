@@ -67,7 +67,10 @@ def sync_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An uncapped run into tables named without their schema. Returns the keys appended."""
+    """An uncapped run into tables named without their schema. Returns the keys appended.
+
+    An edited row is appended again, so these tables keep every image that was ever sent.
+    """
     billing = Billing(spark, data_dir)
     sink = AppendSink(spark, billing.workspace, Naming("strip"))
     billing.sync(sink, *TABLES, audit=True).run(RUN_TIME)
@@ -82,7 +85,10 @@ def sync_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run in merge mode over the persons and their children. Returns the warehouse's persons."""
+    """A run in merge mode over the persons and their children. Returns the warehouse's persons.
+
+    A changed person overwrites all source columns and keeps ``tier``. Nobody is deleted.
+    """
     billing = Billing(spark, data_dir)
     warehouse = billing.copy_of("dw_person", PERSON.name)
     sink = MergeSink(spark, billing.workspace)
@@ -91,7 +97,10 @@ def sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run of the invoices into Parquet, CSV and JSON. Returns each format as read back."""
+    """A run of the invoices into Parquet, CSV and JSON. Returns each format as read back.
+
+    Nulls, empty text, quotes and line breaks come back from every format exactly as they were.
+    """
     billing = Billing(spark, data_dir)
     sink = FileSink(spark, billing.workspace, ("parquet", "csv", "json"))
     billing.sync(sink, INVOICE).run(RUN_TIME)
@@ -103,20 +112,29 @@ def sync_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that the scheduled run would read."""
+    """The windows that the scheduled run would read.
+
+    Nothing is written, so cursors can be checked after a change of definitions or a rewind.
+    """
     billing = Billing(spark, data_dir)
     windows = billing.windows(PERSON, PERSON_NAME, INVOICE, billing.capped(PAYMENT))
     return pending_windows(spark, windows.values())
 
 
 def sync_count_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each table an uncapped run would move."""
+    """How many rows of each table an uncapped run would move.
+
+    Nothing is written. The counts size a run before anyone commits to it.
+    """
     billing = Billing(spark, data_dir)
     return extract_count(billing, billing.windows(*TABLES).values())
 
 
 def sync_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run of just the persons and their children. Returns every table's rows and key cursor."""
+    """A run of just the persons and their children. Returns every table's rows and key cursor.
+
+    The payments and the edge to them are left alone, as when one table is rerun by hand.
+    """
     billing = Billing(spark, data_dir)
     sync = billing.sync(AppendSink(spark, billing.workspace), *TABLES, audit=True)
     moved = {name: load.rows_loaded for name, load in sync.run(RUN_TIME, only=PERSON.name).items()}
@@ -148,7 +166,10 @@ def sync_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first run without any saved state, and another a day later. Returns what each did."""
+    """A first run without any saved state, and another a day later. Returns what each did.
+
+    The first loads every row. The second finds only the edits dated between the two.
+    """
     billing = Billing(spark, data_dir)
     reports = []
     for run_no, as_of in enumerate([RUN_TIME, RUN_TIME + timedelta(days=1)], start=1):
@@ -189,7 +210,10 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first load of the invoices, an eighth of their key span per run. Returns the runs."""
+    """The first load of the invoices, an eighth of their key span per run. Returns the runs.
+
+    Each run is checkpointed, so a load that is too large for one night can be spread over many.
+    """
     billing = Billing(spark, data_dir)
     whole = TableSpec(INVOICE.name, INVOICE.key)
     table = replace(whole, cap=billing.marks([whole])[whole.name].cap_for(BACKFILL_RUNS))
@@ -257,7 +281,10 @@ def routed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a load of the changed invoices to the audit log. Returns the rows added."""
+    """Add a load of the changed invoices to the audit log. Returns the rows added.
+
+    All rows get the run time, which is how a load is told from the others later.
+    """
     billing = Billing(spark, data_dir)
     billing.state.audit.adopt(billing.path("auditlog"))
     moved = billing.changes(billing.windows(INVOICE)[INVOICE.name])

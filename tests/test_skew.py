@@ -63,3 +63,12 @@ def test_history_of_one_busy_table(rows, report):
     tables = materialize(history.select("table_name").distinct())
     settings = ["'id' AS pk", "'u' AS update_column", "'time' AS update_type"]
     assert_hot_key_is_split(report(history, tables.selectExpr("*", *settings)))
+
+
+def test_a_bucketed_parent_is_not_shuffled_however_many_keys_are_touched(rows):
+    rows.write.bucketBy(4, "id").saveAsTable("bucketed_parent")
+    edges = (Edge("p", "c", "id", "id"),)
+    window = ChildWindow(TableSpec("c", "id"), Marks(0, 10**12), edges, Window(99, 10**12))
+    parents = related_changes(rows.sparkSession.table("bucketed_parent"), [window], lambda _: rows)
+    assert plan_of(parents).count(") Exchange") == 1
+    assert parents.count() == ROWS - 100
