@@ -47,7 +47,7 @@ def balanced_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_update_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old persons and payments are when last edited, to judge how far back sweeps matter."""
+    """How old persons and payments are when last edited, to show how far back sweeps matter."""
     edited = Billing(spark, data_dir).frames(PERSON, PAYMENT)
     return profile.update_age_percentiles(edited, "date_created", AGE_PERCENTS)
 

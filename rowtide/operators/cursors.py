@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import any_of
 from rowtide.functions.times import from_millis, timestamp, to_millis
 from rowtide.spec import FROZEN_SUFFIX, SWEEP_PREFIX
 from rowtide.store.folders import materialize
@@ -27,7 +26,9 @@ CURSOR = ["table_name", "cursor_name"]
 def named_cursors(history: DataFrame, names: dict[str, list[str]]) -> DataFrame:
     """The history of just the listed cursors of each table, filtered in the scan."""
     table, cursor = F.col("table_name"), F.col("cursor_name")
-    return history.where(any_of((table == t) & cursor.isin(listed) for t, listed in names.items()))
+    pairs = [(name, one) for name, listed in names.items() for one in listed]
+    scanned = history.where(table.isin(list(names)) & cursor.isin({one for _, one in pairs}))
+    return scanned.where(F.concat_ws("\n", table, cursor).isin(["\n".join(p) for p in pairs]))
 
 
 def key_cursors(history: DataFrame, tables: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
+from rowtide.errors import DefinitionError
 from rowtide.functions.columns import field_named, quoted
 from rowtide.functions.times import TIME_TYPES, whole_seconds_between
 from rowtide.operators.frames import Tables, table_name, union_all
@@ -25,6 +26,14 @@ _KLL_SIZE = 16_384
 _TRACKED_VALUES = 10_000
 
 
+def require_cursor_columns(rows: DataFrame, table: TableSpec) -> None:
+    """Refuse a key or update column whose order a saved integer cannot stand for."""
+    allowed = {table.update_column: (NumericType, *TIME_TYPES), table.key: NumericType}
+    for column, kinds in allowed.items():
+        if column and not isinstance(kind := field_named(rows.schema, column).dataType, kinds):
+            raise DefinitionError(f"{table.name}.{column} is {kind.simpleString()}, not a cursor")
+
+
 def version_column(rows: DataFrame, table: TableSpec) -> str | None:
     """The table's update column, unless it holds times. Its type decides, never its name."""
     column = table.update_column
@@ -39,6 +48,7 @@ def high_water_marks(tables: Tables) -> DataFrame:
     """
 
     def marks(table: TableSpec, rows: DataFrame) -> DataFrame:
+        require_cursor_columns(rows, table)
         version = version_column(rows, table)
         return rows.agg(
             table_name(table),

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rowtide.errors import ConcurrentWriteError, SchemaMismatchError
 from rowtide.functions.columns import field_named, quoted
@@ -137,7 +137,7 @@ class StoredTable:
 
         If the latest write had the same ``load_id``, this is its retry and takes its place.
         """
-        schema = self.version().schema or rows.schema.toNullable()
+        schema = self.version().schema or _plain(rows.schema)
         _check_types(rows.schema, schema, rows.columns)
         written = self._write(rows)
         while True:
@@ -278,6 +278,11 @@ def _file_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _plain(schema: StructType) -> StructType:
+    """Names and types only. A source's text widths and null rules do not bind its copy."""
+    return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
+
+
 def _check_types(given: StructType, wanted: StructType, names: Iterable[str]) -> None:
     for name in names:
         has, needs = (field_named(s, name).dataType.simpleString() for s in (given, wanted))

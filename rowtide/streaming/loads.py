@@ -72,9 +72,8 @@ def stream_related_changes(
     last = f"last_{child_key}"
 
     def resend(batch: DataFrame, _: str) -> None:
-        named = batch.select(F.explode(F.array(*fks)).alias(key), child_key)
         # Written out, the touched keys have a known size, so few are joined without a shuffle.
-        with staged(named.groupBy(key).agg(F.max(child_key).alias(last))) as touched:
+        with staged(batch.groupBy(key).agg(F.max(child_key).alias(last))) as touched:
             parents = read_parents().join(touched, key)
             if destination.version().parts:
                 merge = partial(merge_upsert, changes=parents, key=key, only_rising=[last])
@@ -82,7 +81,9 @@ def stream_related_changes(
             else:
                 destination.append(parents)
 
-    return for_each_batch(children, checkpoint, resend)
+    # Columns are only pruned from the scan if they are dropped before the batch is handed over.
+    named = children.select(F.explode(F.array(*fks)).alias(key), child_key).dropna(subset=key)
+    return for_each_batch(named, checkpoint, resend)
 
 
 def stream_quarantine(raw: DataFrame, targets: ExtractTargets, checkpoint: str) -> DataStreamWriter:

@@ -9,6 +9,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,14 @@ def test_an_upsert_rewrites_only_files_with_its_keys_or_in_the_range_of_many(
     assert sorted(existing.iterdir()) == given
 
 
+def test_an_upsert_finds_a_file_with_an_awkward_name(spark, tmp_path):
+    existing = tmp_path / "100%25 a+b é.parquet"
+    pq.write_table(pa.table({"id": [1, 2]}), existing)
+    table = StoredTable(spark, tmp_path / "table", small_bytes=0).adopt(str(existing))
+    table.fold(spark.range(2, 4), ["id"], lambda rows: rows.distinct())
+    assert values(table.read(), "id") == [1, 2, 3]
+
+
 def test_compaction_keeps_all_rows_and_the_chance_to_retry(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for key in range(5):
@@ -165,6 +175,14 @@ def test_current_cursors_follow_saves_and_rewinds(spark, tmp_path):
     check(10)
 
 
+def test_the_cursors_of_very_many_tables_are_read_at_once(spark, tmp_path):
+    tables = [TableSpec(f"t{number}", f"id{number}") for number in range(1500)]
+    state = StateStore(spark, tmp_path)
+    state.save({table.name: {"id0": -1, table.key: 7} for table in tables}, 0)
+    saved = read_checkpoints(state.history.read(), Definitions(tables))
+    assert all(saved[table.name].cursors == {table.key: 7} for table in tables)
+
+
 def test_pruning_keeps_current_values_and_first_save_times(spark, tmp_path):
     state = StateStore(spark, tmp_path)
     for day in (1, 2, 3):

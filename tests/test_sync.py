@@ -159,6 +159,14 @@ def test_a_merge_of_repeated_keys_saves_no_cursor(spark, sync, tables, tmp_path)
     assert cursors(sync) == {}
 
 
+@pytest.mark.parametrize("role", ["key", "update_column"])
+def test_text_cannot_serve_as_a_cursor(spark, sync, tables, role):
+    table = replace(ITEMS, **{role: "text"})
+    tables[ITEMS.name] = spark.range(11).selectExpr("id", "string(id) AS text")
+    with pytest.raises(DefinitionError):
+        replace(sync, definitions=Definitions([table])).run(T0)
+
+
 def test_two_tables_may_not_share_a_destination(spark, sync, tmp_path):
     definitions = Definitions([ITEMS, TableSpec("other.items", "id")])
     with pytest.raises(DefinitionError):
