@@ -8,17 +8,28 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs import capture, checkpoints, cleaning, monitoring, profiling, replicas, runs
+from rowtide.jobs import (
+    capture,
+    checkpoints,
+    cleaning,
+    loading,
+    monitoring,
+    profiling,
+    replicas,
+    runs,
+)
 from rowtide.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (capture, runs, loading, checkpoints, cleaning, profiling, replicas, monitoring)
+
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)`` in this package, by name."""
     return {
         name: function
-        for module in (capture, runs, checkpoints, cleaning, profiling, replicas, monitoring)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from rowtide.plans.extraction import fix_windows
 from rowtide.plans.sync import Sync
 from rowtide.sinks.base import Sink
+from rowtide.sinks.tables import AppendSink
 from rowtide.sources.tables import FolderSource
 from rowtide.spec import Definitions, Edge, TableSpec, strip_schema
 from rowtide.store.folders import scratch_path
@@ -97,6 +98,11 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[strip_schema(name)])
 
 
+def appended(sink: AppendSink, table: TableSpec) -> DataFrame:
+    """What a source table's destination holds: no rows if it has never been loaded."""
+    return sink.destination_of(table).read(if_missing=schema_of(table.name))
+
+
 class Billing(FolderSource):
     """The tables of one data folder, with a fresh place for whatever a job writes."""
 

@@ -71,6 +71,16 @@ def per_source(template: str, sources: tuple[str, ...] = tuple(SOURCES)) -> str:
     return " UNION ALL ".join(f"({query})" for query in queries)
 
 
+def keys_where(**conditions: str) -> str:
+    """The keys of the rows of each named source that meet its condition."""
+    return " UNION ALL ".join(
+        f"""SELECT '{SOURCES[source]}' AS table_name, '{source}_id' AS col_name,
+                   {source}_id AS key_value, date_created
+            FROM {source} WHERE {condition}"""
+        for source, condition in conditions.items()
+    )
+
+
 def as_warehouse_rows(condition: str, tier: str = "NULL::VARCHAR", extra: str = "") -> str:
     """The persons that meet a condition, in the columns of dw_person."""
     columns = ", ".join(f"person.{name}" for name in PERSON_FIELDS) + extra

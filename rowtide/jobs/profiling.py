@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.billing import INVOICE_PARTIES, PAYMENT, PERSON, TABLES, Billing
 from rowtide.operators import coverage, profile
 from rowtide.operators.frames import Tables, union_all
+from rowtide.session import concurrently
 from rowtide.sources.tables import FolderSource
 
 # The width of a plain text column in many databases.
@@ -68,5 +71,5 @@ def late_key_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_stored(spark: SparkSession, data_dir: str) -> Tables:
     """The sources with the columns that their files have, rather than the declared ones."""
-    source = FolderSource(spark, data_dir)
-    return {table: source.read(table.name) for table in TABLES}
+    reads = (partial(FolderSource(spark, data_dir).read, table.name) for table in TABLES)
+    return dict(zip(TABLES, concurrently(spark, reads)))

@@ -1,4 +1,4 @@
-"""Whole runs and loads of the billing tables, in each output mode."""
+"""Whole runs of the billing tables, in each output mode."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.errors import TooManyRejectsError
 from rowtide.functions.times import to_millis
 from rowtide.jobs.billing import (
     INVOICE,
@@ -20,12 +21,12 @@ from rowtide.jobs.billing import (
     RUN_TIME,
     TABLES,
     Billing,
+    appended,
     linked,
     schema_of,
 )
-from rowtide.operators import detect, merge
+from rowtide.operators import detect
 from rowtide.operators.frames import table_name, union_all
-from rowtide.plans import catchup, loads
 from rowtide.plans.extraction import extract
 from rowtide.plans.preview import extract_count, pending_windows
 from rowtide.plans.run import Output, incremental_sync
@@ -34,9 +35,9 @@ from rowtide.session import concurrently, small_frame
 from rowtide.sinks.base import Naming
 from rowtide.sinks.files import FileSink
 from rowtide.sinks.tables import AppendSink, MergeSink
-from rowtide.sources.tables import FrameSource
-from rowtide.spec import Definitions, TableSpec
+from rowtide.spec import TableSpec
 from rowtide.store.state import StateStore, read_checkpoints
+from rowtide.windows import TableWindows
 
 PAID_INVOICES = TableSpec(
     INVOICE.name,
@@ -51,10 +52,7 @@ PAID_INVOICES = TableSpec(
     """,
 )
 
-NAMINGS = (Naming("same"), Naming("strip"), Naming("replace", "dw"))
-
-BACKFILL_RUNS = 8
-SWEEP_RUNS = 4
+LEDGER_AMOUNTS = {INVOICE: "decimal(6,2)", PAYMENT: "decimal(5,2)"}
 
 
 def sync_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ def sync_append(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = AppendSink(spark, billing.workspace, Naming("strip"))
     billing.sync(sink, *TABLES, audit=True).run(RUN_TIME)
     return union_all(
-        _appended(sink, table).select(
+        appended(sink, table).select(
             F.lit(sink.naming.route(table.name)).alias("destination"),
             F.col(table.key).alias("key_value"),
             "date_created",
@@ -148,8 +146,8 @@ def sync_custom_query(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = AppendSink(spark, billing.workspace)
     sync = billing.sync(sink, PAID_INVOICES)
     windows = sync.run(RUN_TIME)[INVOICE.name].windows
-    appended = sink.destination_of(PAID_INVOICES).read(extract(billing, windows).schema)
-    return appended.withColumn("saved_cursor", F.lit(_key_cursors(sync)[INVOICE.name]).cast("long"))
+    paid = sink.destination_of(PAID_INVOICES).read(extract(billing, windows).schema)
+    return paid.withColumn("saved_cursor", F.lit(_key_cursors(sync)[INVOICE.name]).cast("long"))
 
 
 def sync_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +158,9 @@ def sync_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     billing = Billing(spark, data_dir)
     payment, sink = billing.capped(PAYMENT), AppendSink(spark, billing.workspace)
     if not payment.cap:
-        return _appended(sink, payment).selectExpr("*", "false AS is_new", "false AS is_swept")
+        return appended(sink, payment).selectExpr("*", "false AS is_new", "false AS is_swept")
     windows = billing.sync(sink, payment).run(RUN_TIME)[payment.name].windows
-    return detect.flag_changes(_appended(sink, payment), windows, billing.read)
+    return detect.flag_changes(appended(sink, payment), windows, billing.read)
 
 
 def sync_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +175,7 @@ def sync_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
         sync = Sync(linked(*TABLES), billing, sink, billing.blank_state(), keep_current=False)
         moved, saved = sync.run(as_of), _key_cursors(sync)
         reports += [
-            _appended(sink, table).agg(
+            appended(sink, table).agg(
                 F.lit(run_no).alias("run_no"),
                 table_name(table),
                 F.lit(moved[table.name].rows_loaded).cast("long").alias("rows_loaded"),
@@ -203,101 +201,47 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = AppendSink(spark, billing.workspace)
     billing.sync(sink, *tables).run(RUN_TIME)
     keys = union_all(
-        _appended(sink, table).select(table_name(table), F.col(table.key).alias("key_value"))
+        appended(sink, table).select(table_name(table), F.col(table.key).alias("key_value"))
         for table in tables
     )
     return keys.groupBy("table_name", "key_value").agg(F.count("*").alias("copies"))
 
 
-def capped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first load of the invoices, an eighth of their key span per run. Returns the runs.
+def sync_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run of invoices and payments into ledgers whose amounts have fewer digits.
 
-    Each run is checkpointed, so a load that is too large for one night can be spread over many.
+    Up to nine rows of a table that do not fit are set aside. Ten fail its load and leave its
+    cursors alone. Returns each table's loaded and rejected rows, and its key cursor afterwards.
     """
     billing = Billing(spark, data_dir)
-    whole = TableSpec(INVOICE.name, INVOICE.key)
-    table = replace(whole, cap=billing.marks([whole])[whole.name].cap_for(BACKFILL_RUNS))
     sink = AppendSink(spark, billing.workspace)
-    sync = Sync(Definitions([table]), billing, sink, billing.blank_state(), audit=False)
-    columns = "run_no int, lo bigint, hi bigint, rows_loaded bigint, destination_rows bigint"
-    reports = [small_frame(spark, [], columns)]
-    for run_no, load in enumerate(catchup.capped_backfill(sync, table.name, RUN_TIME), start=1):
-        keys = load.windows.keys
-        reports.append(
-            _appended(sink, table).selectExpr(
-                f"{run_no} AS run_no",
-                f"{keys.lo}L AS lo",
-                f"{keys.hi}L AS hi",
-                f"{load.rows_loaded}L AS rows_loaded",
-                "count(*) AS destination_rows",
-            )
-        )
-    return union_all(reports)
-
-
-def sweep_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sweep of the persons for edits, a quarter of their key span per run.
-
-    Returns the warehouse's persons, with the ``run_no`` that merged each.
-    """
-    billing = Billing(spark, data_dir)
-    schema = schema_of("dw_person").add("run_no", "integer")
-    warehouse = billing.table(PERSON.name, schema).adopt(billing.path("dw_person"))
-    marks = billing.marks([PERSON])[PERSON.name]
-    if marks.is_empty:
-        return warehouse.read()
-    table = replace(PERSON, cap=marks.cap_for(SWEEP_RUNS))
-    sync = billing.sync(MergeSink(spark, billing.workspace), table)
-    catchup.start_sweep(sync, table.name, RUN_TIME)
-    for run_no in range(1, SWEEP_RUNS + 1):
-        stamped = billing.read(table.name).withColumn("run_no", F.lit(run_no))
-        source = FrameSource(spark, {table.name: stamped})
-        catchup.sweep_updates(replace(sync, source=source), table.name, RUN_TIME)
-    return warehouse.read()
-
-
-def routed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load three tables' new rows under each naming rule. Returns what each destination holds."""
-    billing = Billing(spark, data_dir)
-    frames = billing.frames(PERSON_NAME, INVOICE, PAYMENT)
-    windows = billing.windows(*frames)
-    new = {table: detect.new_rows(rows, windows[table.name]) for table, rows in frames.items()}
-    sinks = [AppendSink(spark, billing.workspace, naming) for naming in NAMINGS]
-    concurrently(spark, (partial(loads.routed_load, new, sink, str(RUN_TIME)) for sink in sinks))
-
-    def summary(sink: AppendSink, table: TableSpec) -> DataFrame:
-        destination = sink.naming.route(table.name)
-        held = sink.destination(destination).read()
-        return held.agg(
-            F.lit(sink.naming.rule).alias("naming"),
-            table_name(table),
-            F.lit(destination).alias("destination"),
-            F.count("*").alias("n_rows"),
-            F.min(table.key).alias("min_key"),
-            F.max(table.key).alias("max_key"),
+    sync = billing.sync(sink, *LEDGER_AMOUNTS)
+
+    def attempt(windows: TableWindows) -> bool:
+        amount = F.col("amount").cast(LEDGER_AMOUNTS[windows.table])
+        ledger = billing.read(windows.table.name).withColumn("amount", amount)
+        sink.destination_of(windows.table).create(ledger.schema)
+        try:
+            sync.load(windows)
+        except TooManyRejectsError:
+            return False
+        return True
+
+    attempts = (partial(attempt, windows) for windows in sync.windows(RUN_TIME).values())
+    succeeded, saved = concurrently(spark, attempts), _key_cursors(sync)
+    rejects = sync.state.rejects.read()
+    report = [
+        (
+            table.name,
+            appended(sink, table).count(),
+            rejects.where(F.col("table_name") == table.name).count(),
+            not loaded,
+            saved[table.name],
         )
-
-    return union_all(summary(sink, table) for sink in sinks for table in new)
-
-
-def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add a load of the changed invoices to the audit log. Returns the rows added.
-
-    All rows get the run time, which is how a load is told from the others later.
-    """
-    billing = Billing(spark, data_dir)
-    billing.state.audit.adopt(billing.path("auditlog"))
-    moved = billing.changes(billing.windows(INVOICE)[INVOICE.name])
-    return billing.state.record_audit(INVOICE, moved, to_millis(RUN_TIME))
-
-
-def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge three columns of every person into the wider warehouse table, with each ``outcome``."""
-    billing = Billing(spark, data_dir)
-    changes = billing.read(PERSON.name).select(PERSON.key, "status", "email", "credit_limit")
-    warehouse = billing.copy_of("dw_person")
-    merged = warehouse.rewrite(lambda held: merge.merge_upsert(held, changes, PERSON.key))
-    return merged.withColumnRenamed(merge.OUTCOME, "outcome")
+        for table, loaded in zip(LEDGER_AMOUNTS, succeeded)
+    ]
+    columns = "table_name string, rows_loaded bigint, rows_rejected bigint"
+    return small_frame(spark, report, f"{columns}, failed boolean, key_cursor bigint")
 
 
 class _Stopped(Exception):
@@ -313,10 +257,6 @@ class _StopsAtNames(StateStore):
         return super().save(by_table, at)
 
 
-def _appended(sink: AppendSink, table: TableSpec) -> DataFrame:
-    return sink.destination_of(table).read(if_missing=schema_of(table.name))
-
-
 def _key_cursors(sync: Sync) -> dict[str, int | None]:
     saved = read_checkpoints(sync.state.history.read(), sync.definitions)
     return {table.name: saved[table.name].cursors.get(table.key) for table in sync.definitions}

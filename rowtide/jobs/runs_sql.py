@@ -1,4 +1,4 @@
-"""The results of the whole runs and loads, in DuckDB SQL."""
+"""The results of the whole runs, in DuckDB SQL."""
 
 from rowtide.jobs.billing_sql import (
     CAPPED_PAYMENTS,
@@ -11,22 +11,13 @@ from rowtide.jobs.billing_sql import (
     cursor,
     edited,
     is_new,
+    keys_where,
     merged_warehouse,
     per_source,
 )
 from rowtide.jobs.capture_sql import RELATED_CHANGES_CAPPED
 
 
-def _keys(**conditions: str) -> str:
-    """The keys of the rows of each named source that meet its condition."""
-    return " UNION ALL ".join(
-        f"""SELECT '{SOURCES[source]}' AS table_name, '{source}_id' AS col_name,
-                   {source}_id AS key_value, date_created
-            FROM {source} WHERE {condition}"""
-        for source, condition in conditions.items()
-    )
-
-
 def _key_window(source: str, name: str, keys_of: str) -> str:
     """The uncapped window of a cursor into the keys of a source."""
     return f"""
@@ -36,7 +27,7 @@ def _key_window(source: str, name: str, keys_of: str) -> str:
 
 _TABLE_NAMES = per_source("SELECT '{name}' AS table_name")
 
-_FULL_RUN_KEYS = _keys(
+_FULL_RUN_KEYS = keys_where(
     person=CHANGED["person"],
     person_name=CHANGED["person_name"],
     invoice=f"""{INVOICE_NEW_OR_EDITED}
@@ -48,7 +39,7 @@ SYNC_FULL_RUN = f"SELECT table_name, col_name, key_value FROM ({_FULL_RUN_KEYS})
 
 SYNC_APPEND = f"""
     SELECT split_part(table_name, '.', 2) AS destination, key_value, date_created
-    FROM ({_keys(**CHANGED)})"""
+    FROM ({keys_where(**CHANGED)})"""
 
 SYNC_MERGE = merged_warehouse(CHANGED["person"])
 
@@ -89,9 +80,9 @@ SYNC_DRY_RUN = f"""
 
 SYNC_COUNT_ONLY = f"""
     SELECT table_name, count(key_value) AS n_rows
-    FROM ({_TABLE_NAMES}) LEFT JOIN ({_keys(**CHANGED)}) USING (table_name) GROUP BY table_name"""
+    FROM ({_TABLE_NAMES}) LEFT JOIN ({keys_where(**CHANGED)}) USING (table_name) GROUP BY table_name"""
 
-_SCOPED_KEYS = _keys(
+_SCOPED_KEYS = keys_where(
     person=CHANGED["person"], person_name=CHANGED["person_name"], invoice=INVOICE_NEW_OR_EDITED
 )
 SYNC_SCOPED = f"""
@@ -123,50 +114,21 @@ SYNC_FIRST_RUN = f"""
     SELECT 2, table_name, coalesce(again, 0), n + coalesce(again, 0), top
     FROM ({_SIZES}) LEFT JOIN ({_EDITED_NEXT_DAY}) USING (table_name)"""
 
-_DUE_KEYS = _keys(
+_DUE_KEYS = keys_where(
     person=CHANGED["person"], person_name=is_new("person_name"), invoice=is_new("invoice")
 )
 SYNC_RESTART_AFTER_STOP = f"SELECT table_name, key_value, 1::BIGINT AS copies FROM ({_DUE_KEYS})"
 
-CAPPED_BACKFILL = """
-    WITH span AS (
-        SELECT min(invoice_id)::HUGEINT - 1 AS start, max(invoice_id) AS last_key,
-               (last_key - start + 7) // 8 AS cap
-        FROM invoice),
-    runs AS (
-        SELECT step::INT + 1 AS run_no, start + step * cap AS lo, least(lo + cap, last_key) AS hi
-        FROM span, range(8) steps(step) WHERE lo < last_key)
-    SELECT run_no, lo::BIGINT AS lo, hi::BIGINT AS hi,
-           count(*) FILTER (invoice_id > lo) AS rows_loaded, count(*) AS destination_rows
-    FROM runs JOIN invoice ON invoice_id <= hi GROUP BY ALL"""
-
-_SWEEP_RUN_NO = """(
-    SELECT (person.person_id - first_key) // ((last_key - first_key + 4) // 4) + 1
-    FROM (SELECT min(person_id)::HUGEINT AS first_key, max(person_id) AS last_key FROM person))"""
-SWEEP_UPDATES = merged_warehouse(
-    edited("person"), if_merged=f", {_SWEEP_RUN_NO}::INT", if_kept=", NULL::INT AS run_no"
-)
 
-_ROUTED = ("person_name", "invoice", "payment")
-ROUTED_LOAD = f"""
-    SELECT naming, table_name,
-           if(naming = 'same', table_name, prefix || split_part(table_name, '.', 2)) AS destination,
-           count(key_value) AS n_rows, min(key_value) AS min_key, max(key_value) AS max_key
-    FROM ({per_source("SELECT '{name}' AS table_name", _ROUTED)})
-    LEFT JOIN ({_keys(**{source: is_new(source) for source in _ROUTED})}) USING (table_name),
-    (VALUES ('same', ''), ('strip', ''), ('replace', 'dw.')) rules(naming, prefix)
-    GROUP BY ALL"""
-
-AUDIT_TRAIL = f"""
-    SELECT table_name, col_name, key_value, {RUN_TIME} AS date_created
-    FROM ({_keys(invoice=INVOICE_NEW_OR_EDITED)})"""
-
-MERGE_UPSERT = """
-    SELECT *, 'kept' AS outcome FROM dw_person ANTI JOIN person USING (person_id)
-    UNION ALL BY NAME
-    SELECT d.* REPLACE (p.status AS status, p.email AS email, p.credit_limit AS credit_limit),
-           'updated' AS outcome
-    FROM dw_person d JOIN person p ON p.person_id = d.person_id
-    UNION ALL BY NAME
-    SELECT person_id, status, email, credit_limit, 'inserted' AS outcome
-    FROM person ANTI JOIN dw_person USING (person_id)"""
+def _narrow_load(source: str, too_large: int) -> str:
+    saved = cursor(source, f"{source}_id")
+    return f"""
+        SELECT '{SOURCES[source]}' AS table_name, if(bad < 10, total - bad, 0) AS rows_loaded,
+               bad AS rows_rejected, bad >= 10 AS failed,
+               greatest({saved}, (SELECT max({source}_id) FROM {source} WHERE bad < 10))::BIGINT
+                   AS key_cursor
+        FROM (SELECT count(*) AS total, count(*) FILTER (abs(amount) >= {too_large}) AS bad
+              FROM {source} WHERE {CHANGED[source]})"""
+
+
+SYNC_WITH_REJECTS = f"{_narrow_load('invoice', 10_000)} UNION ALL {_narrow_load('payment', 1_000)}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import any_of, quoted
 from rowtide.functions.times import seconds_between, whole_seconds_between
-from rowtide.operators.cursors import named_cursors, saves
+from rowtide.operators.cursors import named_cursors
 from rowtide.operators.frames import Tables, table_name, union_all
 from rowtide.operators.health import cursor_timelines
 from rowtide.operators.ordered import OrderedGroups, earlier_rows, later_rows, previous_row
@@ -69,19 +69,7 @@ def reconcile_windows(tables: Tables, history: DataFrame, audit: DataFrame) -> D
     keys in it were loaded and are no longer in the source.
     """
     windows = materialize(_audited_windows(_key_history(tables, history), audit))
-    table, key = F.col("table_name"), F.col("key_value")
-    extents = windows.groupBy("table_name").agg(F.min("lo"), F.max("hi")).collect()
-    in_any_window = any_of((table == name) & (key > lo) & (key <= hi) for name, lo, hi in extents)
-
-    sightings = union_all(
-        [
-            *(_keyed(spec, rows, F.lit(True).alias("in_source")) for spec, rows in tables.items()),
-            audit.select("table_name", "key_value", F.lit(False).alias("in_source")),
-        ]
-    ).where(in_any_window)
-    keys = sightings.groupBy("table_name", "key_value").agg(
-        F.bool_or("in_source").alias("in_source"), F.bool_and("in_source").alias("only_there")
-    )
+    keys = _sighted_keys(tables, audit, windows)
 
     # Keys are counted between neighbouring bounds. A window's count is then the running count
     # at its hi minus that at its lo, however many windows overlap.
@@ -106,9 +94,8 @@ def reconcile_windows(tables: Tables, history: DataFrame, audit: DataFrame) -> D
 
 
 def _audited_windows(key_history: DataFrame, audit: DataFrame) -> DataFrame:
-    steps = cursor_timelines(key_history).annotate(
-        saves(key_history), previous=previous_row("cursor_value")
-    )
+    timelines, saves = cursor_timelines(key_history)
+    steps = timelines.annotate(saves, previous=previous_row("cursor_value"))
     windows = steps.selectExpr(
         "table_name",
         "date_created AS saved_at",
@@ -119,6 +106,21 @@ def _audited_windows(key_history: DataFrame, audit: DataFrame) -> DataFrame:
     return windows.where("lo < hi").where(F.col("saved_at") >= audit_began)
 
 
+def _sighted_keys(tables: Tables, audit: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each source or audited key in the windows' range: ``in_source``, and ``only_there``."""
+    table, key = F.col("table_name"), F.col("key_value")
+    extents = windows.groupBy("table_name").agg(F.min("lo"), F.max("hi")).collect()
+    in_range = any_of((table == name) & (key > lo) & (key <= hi) for name, lo, hi in extents)
+    present = [_keyed(spec, rows, F.lit(True).alias("in_source")) for spec, rows in tables.items()]
+    audited = audit.select(table, key, F.lit(False).alias("in_source"))
+    return (
+        union_all([*present, audited])
+        .where(in_range)
+        .groupBy(table, key)
+        .agg(F.bool_or("in_source").alias("in_source"), F.bool_and("in_source").alias("only_there"))
+    )
+
+
 def _key_history(tables: Tables, history: DataFrame) -> DataFrame:
     return named_cursors(history, {table.name: [table.key] for table in tables})
 

@@ -36,11 +36,6 @@ def key_cursors(history: DataFrame, tables: DataFrame) -> DataFrame:
     return history.join(tables.selectExpr("table_name", "pk AS cursor_name"), CURSOR, "left_semi")
 
 
-def saves(history: DataFrame) -> DataFrame:
-    """One row per cursor and time, with the value that counts for that time."""
-    return history.groupBy(*CURSOR, "date_created").agg(F.max("cursor_value").alias("cursor_value"))
-
-
 def current_cursors(history: DataFrame) -> DataFrame:
     """Each cursor's current ``cursor_value``, with ``first_saved_at`` and ``last_saved_at``."""
     return combine_current(as_current(history))
@@ -91,13 +86,19 @@ def rewind_report(history: DataFrame, restore_point: datetime) -> DataFrame:
 
     A null ``restored_value`` means that the cursor starts again from the beginning.
     """
-    undone = _saved_after(restore_point)
-    report = saves(history).groupBy(*CURSOR)
-    return report.agg(
-        F.max_by("cursor_value", "date_created").alias("current_value"),
-        F.max_by("cursor_value", F.when(~undone, F.col("date_created"))).alias("restored_value"),
-        F.count_if(undone).alias("n_undone"),
-    ).where("n_undone > 0")
+    # Everything up to the restore point collapses into one row per cursor before the shuffle.
+    undone_at = F.when(_saved_after(restore_point), F.col("date_created")).alias("undone_at")
+    return (
+        history.groupBy(*CURSOR, undone_at)
+        .agg(_latest_value("date_created").alias("value"))
+        .groupBy(*CURSOR)
+        .agg(
+            F.max_by("value", F.struct("undone_at")).alias("current_value"),
+            F.expr("max(value) FILTER (WHERE undone_at IS NULL) AS restored_value"),
+            F.count("undone_at").alias("n_undone"),
+        )
+        .where("n_undone > 0")
+    )
 
 
 def typed_cursors(history: DataFrame, tables: DataFrame) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import seconds_between, timestamp, whole_seconds_between
-from rowtide.operators.cursors import CURSOR, key_cursors, saves
+from rowtide.operators.cursors import CURSOR, key_cursors
 from rowtide.operators.ordered import OrderedGroups, earlier_rows, next_row, previous_row
 from rowtide.spec import SWEEP_PREFIX
 
 
-def cursor_timelines(history: DataFrame) -> OrderedGroups:
-    """The saves of each cursor in time order."""
-    return OrderedGroups.cut_hot(history, CURSOR, ["date_created"])
+def cursor_timelines(history: DataFrame) -> tuple[OrderedGroups, DataFrame]:
+    """The time order within each cursor, and the saves to annotate in it: one per time."""
+    timelines = OrderedGroups.cut_hot(history, CURSOR, ["date_created"])
+    times = timelines.gathered(history).groupBy(*CURSOR, "date_created")
+    return timelines, times.agg(F.max("cursor_value").alias("cursor_value"))
 
 
 def cursor_regressions(history: DataFrame) -> DataFrame:
@@ -25,9 +27,8 @@ def cursor_regressions(history: DataFrame) -> DataFrame:
     Sweep cursors fall by design and are left out.
     """
     history = history.where(~F.col("cursor_name").startswith(SWEEP_PREFIX))
-    steps = cursor_timelines(history).annotate(
-        saves(history), previous=previous_row("date_created", "cursor_value")
-    )
+    timelines, saves = cursor_timelines(history)
+    steps = timelines.annotate(saves, previous=previous_row("date_created", "cursor_value"))
     return steps.where("cursor_value < previous.cursor_value").selectExpr(
         *CURSOR,
         "date_created AS saved_at",
@@ -71,8 +72,8 @@ def sweep_cycle_times(history: DataFrame) -> DataFrame:
     position fails to rise.
     """
     history = history.where(F.col("cursor_name").startswith(SWEEP_PREFIX))
-    timelines = cursor_timelines(history)
-    runs = timelines.annotate(saves(history), following=next_row("date_created", "cursor_value"))
+    timelines, saves = cursor_timelines(history)
+    runs = timelines.annotate(saves, following=next_row("date_created", "cursor_value"))
     ends_pass = F.expr("CAST(following.cursor_value <= cursor_value AS BIGINT)")
     numbered = timelines.annotate(runs, passes_done=earlier_rows(F.sum, ends_pass))
     sweep_no = (F.zeroifnull("passes_done") + 1).cast("int").alias("sweep_no")

@@ -42,15 +42,17 @@ def row_history(images: DataFrame, log: ImageLog) -> DataFrame:
     names what differs from the version before and is null for the first.
     """
     payload = [c for c in images.columns if c not in (log.key, log.version, log.landed)]
+    by_key = OrderedGroups.cut_hot(images, [log.key], [log.version])
     versions = (
-        images.groupBy(log.key, log.version)
+        by_key.gathered(images)
+        .groupBy(log.key, log.version)
         .agg(
             F.min(log.landed).alias("first_landed_at"),
             F.min_by(F.struct(*payload), log.landed).alias("image"),
         )
         .select(log.key, log.version, "first_landed_at", "image.*")
     )
-    ordered = OrderedGroups.cut_hot(images, [log.key], [log.version]).annotate(
+    ordered = by_key.annotate(
         versions,
         _n_before=earlier_rows(F.sum, F.lit(1)),
         _before=previous_row(*payload),
@@ -74,11 +76,13 @@ def replay_report(images: DataFrame, log: ImageLog) -> DataFrame:
     A row is ``first`` if its key had not landed before. Otherwise it is ``newer``, ``replayed``
     or ``stale`` by its version against the highest that had.
     """
-    distinct = images.groupBy(log.key, log.landed, log.version).agg(F.count("*").alias("copies"))
+    by_key = OrderedGroups.cut_hot(images, [log.key], [log.landed, log.version])
+    copies = by_key.gathered(images).groupBy(log.key, log.landed, log.version)
+    distinct = copies.agg(F.count("*").alias("copies"))
     # As a struct a null version is comparable and lowest. The rows before a row also include
     # those of its own delivery, but their versions are lower and cannot change its class.
     version = F.struct(log.version)
-    ordered = OrderedGroups.cut_hot(images, [log.key], [log.landed, log.version]).annotate(
+    ordered = by_key.annotate(
         distinct, highest=earlier_rows(F.max, version), since=earlier_rows(F.min, F.col(log.landed))
     )
     known, highest = F.col("since") < F.col(log.landed), F.col("highest")

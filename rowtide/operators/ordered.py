@@ -128,6 +128,13 @@ class OrderedGroups:
         hot = [number for number, size in sizes.items() if size > limit]
         return cls.cut_all(rows, by, order, cell.isin(hot)) if hot else cls(by, order)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows placed so that deduplicating them and annotating them share one shuffle.
+
+        With a hot group they stay where they are, to be deduplicated before they are shuffled.
+        """
+        return rows if self.cuts or self.is_hot is not None else rows.repartition(*self.by)
+
     def annotate(self, rows: DataFrame, **lookups: Lookup) -> DataFrame:
         """Add one column per lookup, under the name of its keyword."""
         reverse = any(lookup.aggregate and not lookup.looks_back for lookup in lookups.values())

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rowtide.errors import DefinitionError
 from rowtide.functions.columns import field_named, quoted
 from rowtide.functions.times import TIME_TYPES, whole_seconds_between
 from rowtide.operators.frames import Tables, table_name, union_all
+from rowtide.session import concurrently
 from rowtide.spec import TableSpec
 
 # Size of the key quantile sketch. Its rank error is about 0.02% of the rows.
@@ -67,13 +69,14 @@ def schema_probe(tables: Tables) -> DataFrame:
 
     No more than one row of a table is read.
     """
+    spark = next(iter(tables.values())).sparkSession
 
     def columns(table: TableSpec, rows: DataFrame) -> DataFrame:
         is_empty = F.lit(rows.isEmpty()).alias("is_empty")
         names = F.posexplode(F.lit(rows.columns))
-        return rows.sparkSession.range(0, 1, 1, 1).select(table_name(table), names, is_empty)
+        return spark.range(0, 1, 1, 1).select(table_name(table), names, is_empty)
 
-    found = union_all(columns(table, rows) for table, rows in tables.items())
+    found = union_all(concurrently(spark, (partial(columns, *table) for table in tables.items())))
     return found.selectExpr("table_name", "pos + 1 AS column_no", "col AS column_name", "is_empty")
 
 

@@ -11,15 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rowtide.functions.bounds import in_window
-from rowtide.functions.columns import any_of, differing_fields, quoted
+from rowtide.functions.columns import any_of, differing_fields, field_named, quoted
 from rowtide.operators.detect import change_set, flag_changes
 from rowtide.operators.merge import OUTCOME
 from rowtide.operators.related import Reader
 from rowtide.operators.validate import align_to_target
 from rowtide.windows import TableWindows, Window
 
+_DIGEST_BYTES = 64
+
 
 def replica_drift(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
     """The keys whose ``drift`` is ``missing``, ``surplus`` or ``different``.
@@ -172,8 +175,18 @@ def _paired(
     carried: Sequence[Column | str] = (),
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Per key, the two rows as structs ``source`` and ``replica``; null where one is absent."""
-    row = F.struct(*map(quoted, columns or source.columns))
+    """Per key, the two rows as structs ``source`` and ``replica``; null where one is absent.
+
+    Long texts are replaced by their SHA-256 digest, so the shuffle stays narrow.
+    """
+
+    def comparable(name: str) -> Column:
+        value = quoted(name)
+        if all(field_named(s.schema, name).dataType == StringType() for s in (source, replica)):
+            value = f"IF(octet_length({value}) < {_DIGEST_BYTES}, {value}, sha2({value}, 256))"
+        return F.expr(f"{value} AS {quoted(name)}")
+
+    row = F.struct(*map(comparable, columns or source.columns))
     ours = source.select(key, row.alias("source"), *carried)
     return ours.join(replica.select(key, row.alias("replica")), key, how)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import seconds_between
-from rowtide.operators.cursors import key_cursors, saves
+from rowtide.operators.cursors import key_cursors
 from rowtide.operators.health import cursor_timelines
 from rowtide.operators.ordered import later_rows, previous_row
 from rowtide.store.folders import materialize
@@ -51,9 +51,9 @@ def key_advances(history: DataFrame, tables: DataFrame) -> DataFrame:
     A cursor that was set back counts as no ``advance``. ``rate`` is the logarithm of keys per
     hour in hundredths, null without an advance. ``age`` is 0 for a table's latest checkpoint.
     """
-    history = materialize(key_cursors(history, tables))
-    steps = cursor_timelines(history).annotate(
-        saves(history),
+    timelines, saves = cursor_timelines(materialize(key_cursors(history, tables)))
+    steps = timelines.annotate(
+        saves,
         previous=previous_row("date_created", "cursor_value"),
         n_after=later_rows(F.sum, F.lit(1)),
     )

@@ -116,6 +116,10 @@ class StoredTable:
         earlier = self._load(number).parts if number else {}
         return self._read(version.parts.keys() - earlier.keys(), version.schema)
 
+    def create(self, schema: StructType) -> None:
+        """Start as an empty table with these columns, which later loads are converted to."""
+        self._publish(Version(1, schema.toNullable()))
+
     def adopt(self, path: str) -> StoredTable:
         """Start as a copy of existing Parquet data, which stays untouched.
 

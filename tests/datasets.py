@@ -26,6 +26,7 @@ TIMES = [day + nudge for day in (*DAYS, RUN_TIME, RUN_TIME + timedelta(days=1))
 SAVE_TIMES = [day + timedelta(seconds=s) for day in DAYS for s in (0, 1, 3600)]
 
 TEXTS = ["", " ", "NULL", "paid", "paid", "Paid ", "open", "void", 'a "b", c\\', "x\r\ny\n", "é€😀"]
+TEXTS += ["long " * 20 + end for end in "ab"]
 AMOUNTS = [Decimal(text) for text in ("0.00", "-0.01", "12.50", "9999999999.99")]
 RAW_DATES = ["2024-02-29", " 0001-01-01 ", "1582-10-10", "9999-12-31"] * 6
 RAW_DATES += ["", "2023-02-29", "0000-01-01", "2024-1-1", "2024", "2024-01-01T00"]

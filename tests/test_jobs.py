@@ -12,6 +12,8 @@ from rowtide.jobs import (
     checkpoints_sql,
     cleaning,
     cleaning_sql,
+    loading,
+    loading_sql,
     monitoring,
     monitoring_sql,
     profiling,
@@ -46,11 +48,12 @@ EXPECTED = {
     runs.sync_capped: runs_sql.SYNC_CAPPED,
     runs.sync_first_run: runs_sql.SYNC_FIRST_RUN,
     runs.sync_restart_after_stop: runs_sql.SYNC_RESTART_AFTER_STOP,
-    runs.capped_backfill: runs_sql.CAPPED_BACKFILL,
-    runs.sweep_updates: runs_sql.SWEEP_UPDATES,
-    runs.routed_load: runs_sql.ROUTED_LOAD,
-    runs.audit_trail: runs_sql.AUDIT_TRAIL,
-    runs.merge_upsert: runs_sql.MERGE_UPSERT,
+    runs.sync_with_rejects: runs_sql.SYNC_WITH_REJECTS,
+    loading.capped_backfill: loading_sql.CAPPED_BACKFILL,
+    loading.sweep_updates: loading_sql.SWEEP_UPDATES,
+    loading.routed_load: loading_sql.ROUTED_LOAD,
+    loading.audit_trail: loading_sql.AUDIT_TRAIL,
+    loading.merge_upsert: loading_sql.MERGE_UPSERT,
     checkpoints.latest_checkpoints: checkpoints_sql.LATEST_CHECKPOINTS,
     checkpoints.last_run_per_table: checkpoints_sql.LAST_RUN_PER_TABLE,
     checkpoints.typed_cursors: checkpoints_sql.TYPED_CURSORS,

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import StructType
 
 from rowtide import (
     AppendSink,
@@ -128,7 +129,7 @@ def test_a_run_after_a_rewind_adds_to_the_earlier_load(spark, sync, tables):
 
 def test_nine_bad_rows_are_set_aside_and_ten_fail_the_load(spark, sync, tables):
     destination = sync.sink.destination_of(ITEMS)
-    destination.append(small_frame(spark, [], "id long, n int"))
+    destination.create(StructType.fromDDL("id long, n int"))
     rows = spark.range(40).selectExpr("id", "IF(id < 9 OR id >= 30, 'junk', string(id)) AS n")
 
     tables[ITEMS.name] = rows.where("id < 20")
