@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import TooManyRejectsError
-from rowtide.functions.times import to_millis
 from rowtide.jobs.billing import (
     INVOICE,
     PAYMENT,

@@ -9,7 +9,6 @@ from rowtide.jobs.billing_sql import (
     RUN_TIME,
     SOURCES,
     cursor,
-    edited,
     is_new,
     keys_where,
     merged_warehouse,
@@ -80,7 +79,8 @@ SYNC_DRY_RUN = f"""
 
 SYNC_COUNT_ONLY = f"""
     SELECT table_name, count(key_value) AS n_rows
-    FROM ({_TABLE_NAMES}) LEFT JOIN ({keys_where(**CHANGED)}) USING (table_name) GROUP BY table_name"""
+    FROM ({_TABLE_NAMES}) LEFT JOIN ({keys_where(**CHANGED)}) USING (table_name)
+    GROUP BY table_name"""
 
 _SCOPED_KEYS = keys_where(
     person=CHANGED["person"], person_name=CHANGED["person_name"], invoice=INVOICE_NEW_OR_EDITED

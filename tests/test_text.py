@@ -54,6 +54,22 @@ def test_fitting_equals_removing_one_character_at_a_time(spark):
         assert fitted == shrink(text, width)
 
 
+def test_examples_worked_by_hand(spark):
+    examples = [
+        (b"abc", 3, "abc"),
+        (b"a\xffb", 5, f"a{REPLACEMENT}b"),
+        (b"a\xffb", 4, "ab"),
+        (b"a\xffb\xffc", 6, f"a{REPLACEMENT}bc"),
+        (b"a\xffbcd", 3, "abc"),
+        ("aé".encode(), 2, "a"),
+        ("€".encode(), 2, None),
+        (b"\xff", 2, ""),
+    ]
+    rows = small_frame(spark, examples, "raw binary, width int, expected string")
+    fitted = fit_to_bytes(decode_leniently(rows.raw), rows.width)
+    assert rows.select("raw", "width", fitted).collect() == examples
+
+
 def test_only_repaired_values_are_fitted(spark):
     rows = small_frame(spark, [(b"long but valid",), (b"a\xffb\xffc",), (None,)], "raw binary")
     result = [row[0] for row in rows.select(repaired(F.col("raw"), width=6)).collect()]
