@@ -11,10 +11,12 @@ built before the shuffle, and does not depend on the order in which rows arrive.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import seconds_between
+from rowtide.functions.times import seconds_between, timestamp
 from rowtide.operators.cursors import key_cursors
 from rowtide.operators.health import cursor_timelines
 from rowtide.operators.ordered import later_rows, previous_row
@@ -111,6 +113,18 @@ def forecast_last_advance(history: DataFrame, tables: DataFrame, min_checkpoints
     )
 
 
+def forecast_next_advance(
+    history: DataFrame, tables: DataFrame, min_checkpoints: int, run_time: datetime
+) -> DataFrame:
+    """Each table's ``predicted_advance`` for a run that is yet to be made."""
+    time = timestamp(run_time)
+    coming = tables.selectExpr("table_name", "pk AS cursor_name", "0L AS cursor_value")
+    past = history.where(F.col("date_created") < time)
+    extended = past.unionByName(coming.withColumn("date_created", time))
+    forecast = forecast_last_advance(extended, tables, min_checkpoints + 1)
+    return forecast.select("table_name", "predicted_advance")
+
+
 def unusual_runs(history: DataFrame, tables: DataFrame, min_checkpoints: int) -> DataFrame:
     """The runs that break their table's pattern, with what was expected and a ``finding``.
 

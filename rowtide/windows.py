@@ -168,7 +168,10 @@ class TableWindows:
         return cursors | edge_cursors(self.children)
 
     def following(self, as_of: int) -> TableWindows:
-        """The table's own windows in the run after this one, if its marks stay as they are."""
+        """The table's own windows in the run after this one, if its marks stay as they are.
+
+        A sweep may restart then, so the marks must include ``min_key``.
+        """
         saved = Checkpoint({**self.checkpoint.cursors, **self.next_cursors()}, self.save_time)
         return own_windows(self.table, self.marks, saved, as_of)
 

@@ -12,10 +12,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from rowtide.jobs import monitoring, profiling
+from rowtide.jobs.billing import SCHEMAS, Billing
 from rowtide.jobs.billing_sql import SOURCES
 from rowtide.operators import rhythm
 from rowtide.session import small_frame
-from rowtide.store.state import HISTORY_SCHEMA
 from tests.helpers import bag, plan_of
 from tests.oracle import connect
 
@@ -118,42 +118,67 @@ def test_forecasts_are_finite_and_made_for_the_last_of_ten_checkpoints(spark, da
         assert all(0 <= row.predicted_advance < math.inf for row in rows)
 
 
-def history_of(spark, runs_by_table):
-    """A history and definitions from each table's runs, given as hours waited and keys moved."""
+def write_history(spark, folder, runs_by_table, files=1):
+    """Write a history and definitions from each table's runs: hours waited and keys moved.
+
+    Every save also comes twice, beside a smaller value, and under other cursors and tables.
+    """
     rows = []
     for name, runs in runs_by_table.items():
         time, key = START, 0
         for hours, advance in [(0, 0), *runs]:
             time, key = time + timedelta(hours=hours), key + advance
-            rows.append((name, "id", key, time))
-    tables = [(name, "id", None) for name in runs_by_table]
-    columns = "table_name string, pk string, max_record_pull long"
-    return small_frame(spark, rows, HISTORY_SCHEMA), small_frame(spark, tables, columns)
+            rows += [(name, "id", value, time) for value in (key, key, key - 5)]
+            rows += [(name, "other", key**2, time), (name.upper(), "id", key**2, time)]
+    tables = [(name, "id", *[None] * 5) for name in runs_by_table]
+    billing = Billing(spark, folder)
+    for name, table in {"keylog": rows, "table_defs": tables}.items():
+        frame = small_frame(spark, table, SCHEMAS[name]).repartition(files)
+        frame.write.parquet(billing.path(name))
+    return str(folder)
 
 
 def steady_tables():
+    """Table n moves about 100 * n keys every eight hours."""
     draw = random.Random(6)
     return {f"t{n}": [(8, n * draw.randint(90, 110)) for _ in range(40)] for n in range(1, 9)}
 
 
-def test_a_forecast_repeats_exactly_and_never_sees_the_held_out_advance(spark):
-    runs, forecasts = steady_tables(), []
-    for last, partitions in [(0, 1), (10**9, 5)]:
-        history, tables = history_of(spark, {name: [*own, (8, last)] for name, own in runs.items()})
-        result = rhythm.forecast_last_advance(history.repartition(partitions), tables, 10)
+def test_a_forecast_repeats_exactly_and_never_sees_the_held_out_advance(spark, tmp_path):
+    forecasts = []
+    for last, files in [(0, 1), (10**9, 5)]:
+        runs = {name: [*own, (8, last)] for name, own in steady_tables().items()}
+        folder = write_history(spark, tmp_path / str(last), runs, files)
+        result = monitoring.forecast_key_advance(spark, folder)
         forecasts.append(bag(result.select("table_name", "predicted_advance")))
-    assert forecasts[0] == forecasts[1] and len(forecasts[0]) == len(runs)
+    assert forecasts[0] == forecasts[1] and len(forecasts[0]) == 8
+
+
+def test_the_forecast_for_a_coming_run_grows_with_the_wait(spark, tmp_path):
+    read = Billing(spark, write_history(spark, tmp_path, steady_tables())).read
+    a_day_later = START + timedelta(hours=40 * 8 + 24)
+    forecast = rhythm.forecast_next_advance(read("keylog"), read("table_defs"), 10, a_day_later)
+    assert dict(forecast.collect()) == pytest.approx({f"t{n}": 300 * n for n in range(1, 9)}, 0.1)
 
 
-def test_planted_oddities_are_flagged_and_nothing_else(spark):
+def test_planted_oddities_are_flagged_and_nothing_else(spark, tmp_path):
     runs = steady_tables()
     runs["t1"][20] = (8, 5000)
     runs["t2"][-2:] = [(8, 0), (8, 0)]
     runs["t3"][10] = (80, 3000)
     runs["never_moves"] = [(8, 0)] * 20
-    flagged = rhythm.unusual_runs(*history_of(spark, runs), 10).select("table_name", "finding")
-    assert bag(flagged) == {
-        ("t1", "bulk_change"): 1,
-        ("t2", "stalled_source"): 2,
-        ("t3", "late_run"): 1,
+    runs["too_young"] = [(8, 1), (8, 1), (8, 5000)]
+    flagged = monitoring.unusual_runs(spark, write_history(spark, tmp_path, runs))
+    assert bag(flagged.select("table_name", "finding", "advance")) == {
+        ("t1", "bulk_change", 5000): 1,
+        ("t2", "stalled_source", 0): 2,
+        ("t3", "late_run", 3000): 1,
     }
+
+
+def test_only_real_runs_are_flagged_and_each_once(spark, data_dirs):
+    sql = """SELECT DISTINCT table_name, date_created
+             FROM keylog JOIN table_defs USING (table_name) WHERE cursor_name = pk"""
+    for folder in data_dirs:
+        flagged = bag(monitoring.unusual_runs(spark, folder).select("table_name", "saved_at"))
+        assert flagged <= Counter(connect(folder).sql(sql).fetchall())
