@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.jobs.billing import INVOICE_PARTIES, PAYMENT, PERSON, TABLES, Billing
 from rowtide.operators import coverage, profile
@@ -58,10 +59,12 @@ def approx_update_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents behind 1% or more of a foreign key column, which nearly every run resends."""
     read = Billing(spark, data_dir).read
-    return union_all(
-        profile.hot_foreign_keys(read(child), {f"{child}.{fk}": fk for fk in fks}, HOT_SHARE)
-        for child, fks in FOREIGN_KEYS.items()
-    )
+
+    def hot_keys(child: str) -> DataFrame:
+        found = profile.hot_foreign_keys(read(child), FOREIGN_KEYS[child], HOT_SHARE)
+        return found.withColumn("fk_column", F.concat(F.lit(f"{child}."), "fk_column"))
+
+    return union_all(map(hot_keys, FOREIGN_KEYS))
 
 
 def late_key_commits(spark: SparkSession, data_dir: str) -> DataFrame:

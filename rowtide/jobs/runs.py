@@ -35,7 +35,7 @@ from rowtide.sinks.base import Naming
 from rowtide.sinks.files import FileSink
 from rowtide.sinks.tables import AppendSink, MergeSink
 from rowtide.spec import TableSpec
-from rowtide.store.state import StateStore, read_checkpoints
+from rowtide.store.state import StateStore
 from rowtide.windows import TableWindows
 
 PAID_INVOICES = TableSpec(
@@ -257,5 +257,5 @@ class _StopsAtNames(StateStore):
 
 
 def _key_cursors(sync: Sync) -> dict[str, int | None]:
-    saved = read_checkpoints(sync.state.history.read(), sync.definitions)
+    saved = sync.checkpoints()
     return {table.name: saved[table.name].cursors.get(table.key) for table in sync.definitions}

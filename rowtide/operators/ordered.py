@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from rowtide.functions.times import EPOCH, seconds_between, timestamp
+from rowtide.functions.times import EPOCH, timestamp, whole_seconds_between
+from rowtide.operators.sketches import quantiles
 
 Aggregate = Callable[[str], Column]
 
@@ -26,10 +27,7 @@ MIN_HOT_ROWS = 20_000
 
 # Per shuffle partition: slices to cut, and hash cells in which group sizes are counted.
 SLICES_PER_PARTITION = 4
-CELLS_PER_PARTITION = 32
-
-# The limit of Spark's quantile sketch.
-_LARGEST_SKETCH = 65_535
+CELLS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -105,21 +103,16 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Cut every group, or every hot one, without first measuring their sizes."""
         slices = SLICES_PER_PARTITION * _partitions(rows)
-        position = _position(rows, order[0])
-        size = min(10 * slices, _LARGEST_SKETCH)
-        sketch = (rows if is_hot is None else rows.where(is_hot)).agg(
-            F.kll_sketch_agg_double(position, size).alias("sketch"), F.count(position).alias("n")
-        )
-        ranks = ", ".join(f"{number / slices}D" for number in range(1, slices))
-        quantiles = f"IF(n > 0, kll_sketch_get_quantile_double(sketch, array({ranks})), array())"
-        (cuts,) = sketch.selectExpr(quantiles).first()
-        return cls(by, order, sorted({cut for cut in cuts if math.isfinite(cut)}), is_hot)
+        ranks = [number / slices for number in range(1, slices)]
+        hot = rows if is_hot is None else rows.where(is_hot)
+        found = quantiles(hot, _position(rows, order[0]), ranks).collect()
+        return cls(by, order, sorted({float(c) for row in found for c in row.quantiles}), is_hot)
 
     @classmethod
     def cut_hot(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut only groups that exceed an even share of one shuffle partition.
 
-        Sizes are counted in a fixed number of hash cells, so the check shuffles next to nothing.
+        Sizes are counted in a fixed number of hash cells, however many groups there are.
         """
         partitions = _partitions(rows)
         cell = F.pmod(F.xxhash64(*by), F.lit(CELLS_PER_PARTITION * partitions))
@@ -178,10 +171,10 @@ def with_bucket(rows: DataFrame, position: Column, cuts: Sequence[float], name:
 
 
 def _position(rows: DataFrame, column: str) -> Column:
-    """A double that never falls as the column rises."""
+    """A number that never falls as the column rises: itself, or a time in seconds."""
     if isinstance(rows.schema[column].dataType, TimestampNTZType):
-        return seconds_between(timestamp(EPOCH), F.col(column)).cast("double")
-    return F.col(column).cast("double")
+        return whole_seconds_between(timestamp(EPOCH), F.col(column))
+    return F.col(column)
 
 
 def _partitions(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ one frame with a ``table_name`` column.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,10 @@ from rowtide.errors import DefinitionError
 from rowtide.functions.columns import field_named, quoted
 from rowtide.functions.times import TIME_TYPES, whole_seconds_between
 from rowtide.operators.frames import Tables, table_name, union_all
+from rowtide.operators.sketches import frequent_values, quantiles
 from rowtide.session import concurrently
 from rowtide.spec import TableSpec
 
-# Size of the key quantile sketch. Its rank error is about 0.02% of the rows.
-_KLL_SIZE = 16_384
-
-# Counters of the frequent-value sketch. Its counts are off by at most about 0.03% of the rows.
-_TRACKED_VALUES = 10_000
-
 
 def require_cursor_columns(rows: DataFrame, table: TableSpec) -> None:
     """Refuse a key or update column whose order a saved integer cannot stand for."""
@@ -107,23 +102,15 @@ def text_width_profile(tables: Tables, byte_limit: int) -> DataFrame:
 
 
 def balanced_key_splits(tables: Tables, slices: int) -> DataFrame:
-    """The ``split_key`` values that cut each table into slices of nearly equal row count.
+    """The keys, as ``split_key``, that cut each table into slices of nearly equal row count."""
+    ranks = [number / slices for number in range(1, slices)]
 
-    The sketch works on 64-bit integers, so every split is one of the table's keys.
-    """
-    ranks = F.lit([number / slices for number in range(1, slices)])
+    def splits(table: TableSpec, rows: DataFrame) -> DataFrame:
+        found = quantiles(rows, F.col(quoted(table.key)), ranks)
+        return found.select(table_name(table), F.posexplode("quantiles"))
 
-    def sketch(table: TableSpec, rows: DataFrame) -> DataFrame:
-        key = F.col(quoted(table.key)).cast("long")
-        keys = F.kll_sketch_agg_bigint(key, _KLL_SIZE).alias("keys")
-        return rows.agg(table_name(table), keys, F.count(key).alias("n_keys"))
-
-    return (
-        union_all(sketch(table, rows) for table, rows in tables.items())
-        .where("n_keys > 0")
-        .select("table_name", F.posexplode(F.kll_sketch_get_quantile_bigint("keys", ranks)))
-        .selectExpr("table_name", "pos + 1 AS split_no", "col AS split_key")
-    )
+    numbered = union_all(splits(table, rows) for table, rows in tables.items())
+    return numbered.selectExpr("table_name", "pos + 1 AS split_no", "col AS split_key")
 
 
 def update_age_percentiles(tables: Tables, created: str, percents: Sequence[int]) -> DataFrame:
@@ -131,46 +118,29 @@ def update_age_percentiles(tables: Tables, created: str, percents: Sequence[int]
 
     Rows never edited, or dated as edited before they were created, are left out.
     """
+    ranks = [percent / 100 for percent in percents]
 
-    def percentiles(table: TableSpec, rows: DataFrame) -> DataFrame:
+    def ages(table: TableSpec, rows: DataFrame) -> DataFrame:
         born, edited = F.col(quoted(created)), F.col(quoted(table.update_column))
-        ages = F.percentile_approx(whole_seconds_between(born, edited), [p / 100 for p in percents])
-        return rows.where(edited >= born).agg(
-            table_name(table), F.count("*").alias("n_rows"), ages.alias("age_seconds")
-        )
+        found = quantiles(rows.where(edited >= born), whole_seconds_between(born, edited), ranks)
+        return found.select(table_name(table), "n_rows", F.col("quantiles").alias("age_seconds"))
 
     return (
-        union_all(percentiles(table, rows) for table, rows in tables.items())
+        union_all(ages(table, rows) for table, rows in tables.items())
         .withColumn("pct", F.lit(list(percents)))
         .select("table_name", "n_rows", F.inline(F.arrays_zip("pct", "age_seconds")))
         .select("table_name", "pct", "n_rows", "age_seconds")
     )
 
 
-def hot_foreign_keys(child: DataFrame, fks: Mapping[str, str], share: float) -> DataFrame:
-    """The ``parent_key`` values that make up about ``share`` or more of a column's ``n_refs``.
+def hot_foreign_keys(child: DataFrame, fks: Sequence[str], share: float) -> DataFrame:
+    """Per ``fk_column``, each ``parent_key`` behind about ``share`` or more of its ``n_refs``.
 
-    Args:
-        fks: The columns to look at, by the ``fk_column`` label they get in the result.
-
-    One scan fills a fixed-size sketch per column, so no keys are shuffled. The threshold is
-    lowered by a quarter, far more than the sketch's error for shares from 0.5% up, so no value
-    at ``share`` is missed.
+    No keys are shuffled. The threshold is lowered by a quarter, far more than the sketch's error
+    for shares from 0.5% up, so no value at ``share`` is missed.
     """
     threshold = 0.75 * share
-    most = math.ceil(1 / threshold)
-
-    def frequent(label: str, column: str) -> Column:
-        name = quoted(column)
-        top = f"approx_top_k({name}, {most}, {_TRACKED_VALUES}) FILTER (WHERE {name} IS NOT NULL)"
-        return F.struct(
-            F.lit(label).alias("fk_column"), F.count(name).alias("n_refs"), F.expr(f"{top} AS top")
-        )
-
-    return (
-        child.agg(F.array(*(frequent(label, column) for label, column in fks.items())).alias("fks"))
-        .selectExpr("inline(fks)")
-        .selectExpr("fk_column", "n_refs", "inline(top) AS (parent_key, approx_rows)")
-        .where(F.col("approx_rows") >= F.col("n_refs") * threshold)
-        .select("fk_column", "parent_key", "n_refs", "approx_rows")
+    frequent = frequent_values(child, fks, most=math.ceil(1 / threshold))
+    return frequent.where(F.col("approx_rows") >= F.col("n_values") * threshold).selectExpr(
+        "column_name AS fk_column", "value AS parent_key", "n_values AS n_refs", "approx_rows"
     )

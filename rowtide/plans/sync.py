@@ -20,8 +20,8 @@ from rowtide.sinks.base import Sink
 from rowtide.sources.tables import Source
 from rowtide.spec import Definitions
 from rowtide.store.folders import staged
-from rowtide.store.state import StateStore
-from rowtide.windows import TableWindows
+from rowtide.store.state import StateStore, read_checkpoints
+from rowtide.windows import Checkpoint, TableWindows
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +65,10 @@ class Sync:
         if shared := [name for name, tables in routes.items() if tables > 1]:
             raise DefinitionError(f"several tables are routed to {', '.join(shared)}")
 
+    def checkpoints(self) -> dict[str, Checkpoint]:
+        """The cursors that each table has saved."""
+        return read_checkpoints(self.state.history.read(), self.definitions)
+
     def windows(self, as_of: datetime, only: str | None = None) -> dict[str, TableWindows]:
         """The windows of a run at ``as_of``, by table."""
         scope = self.definitions.scoped(only) if only else self.definitions

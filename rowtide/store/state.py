@@ -52,7 +52,7 @@ def read_checkpoints(history: DataFrame, definitions: Definitions) -> dict[str,
 class StateStore:
     """The state tables under one folder, which need not exist yet.
 
-    Times are given in epoch milliseconds.
+    Where a method takes ``at``, that is the time of the new rows in epoch milliseconds.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

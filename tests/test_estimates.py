@@ -14,7 +14,7 @@ import pytest
 from rowtide.jobs import monitoring, profiling
 from rowtide.jobs.billing import SCHEMAS, Billing
 from rowtide.jobs.billing_sql import SOURCES
-from rowtide.operators import rhythm
+from rowtide.operators import profile, rhythm, sketches
 from rowtide.session import small_frame
 from tests.helpers import bag, plan_of
 from tests.oracle import connect
@@ -73,6 +73,16 @@ def test_hot_keys_are_all_found_and_nearly_counted(spark, folders):
                     assert abs(row.approx_rows - counts[key]) <= 0.005 * total
 
 
+def test_sketches_stay_accurate_when_merged_from_many_tasks(spark):
+    n = 1_200_000
+    rows = spark.range(0, n, 1, 600).selectExpr("id", f"IF(id < {n // 100}, -1, id) AS fk")
+    (found,) = sketches.quantiles(rows, rows.id, [0.25, 0.99]).collect()
+    assert found.n_rows == n
+    assert found.quantiles == pytest.approx([0.25 * n, 0.99 * n], abs=0.002 * n)
+    (hot,) = profile.hot_foreign_keys(rows, ["id", "fk"], 0.01).collect()
+    assert hot == ("fk", -1, n, pytest.approx(n // 100, abs=0.001 * n))
+
+
 def test_distinct_keys_are_within_five_percent(spark, folders):
     sql = """SELECT table_name, date_created::DATE AS day, count(*), count(DISTINCT key_value)
              FROM auditlog GROUP BY table_name, ROLLUP (day)"""

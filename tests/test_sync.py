@@ -28,7 +28,6 @@ from rowtide import (
 )
 from rowtide.errors import DefinitionError, MergeKeyError, TooManyRejectsError
 from rowtide.session import small_frame
-from rowtide.store.state import read_checkpoints
 from tests.helpers import bag, values
 
 T0 = datetime(2024, 1, 1)
@@ -53,8 +52,8 @@ def sync(spark, tmp_path, tables):
     return Sync(Definitions([ITEMS]), FrameSource(spark, tables), sink, state, keep_current=False)
 
 
-def cursors(sync, name=ITEMS.name):
-    return read_checkpoints(sync.state.history.read(), sync.definitions)[name].cursors
+def cursors(sync):
+    return sync.checkpoints()[ITEMS.name].cursors
 
 
 def stop_before_checkpoint(sync, as_of):
