@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.errors import DefinitionError
 
+# Writes rows to scratch space and returns them as read from there.
+Stage = Callable[[DataFrame], DataFrame]
+
 
 class Folder:
     """One folder, reached through Hadoop's file system API with the session's settings."""
@@ -54,11 +62,11 @@ class Folder:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish_file(self, name: str, content: bytes) -> bool:
         """Create a small file that readers see whole or not at all. False if it exists."""
         with self.draft() as draft:
             with closing(self._fs.create(self._at(draft), False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
             return self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> bool:
@@ -96,12 +104,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like :func:`materialize` whose copies are removed at the end of the block."""
+    root = Folder(spark, _scratch_root(spark))
+    with root.draft() as draft:
+        yield lambda rows: _write_and_read(rows, root / f"{draft}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a copy that is removed at the end of the block."""
-    root = Folder(rows.sparkSession, _scratch_root(rows.sparkSession))
-    with root.draft() as draft:
-        yield _write_and_read(rows, root / f"{draft}/rows")
+    with staging(rows.sparkSession) as stage:
+        yield stage(rows)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -112,9 +127,14 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise DefinitionError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise DefinitionError("set spark.checkpoint.dir to a folder that all executors share")
+    return (root or _single_machine_root()).rstrip("/")
+
+
+@cache
+def _single_machine_root() -> str:
+    """Scratch space for a session that runs in one process and names none. It goes at exit."""
+    root = tempfile.mkdtemp(prefix="rowtide-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return Path(root).as_uri()

@@ -272,7 +272,7 @@ class StoredTable:
         parts = {self._own_name(part): size for part, size in version.parts.items()}
         text = json.dumps(vars(version) | {"schema": version.schema.jsonValue(), "parts": parts})
         with _publishing:
-            published = self._versions.publish_text(_file_name(version.number), text)
+            published = self._versions.publish_file(_file_name(version.number), text.encode())
             if published:
                 self._known = version
         return published
