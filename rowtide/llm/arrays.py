@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,19 @@ def chunks(values: ArrowColumn, max_bytes: int, max_rows: int = 2**16) -> Iterat
         start = stop
 
 
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into the :func:`chunks` of one column."""
+    for batch in batches:
+        yield from (batch[chunk] for chunk in chunks(batch[column], max_bytes))
+
+
+def batch_of(rows: Sequence[Sequence[object]], schema: pa.Schema) -> pa.RecordBatch:
+    """One or more rows of Python values as a batch."""
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several stretches starts when they are laid end to end, and the end."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

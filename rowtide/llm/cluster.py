@@ -8,6 +8,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from rowtide.store.folders import Folder, scratch_path
 
+# Less input than this is not worth a task, and files of more have row groups to be split by.
+_LEAST_TASK_BYTES, _SPLITTABLE_BYTES = 2**19, 2**28
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -41,6 +45,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a small table that lies in too few files to keep all cores busy."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(Folder(spark, unquote(path)).size() for path in paths)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > len(paths) and size < _SPLITTABLE_BYTES else rows
+
+
 def parts_of(total: int | None, size: int) -> int:
     """How many parts of at most this size hold the total; one at least."""
     return max(1, -(-(total or 0) // size))
@@ -55,7 +70,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_text_columns(
-    docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str
+    docs: DataFrame,
+    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    schema: str,
+    text: str = "text",
 ) -> DataFrame:
     """Add the columns that ``compute`` makes of each batch of texts. Only texts go to Python."""
     ship_package(docs.sparkSession)
@@ -66,7 +84,7 @@ def with_text_columns(
 
     # Otherwise a filter on the result is pushed down as a second call of the function.
     call = F.arrow_udf(fields, kind).asNondeterministic()
-    computed = docs.withColumn(result, call(F.col("text").cast("string")))
+    computed = docs.withColumn(result, call(F.col(text).cast("string")))
     return computed.withColumns({name: F.col(result)[name] for name in kind.names}).drop(result)
 
 
