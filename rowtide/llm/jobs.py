@@ -1,15 +1,57 @@
 """Each operator applied to a whole corpus with its production settings.
 
 A job is a function of ``(spark, data_dir)``. The folder holds ``documents.parquet`` (doc_id,
-text, lang, source, n_chars) and ``pages.parquet`` (page_id, url, html).
+text, lang, source, n_chars) and ``pages.parquet`` (page_id, url, html). Files that a job writes go
+to a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm import bpe
+from rowtide.llm.capture_index import build_capture_index
+from rowtide.llm.cluster import across_cores
+from rowtide.llm.jaccard import jaccard_join
+from rowtide.llm.language import identify_languages, learn_profiles
+from rowtide.llm.mixing import ANY, Mixture, mix
+from rowtide.llm.pieces import read_tokenizer
+from rowtide.llm.quality import judge_quality
 from rowtide.llm.repeats import find_repeats
+from rowtide.llm.token_files import Layout, read_token_files, write_token_files
+from rowtide.llm.warc import write_archives
+from rowtide.store.folders import scratch_path
+
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+# The pages carry no times of their own, so all are archived under that of their crawl.
+CRAWL_TIME = datetime(2025, 2, 1, tzinfo=UTC)
+
+# The curated sources of each domain. All others count as web text.
+DOMAINS = {
+    "reference": ("src1", "src2", "src3", "src4", "src5", "src6"),
+    "books": ("src7", "src8", "src9"),
+}
+
+# Four fifths as many tokens as the corpus has, shifted towards curated and non-English text.
+MIXTURE = Mixture(
+    weights={
+        ("web",): 5,
+        ("reference",): 3,
+        ("books",): 2,
+        (ANY, "en"): 9,
+        (ANY, "de"): 4,
+        (ANY, "fr"): 4,
+        (ANY, "es"): 3,
+        ("web", ANY, "src0"): 5,
+    },
+    share=0.8,
+    max_epochs=2,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -17,6 +59,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def domain() -> Column:
+    """The domain of a document's ``source``."""
+    source = F.col("source").cast("string")
+    curated = (F.when(source.isin(*sources), name) for name, sources in DOMAINS.items())
+    return F.coalesce(*curated, F.lit("web"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much repeats 50 bytes of an earlier one, and a digest of the rest."""
     return find_repeats(read_table(spark, data_dir)).select(
@@ -26,3 +75,68 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def arrow_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and list each document's place and checksum from them."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, data_dir), path, read_tokenizer(TOKENIZER), Layout(END_ID))
+    return read_token_files(spark, path, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def rank_order_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles learned without the fifth that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = across_cores(read_table(spark, data_dir)).withColumn("held_out", held_out)
+    profiles = learn_profiles(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), profiles).drop("text")
+
+
+def hierarchical_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws of :data:`MIXTURE`: one row for each document and epoch that it is read in."""
+    docs = across_cores(read_table(spark, data_dir)).withColumn("domain", domain())
+    return mix(docs, MIXTURE).select("doc_id", "epoch", "domain", "lang", "source", "n_tokens")
+
+
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and return the index that is merged from reading the archives."""
+    path, pages = scratch_path(spark, "crawl"), across_cores(read_table(spark, data_dir, "pages"))
+    write_archives(pages, f"{path}/archives", F.lit(CRAWL_TIME))
+    return build_capture_index(spark, f"{path}/archives", f"{path}/index").select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "timestamp",
+        "capture_no",
+    )
+
+
+def robust_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the base rules and is no outlier."""
+    return judge_quality(across_cores(read_table(spark, data_dir)))
+
+
+def tree_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    return round_trip(across_cores(read_table(spark, data_dir))).drop("ids")
+
+
+def round_trip(docs: DataFrame) -> DataFrame:
+    """The documents' packed ids, with digests of those and of the text that they decode to."""
+    return bpe.encode(docs, read_tokenizer(TOKENIZER), packed=True, decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def minhash_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and how many documents it is linked to."""
+    return jaccard_join(across_cores(read_table(spark, data_dir)))
