@@ -6,7 +6,8 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.store.folders import Folder, scratch_path
+from rowtide.store.folders import Folder, Stage, scratch_path, staging
 
 # Less input than this is not worth a task, and files of more have row groups to be split by.
 _LEAST_TASK_BYTES, _SPLITTABLE_BYTES = 2**19, 2**28
@@ -56,6 +57,24 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > len(paths) and size < _SPLITTABLE_BYTES else rows
 
 
+def file_limit(docs: DataFrame) -> int:
+    """The files that a narrow table about these rows needs at most: as many as they have.
+
+    One per shuffle partition would be many tiny files. There is always one for each core.
+    """
+    spark = docs.sparkSession
+    files = len(docs.inputFiles()) or shuffle_partitions(spark)
+    return max(files, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def side_tables(docs: DataFrame) -> Iterator[Stage]:
+    """Scratch space for narrow tables about these rows, which is freed at the end of the block."""
+    limit = file_limit(docs)
+    with staging(docs.sparkSession) as stage:
+        yield lambda rows: stage(rows.coalesce(limit))
+
+
 def parts_of(total: int | None, size: int) -> int:
     """How many parts of at most this size hold the total; one at least."""
     return max(1, -(-(total or 0) // size))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import any_of, quoted
-from rowtide.llm.cluster import unused_name
-from rowtide.store.folders import materialize, staging
+from rowtide.llm.cluster import file_limit, side_tables, unused_name
+from rowtide.store.folders import Stage, materialize
 
 ANY = "*"
 
@@ -73,7 +73,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     size = (word_count() if tokens is None else tokens).cast("long")
     path = F.array(*(F.col(quoted(level)).cast("string") for level in mixture.levels))
     identity = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    with staging(docs.sparkSession) as stage:
+    with side_tables(docs) as stage:
         sized = stage(docs.select(path.alias("path"), identity.alias("id"), size.alias("tokens")))
         sized = sized.where("tokens > 0")
         supply = stage(sized.groupBy("path").agg(F.sum("tokens").alias("supply")))
@@ -82,7 +82,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
                 "path", "budget div supply as epochs", "budget % supply as rest"
             )
         )
-        plan = materialize(leaves.join(_last_places(sized, leaves, stage), "path", "left"))
+        plan = leaves.join(_last_places(sized, leaves, stage), "path", "left")
+        plan = materialize(plan.coalesce(file_limit(docs)))
 
     leaf, draws = unused_name(docs, "leaf"), unused_name(docs, "draws")
     own = F.col(leaf)
@@ -151,7 +152,7 @@ def _weight(mixture: Mixture, depth: int) -> Column:
     return weight
 
 
-def _last_places(sized: DataFrame, leaves: DataFrame, stage) -> DataFrame:
+def _last_places(sized: DataFrame, leaves: DataFrame, stage: Stage) -> DataFrame:
     """For each leaf that ends within an epoch, the place of the last document it draws."""
     placed = sized.join(leaves.where("rest > 0"), "path").withColumn(
         "place", F.xxhash64("id", "epochs")

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.cluster import file_limit, side_tables
 from rowtide.llm.robust import chi_square_quantile, fit_estimates, squared_distance
-from rowtide.store.folders import materialize, staging
+from rowtide.store.folders import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -23,9 +24,9 @@ _STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.03,
-    "sqrt(n_non_letters / word_chars)": 0.03,
-    "sqrt(n_dup_lines / n_lines)": 0.10,
-    "sqrt(n_repeat_words / n_words)": 0.10,
+    "sqrt(n_non_letters / word_chars)": 0.05,
+    "sqrt(n_dup_lines / n_lines)": 0.15,
+    "sqrt(n_repeat_words / n_words)": 0.15,
     "ln(1 + n_distinct_words) / ln(1 + n_words)": 0.02,
 }
 
@@ -66,7 +67,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     failed = (F.col("n_words") < rules.min_words) | repetitive
     vector = F.when(~failed, F.array(*map(F.expr, _STATISTICS)))
     own = F.array(F.col("lang").cast("string"), F.col("source").cast("string")).alias("own")
-    with staging(docs.sparkSession) as stage:
+    with side_tables(docs) as stage:
         counted = text_statistics(docs.select("doc_id", own, "text"))
         rows = stage(
             counted.select("doc_id", "own", *COUNTS, failed.alias("base_failed"), vector.alias("x"))
@@ -80,16 +81,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
         groups = groups.withColumn("group", F.xxhash64(F.to_json("group")))
         squared = F.when(~F.col("base_failed"), squared_distance(len(_STATISTICS)))
-        near = F.coalesce(squared, F.lit(0)) <= chi_square_quantile(rules.confidence, len(_STATISTICS))
-        return materialize(
-            rows.join(stage(groups.join(estimates, "group")), "own", "left").select(
-                "doc_id",
-                *COUNTS,
-                "base_failed",
-                (~F.col("base_failed") & near).alias("kept"),
-                F.sqrt(squared).alias("distance"),
-            )
+        cutoff = chi_square_quantile(rules.confidence, len(_STATISTICS))
+        judged = rows.join(stage(groups.join(estimates, "group")), "own", "left").select(
+            "doc_id",
+            *COUNTS,
+            "base_failed",
+            (~F.col("base_failed") & (F.zeroifnull(squared) <= cutoff)).alias("kept"),
+            F.sqrt(squared).alias("distance"),
         )
+        return materialize(judged.coalesce(file_limit(docs)))
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:

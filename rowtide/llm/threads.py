@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.cluster import with_group_values
-from rowtide.store.folders import Stage, materialize, staging
+from rowtide.llm.cluster import file_limit, side_tables, with_group_values
+from rowtide.store.folders import Stage, materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 DEFAULT_ROLE = "user"
@@ -49,9 +49,10 @@ def link_conversations(
     parsed = messages.select(
         node.alias("node"), "forum", role.alias("role"), _lines(text).alias("lines")
     )
-    with staging(messages.sparkSession) as stage:
+    with side_tables(messages) as stage:
         links = _parents(stage(_passages(parsed, min_chars)))
-        replies = materialize(_positions(_climb(links, stage), stage))
+        replies = _positions(_climb(links, stage), stage)
+        replies = materialize(replies.coalesce(file_limit(messages)))
 
     turns = parsed.select("node", "role", _own_text(F.col("lines")).alias("text"))
     return turns.join(replies, "node", "left").select(
