@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import arrays
 from rowtide.llm.cluster import ship_package
-from rowtide.llm.merges import Encoded, model_of
+from rowtide.llm.concatenation import Encoded, concatenate
+from rowtide.llm.merges import model_of
 from rowtide.llm.pieces import CHUNK_BYTES, ID_TYPE, id_column, id_type
 
 _LEAF = "doc_id long, digest binary, number int, text string"
@@ -68,7 +69,8 @@ def encode(
     def join_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("number")
         ids = (np.frombuffer(own, ID_TYPE) for own in leaves["ids"].to_pylist())
-        whole = model_of(tokenizer).concatenate([*map(Encoded, leaves["text"].to_pylist(), ids)])
+        parts = list(map(Encoded, leaves["text"].to_pylist(), ids))
+        whole = concatenate(parts, model_of(tokenizer).encode)
         row = finished(leaves["doc_id"][:1], whole.ids, np.array([0, len(whole.ids)]))
         return row.append_column("count", leaves["count"][:1])
 

@@ -1,120 +1,117 @@
-"""Byte-pair encoding within a task: merging a word, joining two encodings, and decoding."""
+"""A byte-level BPE model within a task: splitting pieces into words, merging, and decoding."""
 
 from __future__ import annotations
 
 import heapq
 import json
 import re
-import struct
 import unicodedata
-from collections.abc import Sequence
-from functools import lru_cache
-from typing import NamedTuple
+from functools import cache, lru_cache
+from itertools import chain, compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from rowtide.llm import arrays
-from rowtide.llm.pieces import PieceEncoder, load_tokenizer
+from rowtide.llm.pieces import ID_TYPE, PieceEncoder, load_tokenizer
 
-# Characters on each side of a join that are encoded again at first, and the tokens in which
-# that window must agree with a side.
-_FIRST_WINDOW = 64
-_AGREEING_TOKENS = 4
+# How a byte-level pre-tokenizer splits text unless it is given a pattern.
+_STANDARD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-
-class Encoded(NamedTuple):
-    """A text and the ids that it has on its own."""
-
-    text: str
-    ids: np.ndarray
+# Longer pieces would hold up those that are merged side by side with them.
+_SHORT_CHARS = 32
 
 
 class BytePairModel:
     """The vocabulary and merges of a byte-level BPE tokenizer, from its JSON definition.
 
-    Normalising and splitting into words are left to the tokenizers library, whose Unicode tables
-    define them.
+    Normalising is left to the tokenizers library, whose Unicode tables define it. So is splitting
+    into words, where a piece has characters that versions of Unicode disagree on.
     """
 
     def __init__(self, definition: str) -> None:
         spec, library = json.loads(definition), load_tokenizer(definition)
-        model, decoder = spec["model"], (spec["decoder"] or {}).get("type")
-        options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-        flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
-        if (
-            model["type"] != "BPE"
-            or "ByteLevel" not in json.dumps(spec["pre_tokenizer"])
-            or decoder not in (None, "ByteLevel")
-            or any(model.get(option) for option in options)
-            or any(token[flag] for token in spec["added_tokens"] for flag in flags)
-        ):
-            raise ValueError("only plain byte-level BPE tokenizers are supported")
-
-        self._ids = ids = model["vocab"]
-        self._word_end = model["end_of_word_suffix"] or ""
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._split_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+        self._split_short = regex.compile(_split_pattern(spec)).findall
+        self._split_any = library.pre_tokenizer.pre_tokenize_str
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
-        self._split_words = library.pre_tokenizer.pre_tokenize_str
-        self._short_word = lru_cache(2**16)(self._merge)
-        self.encode = PieceEncoder(lambda pieces: list(map(self._encode_piece, pieces)))
+        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
+        self._split_added = re.compile(f"({added})").split
+        short = f"(?:(?!{added})[{_settled_characters()}]){{,{_SHORT_CHARS}}}"
+        self._is_short = re.compile(short).fullmatch
+
+        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"] or ""
+        pairs = (p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"])
+        left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
+        self._ranks = pd.Index(left << 32 | right)
+        self._merges = dict(zip(zip(left.tolist(), right.tolist()), enumerate(self._merged.tolist())))
+        self._inner, self._final = (np.array([ids[c + end] for c in _BYTE_OF]) for end in ("", word_end))
+        self.encode = PieceEncoder(self._encode_pieces)
 
         tokens = {number: token for token, number in (ids | self._added).items()}
-        spell = _token_bytes if decoder else str.encode
+        spell = _token_bytes if spec["decoder"] else str.encode
         self.size = max(tokens) + 1
         self._spellings = pa.array([spell(tokens.get(i, "")) for i in range(self.size)])
-        self._separator = b"" if decoder else b" "
-
-    def concatenate(self, parts: Sequence[Encoded]) -> Encoded:
-        """The encoding of consecutive texts as one, joined pairwise up a binary tree."""
-        if len(parts) == 1:
-            return parts[0]
-        middle = len(parts) // 2
-        return self._join(self.concatenate(parts[:middle]), self.concatenate(parts[middle:]))
+        self._separator = b"" if spec["decoder"] else b" "
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of the ids between each two offsets."""
         tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), self._spellings.take(ids))
         return pa.array(arrays.python_texts(pc.binary_join(tokens, self._separator)), pa.string())
 
-    def _join(self, left: Encoded, right: Encoded) -> Encoded:
-        """Encode a window around the join again, doubling it until it agrees with both sides.
-
-        Ids are a text's encoding just if every two neighbours are the encoding of their own text.
-        So two encodings that have a token at the same place can be spliced there.
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        is_short = list(map(self._is_short, pieces))
+        short = iter(self._encode_together(list(compress(pieces, is_short))))
+        return [next(short) if flag else self._encode_alone(p) for p, flag in zip(pieces, is_short)]
+
+    def _encode_together(self, pieces: list[str]) -> np.ndarray:
+        split = list(map(self._split_short, self._normalize("\0".join(pieces)).split("\0")))
+        data, offsets = arrays.flat_bytes(pa.array(list(chain.from_iterable(split)), pa.string()))
+        symbols, last = self._inner[data], offsets[1:] - 1
+        symbols[last] = self._final[data[last]]
+        merged = self._merge_together(symbols, offsets)
+        bounds = arrays.offsets_of(merged >= 0)[offsets[arrays.offsets_of(list(map(len, split)))]]
+        return arrays.binary_array(merged[merged >= 0].astype(ID_TYPE), bounds).to_numpy(False)
+
+    def _merge_together(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each word's tokens at the start of its place among the symbols, followed by -1.
+
+        Words of one length are the rows of a matrix. Each makes its merge of lowest rank, the
+        leftmost of equal ones, and so joins the words that are one symbol shorter.
         """
-        width = _FIRST_WINDOW
-        while True:
-            tail, head = left.text[-width:], right.text[:width]
-            ids, offsets = self.encode(pa.array([tail, tail + head, head]))
-            tail_ids, window, head_ids = np.split(ids, offsets[1:-1])
-            before = _agreement(left, tail, left.ids[::-1], tail_ids[::-1], window[::-1])
-            after = _agreement(right, head, right.ids, head_ids, window)
-            if before is not None and after is not None:
-                middle = window[len(tail_ids) - before : len(window) - len(head_ids) + after]
-                ids = (left.ids[: len(left.ids) - before], middle, right.ids[after:])
-                return Encoded(left.text + right.text, np.concatenate(ids))
-            width *= 2
-
-    def _encode_piece(self, piece: str) -> bytes:
+        lengths, merged = np.diff(offsets), np.full(len(symbols), -1)
+        starts, rows = offsets[:0], symbols[:0]
+        for width in range(lengths.max(initial=0), 0, -1):
+            joining, columns = offsets[:-1][lengths == width], np.arange(width)
+            starts = np.append(starts, joining)
+            rows = np.append(rows, symbols[joining[:, None] + columns]).reshape(-1, width)
+            ranks = np.full(rows.shape, -1)
+            pairs = rows[:, :-1] << 32 | rows[:, 1:]
+            ranks[:, :-1] = self._ranks.get_indexer(pairs.ravel()).reshape(pairs.shape)
+            each, at = np.arange(len(rows)), ranks.view(np.uint64).argmin(axis=1)
+            done = ranks[each, at] < 0
+            merged[starts[done, None] + columns] = rows[done]
+            rows[each, at] = self._merged[ranks[each, at]]
+            starts, rows = starts[~done], rows[(columns != at[:, None] + 1) & ~done[:, None]]
+        return merged
+
+    def _encode_alone(self, piece: str) -> bytes:
         ids = []
         for place, part in enumerate(self._split_added(piece)):
             if place % 2:
                 ids.append(self._added[part])
                 continue
-            for word, _ in self._split_words(self._normalize(part)):
-                ids += self._short_word(word) if len(word) <= 32 else self._merge(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+            for word, _ in self._split_any(self._normalize(part)):
+                ids += self._merge_alone(np.frombuffer(_token_bytes(word), np.uint8))
+        return np.array(ids, ID_TYPE).tobytes()
 
-    def _merge(self, word: str) -> list[int]:
-        """Apply the merges to one word, lowest rank first and then from the left."""
+    def _merge_alone(self, word: np.ndarray) -> list[int]:
+        """Make the same merges in one word of any length, from a heap of those that are possible."""
         find, size = self._merges.get, len(word)
-        symbols = [*map(self._ids.get, word[:-1]), self._ids[word[-1] + self._word_end], None]
+        symbols = [*self._inner[word[:-1]].tolist(), int(self._final[word[-1]]), None]
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
         waiting = [(m, i) for i, m in enumerate(map(find, zip(symbols, symbols[1:]))) if m]
         heapq.heapify(waiting)
@@ -139,27 +136,35 @@ def model_of(definition: str) -> BytePairModel:
     return BytePairModel(definition)
 
 
-def _agreement(
-    side: Encoded, part: str, side_ids: np.ndarray, part_ids: np.ndarray, window: np.ndarray
-) -> int | None:
-    """How many ids of a side the window replaces, or None if the two have no tokens in common.
-
-    All ids run away from the join. The side's own part of the window, encoded alone, lines the
-    others up: it starts where the side does and ends where the window does.
-    """
-    if len(part) == len(side.text):
-        return len(side_ids)
-    # Normalising can carry an accent across any number of other marks, but not across a letter.
-    if all(unicodedata.category(char).startswith("M") for char in part):
-        return None
-    with_side = _equal_start(side_ids, part_ids)
-    with_window = _equal_start(window[::-1], part_ids[::-1])
-    return with_side if with_side + with_window - len(part_ids) >= _AGREEING_TOKENS else None
-
-
-def _equal_start(left: np.ndarray, right: np.ndarray) -> int:
-    size = min(len(left), len(right))
-    return int(np.append(left[:size] != right[:size], True).argmax())
+def _split_pattern(spec: dict) -> str:
+    """The pattern that finds a tokenizer's words. ValueError unless it is plain byte-level BPE."""
+    options = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
+    is_plain = (
+        spec["model"]["type"] == "BPE"
+        and (spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel")
+        and not any(spec["model"].get(option) for option in options)
+        and not any(token[flag] for token in spec["added_tokens"] for flag in flags)
+    )
+    match spec["pre_tokenizer"]:
+        case {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False} if is_plain:
+            return _STANDARD_SPLIT
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
+            ]
+        } if is_plain:
+            return pattern
+    raise ValueError("only plain byte-level BPE tokenizers are supported")
+
+
+@cache
+def _settled_characters() -> str:
+    """For a character class: ASCII white space, and what has kept its class since Unicode 3.2."""
+    then, now = unicodedata.ucd_3_2_0.category, unicodedata.category
+    visible = (char for char in map(chr, range(2**16)) if now(char)[0] in "LMNPS")
+    return re.escape(" \t\n\r" + "".join(char for char in visible if then(char)[0] == now(char)[0]))
 
 
 def _token_bytes(token: str) -> bytes:
