@@ -7,32 +7,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import field_named, quoted
-from rowtide.functions.times import MAX_MILLIS, MILLIS_PER_DAY, TIME_TYPES, from_millis
+from rowtide.functions.times import MAX_MILLIS, MILLIS_PER_DAY, TIME_TYPES, from_micros
+from rowtide.functions.zones import wall_clock_window
 from rowtide.windows import LOWEST_CURSOR, Window
 
 
-def in_window(rows: DataFrame, column: str, window: Window) -> Column:
+def in_window(rows: DataFrame, column: str, window: Window, time_zone: str = "UTC") -> Column:
     """Whether a key, version or time column lies in a window. Null never does.
 
-    The bounds are literals, so they reach the Parquet or JDBC scan. A date cannot tell whether
-    an edit came before or after a run on the same day, so the lower bound's day is read again.
+    The bounds are literals, so they reach the Parquet or JDBC scan. Dates and times without a
+    zone are read on the clocks of ``time_zone``. A date cannot tell whether an edit came before
+    or after a run on the same day, so the lower bound's day is read again.
     """
     if window.is_empty:
         return F.lit(False)
     value, kind = F.col(quoted(column)), field_named(rows.schema, column).dataType
-    inside = value <= _literal(window.hi, kind)
-    if window.lo is None or window.lo < LOWEST_CURSOR:
-        return inside
-    lo = _literal(window.lo, kind)
-    return (value >= lo if isinstance(kind, T.DateType) else value > lo) & inside
+    is_open = window.lo is None or window.lo < LOWEST_CURSOR
+    lo, hi = _literals(LOWEST_CURSOR if is_open else window.lo, window.hi, kind, time_zone)
+    if is_open:
+        return value <= hi
+    return (value >= lo if isinstance(kind, T.DateType) else value > lo) & (value <= hi)
 
 
-def _literal(cursor: int, kind: T.DataType) -> Column:
+def _literals(lo: int, hi: int, kind: T.DataType, time_zone: str) -> list[Column]:
     if not isinstance(kind, TIME_TYPES):
-        return F.lit(cursor)
-    millis = max(-MAX_MILLIS, min(cursor, MAX_MILLIS))
-    if isinstance(kind, T.DateType):
-        return F.date_from_unix_date(F.lit(millis // MILLIS_PER_DAY))
+        return [F.lit(lo), F.lit(hi)]
+    instants = [max(-MAX_MILLIS, min(cursor, MAX_MILLIS)) for cursor in (lo, hi)]
     if isinstance(kind, T.TimestampType):
-        return F.timestamp_millis(F.lit(millis))
-    return from_millis(F.lit(millis))
+        return [F.timestamp_millis(F.lit(millis)) for millis in instants]
+    stamps = wall_clock_window(*instants, time_zone)
+    if isinstance(kind, T.DateType):
+        return [F.date_from_unix_date(F.lit(micros // 1000 // MILLIS_PER_DAY)) for micros in stamps]
+    return [from_micros(F.lit(micros)) for micros in stamps]

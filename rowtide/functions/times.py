@@ -37,6 +37,11 @@ def from_millis(millis: Column) -> Column:
     return timestamp(EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis
 
 
+def from_micros(micros: Column) -> Column:
+    """The ``timestamp_ntz`` that lies so many microseconds after the start of 1970."""
+    return timestamp(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from one time to another, as a decimal that is exact to the microsecond."""
     return (end - start).cast("decimal(20,6)")

@@ -87,7 +87,7 @@ def missed_changes(
     flagged = flag_changes(source, windows, read)
     flags = flagged.columns[len(source.columns) :]
     passed_over = flagged.where(~any_of(map(F.col, flags))).drop(*flags)
-    is_future = ~in_window(source, stamp, Window(None, windows.updates.hi))
+    is_future = ~in_window(source, stamp, Window(None, windows.updates.hi), windows.table.time_zone)
     cause = (
         F.when(F.isnull("replica"), "missed_insert")
         .when(F.col("source")[stamp].eqNullSafe(F.col("replica")[stamp]), "silent_update")

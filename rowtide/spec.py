@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from rowtide.errors import DefinitionError
 
@@ -30,7 +31,9 @@ class TableSpec:
         query: SQL that extracts the changes, in place of the built-in detectors.
         key_query: SQL whose first row gives the upper bounds for ``query``.
         unique_key: False for a detail table or view whose key repeats.
-        text_widths: Bytes that a text column may take up once it has been repaired.
+        text_widths: Bytes that a text column may take up once it has been repaired, in place of
+            the width that the source declares for it.
+        time_zone: Where the clocks stand that stamp an update column without a zone.
     """
 
     name: str
@@ -41,10 +44,15 @@ class TableSpec:
     key_query: str | None = None
     unique_key: bool = True
     text_widths: Mapping[str, int] = field(default_factory=dict, hash=False)
+    time_zone: str = "UTC"
 
     def __post_init__(self) -> None:
         if self.cap is not None and self.cap <= 0:
             object.__setattr__(self, "cap", None)
+        try:
+            ZoneInfo(self.time_zone)
+        except (ZoneInfoNotFoundError, ValueError) as error:
+            raise DefinitionError(f"unknown time zone {self.time_zone!r}") from error
 
     @property
     def is_custom(self) -> bool:
