@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.functions.columns import quoted
+
 _INTEGER_TYPES = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
 # Spark's own casts are lenient: they read "2024" as a date and "1e3" or "1.239" as an amount.
@@ -21,7 +23,7 @@ def always_fits(source: T.DataType, target: T.StructField) -> bool:
     """Whether the target column takes every value of the source type, so no check is needed."""
     wanted = target.dataType
     if isinstance(wanted, T.StringType):
-        return _max_chars(target) is None
+        return declared_width(target) is None
     if source in _INTEGER_TYPES and wanted in _INTEGER_TYPES:
         return _INTEGER_TYPES.index(source) <= _INTEGER_TYPES.index(wanted)
     if isinstance(source, T.DecimalType) and isinstance(wanted, T.DecimalType):
@@ -33,17 +35,35 @@ def try_convert(value: Column, source: T.DataType, target: T.StructField) -> Col
     """The value in the target column's type, or null if the column cannot take it.
 
     Apart from outer spaces, text must spell a date as yyyy-mm-dd and a decimal in plain
-    digits, with no more of them on either side of the point than the column has.
+    digits, with no more of them on either side of the point than the column has. A number
+    must keep its value: it is never rounded or cut off.
     """
     wanted = target.dataType
     if always_fits(source, target):
         return value.cast(wanted)
     if isinstance(wanted, T.StringType):
         text = value.cast("string")
-        return F.when(F.length(text) <= _max_chars(target), text)
+        return F.when(F.length(text) <= declared_width(target), text)
     if isinstance(source, T.StringType) and (pattern := _spelling(wanted)):
         return F.when(value.rlike(rf"\A *{pattern} *\z"), value.try_cast(wanted))
-    return value.try_cast(wanted)
+    converted = value.try_cast(wanted)
+    if not (isinstance(source, T.NumericType) and isinstance(wanted, T.NumericType)):
+        return converted
+    # A float is not quite the 0.1 that it stands for, but it does print as that.
+    restored = (converted.try_cast(source), converted.cast("string").try_cast(source))
+    return F.when(value.isin(*restored), converted)
+
+
+def declared_width(column: T.StructField) -> int | None:
+    """The n of a column that is declared as ``char(n)`` or ``varchar(n)``."""
+    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", column.metadata.get(_DECLARED_TEXT_TYPE, ""))
+    return int(declared[1]) if declared else None
+
+
+def as_varchar(rows: DataFrame, column: str, width: int) -> DataFrame:
+    """Declare a column of a file as text of this width, as a database would. Its bytes stay."""
+    text = rows.withColumn(column, F.col(quoted(column)).cast("string"))
+    return text.withMetadata(column, {_DECLARED_TEXT_TYPE: f"varchar({width})"})
 
 
 def _spelling(wanted: T.DataType) -> str | None:
@@ -53,8 +73,3 @@ def _spelling(wanted: T.DataType) -> str | None:
         fraction = rf"(\.[0-9]{{1,{wanted.scale}}})?" if wanted.scale else ""
         return f"-?[0-9]{{1,{max(1, wanted.precision - wanted.scale)}}}{fraction}"
     return None
-
-
-def _max_chars(target: T.StructField) -> int | None:
-    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", target.metadata.get(_DECLARED_TEXT_TYPE, ""))
-    return int(declared[1]) if declared else None

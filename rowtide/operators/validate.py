@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import any_of, field_named, quoted
-from rowtide.functions.convert import always_fits, try_convert
+from rowtide.functions.convert import always_fits, declared_width, try_convert
 from rowtide.functions.text import repaired
 from rowtide.store.folders import materialize
 
@@ -57,8 +57,10 @@ def check_rows(
 ) -> CheckedRows:
     """Convert rows to a destination's types, rejecting each that has an unconvertible value.
 
-    Text is repaired first, in the columns of ``text_widths`` and in binary columns bound for
-    text columns. Nulls always pass. Without a ``target`` the other columns keep their types.
+    Text is repaired first: in every text column, in binary columns bound for text columns and in
+    those of ``text_widths``. What was repaired is fitted to the width given there, or else to the
+    one that the column declares. Nulls always pass. Without a ``target`` the other columns keep
+    their types.
     """
     widths = {field_named(rows.schema, c).name: w for c, w in (text_widths or {}).items()}
     target = target or T.StructType(
@@ -67,12 +69,13 @@ def check_rows(
     converted, bad = {}, {}
     for column in rows.schema:
         name, kind, wanted = column.name, column.dataType, field_named(target, column.name)
-        needs_repair = name in widths or (kind, wanted.dataType) == (T.BinaryType(), _TEXT)
+        is_text = kind in (_TEXT, T.BinaryType()) and wanted.dataType == _TEXT
+        needs_repair = is_text or name in widths
         if not needs_repair and _same(column, wanted) and always_fits(kind, wanted):
             continue
         value = F.col(quoted(name))
         if needs_repair:
-            value, kind = repaired(value, charset, widths.get(name)), _TEXT
+            value, kind = repaired(value, charset, widths.get(name, declared_width(column))), _TEXT
         converted[name] = try_convert(value, kind, wanted)
         if not always_fits(kind, wanted):
             bad[name] = value.isNotNull() & converted[name].isNull()
