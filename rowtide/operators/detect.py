@@ -1,6 +1,7 @@
 """Finding changed rows: new keys, newer update values and parents of new child rows.
 
-All detectors share one scan of the table, so a row comes once however many of them find it.
+New and edited rows come from one scan with both windows pushed into it. The other parents that
+children touch come from a second, so a row comes once however many detectors find it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from rowtide.functions.bounds import in_window
 from rowtide.functions.columns import any_of, is_true, quoted
-from rowtide.operators.related import Reader, join_children
+from rowtide.operators.related import NewChildren, Reader, related_changes
 from rowtide.spec import TableSpec
 from rowtide.windows import TableWindows
 
@@ -26,7 +27,7 @@ def updated_rows(rows: DataFrame, windows: TableWindows) -> DataFrame:
 
 def is_updated(rows: DataFrame, windows: TableWindows) -> Column:
     """Whether a row is edited, and either loaded before or in this run's slice of the sweep."""
-    edited = in_window(rows, windows.table.update_column, windows.updates)
+    edited = in_window(rows, windows.table.update_column, windows.updates, windows.table.time_zone)
     return in_window(rows, windows.table.key, windows.searched) & edited
 
 
@@ -40,21 +41,25 @@ def own_detectors(rows: DataFrame, windows: TableWindows) -> dict[str, Column]:
 
 def flag_changes(rows: DataFrame, windows: TableWindows, read: Reader) -> DataFrame:
     """All rows, with one flag per detector that says whether it selects them."""
-    joined, detectors = _with_detectors(rows, windows, read)
-    return _with_flags(joined, rows.columns, detectors)
+    children = NewChildren(windows.children, read)
+    detectors = own_detectors(rows, windows) | children.conditions
+    return _with_flags(children.marked(rows), rows.columns, detectors)
 
 
 def change_set(rows: DataFrame, windows: TableWindows, read: Reader) -> DataFrame:
     """The changed rows, each once, with one flag per detector."""
-    joined, detectors = _with_detectors(rows, windows, read)
-    changed = _with_flags(joined.where(any_of(detectors.values())), rows.columns, detectors)
-    return once_each(changed, windows.table)
+    children, detectors = NewChildren(windows.children, read), own_detectors(rows, windows)
+    own, others = _split(rows, detectors)
+    changed = children.marked(own).unionByName(children.touched(others))
+    flagged = _with_flags(changed, rows.columns, detectors | children.conditions)
+    return once_each(flagged, windows.table)
 
 
 def changed_rows(rows: DataFrame, windows: TableWindows, read: Reader) -> DataFrame:
     """The changed rows, each once, with just the table's own columns."""
-    joined, detectors = _with_detectors(rows, windows.without_idle_edges(), read)
-    changed = joined.where(any_of(detectors.values())).select(*map(quoted, rows.columns))
+    changed, others = _split(rows, own_detectors(rows, windows))
+    if children := windows.without_idle_edges().children:
+        changed = changed.union(related_changes(others, children, read))
     return once_each(changed, windows.table)
 
 
@@ -63,11 +68,10 @@ def once_each(changed: DataFrame, table: TableSpec) -> DataFrame:
     return changed if table.unique_key else changed.distinct()
 
 
-def _with_detectors(
-    rows: DataFrame, windows: TableWindows, read: Reader
-) -> tuple[DataFrame, dict[str, Column]]:
-    joined, by_edge = join_children(rows, windows.children, read)
-    return joined, own_detectors(rows, windows) | by_edge
+def _split(rows: DataFrame, detectors: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows that one of the detectors selects, and all others."""
+    selected = any_of(detectors.values())
+    return rows.where(selected), rows.where(~is_true(selected))
 
 
 def _with_flags(rows: DataFrame, columns: list[str], detectors: dict[str, Column]) -> DataFrame:

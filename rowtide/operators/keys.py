@@ -2,63 +2,110 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
-from rowtide.functions.columns import quoted
+from rowtide.functions.columns import field_named, quoted
 
 # The most that is ever broadcast, and what one row costs in a hash table beside its values.
 BROADCAST_BYTES = 64 * 2**20
 BROADCAST_ROW_BYTES = 32
 
+# A sieve has at most this many rows of 64 bits, which keeps it within that limit.
+_SIEVE_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class WantedKeys:
-    """Keys that have been measured, so that looking for them needs no shuffle.
+    """Keys that have been measured, so that a table need not be shuffled to look for them.
+
+    Their range reaches the table's scan. Few keys are then broadcast. Many are hashed into a
+    sieve of bits, which lets little more than the wanted rows through to a shuffled join.
 
     Attributes:
-        in_range: Whether a row lies between the first and the last key. It reaches the scan.
-        few: The distinct keys, marked for broadcast; None if there are too many for that.
+        keys: One or more columns, in which keys may repeat.
+        count: About how many different keys there are; 0 only if there is none.
+        bounds: The least and greatest value of the first column, if it is a number or text.
     """
 
-    in_range: Column
-    few: DataFrame | None
+    keys: DataFrame
+    count: int
+    are_few: bool
+    bounds: tuple[object, object] | None
+    has_null: bool
 
     @classmethod
-    def measure(cls, keys: DataFrame, table_bytes: int) -> WantedKeys:
-        """Measure keys, which may repeat, in one pass.
-
-        They are few if they fit the broadcast limit and are also much smaller than the table.
-        """
-        names = [quoted(name) for name in keys.columns]
-        whole, first = F.concat_ws(",", *names), F.col(names[0])
-        size = F.approx_count_distinct(whole) * (F.max(F.octet_length(whole)) + BROADCAST_ROW_BYTES)
-        n_bytes, lowest, highest = keys.agg(F.zeroifnull(size), F.min(first), F.max(first)).first()
-
-        is_ranged = isinstance(keys.schema[0].dataType, IntegralType)
-        in_range = first.between(lowest, highest) | first.isNull() if is_ranged else F.lit(True)
-        are_few = n_bytes <= min(BROADCAST_BYTES, table_bytes // 4)
-        return cls(in_range, F.broadcast(keys.distinct()) if are_few else None)
-
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of few keys, or that lie in the range of many."""
-        rows = rows.where(self.in_range)
-        return rows if self.few is None else rows_with_keys(rows, self.few)
-
-
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns. Nulls equal each other."""
-    return _join_keys(rows, keys, "left_semi")
+    def measure(cls, keys: DataFrame) -> WantedKeys:
+        """Measure keys in one pass. None count as few in a session with broadcasting turned off."""
+        names, kind = [quoted(name) for name in keys.columns], keys.schema[0].dataType
+        whole, first = f"concat_ws(',', {', '.join(names)})", names[0]
+        ranged = first if isinstance(kind, IntegralType) or kind == StringType() else "null"
+        # Text comes back as bytes, which need not be valid UTF-8.
+        portable = "binary" if kind == StringType() else "bigint"
+        count, width, has_null, *bounds = keys.selectExpr(
+            f"approx_count_distinct({whole})",
+            f"max(octet_length({whole}))",
+            f"bool_or({first} is null)",
+            f"{portable}(min({ranged}))",
+            f"{portable}(max({ranged}))",
+        ).first()
+        is_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        are_few = not is_off and count * ((width or 0) + BROADCAST_ROW_BYTES) <= BROADCAST_BYTES
+        return cls(keys, count, are_few, tuple(bounds) if ranged == first else None, bool(has_null))
+
+    def hinted(self, side: DataFrame) -> DataFrame:
+        """A narrow frame with one row per key, marked for broadcast if the keys are few."""
+        return F.broadcast(side) if self.are_few else side
+
+    def candidates(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Without a shuffle, the rows that may have a key in these columns or those of its name."""
+        columns = columns or self.keys.columns
+        kinds = [field_named(rows.schema, name).dataType for name in columns]
+        if list(map(_family, kinds)) != [_family(field.dataType) for field in self.keys.schema]:
+            return rows
+        if self.bounds:
+            first = F.col(quoted(columns[0]))
+            in_range = first.between(*(F.lit(bound).cast(_family(kinds[0])) for bound in self.bounds))
+            rows = rows.where(in_range | first.isNull() if self.has_null else in_range)
+        if self.are_few:
+            return rows
+        word, bits = _sieve_place(self.keys.columns, kinds)
+        sieve = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        word, bits = _sieve_place(columns, kinds)
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Nulls equal each other."""
+        return _join_keys(self.candidates(rows), self.hinted(self.keys.distinct()), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`matching` leaves out."""
+        return rows_without_keys(rows, self.hinted(self.keys.distinct()))
 
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that :func:`rows_with_keys` leaves out."""
+    """The rows that equal no row of ``keys`` in all its columns. Nulls equal each other."""
     return _join_keys(rows, keys, "left_anti")
 
 
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     equal = " AND ".join(f"kept.{name} <=> wanted.{name}" for name in map(quoted, keys.columns))
     return rows.alias("kept").join(keys.alias("wanted"), F.expr(equal), how)
+
+
+def _family(kind: DataType) -> str:
+    """The type in which a column is hashed and bounded, so that integers of any width agree."""
+    return "bigint" if isinstance(kind, IntegralType) else kind.simpleString()
+
+
+def _sieve_place(columns: Sequence[str], kinds: Sequence[DataType]) -> tuple[Column, Column]:
+    """The word of a sieve that a key falls in, and its two bits there."""
+    values = (f"CAST({quoted(name)} AS {_family(kind)})" for name, kind in zip(columns, kinds))
+    hashed = f"xxhash64({', '.join(values)})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (32, 40))
+    return F.expr(f"pmod({hashed}, {_SIEVE_WORDS})"), F.expr(" | ".join(bits))

@@ -1,23 +1,23 @@
 """Finding the parents that new child rows refer to.
 
 Several foreign keys are exploded into one column, which keeps the join a hash join. Their values
-are made distinct before any shuffle, so a parent with very many children is no hot spot.
+are made distinct before any shuffle, so a parent with very many children is no hot spot. They are
+also measured first, so that parents which no child names are dropped right at their scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from rowtide.functions.bounds import in_window
 from rowtide.functions.columns import any_of, quoted
 from rowtide.operators.frames import union_all
-from rowtide.operators.keys import BROADCAST_BYTES, BROADCAST_ROW_BYTES
+from rowtide.operators.keys import WantedKeys
 from rowtide.spec import TableSpec
-from rowtide.store.folders import materialize
 from rowtide.windows import ChildWindow
 
 # Gives the rows of the table with a name.
@@ -26,8 +26,6 @@ Reader = Callable[[str], DataFrame]
 # The columns of each child that hold values of one parent column.
 _ForeignKeys = dict[ChildWindow, list[str]]
 
-_WIDEST_NUMBER_BYTES = 16
-
 
 def edge_flag(child: TableSpec) -> str:
     """The name of the flag for rows touched through a child, such as ``by_db2_invoice``."""
@@ -36,57 +34,77 @@ def edge_flag(child: TableSpec) -> str:
 
 def related_changes(parents: DataFrame, children: Sequence[ChildWindow], read: Reader) -> DataFrame:
     """Each parent that at least one new child row refers to, once."""
-    by_column = _by_parent_column(children)
-    if len(by_column) == 1:
-        ((column, fks),) = by_column.items()
-        matches = F.col(quoted(column)) == F.col("_touched")
-        return parents.join(_touched_keys(fks, read), matches, "left_semi")
-    joined, conditions = join_children(parents, children, read)
-    return joined.where(any_of(conditions.values())).select(*map(quoted, parents.columns))
-
-
-def join_children(
-    parents: DataFrame, children: Sequence[ChildWindow], read: Reader
-) -> tuple[DataFrame, dict[str, Column]]:
-    """All parents with helper columns, and per child's flag the condition that it touched a row.
-
-    All children that refer to the same parent column share one join.
-    """
-    hits: dict[str, list[Column]] = {edge_flag(window.child): [] for window in children}
-    for number, (column, fks) in enumerate(_by_parent_column(children).items()):
-        side = f"_edges{number}"
-        matches = F.col(quoted(column)) == F.col(f"{side}._touched")
-        parents = parents.join(_touched_keys(fks, read).alias(side), matches, "left")
-        for flag in (edge_flag(window.child) for window in fks):
-            hits[flag].append(F.col(f"{side}._through")[flag])
-    return parents, {flag: any_of(conditions) for flag, conditions in hits.items()}
-
-
-def _by_parent_column(children: Sequence[ChildWindow]) -> dict[str, _ForeignKeys]:
-    by_column: dict[str, _ForeignKeys] = {}
-    for window in children:
-        for edge in window.edges:
-            by_column.setdefault(edge.parent_key, {}).setdefault(window, []).extend(edge.fks)
-    return by_column
-
-
-def _touched_keys(fks_by_child: _ForeignKeys, read: Reader) -> DataFrame:
-    """Each value that new child rows hold, as ``_touched``, and ``_through`` which children."""
-    held, through = [], []
+    return NewChildren(children, read).touched(parents).select(*map(quoted, parents.columns))
+
+
+class _Side(NamedTuple):
+    """The values that new children hold of one parent column, with a struct of their flags."""
+
+    column: str
+    name: str
+    flags: list[str]
+    wanted: WantedKeys
+    values: DataFrame
+
+    def joined(self, parents: DataFrame, how: str) -> DataFrame:
+        matches = F.col(quoted(self.column)) == F.col("_touched")
+        return parents.join(self.values, matches, how).drop("_touched")
+
+
+class NewChildren:
+    """The new rows of a table's children. All that refer to one column of it share one join."""
+
+    def __init__(self, children: Sequence[ChildWindow], read: Reader) -> None:
+        by_column: dict[str, _ForeignKeys] = {}
+        for window in children:
+            for edge in window.edges:
+                by_column.setdefault(edge.parent_key, {}).setdefault(window, []).extend(edge.fks)
+        self._flags = [edge_flag(window.child) for window in children]
+        self._sides = [
+            _side(column, f"_through{number}", fks, read)
+            for number, (column, fks) in enumerate(by_column.items())
+        ]
+
+    @property
+    def conditions(self) -> dict[str, Column]:
+        """By each child's flag, whether it touched a row of :meth:`marked` or :meth:`touched`."""
+        return {
+            flag: any_of(F.col(side.name)[flag] for side in self._sides if flag in side.flags)
+            for flag in self._flags
+        }
+
+    def marked(self, parents: DataFrame) -> DataFrame:
+        """All these parents, with the helper columns that :attr:`conditions` read."""
+        for side in self._sides:
+            parents = side.joined(parents, "left")
+        return parents
+
+    def touched(self, parents: DataFrame) -> DataFrame:
+        """Like :meth:`marked`, for just the parents that a child names. Each comes once."""
+        parts = []
+        for number, side in enumerate(self._sides):
+            found = side.joined(side.wanted.candidates(parents, [side.column]), "inner")
+            for earlier in self._sides[:number]:
+                found = earlier.joined(found, "left").where(F.isnull(earlier.name))
+            for later in self._sides[number + 1 :]:
+                found = later.joined(found, "left")
+            parts.append(found)
+        return union_all(parts or [parents.where(F.lit(False))])
+
+
+def _side(column: str, name: str, fks_by_child: _ForeignKeys, read: Reader) -> _Side:
+    held, flags = [], [edge_flag(window.child) for window in fks_by_child]
     for number, (window, fks) in enumerate(fks_by_child.items()):
         child = read(window.child.name)
         value = F.explode(F.array(*map(quoted, fks))) if len(fks) > 1 else F.col(quoted(fks[0]))
         new = child.where(in_window(child, window.child.key, window.keys))
         held.append(new.select(value.alias("_touched"), F.lit(number).alias("_child")))
-        through.append(F.expr(f"bool_or(_child = {number})").alias(edge_flag(window.child)))
     values = union_all(held).where("_touched IS NOT NULL")
-    keys = values.groupBy("_touched").agg(F.struct(*through).alias("_through"))
-    # Spark would guess the size from the whole child and shuffle the parent. Where the windows
-    # do not prove the keys few, writing them out shows it their true size.
-    is_numeric = isinstance(keys.schema["_touched"].dataType, NumericType)
-    return F.broadcast(keys) if is_numeric and _provably_few(fks_by_child) else materialize(keys)
-
-
-def _provably_few(fks_by_child: _ForeignKeys) -> bool:
-    values = sum(window.most_rows * len(fks) for window, fks in fks_by_child.items())
-    return values * (_WIDEST_NUMBER_BYTES + BROADCAST_ROW_BYTES) <= BROADCAST_BYTES
+    wanted = WantedKeys.measure(values.select("_touched"))
+    through = (F.expr(f"bool_or(_child = {n})").alias(flag) for n, flag in enumerate(flags))
+    distinct = values.groupBy("_touched").agg(F.struct(*through).alias(name))
+    if not wanted.are_few:
+        # Spark cannot split a value that very many parents share while a join's other side ends
+        # in an aggregate. This identity hides that side's partitioning.
+        distinct = distinct.withColumn("_touched", F.explode(F.array("_touched")))
+    return _Side(column, name, flags, wanted, wanted.hinted(distinct))

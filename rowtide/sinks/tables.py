@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.columns import quoted
 from rowtide.operators.merge import merge_upsert, require_mergeable
 from rowtide.sinks.base import Naming, Sink
 from rowtide.spec import TableSpec
@@ -50,12 +51,8 @@ class MergeSink(_StoredSink):
 
     def load(self, table: TableSpec, rows: DataFrame, load_id: str) -> DataFrame:
         require_mergeable(rows, table.key)
-        destination = self.destination_of(table)
-        if destination.version().parts:
-            keys = rows.select(quoted(table.key))
-            destination.upsert(keys, lambda held: merge_upsert(held, rows, table.key))
-        else:
-            destination.append(rows)
+        merge = partial(merge_upsert, changes=rows, key=table.key)
+        self.destination_of(table).upsert(rows, [table.key], merge)
         return rows
 
 

@@ -24,6 +24,7 @@ class Folder:
     """One folder, reached through Hadoop's file system API with the session's settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,6 +58,19 @@ class Folder:
             return {self.path: self.size()}
         return {self / name: size for name, size in self.entries().items()}
 
+    def add_parquet(self, rows: DataFrame) -> dict[str, int]:
+        """Write rows to a new subfolder and return its path and size. No rows leave no folder."""
+        name = uuid.uuid4().hex
+        rows.write.parquet(self / name)
+        summary = self._fs.getContentSummary(self._at(name))
+        # Without rows Spark writes one file with just the schema, beside its mark of success.
+        if summary.getFileCount() <= 2 and not any(
+            self._count_rows(f"{name}/{file}") for file in self.entries(name)
+        ):
+            self._fs.delete(self._at(name), True)
+            return {}
+        return {self / name: summary.getLength()}
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         with closing(self._fs.open(self._at(name))) as stream:
@@ -85,6 +99,12 @@ class Folder:
         finally:
             self._fs.delete(self._at(name), True)
 
+    def _count_rows(self, name: str) -> int:
+        """The rows of a Parquet file, from its footer."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._fs.getConf(), self._at(name))) as file:
+            return file.getRecordCount()
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 

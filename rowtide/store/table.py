@@ -9,8 +9,8 @@ lists is ever changed or removed.
 from __future__ import annotations
 
 import json
+import math
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rowtide.errors import ConcurrentWriteError, SchemaMismatchError
 from rowtide.functions.columns import field_named, quoted
-from rowtide.operators.keys import WantedKeys, rows_without_keys
+from rowtide.operators.keys import WantedKeys
 from rowtide.session import small_frame
 from rowtide.store.folders import Folder
 
@@ -30,11 +30,13 @@ Transform = Callable[[DataFrame], DataFrame]
 # Folders and files that hold rows, oldest first, with their sizes in bytes.
 Parts = dict[str, int]
 
-# Up to this size, rewriting a table costs less than finding out which files to rewrite.
-SMALL_TABLE_BYTES = 16 * 2**20
+FILE_BYTES = 128 * 2**20
 
-# A rewrite of this many times that size is worth a further shuffle to keep its files in key order.
-_ORDERED_FROM = 64
+# Appends combine the parts under an eighth of that size whenever this many have gathered.
+MAX_SMALL_PARTS = 16
+
+# What a row that is not stored yet is taken to need, when the files of an upsert are counted.
+_ROW_BYTES = 64
 
 _publishing = threading.Lock()
 
@@ -46,7 +48,8 @@ class Version:
     Attributes:
         number: Counts the table's writes; 0 before the first.
         load_id: What the caller called the write that made this version.
-        base: The latest version that did more than add rows.
+        base: The latest version that changed or dropped rows.
+        appends: By writer, the load id of its latest append and the parts that this added.
     """
 
     number: int = 0
@@ -54,11 +57,7 @@ class Version:
     parts: Parts = field(default_factory=dict)
     load_id: str | None = None
     base: int = 0
-
-    @property
-    def size(self) -> int:
-        """Bytes in all parts."""
-        return sum(self.parts.values())
+    appends: dict[str, list[str]] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -67,7 +66,7 @@ class StoredTable:
     Args:
         schema: Columns of the table if it does not exist yet. By default the first write
             decides.
-        small_bytes: Size up to which :meth:`upsert` rewrites the whole table.
+        file_bytes: The size of file to aim for. It never affects which rows the table holds.
     """
 
     def __init__(
@@ -75,14 +74,15 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        small_bytes: int = SMALL_TABLE_BYTES,
+        file_bytes: int = FILE_BYTES,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
-        self._small_bytes = small_bytes
+        self._file_bytes = file_bytes
         self._known = Version(schema=schema)
+        self._compacting = threading.Lock()
 
     def version(self) -> Version:
         """The latest version."""
@@ -109,7 +109,10 @@ class StoredTable:
         return self._read(version.parts, schema)
 
     def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after a version, or None if older rows have changed since."""
+        """The rows added after a version, or None if older rows have changed since.
+
+        Older rows that have been compacted into one part with these come along.
+        """
         version = self.version()
         if not version.base <= number <= version.number:
             return None
@@ -136,21 +139,29 @@ class StoredTable:
             self.append(self._read([path], schema))
         return self
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, load_id: str | None = None, writer: str = "") -> DataFrame:
         """Add rows, which may lack some of the table's columns, and return them as stored.
 
-        If the latest write had the same ``load_id``, this is its retry and takes its place.
+        If the latest append of this ``writer`` had the same ``load_id``, this is its retry and
+        takes its place, whatever others have appended since. No rows leave no trace.
         """
         schema = self.version().schema or _plain(rows.schema)
         _check_types(rows.schema, schema, rows.columns)
-        written = self._write(rows)
+        written = self._data.add_parquet(rows)
         while True:
             old = self.version()
-            is_retry = load_id is not None and load_id == old.load_id
-            kept = dict(list(old.parts.items())[:-1]) if is_retry else old.parts
-            base = old.number + 1 if is_retry else old.base
-            if self._try_publish(Version(old.number + 1, schema, kept | written, load_id, base)):
-                return self._read(written, rows.schema)
+            last_id, *last_parts = old.appends.get(writer, [None])
+            undone = last_parts if load_id == last_id else []
+            if old.number and not written and not undone:
+                break
+            parts = {p: n for p, n in old.parts.items() if self._own_name(p) not in undone}
+            latest = {writer: [load_id, *map(self._own_name, written)]} if load_id else {}
+            number, appends = old.number + 1, old.appends | latest
+            base = number if undone else old.base
+            if self._try_publish(Version(number, schema, parts | written, load_id, base, appends)):
+                self.compact(MAX_SMALL_PARTS)
+                break
+        return self._read(written, rows.schema)
 
     def rewrite(self, transform: Transform, load_id: str | None = None) -> DataFrame:
         """Replace all rows by ``transform(rows)`` and return the result as stored.
@@ -160,56 +171,59 @@ class StoredTable:
         old = self.version()
         return self._swap(old, {}, transform(self._read(old.parts, old.schema)), load_id)
 
-    def upsert(self, keys: DataFrame, combine: Transform, load_id: str | None = None) -> None:
-        """Replace the rows that have these keys, rewriting only the files that may hold any.
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], combine: Transform, load_id: str | None = None
+    ) -> None:
+        """Replace the stored rows that share their key with one of these by ``combine`` of them.
 
-        ``combine`` is given those rows, and perhaps others, which it must pass through. It
-        returns what takes their place, rows with new keys included.
+        Only the files that hold such rows are rewritten. They are written in key order, from the
+        first load on, so that neighbouring keys keep to few files.
         """
         old = self.version()
-        if old.size <= self._small_bytes:
-            self.rewrite(combine, load_id)
+        old = replace(old, schema=old.schema or _plain(rows.schema))
+        key, columns = list(map(quoted, key)), list(map(quoted, old.schema.names))
+        wanted = WantedKeys.measure(rows.select(*key))
+        if old.number and not wanted.count:
             return
-        wanted = WantedKeys.measure(keys, old.size)
         touched, untouched = self._files_by_keys(old, wanted)
         held = self._read(touched, old.schema)
-        if wanted.few is not None:
-            # The rows that stay are copied from file to file, with no shuffle.
-            staying = rows_without_keys(held, wanted.few)
-            rows = staying.unionByName(combine(wanted.candidates(held)), allowMissingColumns=True)
-        elif sum(touched.values()) > _ORDERED_FROM * self._small_bytes:
-            # Neighbouring keys go to one file, so that later upserts touch few files.
-            rows = combine(held).repartitionByRange(*map(quoted, keys.columns))
-        else:
-            rows = combine(held)
-        self._swap(old, untouched, rows, load_id)
+        combined = combine(wanted.matching(held))
+        _check_types(combined.schema, old.schema, old.schema.names)
+        files = math.ceil((sum(touched.values()) + wanted.count * _ROW_BYTES) / self._file_bytes)
+        merged = wanted.others(held).union(combined.select(*columns))
+        ordered = merged.repartitionByRange(max(1, files), *key).sortWithinPartitions(*key)
+        self._swap(old, untouched, ordered, load_id)
 
     def fold(
         self, rows: DataFrame, key: Sequence[str], reduce: Transform, load_id: str | None = None
     ) -> None:
-        """Keep one row per key, which ``reduce`` makes of the stored row and these."""
-        if self.version().parts:
-            self.upsert(rows.select(*key), lambda held: reduce(held.unionByName(rows)), load_id)
-        else:
-            self.append(reduce(rows), load_id)
+        """For each key of these rows, keep what ``reduce`` makes of them and its stored rows."""
+        self.upsert(rows, key, lambda held: reduce(held.unionByName(rows)), load_id)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows that have these keys, and perhaps others where that is cheaper."""
-        rows, size = self.read(), self.version().size
-        if size <= self._small_bytes:
-            return rows
-        return WantedKeys.measure(keys, size).candidates(rows)
-
-    def compact(self) -> None:
-        """Combine the small parts that many appends leave. The latest load can still be retried."""
+        """The rows that have these keys. Nulls equal each other."""
+        return WantedKeys.measure(keys).matching(self.read())
+
+    def compact(self, at_least: int = 2) -> None:
+        """Combine the small parts, if there are so many. Each writer's latest can still be retried."""
         old = self.version()
-        earlier = list(old.parts)[:-1]
-        small = {part for part in earlier if old.parts[part] <= self._small_bytes}
-        if len(small) > 1:
-            combined = self._write(self._read(small, old.schema).hint("rebalance"))
-            others = {part: size for part, size in old.parts.items() if part not in small}
-            number = old.number + 1
-            self._publish(replace(old, number=number, parts=combined | others, base=number))
+        latest = {name for _, *names in old.appends.values() for name in names}
+        small = {
+            part
+            for part, size in old.parts.items()
+            if size <= self._file_bytes // 8 and self._own_name(part) not in latest
+        }
+        if len(small) < at_least or not self._compacting.acquire(blocking=False):
+            return
+        try:
+            files = math.ceil(sum(old.parts[part] for part in small) / self._file_bytes)
+            combined = self._data.add_parquet(self._read(small, old.schema).coalesce(files))
+            # Others may append meanwhile. If one has replaced these parts, nothing is left to do.
+            while small <= (old := self.version()).parts.keys():
+                others = {part: size for part, size in old.parts.items() if part not in small}
+                self._try_publish(replace(old, number=old.number + 1, parts=combined | others))
+        finally:
+            self._compacting.release()
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest version does not need, for housekeeping to remove.
@@ -220,12 +234,16 @@ class StoredTable:
         return [self._data / name for name in sorted(self._data.entries().keys() - used)]
 
     def _files_by_keys(self, version: Version, wanted: WantedKeys) -> tuple[Parts, Parts]:
-        """The files that may hold wanted keys, and all others. Only key columns are read."""
+        """The files that hold wanted keys, and all others. Only key columns are read."""
+        files = self._files(version)
+        if len(files) <= 1 and sum(files.values()) <= self._file_bytes:
+            # A lone file with room to spare also takes in keys that it does not hold yet.
+            return files, {}
         held = self._read(version.parts, version.schema)
-        located = wanted.candidates(held.withColumn("_file", F.col("_metadata.file_name")))
+        located = wanted.matching(held.withColumn("_file", F.col("_metadata.file_name")))
         names = {unquote(name) for (name,) in located.select("_file").distinct().collect()}
         touched, untouched = {}, {}
-        for path, size in self._files(version).items():
+        for path, size in files.items():
             (touched if path.rsplit("/", 1)[1] in names else untouched)[path] = size
         return touched, untouched
 
@@ -239,7 +257,7 @@ class StoredTable:
 
     def _swap(self, old: Version, kept: Parts, rows: DataFrame, load_id: str | None) -> DataFrame:
         _check_types(rows.schema, old.schema, old.schema.names)
-        written = self._write(rows)
+        written = self._data.add_parquet(rows)
         number = old.number + 1
         self._publish(Version(number, old.schema, kept | written, load_id, base=number))
         return self._read(written, rows.schema)
@@ -250,11 +268,6 @@ class StoredTable:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*parts)
 
-    def _write(self, rows: DataFrame) -> Parts:
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._data / name)
-        return {self._data / name: self._data.size(name)}
-
     def _load(self, number: int) -> Version:
         saved = json.loads(self._versions.read_text(_file_name(number)))
         parts = {p if ":/" in p else self._data / p: size for p, size in saved["parts"].items()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.operators.keys import rows_without_keys
+from rowtide.operators.keys import WantedKeys, rows_without_keys
 from rowtide.operators.merge import latest_images, merge_upsert
 from rowtide.plans.loads import ExtractTargets, load_table
 from rowtide.session import concurrently
@@ -72,14 +72,12 @@ def stream_related_changes(
     last = f"last_{child_key}"
 
     def resend(batch: DataFrame, _: str) -> None:
-        # Written out, the touched keys have a known size, so few are joined without a shuffle.
-        with staged(batch.groupBy(key).agg(F.max(child_key).alias(last))) as touched:
-            parents = read_parents().join(touched, key)
-            if destination.version().parts:
-                merge = partial(merge_upsert, changes=parents, key=key, only_rising=[last])
-                destination.upsert(touched.select(key), merge)
-            else:
-                destination.append(parents)
+        wanted = WantedKeys.measure(batch.select(key))
+        touched = wanted.hinted(batch.groupBy(key).agg(F.max(child_key).alias(last)))
+        # The merge reads its rows several times, while the parents may go on changing.
+        with staged(wanted.candidates(read_parents()).join(touched, key)) as parents:
+            merge = partial(merge_upsert, changes=parents, key=key, only_rising=[last])
+            destination.upsert(parents, [key], merge)
 
     # Columns are only pruned from the scan if they are dropped before the batch is handed over.
     named = children.select(F.explode(F.array(*fks)).alias(key), child_key).dropna(subset=key)

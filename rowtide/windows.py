@@ -86,14 +86,6 @@ class ChildWindow:
     edges: tuple[Edge, ...]
     keys: Window
 
-    @property
-    def most_rows(self) -> float:
-        """An upper bound on the child rows read: the window's width, if keys are unique."""
-        if self.keys.is_empty:
-            return 0
-        lo = self.marks.start if self.keys.lo is None else self.keys.lo
-        return self.keys.hi - lo if self.child.unique_key and lo is not None else math.inf
-
 
 @dataclass(frozen=True)
 class TableWindows:

@@ -24,3 +24,20 @@ def plan_of(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run a query, and count the rows that its shuffles write with this column in them."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        below = sum(written(node.children().apply(i)) for i in range(node.children().size()))
+        if node.nodeName() != "Exchange" or column not in node.schema().fieldNames():
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -10,11 +11,12 @@ import pytest
 from rowtide import Definitions, Edge, FolderSource, TableSpec
 from rowtide.functions.bounds import in_window
 from rowtide.functions.times import to_millis
-from rowtide.operators import detect
+from rowtide.operators import detect, keys
 from rowtide.operators.related import related_changes
+from rowtide.plans.preview import pending_windows
 from rowtide.session import small_frame
 from rowtide.windows import Checkpoint, Floor, Marks, Window, own_windows, run_windows
-from tests.helpers import bag, plan_of, values
+from tests.helpers import bag, plan_of, shuffled_rows, values
 
 PERSON = TableSpec("db.person", "person_id", "update_count")
 NAME = TableSpec("db.name", "name_id")
@@ -123,22 +125,47 @@ def test_windows_reach_the_scan_and_nothing_is_shuffled(source):
     assert "Exchange" not in plan
 
 
-def test_touched_keys_are_broadcast_only_when_provably_few(spark, source):
+def test_with_edges_every_scan_of_the_parent_is_pruned(source):
+    windows = person_windows(source, BY_NAME, BY_CUSTOMER)
+    flagged = detect.change_set(source.read(PERSON.name), windows, source.read)
+    for changed in (flagged, source.changes(windows)):
+        own, touched = re.findall(r"person\.parquet]\nPushedFilters: (.*)", plan_of(changed))
+        assert "GreaterThan(person_id,5)" in own and "GreaterThan(update_count," in own
+        assert "GreaterThanOrEqual(person_id,2), LessThanOrEqual(person_id,77)" in touched
+
+
+def test_without_broadcasts_only_changed_parents_are_shuffled(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    (narrow,) = person_windows(source, BY_NAME).children
+    parents = session.range(50_000).selectExpr("int(id) AS id", "string(id) AS notes")
+    children = session.range(20).selectExpr("id AS cid", "id * 2500 AS id")
+    definitions = Definitions([TableSpec("p", "id"), TableSpec("c", "cid")], [Edge("p", "c")])
+    saved = {"p": Checkpoint({"id": 49_989}), "c": Checkpoint()}
+    windows = run_windows(definitions, {"p": Marks(0, 49_999), "c": Marks(0, 19)}, saved, 0)["p"]
+    changed = detect.change_set(parents, windows, lambda _: children)
+    assert shuffled_rows(changed, "notes") == changed.count() == 30
+
+
+@pytest.mark.parametrize("limit", [keys.BROADCAST_BYTES, 0])
+def test_touched_keys_are_broadcast_only_within_the_limit(spark, source, monkeypatch, limit):
+    monkeypatch.setattr(keys, "BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
 
     def read(name):
         return session.read.parquet(source.path(name))
 
-    for window, is_broadcast in [
-        (narrow, True),
-        (replace(narrow, keys=Window(10, 10**9)), False),
-        (replace(narrow, child=replace(NAME, unique_key=False)), False),
-    ]:
-        parents = related_changes(read(PERSON.name), [window], read)
-        assert ("Broadcast" in plan_of(parents)) == is_broadcast
-        assert values(parents, "person_id") == [2, 3]
+    parents = related_changes(read(PERSON.name), person_windows(source, BY_NAME).children, read)
+    assert ("BroadcastHashJoin Inner" in plan_of(parents)) == bool(limit)
+    assert values(parents, "person_id") == [2, 3]
+
+
+def test_a_dry_run_ends_an_edge_at_the_largest_key_of_a_child_that_has_shrunk(spark):
+    definitions = Definitions([TableSpec("p", "id"), TableSpec("c", "cid")], [Edge("p", "c")])
+    saved = {"p": Checkpoint({"id": 1, "c_cid": 500}), "c": Checkpoint({"cid": 1607})}
+    run = run_windows(definitions, {"p": Marks(0, 9), "c": Marks(0, 607)}, saved, 0)
+    expected = {("p", "id", 1, 9), ("p", "c_cid", 500, 607), ("c", "cid", 1607, 1607)}
+    assert set(bag(pending_windows(spark, run.values()))) == expected
 
 
 @pytest.mark.parametrize(

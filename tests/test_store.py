@@ -23,6 +23,7 @@ from rowtide.operators.merge import merge_upsert
 from rowtide.session import concurrently, small_frame
 from rowtide.store.folders import scratch_path, staged
 from rowtide.store.state import read_checkpoints
+from rowtide.store.table import FILE_BYTES
 from tests.helpers import bag, values
 
 
@@ -76,22 +77,20 @@ def test_rows_of_another_shape_are_refused(spark, tmp_path, column):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [keys.BROADCAST_BYTES, 0])
-def test_an_upsert_rewrites_only_files_with_its_keys_or_in_the_range_of_many(
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(
     spark, tmp_path, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(keys, "BROADCAST_BYTES", broadcast_bytes)
     existing = tmp_path / "given data"
     spark.range(0, 100, 1, 10).withColumn("v", F.lit("old")).write.parquet(str(existing))
     given = sorted(existing.iterdir())
-    table = StoredTable(spark, tmp_path / "table", small_bytes=0).adopt(str(existing))
+    table = StoredTable(spark, tmp_path / "table", file_bytes=2000).adopt(str(existing))
     expected = dict.fromkeys(range(100), "old")
 
     steps = [({500: "added"}, 10), ({85: "new", 97: None, 500: "again"}, 8), ({6: "x"}, 7)]
-    if broadcast_bytes:
-        steps.append(({15: "far", 77: "apart"}, 5))
-    for changed, files_kept in steps:
+    for changed, files_kept in [*steps, ({15: "far", 77: "apart"}, 5)]:
         changes = small_frame(spark, list(changed.items()), "id long, v string")
-        table.upsert(changes.select("id"), partial(merge_upsert, changes=changes, key="id"))
+        table.upsert(changes, ["id"], partial(merge_upsert, changes=changes, key="id"))
         expected |= changed
         assert bag(table.read()) == dict.fromkeys(expected.items(), 1)
         assert sum("given" in path for path in table.read().inputFiles()) == files_kept
@@ -101,11 +100,29 @@ def test_an_upsert_rewrites_only_files_with_its_keys_or_in_the_range_of_many(
 def test_an_upsert_finds_a_file_with_an_awkward_name(spark, tmp_path):
     existing = tmp_path / "100%25 a+b é.parquet"
     pq.write_table(pa.table({"id": [1, 2]}), existing)
-    table = StoredTable(spark, tmp_path / "table", small_bytes=0).adopt(str(existing))
+    table = StoredTable(spark, tmp_path / "table", file_bytes=400).adopt(str(existing))
     table.fold(spark.range(2, 4), ["id"], lambda rows: rows.distinct())
     assert values(table.read(), "id") == [1, 2, 3]
 
 
+@pytest.mark.parametrize("file_bytes", [FILE_BYTES, 2000])
+def test_folds_and_look_ups_concern_just_their_keys_at_any_size(spark, tmp_path, file_bytes):
+    table = StoredTable(spark, tmp_path, file_bytes=file_bytes)
+    table.append(spark.range(0, 400, 1, 1).selectExpr("nullif(string(id DIV 2), '0') AS key"))
+    wanted = small_frame(spark, [("7",), (None,), ("absent",)], "key string")
+    assert bag(table.look_up(wanted)) == {("7",): 2, (None,): 2}
+    table.fold(wanted, ["key"], lambda rows: rows.distinct())
+    assert table.read().count() == 400 - 2 + 1
+
+
+def test_each_writer_can_retry_whatever_others_have_appended_since(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for key, writer in enumerate("abca"):
+        table.append(spark.range(key, key + 1), "load", writer)
+        table.compact()
+    assert values(table.read(), "id") == [1, 2, 3]
+
+
 def test_compaction_keeps_all_rows_and_the_chance_to_retry(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     for key in range(5):

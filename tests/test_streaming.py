@@ -13,7 +13,7 @@ from rowtide import AppendSink, StoredTable, TableSpec
 from rowtide.plans.loads import ExtractTargets
 from rowtide.session import small_frame
 from rowtide.store.state import HISTORY_SCHEMA
-from rowtide.store.table import SMALL_TABLE_BYTES
+from rowtide.store.table import FILE_BYTES
 from rowtide.streaming import loads, monitors
 from rowtide.streaming.batches import arriving_files
 from tests.helpers import bag, values
@@ -56,10 +56,10 @@ def play(spark, tmp_path, monkeypatch):
     return deliver
 
 
-@pytest.fixture(params=[SMALL_TABLE_BYTES, 0], ids=["small", "large"])
+@pytest.fixture(params=[FILE_BYTES, 300], ids=["small", "large"])
 def table(spark, tmp_path, request):
-    """A destination that is rewritten whole, or file by file."""
-    return StoredTable(spark, tmp_path / "table", small_bytes=request.param)
+    """A destination of one file, or of several."""
+    return StoredTable(spark, tmp_path / "table", file_bytes=request.param)
 
 
 def test_append_delivers_each_row_once(spark, tmp_path, play):
@@ -78,6 +78,19 @@ def test_upsert_ignores_older_images(play, table):
     assert bag(table.read()) == {(1, 5, "a"): 1, (2, 0, None): 1, (3, 1, "c"): 1}
 
 
+def test_neighbouring_keys_rewrite_few_files_of_a_streamed_table(spark, tmp_path):
+    table, files = StoredTable(spark, tmp_path / "table", file_bytes=64_000), []
+    for version, keys in enumerate([spark.range(6000).repartition(3), spark.range(2980, 3020)]):
+        images = keys.selectExpr("id", f"{version} AS version")
+        images.write.parquet(f"{tmp_path}/inbox", "append")
+        stream = arriving_files(spark, tmp_path / "inbox", images.schema)
+        writer = loads.stream_upsert(stream, "id", ["version"], table, tmp_path / "progress")
+        writer.trigger(availableNow=True).start().awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    assert len(files[0]) >= 5 and len(files[0] - files[1]) <= 2
+    assert bag(table.read().groupBy("version").count()) == {(0, 5960): 1, (1, 40): 1}
+
+
 def test_replays_are_dropped_and_other_versions_kept(play, table):
     chunks = [[(1, None), (1, None), (2, "a")], [(1, None), (1, ""), (2, "A")]]
     play("id long, v string", chunks, lambda s, c: loads.stream_drop_replays(s, "id", table, c))
