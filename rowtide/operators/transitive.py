@@ -5,20 +5,24 @@ Touched rows carry ``hops``: the fewest steps that lead to them from a changed r
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.session import concurrently
-from rowtide.store.folders import materialize
+from rowtide.operators.keys import WantedKeys
+from rowtide.store.folders import Stage, materialize, staging
+
+# Scanning the links this many times, or moving this share of the rows one step on, costs about
+# as much as one pass of doubling.
+_SCANS_PER_PASS = 16
+_MOVES_PER_PASS = 1 / 8
 
 
 def touch_parents(children: DataFrame, fk: str, parents: DataFrame, key: str) -> DataFrame:
     """The parents that children refer to, with ``hops`` one above their nearest child's."""
     nearest = children.groupBy(F.col(fk).alias(key)).agg((F.min("hops") + 1).alias("hops"))
-    return parents.join(nearest, key)
+    return WantedKeys.measure(children.select(fk)).candidates(parents, [key]).join(nearest, key)
 
 
 def follow_chains(touched: DataFrame, table: DataFrame, key: str, link: str) -> DataFrame:
@@ -30,30 +34,51 @@ def follow_chains(touched: DataFrame, table: DataFrame, key: str, link: str) ->
     Returns:
         ``key`` and the fewest ``hops`` of every row reached, the touched ones included.
 
-    Chains may be of any length and may be cycles. Each pass doubles how far a link reaches, so
-    a chain of n rows takes about log2(n) passes instead of n.
+    Chains may be of any length and may be cycles. They are walked link by link, which handles
+    only the rows reached, for as long as that has cost less than a pass over all links. From then
+    on each pass doubles how far a link reaches, so n rows take about log2(n) passes.
     """
-    spark, start = table.sparkSession, F.col(key).alias("start")
-
-    def stored(*frames: DataFrame) -> list[DataFrame]:
-        return concurrently(spark, (partial(materialize, frame) for frame in frames))
-
+    start = F.col(key).alias("start")
     links = table.select(start, F.col(link).alias("end")).where("start <> end")
-    reached, links = stored(touched.select(start, "hops"), links)
+    with staging(table.sparkSession) as stage:
+        reached, moving = _walk(stage(touched.select(start, "hops")), links, stage)
+        if moving is not None:
+            reached = reached.unionByName(_leap(moving, links, stage))
+        nearest = reached.groupBy(F.col("start").alias(key)).agg(F.min("hops").alias("hops"))
+        # A link may lead to a row that no longer exists, and ends there.
+        existing = WantedKeys.measure(reached.select("start")).candidates(table.select(key), [key])
+        return materialize(existing.join(nearest, key))
+
+
+def _walk(moving: DataFrame, links: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame | None]:
+    """Every improvement found step by step, and those not yet followed, if there are any."""
+    reached, n_links = moving, links.count()
+    budget = n_links
+    while (wanted := WantedKeys.measure(moving.select("start"))).count:
+        budget -= n_links / _SCANS_PER_PASS + wanted.count / _MOVES_PER_PASS
+        if budget < 0:
+            return reached, moving
+        moved = wanted.candidates(links).join(wanted.hinted(moving), "start")
+        moving = stage(_best(reached, moved, 1).where("improved").drop("improved"))
+        reached = reached.unionByName(moving)
+    return reached, None
+
+
+def _leap(reached: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
+    """Go from the best paths of fewer than ``stride`` links to those of fewer than twice as many."""
     for stride in (2**doublings for doublings in count()):
-        reached, links = stored(_advance(reached, links, stride), _doubled(links))
+        reached = stage(_best(reached, reached.join(links, "start"), stride))
         if reached.where("improved").isEmpty():
-            break
-    # A link may lead to a row that no longer exists, and ends there.
-    return reached.select(F.col("start").alias(key), "hops").join(table.select(key), key)
+            return reached.drop("improved")
+        links = stage(doubled_links(links, reached))
 
 
-def _advance(reached: DataFrame, links: DataFrame, stride: int) -> DataFrame:
-    """From the best paths of fewer than ``stride`` links to those of fewer than twice as many."""
-    moved = reached.join(links, "start").selectExpr("end AS start", f"hops + {stride} AS found")
-    known = reached.selectExpr("start", "hops AS known")
+def _best(reached: DataFrame, moved: DataFrame, stride: int) -> DataFrame:
+    """The fewest hops per row once some have moved along links, and whether they ``improved``."""
+    found = moved.selectExpr("end AS start", f"hops + {stride} AS found")
     return (
-        known.unionByName(moved, allowMissingColumns=True)
+        reached.selectExpr("start", "hops AS known")
+        .unionByName(found, allowMissingColumns=True)
         .groupBy("start")
         .agg(F.min("known").alias("known"), F.min("found").alias("found"))
         .selectExpr(
@@ -64,8 +89,12 @@ def _advance(reached: DataFrame, links: DataFrame, stride: int) -> DataFrame:
     )
 
 
-def _doubled(links: DataFrame) -> DataFrame:
-    """Two links in a row as one. Adaptive execution splits a row that very many lead to."""
-    first = links.selectExpr("start", "end AS middle")
+def doubled_links(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Two links in a row as one, from the rows that are reached or that a link still leads to.
+
+    Adaptive execution splits a row that very many lead to.
+    """
+    reachable = reached.select("start").union(links.select("end")).distinct()
+    first = links.join(reachable, "start", "left_semi").selectExpr("start", "end AS middle")
     second = links.selectExpr("start AS middle", "end")
     return first.join(second, "middle").where("start <> end").select("start", "end")

@@ -9,6 +9,7 @@ from rowtide import Edge, TableSpec
 from rowtide.operators.cursors import typed_cursors
 from rowtide.operators.related import related_changes
 from rowtide.operators.rhythm import unusual_runs
+from rowtide.operators.transitive import doubled_links
 from rowtide.operators.validate import reject_bad_rows
 from rowtide.store.folders import materialize
 from rowtide.windows import ChildWindow, Marks, Window
@@ -52,6 +53,11 @@ def test_parents_that_share_one_value(rows):
     assert_hot_key_is_split(related_changes(rows, [window], lambda _: rows))
 
 
+def test_one_sponsor_of_half_the_rows(rows):
+    links = rows.selectExpr("id AS start", f"IF(name = 'hot', {ROWS // 2}, id + 1) AS end")
+    assert_hot_key_is_split(doubled_links(materialize(links), links))
+
+
 @pytest.mark.parametrize("report", [typed_cursors, lambda *frames: unusual_runs(*frames, 10)])
 def test_history_of_one_busy_table(rows, report):
     history = rows.selectExpr(
@@ -70,5 +76,5 @@ def test_a_bucketed_parent_is_not_shuffled_however_many_keys_are_touched(rows):
     edges = (Edge("p", "c", "id", "id"),)
     window = ChildWindow(TableSpec("c", "id"), Marks(0, 10**12), edges, Window(99, 10**12))
     parents = related_changes(rows.sparkSession.table("bucketed_parent"), [window], lambda _: rows)
-    assert plan_of(parents).count(") Exchange") == 1
+    assert "SortMergeJoin" in plan_of(parents) and "hashpartitioning(id" not in plan_of(parents)
     assert parents.count() == ROWS - 100

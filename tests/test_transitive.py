@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
-from unittest.mock import Mock
+
+import pytest
 
 from rowtide.operators import transitive
 from rowtide.session import small_frame
+from rowtide.store import folders
 
 
 def walk(touched: dict[int, int], links: dict[int, int | None]) -> dict[int, int]:
@@ -33,9 +35,28 @@ def test_cycles_dead_ends_and_uneven_starts(spark):
     assert follow(spark, touched, links) == sorted(walk(touched, links).items())
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    materialize = Mock(wraps=transitive.materialize)
-    monkeypatch.setattr(transitive, "materialize", materialize)
+@pytest.fixture
+def written(monkeypatch):
+    """The path and row count of every table that goes to scratch space."""
+    write, tables = folders._write_and_read, {}
+
+    def counting(rows, path):
+        stored = write(rows, path)
+        tables[path] = stored.count()
+        return stored
+
+    monkeypatch.setattr(folders, "_write_and_read", counting)
+    return tables
+
+
+def test_a_long_chain_takes_few_passes(spark, written):
     links = {key: key + 1 for key in range(500)}
     assert follow(spark, {0: 2}, links) == [(key, key + 2) for key in range(500)]
-    assert materialize.call_count <= 2 * 11
+    assert sum(rows > 1 for rows in written.values()) <= 2 * 11 and len(written) <= 2 * 11 + 16
+
+
+def test_a_short_chain_in_a_large_table_writes_only_its_rows_and_frees_them(spark, written):
+    links = {key: key + 1 if key % 4 < 3 else None for key in range(20_000)}
+    assert follow(spark, {400: 0}, links) == [(400 + hops, hops) for hops in range(4)]
+    assert sum(written.values()) == 4 + 4
+    assert sum(folders.Folder(spark, path).has("") for path in written) == 1
