@@ -3,8 +3,8 @@
 The key query's first row gives the new upper bounds, in columns named after the key and, if
 there is one, the version column. The extract query gets each window as two named parameters.
 For ``db2.invoice`` with key ``invoice_id`` they are ``:prev_db2_invoice_invoice_id`` (excluded)
-and ``:db2_invoice_invoice_id`` (included). Times are passed as UTC wall-clock values. The
-result must include the key column.
+and ``:db2_invoice_invoice_id`` (included). Times are passed as the clocks of the
+table's time zone show them. The result must include the key column.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 
 from rowtide.functions.columns import field_named
 from rowtide.functions.times import EPOCH, to_millis
+from rowtide.functions.zones import wall_clock_window
 from rowtide.sources.tables import Parameters, Source
 from rowtide.spec import TableSpec
-from rowtide.windows import LOWEST_CURSOR, Marks, TableWindows
+from rowtide.windows import LOWEST_CURSOR, Marks, TableWindows, Window
 
 
 def custom_marks(source: Source, table: TableSpec) -> Marks:
@@ -43,7 +44,7 @@ def custom_marks(source: Source, table: TableSpec) -> Marks:
 
 def custom_query_extract(source: Source, windows: TableWindows) -> DataFrame:
     """The rows that the table's extract query selects for these windows."""
-    return source.query(windows.table.query, parameters(windows), windows.table.key)
+    return source.query(windows.table.query, parameters(windows))
 
 
 def parameters(windows: TableWindows) -> Parameters:
@@ -55,17 +56,20 @@ def parameters(windows: TableWindows) -> Parameters:
     bound = {}
     for cursor, window in by_cursor.items():
         is_time = windows.marks.updates_are_times and window is windows.updates
-        typed = _as_time if is_time else _as_number
+        lo, hi = _as_times(window, table.time_zone) if is_time else _as_numbers(window)
         name = f"{table.name}_{cursor}".replace(".", "_")
-        bound |= {f"prev_{name}": typed(window.lo), name: typed(window.hi)}
+        bound |= {f"prev_{name}": lo, name: hi}
     return bound
 
 
-def _as_number(cursor: int | None) -> int | Decimal:
-    return Decimal(LOWEST_CURSOR - 1) if cursor is None or cursor < LOWEST_CURSOR else cursor
+def _as_numbers(window: Window) -> list[int | Decimal]:
+    below_all = Decimal(LOWEST_CURSOR - 1)
+    return [below_all if n is None or n < LOWEST_CURSOR else n for n in (window.lo, window.hi)]
 
 
-def _as_time(cursor: int | None) -> datetime:
+def _as_times(window: Window, time_zone: str) -> list[datetime]:
     earliest, latest = to_millis(datetime.min), to_millis(datetime.max)
-    millis = earliest if cursor is None else max(earliest, min(cursor, latest))
-    return EPOCH + timedelta(milliseconds=millis)
+    lo, hi = (earliest if cursor is None else cursor for cursor in (window.lo, window.hi))
+    stamps = wall_clock_window(lo, max(lo, hi), time_zone)
+    bounded = (max(earliest * 1000, min(micros, latest * 1000)) for micros in stamps)
+    return [EPOCH + timedelta(microseconds=micros) for micros in bounded]

@@ -39,11 +39,8 @@ class Source(ABC):
         """The rows that the windows select, each once."""
         return detect.changed_rows(self.read(windows.table.name), windows, self.read)
 
-    def query(self, sql: str, parameters: Parameters, key: str | None = None) -> DataFrame:
-        """Run user SQL, in which ``:name`` is a parameter and ``{db.table}`` a source table.
-
-        ``key`` names an integer column of the result by which a source may split the read.
-        """
+    def query(self, sql: str, parameters: Parameters) -> DataFrame:
+        """Run user SQL, in which ``:name`` is a parameter and ``{db.table}`` a source table."""
         tables = {}
         if names := set(re.findall(r"\{([A-Za-z_][\w.]*)\}", sql)):
             sql = sql.replace("{", "{{").replace("}", "}}")
