@@ -11,7 +11,8 @@ from rowtide.sinks.tables import AppendSink, CatalogSink, MergeSink
 from rowtide.sources.jdbc import JdbcSource
 from rowtide.sources.tables import CatalogSource, FolderSource, FrameSource, Source
 from rowtide.spec import Definitions, Edge, TableSpec
-from rowtide.store.state import StateStore
+from rowtide.store.database_state import DatabaseState
+from rowtide.store.state import State, StateStore
 from rowtide.store.table import StoredTable
 
 __all__ = [
@@ -19,6 +20,7 @@ __all__ = [
     "CatalogSink",
     "CatalogSource",
     "Database",
+    "DatabaseState",
     "Definitions",
     "Edge",
     "FileSink",
@@ -33,6 +35,7 @@ __all__ = [
     "Output",
     "Sink",
     "Source",
+    "State",
     "StateStore",
     "StoredTable",
     "Sync",

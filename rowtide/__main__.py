@@ -26,12 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO if options.verbose else logging.WARNING)
     try:
-        config = read_config(options.config)
+        config, spark = read_config(options.config), build_session()
         report = incremental_sync(
             config.definitions,
-            config.source.open(build_session()),
+            config.source.open(spark),
             config.output,
-            config.state_location,
+            config.state.open(spark),
             options.as_of,
             options.table,
             **config.settings,

@@ -19,6 +19,8 @@ from rowtide.sinks.base import Naming
 from rowtide.sources.jdbc import JdbcSource
 from rowtide.sources.tables import CatalogSource, FolderSource, Source
 from rowtide.spec import Definitions, Edge, TableSpec
+from rowtide.store.database_state import DatabaseState
+from rowtide.store.state import State, StateStore
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,27 @@ class SourceConfig:
         return JdbcSource(database, self.fetch_size)
 
 
+@dataclass(frozen=True, repr=False)
+class StateConfig:
+    """Where the state is: a folder, or a JDBC URL with the arguments of a database state."""
+
+    location: str
+    properties: Mapping[str, str] | None = None
+    history: str = "keylog"
+    current: str | None = None
+    audit: str | None = "auditlog"
+    columns: Mapping[str, str] | None = None
+    rejects: str | None = None
+
+    def open(self, spark: SparkSession) -> State:
+        """The state that these settings describe."""
+        if not self.location.startswith("jdbc:"):
+            return StateStore(spark, self.location)
+        database = Database(spark, self.location, self.properties)
+        tables = (self.history, self.current, self.audit)
+        return DatabaseState(database, *tables, self.columns, self.rejects)
+
+
 @dataclass(frozen=True)
 class Config:
     """The arguments of :func:`~rowtide.plans.run.incremental_sync`."""
@@ -51,7 +74,7 @@ class Config:
     definitions: Definitions
     source: SourceConfig
     output: Output
-    state_location: str
+    state: StateConfig
     settings: Mapping[str, Any]
 
 
@@ -91,20 +114,22 @@ def read_definitions(tables: DataFrame, links: DataFrame, names: Iterable[str])
 
 
 def _config(
-    state: str,
+    state: str | Mapping[str, Any],
     tables: Mapping[str, Mapping[str, Any]],
     output: Mapping[str, Any],
     source: Mapping[str, Any] | None = None,
     edges: Iterable[Mapping[str, Any]] = (),
+    time_zone: str = "UTC",
     **settings: Any,
 ) -> Config:
     if unknown := sorted(settings.keys() - _RUN_SETTINGS):
         raise DefinitionError(f"unknown setting: {', '.join(unknown)}")
     definitions = Definitions(
-        (TableSpec(name, **table) for name, table in tables.items()),
+        (TableSpec(name, **{"time_zone": time_zone, **table}) for name, table in tables.items()),
         (Edge(**edge) for edge in edges),
     )
     output = Output(**{**output, "naming": Naming(**output.get("naming", {}))})
+    state = StateConfig(state) if isinstance(state, str) else StateConfig(**state)
     return Config(definitions, SourceConfig(**(source or {})), output, state, settings)
 
 

@@ -6,7 +6,7 @@ taken up again by another process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rowtide.errors import DefinitionError
 from rowtide.functions.bounds import in_window
 from rowtide.operators.detect import is_updated
-from rowtide.plans.extraction import fix_whole_table
+from rowtide.plans.extraction import fix_sweep, fix_whole_table
 from rowtide.plans.sync import Load, Sync
 from rowtide.session import small_frame
 from rowtide.windows import LOWEST_CURSOR, TableWindows, Window
@@ -29,15 +29,18 @@ _SWEEP_RUNS = (
 
 def capped_backfill(sync: Sync, name: str, as_of: datetime) -> Iterator[Load]:
     """Load one table run by run, up to the largest key that it has now."""
-    windows = _windows_alone(sync, name, as_of)
+    windows = fix_whole_table(sync.definitions[name], sync.source, sync.state.cursor_rows(), as_of)
     while not windows.keys.is_empty:
-        yield sync.load(windows)
+        load = sync.load(windows)
         windows = windows.following(windows.as_of)
+        if windows.keys.is_empty:
+            sync.finish()
+        yield load
 
 
 def start_sweep(sync: Sync, name: str, as_of: datetime) -> None:
     """Put the sweep before the first key, with a window from the update cursor up to now."""
-    windows = _sweep_windows(sync, name, as_of)
+    windows = _sweep_windows(fix_whole_table, sync, name, as_of)
     if windows.marks.is_empty:
         return
     table, newest = windows.table, windows.newest_update
@@ -48,6 +51,7 @@ def start_sweep(sync: Sync, name: str, as_of: datetime) -> None:
         table.frozen_cursor: lo if newest is None else newest,
     }
     sync.state.save({name: cursors}, windows.save_time)
+    sync.finish()
 
 
 def sweep_updates(sync: Sync, name: str, as_of: datetime) -> Load | None:
@@ -55,10 +59,12 @@ def sweep_updates(sync: Sync, name: str, as_of: datetime) -> Load | None:
 
     New rows are not looked for, and the key cursor is left alone.
     """
-    windows = _sweep_windows(sync, name, as_of)
+    windows = _sweep_windows(fix_sweep, sync, name, as_of)
     if windows.marks.is_empty or windows.restarted or windows.sweep.lo == windows.marks.max_key:
         return None
-    return sync.load(replace(windows, keys=Window(None, None)))
+    load = sync.load(replace(windows, keys=Window(None, None)))
+    sync.finish()
+    return load
 
 
 def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs: int) -> DataFrame:
@@ -72,7 +78,7 @@ def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs:
     while len(coming) < runs:
         coming.append(coming[-1].following(coming[-1].as_of + every // timedelta(milliseconds=1)))
     overall = Window(min(run.updates.lo for run in coming), max(run.updates.hi for run in coming))
-    edited = rows.where(in_window(rows, first.table.update_column, overall))
+    edited = rows.where(in_window(rows, first.table.update_column, overall, first.table.time_zone))
     counts = edited.agg(*(F.count_if(is_updated(rows, run)) for run in coming)).first()
     report = [
         (number, run.restarted, run.sweep.lo, run.sweep.hi, run.updates.lo, run.updates.hi, n_rows)
@@ -81,12 +87,10 @@ def sweep_advance(rows: DataFrame, first: TableWindows, every: timedelta, runs:
     return small_frame(rows.sparkSession, report, _SWEEP_RUNS)
 
 
-def _windows_alone(sync: Sync, name: str, as_of: datetime) -> TableWindows:
-    return fix_whole_table(sync.definitions[name], sync.source, sync.state.history.read(), as_of)
-
-
-def _sweep_windows(sync: Sync, name: str, as_of: datetime) -> TableWindows:
-    windows = _windows_alone(sync, name, as_of)
+def _sweep_windows(
+    fix: Callable[..., TableWindows], sync: Sync, name: str, as_of: datetime
+) -> TableWindows:
+    windows = fix(sync.definitions[name], sync.source, sync.state.cursor_rows(), as_of)
     if windows.sweep is None:
         raise DefinitionError(f"{name} needs a cap and an update column to be swept")
     return windows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -65,6 +66,23 @@ def fix_whole_table(
     return own_windows(table, marks[table.name], checkpoints[table.name], to_millis(as_of))
 
 
+def fix_sweep(
+    table: TableSpec, source: Source, history: DataFrame, as_of: datetime
+) -> TableWindows:
+    """One table's windows for the next slice of its sweep.
+
+    While a sweep is under way its update window is frozen, so only the last keys are measured.
+    """
+    saved = read_checkpoints(history, Definitions([table]))[table.name]
+    position = saved.cursors.get(table.sweep_cursor)
+    is_under_way = position is not None and table.frozen_cursor in saved.cursors
+    if table.is_custom or table.is_incomplete or not is_under_way:
+        return fix_whole_table(table, source, history, as_of)
+    floor = Floor(max(position, saved.cursors.get(table.key, position)), None)
+    marks = source.marks([replace(table, update_column=None)], {table.name: floor})
+    return own_windows(table, marks[table.name], saved, to_millis(as_of))
+
+
 def extract(source: Source, windows: TableWindows) -> DataFrame:
     """The rows of one table that a run over these windows moves."""
     if windows.table.is_custom:

@@ -1,4 +1,4 @@
-"""The one call behind a scheduled sync: definitions, a source, an output and a state location."""
+"""The one call behind a scheduled sync: definitions, a source, an output and a state."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.database import Database
+from rowtide.database import BATCH_SIZE, Database
 from rowtide.errors import DefinitionError
 from rowtide.plans.extraction import fix_windows
 from rowtide.plans.preview import extract_count, pending_windows
@@ -16,11 +16,11 @@ from rowtide.plans.sync import Sync
 from rowtide.session import small_frame
 from rowtide.sinks.base import Naming, Sink
 from rowtide.sinks.files import FileSink
-from rowtide.sinks.jdbc import BATCH_SIZE, JdbcAppendSink, JdbcMergeSink
+from rowtide.sinks.jdbc import JdbcAppendSink, JdbcMergeSink
 from rowtide.sinks.tables import AppendSink, CatalogSink, MergeSink
 from rowtide.sources.tables import Source
 from rowtide.spec import Definitions
-from rowtide.store.state import StateStore
+from rowtide.store.state import State, StateStore
 
 _METHODS_WITH_LOCATION = ("append", "merge", "files", "jdbc_append", "jdbc_insert", "jdbc_merge")
 METHODS = (*_METHODS_WITH_LOCATION, "catalog", "dry_run", "count")
@@ -78,7 +78,7 @@ def incremental_sync(
     definitions: Definitions,
     source: Source,
     output: Output,
-    state_location: str,
+    state: State | str,
     as_of: datetime | None = None,
     only: str | None = None,
     **settings: object,
@@ -89,15 +89,16 @@ def incremental_sync(
     ``rows_loaded`` and ``rows_rejected`` per table.
 
     Args:
+        state: Where cursors and audit rows are kept, or the folder of a state store.
         as_of: The run time; by default the present.
         only: Take just this table and its direct children.
         settings: The optional attributes of :class:`~rowtide.plans.sync.Sync`.
     """
     spark, as_of = source.spark, as_of or datetime.now(UTC)
     scope = definitions.scoped(only) if only else definitions
-    state = StateStore(spark, state_location)
+    state = state if isinstance(state, State) else StateStore(spark, state)
     if output.method in ("dry_run", "count"):
-        windows = fix_windows(scope, source, state.history.read(), as_of).values()
+        windows = fix_windows(scope, source, state.cursor_rows(), as_of).values()
         if output.method == "count":
             return extract_count(source, windows)
         return pending_windows(spark, windows)

@@ -20,7 +20,7 @@ from rowtide.sinks.base import Sink
 from rowtide.sources.tables import Source
 from rowtide.spec import Definitions
 from rowtide.store.folders import staged
-from rowtide.store.state import StateStore, read_checkpoints
+from rowtide.store.state import State, read_checkpoints
 from rowtide.windows import Checkpoint, TableWindows
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ class Sync:
     definitions: Definitions
     source: Source
     sink: Sink
-    state: StateStore
+    state: State
     audit: bool = True
     keep_current: bool = True
     reject_limit: int = REJECT_LIMIT
@@ -67,12 +67,12 @@ class Sync:
 
     def checkpoints(self) -> dict[str, Checkpoint]:
         """The cursors that each table has saved."""
-        return read_checkpoints(self.state.history.read(), self.definitions)
+        return read_checkpoints(self.state.cursor_rows(), self.definitions)
 
     def windows(self, as_of: datetime, only: str | None = None) -> dict[str, TableWindows]:
         """The windows of a run at ``as_of``, by table."""
         scope = self.definitions.scoped(only) if only else self.definitions
-        return fix_windows(scope, self.source, self.state.history.read(), as_of)
+        return fix_windows(scope, self.source, self.state.cursor_rows(), as_of)
 
     def run(self, as_of: datetime | None = None, only: str | None = None) -> dict[str, Load]:
         """Sync all tables, or ``only`` one and its direct children.
@@ -85,8 +85,12 @@ class Sync:
         try:
             return dict(zip(tables, concurrently(self.source.spark, loads, self.parallelism)))
         finally:
-            if self.keep_current:
-                self.state.refresh_current()
+            self.finish()
+
+    def finish(self) -> None:
+        """End a run, or a series of calls of :meth:`load`, by refreshing the current cursors."""
+        if self.keep_current:
+            self.state.refresh_current()
 
     def load(self, windows: TableWindows) -> Load:
         """Load, audit and checkpoint one table. An empty one is skipped."""
@@ -94,28 +98,25 @@ class Sync:
         if windows.marks.is_empty:
             log.info("%s is empty", table.name)
             return Load(windows)
+        load_id = self._load_id(windows)
         with ExitStack() as copies:
-            rows, rows_rejected = self._accepted_rows(windows, copies)
-            loaded = self.sink.load(table, rows, self._load_id(windows))
-            commit = partial(self._commit, windows, loaded)
+            rows, rows_rejected = self._accepted_rows(windows, load_id, copies)
+            loaded = self.sink.load(table, rows, load_id)
+            commit = partial(self.state.commit, windows, loaded if self.audit else None, load_id)
             rows_loaded, _ = concurrently(self.source.spark, [loaded.count, commit])
         log.info("%s: %d rows loaded, %d rejected", table.name, rows_loaded, rows_rejected)
         return Load(windows, rows_loaded, rows_rejected)
 
-    def _commit(self, windows: TableWindows, loaded: DataFrame) -> None:
-        """Audit first, so that no cursor ever passes rows that have no record of their load."""
-        if self.audit:
-            self.state.record_audit(windows.table, loaded, windows.as_of)
-        self.state.save({windows.table.name: windows.next_cursors()}, windows.save_time)
-
-    def _accepted_rows(self, windows: TableWindows, copies: ExitStack) -> tuple[DataFrame, int]:
+    def _accepted_rows(
+        self, windows: TableWindows, load_id: str, copies: ExitStack
+    ) -> tuple[DataFrame, int]:
         """The changed rows in the destination's types, and how many could not take them.
 
         The source is read once: straight into the sink if that suffices, else into a copy.
         """
         table, rows = windows.table, extract(self.source, windows)
-        if windows.is_scattered:
-            # Otherwise every task of the scan would write a nearly empty file.
+        if windows.is_scattered or table.is_custom:
+            # Otherwise every task of a scan would write a nearly empty file, or one task all rows.
             rows = rows.hint("rebalance")
         target = self.sink.schema(table)
         checked = check_rows(rows, target, table.text_widths, self.charset)
@@ -124,16 +125,13 @@ class Sync:
             checked = check_rows(rows, target, table.text_widths, self.charset)
         if not checked.fallible or checked.rejected.isEmpty():
             return checked.accepted, 0
-        rejected = self.state.record_rejects(table, checked, windows.as_of).count()
+        rejected = self.state.record_rejects(table, checked, windows.as_of, load_id)
         if rejected >= self.reject_limit:
             raise TooManyRejectsError(f"{rejected} rows of {table.name} do not fit the destination")
         return checked.accepted, rejected
 
     def _load_id(self, windows: TableWindows) -> str:
-        """Names a load by the checkpoint it starts from, so that its retry gets the same name.
-
-        Once the history has been rewound, starting from that checkpoint again is a new load.
-        """
-        origin = f"{self.state.path}\n{self.state.history.version().base}\n{windows.table.name}"
+        """Names a load by the checkpoint it starts from, so that its retry gets the same name."""
+        origin = f"{self.state.origin}\n{windows.table.name}"
         digest = hashlib.sha256(origin.encode()).hexdigest()[:12]
         return f"after-{windows.checkpoint.saved_at or 0:013d}-{digest}"

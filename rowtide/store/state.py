@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
@@ -17,7 +18,10 @@ from rowtide.operators.validate import CheckedRows
 from rowtide.session import small_frame
 from rowtide.spec import Definitions, TableSpec
 from rowtide.store.table import StoredTable
-from rowtide.windows import Checkpoint
+from rowtide.windows import Checkpoint, TableWindows
+
+# Cursor values by table and cursor name.
+Cursors = Mapping[str, Mapping[str, int]]
 
 _CURSOR = "table_name string, cursor_name string, cursor_value bigint"
 HISTORY_SCHEMA = f"{_CURSOR}, date_created timestamp_ntz"
@@ -33,7 +37,7 @@ REJECTS_SCHEMA = (
 
 
 def read_checkpoints(history: DataFrame, definitions: Definitions) -> dict[str, Checkpoint]:
-    """The current cursors of the defined tables, from the whole history however old.
+    """The current cursors of the defined tables, however long ago they were saved.
 
     Only cursors that the definitions name are collected: a handful per table.
     """
@@ -49,24 +53,75 @@ def read_checkpoints(history: DataFrame, definitions: Definitions) -> dict[str,
     return {table: Checkpoint(values[table], max(times[table], default=None)) for table in names}
 
 
-class StateStore:
-    """The state tables under one folder, which need not exist yet.
+def audit_rows(table: TableSpec, loaded: DataFrame, at: int) -> DataFrame:
+    """The audit row of every loaded row, dated ``at`` in epoch milliseconds."""
+    return loaded.select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(table.key).alias("col_name"),
+        F.col(quoted(table.key)).cast("long").alias("key_value"),
+        from_millis(F.lit(at)).alias("date_created"),
+    )
+
+
+class State(ABC):
+    """What a sync needs of the place that keeps its cursors.
 
     Where a method takes ``at``, that is the time of the new rows in epoch milliseconds.
     """
 
+    rejects: StoredTable | None = None
+
+    @property
+    @abstractmethod
+    def origin(self) -> str:
+        """Tells this state's loads from those of another that starts at the same checkpoint."""
+
+    @abstractmethod
+    def cursor_rows(self) -> DataFrame:
+        """Rows of the history among which is the latest of every cursor."""
+
+    @abstractmethod
+    def save(self, by_table: Cursors, at: int) -> object:
+        """Append cursors to the history, all together or none."""
+
+    @abstractmethod
+    def commit(self, windows: TableWindows, audited: DataFrame | None, load_id: str) -> None:
+        """Audit a load's rows, if given, and save its cursors. A retry audits no row twice."""
+
+    def refresh_current(self) -> None:
+        """Bring the current cursors in step with the history, unless saving does that."""
+
+    def record_rejects(self, table: TableSpec, rows: CheckedRows, at: int, load_id: str) -> int:
+        """Keep the rejected rows of a load, in place of an earlier attempt's, and count them."""
+        if self.rejects is None:
+            return rows.rejected.count()
+        raw = rows.rejected.columns[: -len(rows.fallible)]
+        bad = (F.when(F.col(quoted(f"bad_{name}")), name) for name in rows.fallible)
+        rejects = rows.rejected.select(
+            F.lit(table.name).alias("table_name"),
+            F.col(quoted(table.key)).try_cast("long").alias("key_value"),
+            F.array_compact(F.array(*bad)).alias("bad_columns"),
+            F.to_json(F.struct(*map(quoted, raw))).alias("raw_json"),
+            from_millis(F.lit(at)).alias("date_created"),
+        )
+        return self.rejects.append(rejects, load_id, table.name).count()
+
+
+class StateStore(State):
+    """The state as stored tables under one folder, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
 
     @cached_property
     def history(self) -> StoredTable:
-        """Every cursor ever saved. Runs resume from this table."""
+        """Every cursor ever saved."""
         return self._table("history", HISTORY_SCHEMA)
 
     @cached_property
     def current(self) -> StoredTable:
-        """One row per cursor, for people and dashboards; see :meth:`refresh_current`."""
+        """One row per cursor, which spares a run the history; see :meth:`refresh_current`."""
         return self._table("current", CURRENT_SCHEMA)
 
     @cached_property
@@ -83,36 +138,35 @@ class StateStore:
         """The rows that a destination could not take, with their raw values as JSON."""
         return self._table("rejects", REJECTS_SCHEMA)
 
-    def save(self, by_table: Mapping[str, Mapping[str, int]], at: int) -> DataFrame:
+    @property
+    def origin(self) -> str:
+        """Once the history has been rewound, starting from a checkpoint again is a new load."""
+        return f"{self.path}\n{self.history.version().base}"
+
+    def cursor_rows(self) -> DataFrame:
+        """The current cursors and what has been saved since, or without those the history."""
+        if (added := self._unseen_history()) is None:
+            return self.history.read()
+        current = self.current.read().withColumnRenamed("last_saved_at", "date_created")
+        return current.drop("first_saved_at").unionByName(added)
+
+    def save(self, by_table: Cursors, at: int) -> DataFrame:
         """Append cursors to the history, all together or none, and return the new rows."""
         rows = [(table, *cursor) for table, saved in by_table.items() for cursor in saved.items()]
         frame = small_frame(self.spark, rows, _CURSOR).coalesce(1)
         return self.history.append(frame.withColumn("date_created", from_millis(F.lit(at))))
 
-    def record_audit(self, table: TableSpec, loaded: DataFrame, at: int) -> DataFrame:
-        """Append the key of every loaded row to the audit log and return the new rows."""
-        return self.audit.append(
-            loaded.select(
-                F.lit(table.name).alias("table_name"),
-                F.lit(table.key).alias("col_name"),
-                F.col(quoted(table.key)).cast("long").alias("key_value"),
-                from_millis(F.lit(at)).alias("date_created"),
-            )
-        )
+    def commit(self, windows: TableWindows, audited: DataFrame | None, load_id: str) -> None:
+        """Audit first, so that no cursor ever passes rows that have no record of their load."""
+        if audited is not None:
+            self.record_audit(windows.table, audited, windows.as_of, load_id)
+        self.save({windows.table.name: windows.next_cursors()}, windows.save_time)
 
-    def record_rejects(self, table: TableSpec, rows: CheckedRows, at: int) -> DataFrame:
-        """Keep the rejected rows of a load and return them as stored."""
-        raw = rows.rejected.columns[: -len(rows.fallible)]
-        bad = (F.when(F.col(quoted(f"bad_{name}")), name) for name in rows.fallible)
-        return self.rejects.append(
-            rows.rejected.select(
-                F.lit(table.name).alias("table_name"),
-                F.col(quoted(table.key)).try_cast("long").alias("key_value"),
-                F.array_compact(F.array(*bad)).alias("bad_columns"),
-                F.to_json(F.struct(*map(quoted, raw))).alias("raw_json"),
-                from_millis(F.lit(at)).alias("date_created"),
-            )
-        )
+    def record_audit(
+        self, table: TableSpec, loaded: DataFrame, at: int, load_id: str | None = None
+    ) -> DataFrame:
+        """Audit a load, in place of an earlier attempt with its id, and return the new rows."""
+        return self.audit.append(audit_rows(table, loaded, at), load_id, table.name)
 
     def refresh_current(self) -> None:
         """Bring the current cursors in step with the history.
@@ -120,11 +174,10 @@ class StateStore:
         The table remembers which version of the history it reflects. Only rows appended since
         are folded in, and a refresh that was missed is made up by the next.
         """
-        latest, seen = str(self.history.version().number), self.current.version().load_id
-        if latest in ("0", seen):
+        latest = str(self.history.version().number)
+        if latest in ("0", self.current.version().load_id):
             return
-        added = self.history.appended_since(int(seen)) if seen else None
-        if added is None:
+        if (added := self._unseen_history()) is None:
             self.current.rewrite(lambda _: cursors.current_cursors(self.history.read()), latest)
         else:
             self._fold_into_current(added, latest)
@@ -148,6 +201,11 @@ class StateStore:
             self.refresh_current()
         return report
 
+    def _unseen_history(self) -> DataFrame | None:
+        """What the current cursors have yet to take in, or None if they must be built anew."""
+        seen = self.current.version().load_id
+        return self.history.appended_since(int(seen)) if seen else None
+
     def _fold_into_current(self, history: DataFrame, version: str) -> None:
         candidates = cursors.as_current(history)
         self.current.fold(candidates, cursors.CURSOR, cursors.combine_current, version)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql.types import StructType
 
 from rowtide import AppendSink, Definitions, FrameSource, StateStore, StoredTable, Sync, TableSpec
@@ -32,6 +33,7 @@ def test_a_stopped_backfill_resumes_and_crosses_a_gap(spark, tmp_path):
     assert [load.rows_loaded for load in capped_backfill(sync, "t", T0)] == [0, 1]
     assert not list(capped_backfill(sync, "t", T0))
     assert bag(sync.sink.destination_of(table).read()) == bag(rows)
+    assert values(sync.state.current.read(), "cursor_value") == [7]
 
 
 def test_a_sweep_resumed_days_later_keeps_its_window(spark, tmp_path):
@@ -48,6 +50,20 @@ def test_a_sweep_resumed_days_later_keeps_its_window(spark, tmp_path):
     assert "id" not in values(sync.state.history.read(), "cursor_name")
 
 
+@pytest.mark.parametrize("update", ["id", "TIMESTAMP_NTZ'2020-01-01'"])
+def test_a_run_in_mid_sweep_reads_only_its_slice_and_the_tail(spark, tmp_path, update):
+    table, folder = TableSpec("t", "id", "u", cap=2), tmp_path / "source"
+    spark.range(8).selectExpr("id", f"{update} AS u").write.partitionBy("id").parquet(str(folder))
+    sync = fresh_sync(spark, tmp_path, table, spark.read.parquet(str(folder)))
+    sync.state.save({"t": {"id": 7, "u": -1}}, 0)
+    start_sweep(sync, "t", T0)
+    # Deliberately corrupted, so that any read of this key fails.
+    for file in folder.glob("id=4/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert [sweep_updates(sync, "t", T0).rows_loaded for _ in range(2)] == [2, 2]
+    assert ("increment_u_id", 3) in bag(sync.state.current.read()["cursor_name", "cursor_value"])
+
+
 def test_a_failed_extract_is_reported_and_its_rejects_are_kept_raw(spark, tmp_path):
     lines = [(1, " 7 "), *[(1, "x")] * 9, (2, "8"), *[(2, "")] * 10]
     typed = StoredTable(spark, tmp_path / "typed", StructType.fromDDL("batch long, n decimal(3,0)"))

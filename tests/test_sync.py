@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark import TaskContext
@@ -27,6 +28,7 @@ from rowtide import (
     incremental_sync,
 )
 from rowtide.errors import DefinitionError, MergeKeyError, TooManyRejectsError
+from rowtide.functions.convert import as_varchar
 from rowtide.session import small_frame
 from tests.helpers import bag, values
 
@@ -87,7 +89,7 @@ def test_auditing_can_be_turned_off(spark, sync, tables):
 def test_a_later_restart_of_a_stopped_run_delivers_each_row_once(
     spark, sync, tables, tmp_path, sink_type
 ):
-    sync = replace(sync, sink=sink_type(spark, tmp_path), audit=False)
+    sync = replace(sync, sink=sink_type(spark, tmp_path))
     tables[ITEMS.name] = spark.range(2)
     sync.run(T0)
     tables[ITEMS.name] = spark.range(4)
@@ -101,6 +103,56 @@ def test_a_later_restart_of_a_stopped_run_delivers_each_row_once(
     else:
         held = sync.sink.destination_of(ITEMS).read()
     assert (values(held, "id"), cursors(sync)) == (list(range(6)), {"id": 5})
+    assert values(sync.state.audit.read(), "key_value") == list(range(6))
+
+
+def test_parallel_tables_that_stop_after_their_audit_are_audited_once(spark, sync, tables):
+    specs = [TableSpec(name, "id") for name in "abc"]
+    sync = replace(sync, definitions=Definitions(specs))
+    for table in specs:
+        tables[table.name] = spark.range(5).selectExpr("id", "IF(id = 0, 'junk', '1') AS n")
+        sync.sink.destination_of(table).create(StructType.fromDDL("id long, n int"))
+    stop_before_checkpoint(sync, T0)
+    assert sync.state.audit.read().count() == 12
+    sync.run(T0 + HOUR)
+    for log, keys in [(sync.state.audit, range(1, 5)), (sync.state.rejects, [0])]:
+        logged = bag(log.read().select("table_name", "key_value"))
+        assert logged == {(name, key): 1 for name in "abc" for key in keys}
+
+
+@pytest.mark.parametrize("keep_current", [True, False])
+def test_idle_runs_leave_the_state_small(spark, sync, tables, tmp_path, monkeypatch, keep_current):
+    monkeypatch.setattr("rowtide.store.table.MAX_SMALL_PARTS", 3)
+    tables[ITEMS.name], sync = spark.range(3), replace(sync, keep_current=keep_current)
+    for run in range(6):
+        sync.run(T0 + run * HOUR)
+        assert len(sync.state.cursor_rows().inputFiles()) <= (1 if keep_current else 2)
+    assert sync.state.history.read().count() == 6
+    for folder in (tmp_path / ITEMS.name, tmp_path / "state/audit"):
+        assert len(list(folder.glob("data/*"))) == len(list(folder.glob("versions/*.json"))) == 1
+
+
+@pytest.mark.parametrize("night", [datetime(2024, 11, 3, 4, 30), datetime(2024, 3, 10, 5, 30)])
+def test_local_stamps_lose_no_edit_when_the_clocks_change(spark, sync, tables, night):
+    zone = ZoneInfo("America/New_York")
+    table = replace(ITEMS, update_column="at", time_zone=zone.key)
+    sync = replace(sync, definitions=Definitions([table]), audit=False)
+    edits = [night + HOUR * step / 6 for step in range(1, 19)]
+    stamps = [edit.replace(tzinfo=UTC).astimezone(zone).replace(tzinfo=None) for edit in edits]
+    for run in range(4):
+        now = night + run * HOUR
+        rows = [(key, run, stamps[key] if edit <= now else None) for key, edit in enumerate(edits)]
+        tables[table.name] = small_frame(spark, rows, "id long, run long, at timestamp_ntz")
+        sync.run(now)
+    loaded = set(bag(sync.sink.destination_of(table).read().where("run > 0").drop("at")))
+    due = {(key, key // 6 + 1) for key in range(18)}
+    assert due <= loaded
+    assert all((stamps[key].month, stamps[key].hour) == (11, 1) for key, _ in loaded - due)
+
+
+def test_an_unknown_time_zone_is_refused():
+    with pytest.raises(DefinitionError):
+        replace(ITEMS, time_zone="Nowhere/Else")
 
 
 @pytest.mark.parametrize("sink_type", [AppendSink, MergeSink])
@@ -152,6 +204,33 @@ def test_text_is_repaired_on_the_way(spark, sync, tables):
     assert values(sync.sink.destination_of(table).read(), "note") == ["café "]
 
 
+def test_all_text_columns_are_repaired_and_fitted_to_their_declared_width(spark, sync, tables):
+    # Made-up text, of which the first is deliberately not UTF-8.
+    raw = small_frame(spark, [(1, b"caf\xe9 noir"), (2, b"long but valid")], "id long, a binary")
+    tables[ITEMS.name] = as_varchar(raw.selectExpr("*", "string(a) AS b"), "a", 5)
+    replace(sync, charset="windows-1252").run(T0)
+    expected = {(1, "café", "café noir"), (2, "long but valid", "long but valid")}
+    assert set(bag(sync.sink.destination_of(ITEMS).read())) == expected
+
+
+def test_numbers_that_would_change_are_rejected(spark, sync, tables):
+    sync.sink.destination_of(ITEMS).create(StructType.fromDDL("id long, n int, x float"))
+    tables[ITEMS.name] = spark.sql(
+        "VALUES (1, 12.00, 0.1D), (2, 12.99, 0.5D), (3, NULL, 0.123456789012D) AS rows(id, n, x)"
+    )
+    sync.run(T0)
+    assert values(sync.sink.destination_of(ITEMS).read(), "n") == [12]
+    assert values(sync.state.rejects.read(), "bad_columns") == [["n"], ["x"]]
+
+
+def test_merged_files_hold_only_the_tables_columns(spark, sync, tables, tmp_path):
+    sync = replace(sync, sink=MergeSink(spark, tmp_path), audit=False)
+    for size in (1, 2):
+        tables[ITEMS.name] = spark.range(size)
+        sync.run(T0 + size * HOUR)
+    assert spark.read.parquet(*sync.sink.destination_of(ITEMS).version().parts).columns == ["id"]
+
+
 def test_a_merge_of_repeated_keys_saves_no_cursor(spark, sync, tables, tmp_path):
     tables[ITEMS.name] = small_frame(spark, [(1, "a"), (1, "b")], "id long, v string")
     with pytest.raises(MergeKeyError):
