@@ -91,6 +91,9 @@ def forecast_key_advance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that suggest a bulk change, a stalled source or a missed schedule."""
+    """The runs that suggest a bulk change, a stalled source or a missed schedule.
+
+    A table that is too young to have a pattern is listed as such, so that it does not look sound.
+    """
     read = Billing(spark, data_dir).read
     return rhythm.unusual_runs(read("keylog"), read("table_defs"), MIN_CHECKPOINTS)

@@ -131,6 +131,8 @@ def unusual_runs(history: DataFrame, tables: DataFrame, min_checkpoints: int) ->
     * ``bulk_change``: the key moved much further than the interval explains.
     * ``stalled_source``: it moved much less, or not at all.
     * ``late_run``: the volume is normal, but the run came long after the usual interval.
+    * ``too_little_history``: the latest run of a table with fewer than ``min_checkpoints``, which
+      has no pattern to be held against yet.
 
     ``score`` is the distance from the expected advance in the table's own robust standard
     deviations, on a logarithmic scale.
@@ -146,12 +148,20 @@ def unusual_runs(history: DataFrame, tables: DataFrame, min_checkpoints: int) ->
         .when(F.col("hours") > F.col("usual_hours") * LATE_INTERVALS, "late_run")
     )
     figures = ["advance", "expected_advance", "score", "hours", "usual_hours"]
+    latest = key_cursors(history, tables).groupBy("table_name").agg(F.max("date_created"))
+    young = (
+        latest.toDF("table_name", "saved_at")
+        .join(habits, "table_name", "left_anti")
+        .join(advances.where("age = 0"), ["table_name", "saved_at"], "left")
+        .selectExpr("table_name", "saved_at", "'too_little_history' AS finding", "advance", "hours")
+    )
     return (
         runs.join(habits, "table_name")
         .withColumn("expected_advance", _expected_advance())
         .withColumn("score", (F.log1p(advance) - F.log1p(expected)) / F.col("deviation"))
         .select("table_name", "saved_at", finding.alias("finding"), *figures)
         .where("finding IS NOT NULL")
+        .unionByName(young, allowMissingColumns=True)
     )
 
 

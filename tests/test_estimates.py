@@ -183,6 +183,7 @@ def test_planted_oddities_are_flagged_and_nothing_else(spark, tmp_path):
         ("t1", "bulk_change", 5000): 1,
         ("t2", "stalled_source", 0): 2,
         ("t3", "late_run", 3000): 1,
+        ("too_young", "too_little_history", 5000): 1,
     }
 
 
