@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.frames import union_all
 from rowtide.operators.ordered import OrderedGroups, later_rows, with_bucket
-from rowtide.session import small_frame
 
-# The most milestones that are collected, and the most answers that are broadcast.
+# The most cuts that are collected, and the most answers that are broadcast.
 MAX_ANSWERS = 200_000
 
 # Buckets are found by comparing doubles, which are exact for integers below this.
@@ -29,30 +28,24 @@ def least_ahead(
     shuffled. Beyond ``max_answers``, rows and milestones are sorted together in parallel slices.
     """
     group, key, value = milestones.columns
-    known = milestones.limit(max_answers + 1).collect()
-    keys = sorted({milestone[key] for milestone in known})
-    answers = len(keys) * len({milestone[group] for milestone in known})
+    cuts = milestones.select(group, key).limit(max_answers + 1).collect()
+    keys = sorted({cut[key] for cut in cuts})
+    answers = len(keys) * len({cut[group] for cut in cuts})
     if answers > max_answers or any(abs(k) >= _EXACT_DOUBLES for k in keys):
         return _by_sorting(rows, milestones)
 
-    schema = milestones.select(group, value, F.lit(0).alias("_bucket")).schema.toNullable()
-    by_bucket = small_frame(rows.sparkSession, _answers(known, keys), schema)
-    bucketed = with_bucket(rows, F.col(key), [k + 1 for k in keys], "_bucket")
-    return bucketed.join(F.broadcast(by_bucket), [group, "_bucket"], "left").drop("_bucket")
-
-
-def _answers(milestones: list[Row], keys: list[int]) -> list[tuple]:
-    """Group, least value and bucket, where bucket n holds the rows up to the n-th key."""
-    values = {(group, key): value for group, key, value in milestones}
-    answers = []
-    for group in {group for group, _ in values}:
-        least = None
-        for bucket, key in reversed(list(enumerate(keys))):
-            value = values.get((group, key))
-            if least is None or (value is not None and value < least):
-                least = value
-            answers.append((group, least, bucket))
-    return answers
+    def bucketed(frame: DataFrame) -> DataFrame:
+        return with_bucket(frame, F.col(key), [k + 1 for k in keys], "_bucket")
+
+    # Bucket n holds the rows up to the n-th key. A milestone answers for its own bucket and for
+    # those back to its group's previous milestone.
+    downwards = Window.partitionBy(group).orderBy(F.desc(key))
+    first = F.coalesce(F.lead("_bucket").over(downwards) + 1, F.lit(0))
+    spans = bucketed(milestones).select(
+        group, F.min(value).over(downwards).alias(value), F.sequence(first, "_bucket").alias("_all")
+    )
+    by_bucket = F.broadcast(spans.select(group, value, F.explode("_all").alias("_bucket")))
+    return bucketed(rows).join(by_bucket, [group, "_bucket"], "left").drop("_bucket")
 
 
 def _by_sorting(rows: DataFrame, milestones: DataFrame) -> DataFrame:

@@ -81,5 +81,5 @@ def test_least_ahead_with_few_and_with_many_milestones(spark, offset, max_answer
         small_frame(spark, marks, "g string, k long, v long"),
         max_answers,
     )
-    assert ("Window" in plan_of(answered)) == is_sorted
+    assert ("Union" in plan_of(answered)) == is_sorted
     assert bag(answered) == expected
