@@ -80,6 +80,9 @@ SYNC_VALIDATED_LOAD = f"""
     WHERE NOT is_bad
       AND batch_id NOT IN (SELECT batch_id FROM ({REJECT_BAD_ROWS}) WHERE batch_failed)"""
 
+# The notes that are not UTF-8, decoded as windows-1252 and fitted into 80 bytes.
+RECOVERED_NOTES = _fitted(f"SELECT *, 80 AS byte_width FROM ({REPAIR_TEXT_OTHER_CHARSET})")
+
 MERGE_KEY_VIOLATIONS = """
     SELECT batch_id, person_id, if(person_id IS NULL, 'null_key', 'repeated_key') AS violation,
            count(*) AS n_rows, min(line_id) AS first_line_id

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import TooManyRejectsError
+from rowtide.functions.convert import as_varchar
 from rowtide.jobs.billing import (
     INVOICE,
     PAYMENT,
@@ -24,6 +25,7 @@ from rowtide.jobs.billing import (
     linked,
     schema_of,
 )
+from rowtide.jobs.cleaning import LEGACY_CHARSET, NOTES_BYTES
 from rowtide.operators import detect
 from rowtide.operators.frames import table_name, union_all
 from rowtide.plans.extraction import extract
@@ -34,7 +36,8 @@ from rowtide.session import concurrently, small_frame
 from rowtide.sinks.base import Naming
 from rowtide.sinks.files import FileSink
 from rowtide.sinks.tables import AppendSink, MergeSink
-from rowtide.spec import TableSpec
+from rowtide.sources.tables import FrameSource
+from rowtide.spec import Definitions, TableSpec
 from rowtide.store.state import StateStore
 from rowtide.windows import TableWindows
 
@@ -53,6 +56,8 @@ PAID_INVOICES = TableSpec(
 
 LEDGER_AMOUNTS = {INVOICE: "decimal(6,2)", PAYMENT: "decimal(5,2)"}
 
+LEGACY_PERSONS = TableSpec("legacy.person_raw", "line_id")
+
 
 def sync_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run of all tables, with the payments capped and swept. Returns its audit."""
@@ -193,12 +198,12 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     billing = Billing(spark, data_dir)
     tables = (PERSON, PERSON_NAME, replace(INVOICE, update_column=None))
-    first = billing.sync(AppendSink(spark, billing.workspace), *tables)
+    first = billing.sync(AppendSink(spark, billing.workspace), *tables, audit=True)
     with suppress(_Stopped):
         replace(first, state=_StopsAtNames(spark, billing.state.path), parallelism=1).run(RUN_TIME)
 
     sink = AppendSink(spark, billing.workspace)
-    billing.sync(sink, *tables).run(RUN_TIME)
+    billing.sync(sink, *tables, audit=True).run(RUN_TIME)
     keys = union_all(
         appended(sink, table).select(table_name(table), F.col(table.key).alias("key_value"))
         for table in tables
@@ -243,6 +248,20 @@ def sync_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, report, f"{columns}, failed boolean, key_cursor bigint")
 
 
+def sync_unreadable_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first run over the older system's persons, whose text is not all UTF-8. Returns the load.
+
+    The run finds the text columns and their widths in the source's schema. What is not valid is
+    decoded in the system's character set and fitted to its column, so no row is lost.
+    """
+    billing = Billing(spark, data_dir)
+    legacy = as_varchar(billing.read(LEGACY_PERSONS.name), "notes", NOTES_BYTES)
+    source = FrameSource(spark, {LEGACY_PERSONS.name: legacy})
+    sink, state = AppendSink(spark, billing.workspace), billing.blank_state()
+    Sync(Definitions([LEGACY_PERSONS]), source, sink, state, charset=LEGACY_CHARSET).run(RUN_TIME)
+    return sink.destination_of(LEGACY_PERSONS).read(if_missing=legacy.schema)
+
+
 class _Stopped(Exception):
     """The stop of the restart drill."""
 

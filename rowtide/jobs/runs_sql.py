@@ -15,6 +15,7 @@ from rowtide.jobs.billing_sql import (
     per_source,
 )
 from rowtide.jobs.capture_sql import RELATED_CHANGES_CAPPED
+from rowtide.jobs.cleaning_sql import RECOVERED_NOTES, REPAIR_TEXT
 
 
 def _key_window(source: str, name: str, keys_of: str) -> str:
@@ -132,3 +133,10 @@ def _narrow_load(source: str, too_large: int) -> str:
 
 
 SYNC_WITH_REJECTS = f"{_narrow_load('invoice', 10_000)} UNION ALL {_narrow_load('payment', 1_000)}"
+
+SYNC_UNREADABLE_TEXT = f"""
+    SELECT line_id, batch_id, person_id, birth_date, credit_limit,
+           if(was_repaired, fitted, decoded.notes) AS notes
+    FROM person_raw
+    JOIN ({REPAIR_TEXT}) decoded USING (line_id)
+    LEFT JOIN ({RECOVERED_NOTES}) USING (line_id)"""

@@ -49,6 +49,7 @@ EXPECTED = {
     runs.sync_first_run: runs_sql.SYNC_FIRST_RUN,
     runs.sync_restart_after_stop: runs_sql.SYNC_RESTART_AFTER_STOP,
     runs.sync_with_rejects: runs_sql.SYNC_WITH_REJECTS,
+    runs.sync_unreadable_text: runs_sql.SYNC_UNREADABLE_TEXT,
     loading.capped_backfill: loading_sql.CAPPED_BACKFILL,
     loading.sweep_updates: loading_sql.SWEEP_UPDATES,
     loading.routed_load: loading_sql.ROUTED_LOAD,
