@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import any_of, quoted
 from rowtide.llm.cluster import file_limit, side_tables, unused_name
-from rowtide.store.folders import Stage, materialize
+from rowtide.store.folders import Stage, materialize, staged
 
 ANY = "*"
 
@@ -73,8 +73,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     size = (word_count() if tokens is None else tokens).cast("long")
     path = F.array(*(F.col(quoted(level)).cast("string") for level in mixture.levels))
     identity = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    with side_tables(docs) as stage:
-        sized = stage(docs.select(path.alias("path"), identity.alias("id"), size.alias("tokens")))
+    sized = docs.select(path.alias("path"), identity.alias("id"), size.alias("tokens"))
+    with staged(sized) as sized, side_tables(docs) as stage:
         sized = sized.where("tokens > 0")
         supply = stage(sized.groupBy("path").agg(F.sum("tokens").alias("supply")))
         leaves = stage(
