@@ -32,6 +32,7 @@ from rowtide.llm.cluster import (
     with_text_columns,
 )
 from rowtide.llm.components import connected_components
+from rowtide.operators.keys import WantedKeys
 from rowtide.store.folders import Stage, materialize, staging
 
 # A node fills a block like at least this many n-grams, which bounds the pairs in a tile.
@@ -102,7 +103,8 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         buckets = stage(_shared_buckets(signed, nodes))
         tiles = _tiles(buckets, stage(_cells(buckets, nodes, stage)), join, stage)
         verified = stage(
-            texts.withColumnRenamed("doc_id", "node")
+            WantedKeys.measure(tiles.select("node"))
+            .matching(texts.withColumnRenamed("doc_id", "node"))
             .join(tiles, ["node", "text_hash"])
             .select("node", "copies", "text", F.inline("tiles"))
             .repartition(shuffle_partitions(docs.sparkSession), "low", "high")
