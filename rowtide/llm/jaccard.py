@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import arrays, shingles
 from rowtide.llm.cluster import (
+    file_limit,
     shuffle_partitions,
+    side_tables,
     unused_name,
     with_group_values,
     with_text_columns,
 )
 from rowtide.llm.components import connected_components
 from rowtide.operators.keys import WantedKeys
-from rowtide.store.folders import Stage, materialize, staging
+from rowtide.store.folders import Stage, materialize
 
 # A node fills a block like at least this many n-grams, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 400
@@ -78,29 +80,34 @@ def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
     an id are one document, with the text of least hash. Rows without an id are left out, and other
     columns are ignored.
     """
-    return _classes(docs, join).drop("text_hash")
+    return _classes(docs, join).drop("text_hash", "rows")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of the first document of each class, and the rows that have no id to be joined by."""
+    classes = _classes(docs, join)
+    doubtful = classes.where("doc_id != class_id or rows > 1").select("doc_id")
+    kept = WantedKeys.measure(doubtful).others(docs)
+
     key = ["doc_id", unused_name(docs, "text_hash")]
-    firsts = _classes(docs, join).where("doc_id = class_id").select("doc_id", "text_hash")
-    hashed, firsts = docs.withColumn(key[1], F.xxhash64("text")), firsts.toDF(*key)
-    kept = hashed.join(firsts, [hashed[name] == firsts[name] for name in key], "left_semi")
-    return kept.dropDuplicates(key).drop(key[1]).union(docs.where("doc_id is null"))
+    repeated = classes.where("doc_id = class_id and rows > 1").select("doc_id", "text_hash")
+    if not (repeated := WantedKeys.measure(repeated.toDF(*key))).count:
+        return kept
+    copies = repeated.matching(docs.withColumn(key[1], F.xxhash64("text")))
+    return kept.union(copies.dropDuplicates(key).drop(key[1]))
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    with staging(docs.sparkSession) as stage:
+    with side_tables(docs) as stage:
         sign = partial(_sign, join=join, banding=join.banding)
         signed = with_text_columns(texts, sign, "set_hash binary, n_grams long, bands array<long>")
         signed = stage(signed.drop("text"))
         members = stage(_equal_sets(signed))
         nodes = members.where("doc_id = node")
-        buckets = stage(_shared_buckets(signed, nodes))
+        buckets = stage(_shared_buckets(nodes))
         tiles = _tiles(buckets, stage(_cells(buckets, nodes, stage)), join, stage)
         verified = stage(
             WantedKeys.measure(tiles.select("node"))
@@ -111,43 +118,42 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             .groupBy("low", "high")
             .applyInArrow(lambda tile: _verify(tile, join), "node long, root long, links long")
         )
-        return materialize(
-            members.join(stage(_linked_nodes(verified, stage)), "node", "left").select(
-                "doc_id",
-                F.coalesce("class_id", "node").alias("class_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                "text_hash",
-            )
+        classes = members.join(stage(_linked_nodes(verified, stage)), "node", "left").select(
+            "doc_id",
+            F.coalesce("class_id", "node").alias("class_id"),
+            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            "text_hash",
+            "rows",
         )
+        return materialize(classes.coalesce(file_limit(docs)))
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """One row per document, with its node and the number of documents in that."""
     lone = F.col("doc_id").cast("string").cast("binary")
     set_hash = F.when(F.col("n_grams") > 0, F.col("set_hash")).otherwise(lone).alias("set_hash")
-    chosen = F.min(F.struct("text_hash", set_hash, "n_grams")).alias("chosen")
-    documents = signed.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*")
+    chosen = F.min(F.struct("text_hash", set_hash, "n_grams", "bands")).alias("chosen")
+    by_id = signed.groupBy("doc_id").agg(chosen, F.count("*").alias("rows"))
+    documents = by_id.select("doc_id", "chosen.*", "rows")
     return with_group_values(
         documents, "set_hash", "doc_id", node=(F.min, "doc_id"), copies=(F.sum, F.lit(1))
     ).drop("set_hash")
 
 
-def _shared_buckets(signed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of the band buckets that have several, each with the bucket's ``first`` node."""
-    banded = signed.join(nodes, ["doc_id", "text_hash"], "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")
-    )
-    several = F.col("first") < F.col("last")
-    return with_group_values(
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The members of the band buckets that have several, each with the ``first`` node it meets."""
+    banded, several = nodes.select("node", F.explode("bands").alias("bucket")), F.expr("first < last")
+    shared = with_group_values(
         banded, "bucket", "node", keep=several, first=(F.min, "node"), last=(F.max, "node")
-    ).drop("last")
+    )
+    return shared.select("bucket", "node", F.min("first").over(Window.partitionBy("node")).alias("first"))
 
 
 def _cells(buckets: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
     """Each candidate with its ``cell``, the least node within two buckets, and that cell's load."""
-    near = buckets.withColumn("first", F.min("first").over(Window.partitionBy("node")))
-    reached = with_group_values(near, "bucket", "node", cell=(F.min, "first"))
-    cells = stage(reached.groupBy("node").agg(F.min("cell").alias("cell")).join(nodes, "node"))
+    reached = with_group_values(buckets, "bucket", "node", cell=(F.min, "first"))
+    cells = reached.groupBy("node").agg(F.min("cell").alias("cell"))
+    cells = stage(cells.join(nodes.select("node", "text_hash", "copies", "n_grams"), "node"))
     weight = F.greatest("n_grams", F.lit(_LEAST_WEIGHT))
     return with_group_values(cells, "cell", "node", load=(F.sum, weight), size=(F.sum, F.lit(1)))
 
