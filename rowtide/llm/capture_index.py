@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
+from operator import attrgetter
 from typing import TypeVar
 
 import numpy as np
@@ -27,12 +28,16 @@ from rowtide.store.folders import staged
 T = TypeVar("T")
 
 _ORDER = ("url_key", "timestamp", "page_id", "file", "offset")
+_TIE_BREAKS = attrgetter(*_ORDER[1:])
 _RUN_SCHEMA = pa.schema(
     [("url_key", pa.string()), *CAPTURE_SCHEMA, ("run", pa.int64()), ("place", pa.int64())]
 )
 _MERGED = ("part", "position", "capture_no")
 
-_URL = re.compile(r"([a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)")
+_URL = re.compile(
+    r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?:[^/?#]*@)?(?P<host>[^/?#]*?)(?P<port>:\d*)?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#|$)"
+)
 _DEFAULT_PORTS = {"http": ":80", "https": ":443"}
 
 
@@ -128,13 +133,16 @@ def _sort_key(key: str, timestamp: str, page_id: int | None, file: str, offset:
     return key, timestamp, page_id is not None, page_id, file, offset
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], folder: str, size: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(
+    batches: Iterator[pa.RecordBatch], folder: str, size: int
+) -> Iterator[pa.RecordBatch]:
     run = TaskContext.get().partitionId() << 32
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         captures = (capture for capture, _ in read_records(folder, name))
         while held := list(islice(captures, size)):
-            keyed = [(_sort_key(url_key(c.url), c.timestamp, c.page_id, c.file, c.offset), c) for c in held]
-            rows = [(key[0], *c, run, place) for place, (key, c) in enumerate(sorted(keyed))]
+            keys = (_sort_key(url_key(c.url), *_TIE_BREAKS(c)) for c in held)
+            ordered = enumerate(sorted(zip(keys, held)))
+            rows = [(key[0], *capture, run, place) for place, (key, capture) in ordered]
             yield arrays.batch_of(rows, _RUN_SCHEMA)
             run += 1
 
@@ -150,9 +158,9 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     _, histories = arrays.runs(arrays.changes(np.array([keys[i][0] for i in order], object)))
     position = np.arange(len(order))
-    added = (np.full(len(order), TaskContext.get().partitionId()), position, arrays.ranges(1, histories))
+    part = np.full(len(order), TaskContext.get().partitionId())
     merged = rows.drop_columns(["run", "place"]).take(order)
-    for name, values in zip(_MERGED, added):
+    for name, values in zip(_MERGED, (part, position, arrays.ranges(1, histories))):
         merged = merged.append_column(name, pa.array(values))
     on_border = (position < histories[0]) | (position >= len(order) - histories[-1])
     yield from merged.append_column("on_border", pa.array(on_border)).to_batches(10_000)

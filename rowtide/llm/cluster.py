@@ -34,7 +34,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                inside = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(inside, module.read_bytes())
         folder, name = Folder(spark, scratch_path(spark, "code")), f"{_PACKAGE.name}-modules.zip"
         folder.publish_file(name, content.getvalue())
         spark.sparkContext.addPyFile(folder / name)

@@ -44,7 +44,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 def dealt_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """A folder's full URI, and its manifest spread over the tasks that are to read the files."""
     ship_package(spark)
-    return Folder(spark, path).path, read_manifest(spark, path).repartition(shuffle_partitions(spark))
+    manifest = read_manifest(spark, path)
+    return Folder(spark, path).path, manifest.repartition(shuffle_partitions(spark))
 
 
 def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:

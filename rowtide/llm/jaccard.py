@@ -142,11 +142,12 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of the band buckets that have several, each with the ``first`` node it meets."""
-    banded, several = nodes.select("node", F.explode("bands").alias("bucket")), F.expr("first < last")
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    several = F.col("first") < F.col("last")
     shared = with_group_values(
         banded, "bucket", "node", keep=several, first=(F.min, "node"), last=(F.max, "node")
     )
-    return shared.select("bucket", "node", F.min("first").over(Window.partitionBy("node")).alias("first"))
+    return shared.drop("last").withColumn("first", F.min("first").over(Window.partitionBy("node")))
 
 
 def _cells(buckets: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
@@ -189,7 +190,7 @@ def _linked_nodes(verified: DataFrame, stage: Stage) -> DataFrame:
     per_node = Window.partitionBy("node")
     bridges = verified.select("root", F.min("root").over(per_node)).toDF("node", "root")
     classes = connected_components(bridges.where("node > root"), stage).toDF("root", "class_id")
-    totals = verified.groupBy("node").agg(F.min("root").alias("root"), F.sum("links").alias("links"))
+    totals = verified.groupBy("node").agg(F.min("root"), F.sum("links")).toDF(*verified.columns)
     return totals.join(classes, "root", "left").select(
         "node", "links", F.coalesce("class_id", "root").alias("class_id")
     )

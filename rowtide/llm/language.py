@@ -122,7 +122,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for chunk in arrays.chunks(batch["text"], _CHUNK_CHARS, _CHUNK_ROWS):
             labels = batch["lang"][chunk].dictionary_encode()
             which, grams, counts = _count_grams(batch["text"][chunk], labels.indices.to_numpy())
-            held.append(pa.table({"lang": labels.dictionary.take(which), "gram": grams, "n": counts}))
+            languages = labels.dictionary.take(which)
+            held.append(pa.table({"lang": languages, "gram": grams, "n": counts}))
             size += len(grams)
             if size > _HELD_COUNTS:
                 yield from summed(held)
@@ -161,7 +162,7 @@ def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """By code point: its lower case, or a space if it is no part of words; and if it is a letter."""
+    """By code point: its lower case, or a space if words lack it; and whether it is a letter."""
     characters = list(map(chr, range(2**_CHAR_BITS)))
     kinds = np.array(list(map(unicodedata.category, characters)), "U1")
     lower = np.array(list(map(str.lower, characters)), "U1").view(np.uint32)

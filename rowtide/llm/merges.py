@@ -47,8 +47,10 @@ class BytePairModel:
         pairs = (p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"])
         left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
         self._ranks = pd.Index(left << 32 | right)
-        self._merges = dict(zip(zip(left.tolist(), right.tolist()), enumerate(self._merged.tolist())))
-        self._inner, self._final = (np.array([ids[c + end] for c in _BYTE_OF]) for end in ("", word_end))
+        ranked = enumerate(self._merged.tolist())
+        self._merges = dict(zip(zip(left.tolist(), right.tolist()), ranked))
+        self._inner = np.array([ids[char] for char in _BYTE_OF])
+        self._final = np.array([ids[char + word_end] for char in _BYTE_OF])
         self.encode = PieceEncoder(self._encode_pieces)
 
         tokens = {number: token for token, number in (ids | self._added).items()}
@@ -109,7 +111,7 @@ class BytePairModel:
         return np.array(ids, ID_TYPE).tobytes()
 
     def _merge_alone(self, word: np.ndarray) -> list[int]:
-        """Make the same merges in one word of any length, from a heap of those that are possible."""
+        """Make the same merges in one word of any length, from a heap of the possible ones."""
         find, size = self._merges.get, len(word)
         symbols = [*self._inner[word[:-1]].tolist(), int(self._final[word[-1]]), None]
         following, preceding = list(range(1, size + 2)), list(range(-1, size))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.columns import quoted
 from rowtide.llm.cluster import file_limit, side_tables
 from rowtide.llm.robust import chi_square_quantile, fit_estimates, squared_distance
 from rowtide.store.folders import materialize
@@ -105,7 +106,8 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         slice(words, 3, size(words) - 2), sequence(0, size(words) - 3)))"""
     equal = " and ".join(f"windows[i]['{part}'] = windows[i - 1]['{part}']" for part in (2, 1, 0))
     covered = ", ".join(f"windows[i - {back}]['3'] + {n}" for back in (0, 1) for n in range(3))
-    repeats = f"transform(filter(sequence(1, size(windows) - 1), i -> {equal}), i -> array({covered}))"
+    seconds = f"filter(sequence(1, size(windows) - 1), i -> {equal})"
+    repeats = f"transform({seconds}, i -> array({covered}))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -117,7 +119,7 @@ def text_statistics(rows: DataFrame) -> DataFrame:
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
         "n_non_letters": r"regexp_count(text, r'[^\p{L}\s\p{M}]')",
     }
-    carried = F.struct(*(rows[name] for name in rows.drop("text").columns)).alias("carried")
+    carried = F.struct(*map(quoted, rows.drop("text", *counts).columns)).alias("carried")
     return (
         rows.select(carried, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
         .selectExpr(

@@ -47,7 +47,8 @@ def fit_estimates(
     inflation = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
     estimates = stage(_inverted(_quartile_start(points, noise), size))
     for step in range(max_steps):
-        estimates = stage(_inverted(_concentrate(points, estimates, noise, support, inflation), size))
+        tighter = _concentrate(points, estimates, noise, support, inflation)
+        estimates = stage(_inverted(tighter, size))
         if step and (estimates.agg(F.max("gain")).first()[0] or 0) <= tolerance:
             break
     return estimates.drop("gain")
@@ -97,7 +98,11 @@ def _quartile_start(points: DataFrame, noise: Sequence[float]) -> DataFrame:
 
 
 def _concentrate(
-    points: DataFrame, estimates: DataFrame, noise: Sequence[float], support: float, inflation: float
+    points: DataFrame,
+    estimates: DataFrame,
+    noise: Sequence[float],
+    support: float,
+    inflation: float,
 ) -> DataFrame:
     """The mean and covariance of each group's nearest points.
 
@@ -126,7 +131,8 @@ def _concentrate(
         for j in axes
     )
     center = _array(f"m{i}" for i in axes)
-    return means.selectExpr("group", f"{center} as center", f"{_array(cells)} as covariance", "before")
+    covariance = _array(cells)
+    return means.selectExpr("group", f"{center} as center", f"{covariance} as covariance", "before")
 
 
 def _inverted(estimates: DataFrame, size: int) -> DataFrame:
@@ -139,7 +145,8 @@ def _inverted(estimates: DataFrame, size: int) -> DataFrame:
             'cells', transform(s.cells, (v, n) -> case
                 when {row} = k and {column} = k then -1 / v
                 when {row} = k or {column} = k then v / {pivot}
-                else v - s.cells[{row} * {size} + k] * s.cells[k * {size} + {column}] / {pivot} end),
+                else v - s.cells[{row} * {size} + k] * s.cells[k * {size} + {column}] / {pivot}
+                end),
             'log_det', s.log_det + ln({pivot})))"""
     return estimates.selectExpr("group", "center", "before", f"{swept} as swept").selectExpr(
         "group",

@@ -142,11 +142,15 @@ def _climb(links: DataFrame, stage: Stage) -> DataFrame:
     """Each reply's ``root`` and ``depth``. Every pass doubles how far up the replies look."""
     paths = stage(
         links.selectExpr(
-            "node", "parent.message_id as parent_id", "parent as root", "1L as depth", "true as open"
+            "node",
+            "parent.message_id as parent_id",
+            "parent as root",
+            "1L as depth",
+            "true as open",
         )
     )
     while paths.agg(F.max("open")).first()[0]:
-        above = paths.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("up"))
+        above = paths.selectExpr("node as root", "struct(root, depth, open) as up")
         climbed = paths.where("open").join(above, "root", "left").selectExpr(
             "node",
             "parent_id",

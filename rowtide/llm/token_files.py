@@ -79,7 +79,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, layout: Layout
 
     order = (F.col("doc_id"), F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _WRITTEN)
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = ordered.mapInArrow(write, _WRITTEN)
     # One row per file is all that meets in a single task.
     so_far = Window.partitionBy(F.col("file").isNull()).orderBy("task", "number")
     placed = written.select(

@@ -30,7 +30,7 @@ from rowtide.store.folders import staged
 NO_URL = "about:blank"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BREAK = b"\r\n\r\n"
 _GZIP = 31
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -78,10 +78,11 @@ def write_archives(
     """
     folder = files.new_folder(pages.sparkSession, path)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+    url = F.nullif(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     capture = F.struct(
         F.col("page_id").cast("long").alias("page_id"),
         F.coalesce(F.unix_seconds(captured_at), F.lit(0)).alias("seconds"),
-        F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit(NO_URL)).alias("url"),
+        F.coalesce(url, F.lit(NO_URL)).alias("url"),
     )
     # Payloads are told apart by SHA-256, since different ones with equal SHA-1 can be made.
     rows = pages.select(capture.alias("own"), payload.alias("payload"))
@@ -148,7 +149,8 @@ def read_records(folder: str, name: str, offset: int = 0) -> Iterator[tuple[Capt
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for rows in arrays.in_chunks(batches, _CHUNK_BYTES, "payload") for row in rows.to_pylist())
+    chunks = arrays.in_chunks(batches, _CHUNK_BYTES, "payload")
+    rows = (row for chunk in chunks for row in chunk.to_pylist())
     for first in rows:
         name, sink = files.create(folder, ".warc.gz")
         with sink:
@@ -190,7 +192,7 @@ def _capture_record(own: dict, original: dict | None, payload: bytes) -> bytes:
             "WARC-Refers-To-Target-URI": _uri(original),
             "WARC-Refers-To-Page-ID": original["page_id"],
         }
-    return _member(fields, _HTTP_HEAD % len(payload) + (b"" if original else payload))
+    return _member(fields, _HTTP_HEAD % len(payload) + _BREAK + (b"" if original else payload))
 
 
 def _member(fields: dict, block: bytes) -> bytes:
@@ -212,7 +214,8 @@ def _members(source: pa.NativeFile, offset: int) -> Iterator[tuple[int, int, byt
                 parts.append(inflater.decompress(waiting))
             except zlib.error as error:
                 raise ValueError(f"the record at {offset} is damaged") from error
-            length, waiting = length + len(waiting) - len(inflater.unused_data), inflater.unused_data
+            length += len(waiting) - len(inflater.unused_data)
+            waiting = inflater.unused_data
         yield offset, length, b"".join(parts)
         offset += length
 

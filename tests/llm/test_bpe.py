@@ -67,7 +67,8 @@ def test_short_and_long_documents_round_trip(spark, definition, library):
     in_one_pass = bpe.encode(docs, definition, leaf_chars=700, decoded=True).collect()
     assert Counter((i, n, tuple(ids), text) for i, n, ids, text in in_one_pass) == expected
     in_two = bpe.decode(bpe.encode(docs, definition, packed=True), definition).collect()
-    assert Counter((i, n, tuple(np.frombuffer(ids, "<u4")), t) for i, n, ids, t in in_two) == expected
+    unpacked = ((i, n, tuple(np.frombuffer(ids, "<u4")), text) for i, n, ids, text in in_two)
+    assert Counter(unpacked) == expected
 
 
 def test_empty_tables_and_odd_ids(spark, definition, library):

@@ -33,7 +33,8 @@ def test_likeness_follows_edits_order_and_repeats(spark):
     others = [text, text[:300] + "#" + text[301:], text[:250], text[200:] + text[:200], text * 2]
     others += [prose("unrelated", 60, "ru"), ""]
     settings = OrderMinHash(hashes=2000)
-    rows = with_fingerprint(documents(spark, [(i, text, o) for i, o in enumerate(others)], "other string"), settings)
+    pairs = documents(spark, [(i, text, other) for i, other in enumerate(others)], "other string")
+    rows = with_fingerprint(pairs, settings)
     rows = with_fingerprint(rows, settings, "other", "second")
     found = by_id(rows.withColumn("near", likeness(F.col("fingerprint"), F.col("second"))))
     for i, other in enumerate(others):
@@ -45,7 +46,7 @@ def test_fingerprints_depend_on_the_whole_text_and_nothing_else(spark):
     long = prose("long", 40_000)
     texts = [*ODD_TEXTS, long, long + prose("tail", 20_000)]
     docs = with_clashes(documents(spark, [(None, text) for text in texts * 2]), "fingerprint")
-    found = {(row.text or "", row.fingerprint, row.result) for row in with_fingerprint(docs).collect()}
+    found = {(r.text or "", r.fingerprint, r.result) for r in with_fingerprint(docs).collect()}
     assert len(found) == len({fingerprint for _, fingerprint, _ in found}) == len(texts) - 1
     assert {(len(fingerprint), kept) for _, fingerprint, kept in found} == {(512, "mine")}
 

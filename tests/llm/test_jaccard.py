@@ -70,7 +70,8 @@ def test_empty_table(spark):
 def test_the_chosen_banding_reaches_its_recall_at_the_threshold():
     banding = Banding.choose(threshold=0.8, recall=0.95, max_hashes=128)
     assert Banding(banding.bands - 1, banding.rows).recall(0.8) < 0.95 <= banding.recall(0.8)
-    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair in range(2000) for size in (44, 54)]
+    shapes = [(pair, size) for pair in range(2000) for size in (44, 54)]
+    texts = [" ".join(f"{pair}-{n}" for n in range(size)) for pair, size in shapes]
     bands = band_hashes(*word_grams(pa.array(texts), 5), banding, seed=0)
     met = (bands[::2] == bands[1::2]).any(axis=1).mean()
     assert met == pytest.approx(banding.recall(0.8), abs=0.015)
@@ -88,7 +89,7 @@ def test_overlaps_count_rare_and_common_grams_alike():
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(2).sample(range(40), 40)
-    edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(200, n) for n in (100, 101)]
+    edges = [(max(pair), min(pair)) for pair in zip(path, path[1:])] + [(200, 100), (200, 101)]
     with staging(spark) as stage:
         found = connected_components(small_frame(spark, edges, "node long, root long"), stage)
         assert dict(found.collect()) == dict.fromkeys(range(1, 40), 0) | {101: 100, 200: 100}

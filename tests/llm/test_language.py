@@ -34,7 +34,10 @@ def test_profiles_and_distances_match_a_plain_implementation(spark):
     labelled += [(prose(0, 9, "de").upper(), None), (prose("long", 100_000, "ru"), None)]
     docs = documents(spark, [(i, *row) for i, row in enumerate(labelled)], "lang string")
     profiles = learn_profiles(docs, size=200)
-    totals = {lang: sum((gram_counts(t) for t, l in labelled if l == lang), Counter()) for lang in SYLLABLES}
+    totals = {
+        lang: sum((gram_counts(text) for text, label in labelled if label == lang), Counter())
+        for lang in SYLLABLES
+    }
     assert profiles.grams == {lang: ranked(counts, 200) for lang, counts in totals.items()}
 
     def distance(grams: list[str], known: list[str]) -> int:
@@ -51,7 +54,8 @@ def test_profiles_and_distances_match_a_plain_implementation(spark):
 
 def test_ties_go_to_the_first_language_and_labels_are_bounded(spark):
     docs = documents(spark, [(None, "same", "b"), (None, "same", "a")], "lang string")
-    assert [row.lang_pred for row in identify_languages(docs, learn_profiles(docs)).collect()] == ["a"] * 2
+    found = identify_languages(docs, learn_profiles(docs))
+    assert [row.lang_pred for row in found.collect()] == ["a", "a"]
     with pytest.raises(ValueError):
         learn_profiles(docs, max_languages=1)
 
@@ -65,6 +69,7 @@ def test_without_training_rows_nothing_is_determined(spark):
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    found = jobs.rank_order_language_id(spark, folder).join(jobs.read_table(spark, folder), "doc_id")
-    accuracy, tested = found.where("held_out").selectExpr("avg(int(lang = lang_pred))", "count(*)").first()
+    found = jobs.rank_order_language_id(spark, folder).where("held_out")
+    found = found.join(jobs.read_table(spark, folder), "doc_id")
+    accuracy, tested = found.selectExpr("avg(int(lang = lang_pred))", "count(*)").first()
     assert accuracy >= 0.98 and tested > 150

@@ -39,7 +39,8 @@ def test_counts_match_plain_python_without_leaving_the_jvm(spark):
 def test_estimates_ignore_a_fifth_of_clustered_outliers(spark):
     rng, covariance = np.random.default_rng(0), np.array([[4, 1.6], [1.6, 1]])
     clean = rng.multivariate_normal([10, -3], covariance, 4000)
-    groups = {0: clean, 1: np.vstack([clean, rng.normal([8, 2], 0.1, (1000, 2))]), 2: np.ones((9, 2))}
+    outliers = rng.normal([8, 2], 0.1, (1000, 2))
+    groups = {0: clean, 1: np.vstack([clean, outliers]), 2: np.ones((9, 2))}
     rows = [(group, point) for group, points in groups.items() for point in points.tolist()]
     with staging(spark) as stage:
         points = stage(small_frame(spark, rows, "group long, x array<double>"))
@@ -74,7 +75,8 @@ def test_a_document_is_held_against_its_own_source(spark):
     judged = judge_quality(with_clashes(docs, "x", "own", "kept"), QualityRules(min_group=30))
     expected = Counter((row[0], odd.get(row, True)) for row in [*rows, rows[0], *odd])
     assert bag(judged.select("doc_id", "kept")) == expected
-    assert set(bag(judged.where("base_failed")["doc_id", "distance"])) == {(n, None) for n in (906, 907, 908)}
+    failed = judged.where("base_failed").select("doc_id", "distance")
+    assert set(bag(failed)) == {(906, None), (907, None), (908, None)}
 
 
 @pytest.mark.parametrize("size", [0, 1])
@@ -87,5 +89,6 @@ def test_labelled_junk_goes_and_clean_text_stays(spark, data_root):
     folder = f"{data_root}/sf0.01"
     judged = jobs.robust_quality_rules(spark, folder).where("not base_failed")
     labelled = judged.join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept) as kept").groupBy("quality").avg("kept").collect())
+    verdicts = labelled.selectExpr("quality", "int(kept) as kept")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[0] <= 0.05 and kept[1] >= 0.98

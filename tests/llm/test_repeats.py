@@ -92,7 +92,7 @@ def test_removal_keeps_texts_valid_and_other_columns_as_they_are(spark):
     cleaned = remove_repeats(docs)
     assert cleaned.dtypes == docs.dtypes
     left = by_id(cleaned)
-    assert {i: row.text for i, row in left.items()} == {1: rows[0][1], 2: "one  two", 4: None, 5: ""}
+    assert {i: r.text for i, r in left.items()} == {1: rows[0][1], 2: "one  two", 4: None, 5: ""}
     assert set(left[2][2:]) == {"mine"}
 
 

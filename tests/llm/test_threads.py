@@ -61,7 +61,8 @@ def test_a_random_forest_with_a_huge_thread_and_a_common_footer_is_recovered(spa
     parents = [None, *range(20), *(rng.choice([None, 0, rng.randrange(n)]) for n in range(21, 200))]
     places = []
     for n, parent in enumerate(parents):
-        places.append((n, 0, n) if parent is None else (places[parent][0], places[parent][1] + 1, n))
+        root, depth, _ = (n, -1, None) if parent is None else places[parent]
+        places.append((root, depth + 1, n))
     expected = {
         (n, root, parents[n], depth, sum((root,) < other < (root, depth, n) for other in places))
         for root, depth, n in places

@@ -45,7 +45,8 @@ def test_round_trip_in_order_of_ids(spark, tmp_path, definition, end_id, width):
     assert [i for i, is_real in cells if is_real] == stream
     assert {i for i, is_real in cells if not is_real} == {7}
     assert all(len(ids) == 16 and not ids.flags.owndata for ids, _ in sequences)
-    assert len(manifest) > 8 and len(sequences) == manifest[-1].first_sequence + manifest[-1].n_sequences
+    last = manifest[-1]
+    assert len(manifest) > 8 and len(sequences) == last.first_sequence + last.n_sequences
     schema = pa.ipc.open_stream(f"{path}/{manifest[0].file}").schema
     assert schema.field("input_ids").type == pa.list_(width, 16)
 

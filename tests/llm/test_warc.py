@@ -34,7 +34,8 @@ def test_round_trip_with_revisits(spark, tmp_path, least):
     bodies = [*ODD_TEXTS, IMPOSTOR, prose("long", 50_000), *["copy"] * 3, *["long copy"] * 30]
     rows = [(i, f"http://example.org/{i}", html, i) for i, html in enumerate(bodies)]
     archive(spark, tmp_path, rows, min_revisit_bytes=least, file_bytes=2000)
-    found, payloads = by_id(read_archives(spark, str(tmp_path)), "page_id"), [(b or "").encode() for b in bodies]
+    found = by_id(read_archives(spark, str(tmp_path)), "page_id")
+    payloads = [(body or "").encode() for body in bodies]
     assert len(found) == len(rows)
     for i, payload in enumerate(payloads):
         last = max(n for n, other in enumerate(payloads) if other == payload)
@@ -50,7 +51,8 @@ def test_a_record_is_a_gzip_member_at_its_offset_and_damage_is_noticed(spark, tm
     capture = read_archives(spark, str(tmp_path)).first()
     stored = (tmp_path / capture.file).read_bytes()
     record = gzip.decompress(stored[capture.offset :][: capture.length])
-    assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(b"body\r\n\r\n")
+    assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert record.endswith(b"\r\n\r\nbody\r\n\r\n")
     assert b"WARC-Date: 1970-01-02T00:00:00Z\r\n" in record
     assert capture.url == "http://a.example/x%20y%0D%0AWARC-Type:%20other"
     assert next(read_records(str(tmp_path), capture.file, capture.offset))[1] == b"body"
@@ -73,7 +75,8 @@ def test_histories_are_in_global_order_although_one_url_spans_ranges(spark, tmp_
     urls = ["https://www.hot.example/"] * 60 + [f"http://{c}.example/é{c}" for c in "az😀￿" * 10]
     rows = [(i, url, f"page {i % 7}", rng.randrange(20)) for i, url in enumerate([*urls, None])]
     archive(spark, tmp_path / "in", [*rows, rows[0], (None, *rows[1][1:])], file_bytes=5000)
-    index = build_capture_index(spark, f"{tmp_path}/in", f"{tmp_path}/index", run_size=7, range_size=9)
+    paths = f"{tmp_path}/in", f"{tmp_path}/index"
+    index = build_capture_index(spark, *paths, run_size=7, range_size=9)
     captures = index.orderBy("part", "position").collect()
     keys = [(c.url_key, c.timestamp, -1 if c.page_id is None else c.page_id) for c in captures]
     assert keys == sorted(keys) and len(keys) == len(rows) + 2
