@@ -19,7 +19,7 @@ from rowtide.llm.repeats import remove_repeats
 from rowtide.session import build_session
 from rowtide.store.folders import materialize, staging
 
-# Prose scores above 0.7 in its own language, and text in a script that no profile has scores 0.
+# Prose scores about 0.9 in its own language and a few words 0.6. An unknown script scores 0.
 MIN_LANGUAGE_SCORE = 0.4
 
 
@@ -34,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = identify_languages(_wrapped(docs, "text"), profiles)
     known = known.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    return known.select(relabelled.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
