@@ -69,14 +69,14 @@ class WantedKeys:
             return rows
         if self.bounds:
             first = F.col(quoted(columns[0]))
-            in_range = first.between(*(F.lit(bound).cast(_family(kinds[0])) for bound in self.bounds))
+            in_range = first.between(*(F.lit(end).cast(_family(kinds[0])) for end in self.bounds))
             rows = rows.where(in_range | first.isNull() if self.has_null else in_range)
         if self.are_few:
             return rows
         word, bits = _sieve_place(self.keys.columns, kinds)
-        sieve = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        sieve = self.keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
         word, bits = _sieve_place(columns, kinds)
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        passes = (word == sieve["word"]) & (sieve["bits"].bitwiseAND(bits) == bits)
         return rows.join(F.broadcast(sieve), passes, "left_semi")
 
     def matching(self, rows: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def _walk(moving: DataFrame, links: DataFrame, stage: Stage) -> tuple[DataFrame,
 
 
 def _leap(reached: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
-    """Go from the best paths of fewer than ``stride`` links to those of fewer than twice as many."""
+    """Each pass extends the best paths of under ``stride`` links to under twice as many."""
     for stride in (2**doublings for doublings in count()):
         reached = stage(_best(reached, reached.join(links, "start"), stride))
         if reached.where("improved").isEmpty():

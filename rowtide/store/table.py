@@ -205,7 +205,7 @@ class StoredTable:
         return WantedKeys.measure(keys).matching(self.read())
 
     def compact(self, at_least: int = 2) -> None:
-        """Combine the small parts, if there are so many. Each writer's latest can still be retried."""
+        """Combine the small parts, if there are so many. Each writer's latest stays retryable."""
         old = self.version()
         latest = {name for _, *names in old.appends.values() for name in names}
         small = {
