@@ -11,9 +11,10 @@ import pyarrow as pa
 
 from rowtide.llm.pieces import PieceEncoder
 
-# Characters on each side of a join that are encoded again at first, and the tokens in which
-# that window must agree with a side.
+# Characters on each side of a join that are encoded again at first, the factor by which they
+# grow, and the tokens in which that window must agree with a side.
 _FIRST_WINDOW = 64
+_GROWTH = 4
 _AGREEING_TOKENS = 4
 
 
@@ -33,23 +34,25 @@ def concatenate(parts: Sequence[Encoded], encode: PieceEncoder) -> Encoded:
 
 
 def _join(left: Encoded, right: Encoded, encode: PieceEncoder) -> Encoded:
-    """Encode a window around the join again, doubling it until it agrees with both sides.
+    """Encode a window around the join again, growing each half until it agrees with its side.
 
     Ids are a text's encoding just if every two neighbours are the encoding of their own text.
     So two encodings that have a token at the same place can be spliced there.
     """
-    width = _FIRST_WINDOW
+    back = ahead = _FIRST_WINDOW
     while True:
-        tail, head = left.text[-width:], right.text[:width]
-        ids, offsets = encode(pa.array([tail, tail + head, head]))
-        tail_ids, window, head_ids = np.split(ids, offsets[1:-1])
+        tail, head = left.text[-back:], right.text[:ahead]
+        tail_ids = left.ids if len(tail) == len(left.text) else encode(pa.array([tail]))[0]
+        head_ids = right.ids if len(head) == len(right.text) else encode(pa.array([head]))[0]
+        window, _ = encode(pa.array([tail + head]))
         before = _agreement(left, tail, left.ids[::-1], tail_ids[::-1], window[::-1])
         after = _agreement(right, head, right.ids, head_ids, window)
         if before is not None and after is not None:
             middle = window[len(tail_ids) - before : len(window) - len(head_ids) + after]
             ids = (left.ids[: len(left.ids) - before], middle, right.ids[after:])
             return Encoded(left.text + right.text, np.concatenate(ids))
-        width *= 2
+        back *= _GROWTH if before is None else 1
+        ahead *= _GROWTH if after is None else 1
 
 
 def _agreement(

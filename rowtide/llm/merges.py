@@ -24,6 +24,10 @@ _STANDARD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Longer pieces would hold up those that are merged side by side with them.
 _SHORT_CHARS = 32
 
+# A pass over a whole word pays if it makes a merge for every so many symbols. A few that do not
+# are borne, since the ends of a run merge in their own way.
+_RECURS_WITHIN, _POOR_PASSES = 100, 12
+
 
 class BytePairModel:
     """The vocabulary and merges of a byte-level BPE tokenizer, from its JSON definition.
@@ -49,6 +53,10 @@ class BytePairModel:
         self._ranks = pd.Index(left << 32 | right)
         ranked = enumerate(self._merged.tolist())
         self._merges = dict(zip(zip(left.tolist(), right.tolist()), ranked))
+        # A merge whose result takes part in an earlier one must be made one place at a time.
+        first_use = np.full(max(ids.values()) + 1, len(left))
+        np.minimum.at(first_use, np.append(left, right), np.tile(np.arange(len(left)), 2))
+        self._interrupts = first_use[self._merged] < np.arange(len(left))
         self._inner = np.array([ids[char] for char in _BYTE_OF])
         self._final = np.array([ids[char + word_end] for char in _BYTE_OF])
         self.encode = PieceEncoder(self._encode_pieces)
@@ -112,8 +120,8 @@ class BytePairModel:
 
     def _merge_alone(self, word: np.ndarray) -> list[int]:
         """Make the same merges in one word of any length, from a heap of the possible ones."""
-        find, size = self._merges.get, len(word)
-        symbols = [*self._inner[word[:-1]].tolist(), int(self._final[word[-1]]), None]
+        symbols = self._merge_repeats(np.append(self._inner[word[:-1]], self._final[word[-1]]))
+        find, size, symbols = self._merges.get, len(symbols), [*symbols.tolist(), None]
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
         waiting = [(m, i) for i, m in enumerate(map(find, zip(symbols, symbols[1:]))) if m]
         heapq.heapify(waiting)
@@ -131,6 +139,23 @@ class BytePairModel:
                 heapq.heappush(waiting, (made, at))
         return [symbol for symbol in symbols if symbol is not None]
 
+    def _merge_repeats(self, symbols: np.ndarray) -> np.ndarray:
+        """While a word's merges recur all over it, as in a long run, make each everywhere."""
+        patience = _POOR_PASSES
+        while patience and len(symbols) > _RECURS_WITHIN:
+            ranks = self._ranks.get_indexer(symbols[:-1] << 32 | symbols[1:])
+            rank = ranks[ranks.view(np.uint64).argmin()]
+            at = np.flatnonzero(ranks == rank)
+            if rank < 0 or self._interrupts[rank]:
+                break
+            patience -= len(at) * _RECURS_WITHIN < len(symbols)
+            # Where occurrences overlap, every other one is made, starting from the left.
+            overlaps = arrays.runs(arrays.changes(at - np.arange(len(at))))[1]
+            at = at[arrays.ranges(0, overlaps) % 2 == 0]
+            symbols[at] = self._merged[rank]
+            symbols = np.delete(symbols, at + 1)
+        return symbols
+
 
 @lru_cache(maxsize=1)
 def model_of(definition: str) -> BytePairModel:

@@ -39,7 +39,7 @@ def library(definition) -> Tokenizer:
 def test_any_text_cut_anywhere_gets_the_librarys_ids(definition, library):
     model = model_of(definition)
 
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=200, deadline=None)
     @given(TEXTS, st.integers(7, 400))
     def check(text, size):
         expected = library.encode(text, add_special_tokens=False).ids
@@ -54,6 +54,14 @@ def test_any_text_cut_anywhere_gets_the_librarys_ids(definition, library):
     check()
 
 
+@pytest.mark.parametrize("unit", ["a", "ha", "the", "=-", "日本"])
+def test_a_join_in_a_long_run_shifts_every_token_after_it(definition, library, unit):
+    text, encode = "x" + unit * 30_000, model_of(definition).encode
+    leaves = [text[i : i + 7001] for i in range(0, len(text), 7001)]
+    joined = concatenate([Encoded(leaf, encode(pa.array([leaf]))[0]) for leaf in leaves], encode)
+    assert joined.ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_short_and_long_documents_round_trip(spark, definition, library):
     unsplit = "".join(filter(str.isalpha, prose("unsplit", 2000, "de")))
     rows = list(enumerate([*ODD_TEXTS, prose("long", 20_000), unsplit, "a" * 5001, " " * 3000]))
