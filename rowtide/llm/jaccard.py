@@ -35,7 +35,7 @@ from rowtide.llm.cluster import (
 )
 from rowtide.llm.components import connected_components
 from rowtide.operators.keys import WantedKeys
-from rowtide.store.folders import Stage, materialize
+from rowtide.store.folders import Stage, materialize, staged
 
 # A node fills a block like at least this many n-grams, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 400
@@ -101,10 +101,9 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    with side_tables(docs) as stage:
-        sign = partial(_sign, join=join, banding=join.banding)
-        signed = with_text_columns(texts, sign, "set_hash binary, n_grams long, bands array<long>")
-        signed = stage(signed.drop("text"))
+    sign = partial(_sign, join=join, banding=join.banding)
+    signed = with_text_columns(texts, sign, "set_hash binary, n_grams long, bands array<long>")
+    with staged(signed.drop("text")) as signed, side_tables(docs) as stage:
         members = stage(_equal_sets(signed))
         nodes = members.where("doc_id = node")
         buckets = stage(_shared_buckets(nodes))
