@@ -9,9 +9,11 @@ Tasks reach the files through pyarrow, so a folder must be on a store that both
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,12 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{_MANIFEST}")
 
 
+def load_manifest(folder: str) -> pa.Table:
+    """The manifest, read without Spark."""
+    store, path = _locate(folder)
+    return pq.read_table(f"{path}/{_MANIFEST}", filesystem=store)
+
+
 def dealt_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """A folder's full URI, and its manifest spread over the tasks that are to read the files."""
     ship_package(spark)
@@ -63,7 +71,7 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
+    if folder.startswith("file:") or ":/" not in folder:
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/+", "/", folder)
     # Hadoop and pyarrow have different names for the same object store.
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

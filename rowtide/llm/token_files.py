@@ -16,8 +16,10 @@ and read without a copy. The manifest gives each file's ``first_sequence`` and `
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +122,25 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     return manifest.mapInArrow(read, schema)
 
 
+class TokenSequences:
+    """Random access to all sequences of a folder, for a trainer. It needs no Spark session."""
+
+    def __init__(self, folder: str, open_files: int = 64) -> None:
+        manifest = files.load_manifest(folder).sort_by("first_sequence")
+        self._names = manifest["file"].to_pylist()
+        self._bounds = arrays.offsets_of(manifest["n_sequences"].to_numpy())
+        self._open = lru_cache(open_files)(partial(TokenFile, folder))
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and mask, both as views of its file."""
+        number = range(len(self))[number]
+        file = bisect_right(self._bounds, number) - 1
+        return self._open(self._names[file])[number - self._bounds[file]]
+
+
 class TokenFile:
     """Random access to the sequences of one file. Opening it reads only the batch headers."""
 

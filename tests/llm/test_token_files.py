@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rowtide.llm import files
 from rowtide.llm.pieces import read_tokenizer
-from rowtide.llm.token_files import Layout, TokenFile, read_token_files, write_token_files
+from rowtide.llm.token_files import Layout, TokenSequences, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -40,7 +40,7 @@ def test_round_trip_in_order_of_ids(spark, tmp_path, definition, end_id, width):
     found = read_token_files(spark, path).collect()
     assert Counter((*row[:3], tuple(row.ids)) for row in found) == expected
 
-    sequences = [sequence for entry in manifest for sequence in TokenFile(path, entry.file)]
+    sequences = list(TokenSequences(path))
     cells = [cell for ids, mask in sequences for cell in zip(ids, mask.to_pylist(), strict=True)]
     assert [i for i, is_real in cells if is_real] == stream
     assert {i for i, is_real in cells if not is_real} == {7}
