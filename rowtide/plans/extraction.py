@@ -74,10 +74,10 @@ def fix_sweep(
     While a sweep is under way its update window is frozen, so only the last keys are measured.
     """
     saved = read_checkpoints(history, Definitions([table]))[table.name]
-    position = saved.cursors.get(table.sweep_cursor)
-    is_under_way = position is not None and table.frozen_cursor in saved.cursors
-    if table.is_custom or table.is_incomplete or not is_under_way:
+    unsaved = {table.sweep_cursor, table.update_column, table.frozen_cursor} - saved.cursors.keys()
+    if table.is_custom or table.is_incomplete or unsaved:
         return fix_whole_table(table, source, history, as_of)
+    position = saved.cursors[table.sweep_cursor]
     floor = Floor(max(position, saved.cursors.get(table.key, position)), None)
     marks = source.marks([replace(table, update_column=None)], {table.name: floor})
     return own_windows(table, marks[table.name], saved, to_millis(as_of))

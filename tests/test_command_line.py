@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from rowtide import JdbcSource, StoredTable
+from rowtide import DatabaseState, JdbcSource, StoredTable
 from rowtide import __main__ as command
 from rowtide.config import read_config, read_definitions
 from rowtide.errors import DefinitionError
@@ -61,6 +61,15 @@ def test_the_readme_example_is_a_valid_configuration(spark, tmp_path):
     assert example.output.sink(spark).naming.route("db1.person") == "dw.person"
 
 
+def test_the_readme_example_of_a_state_database_overrides_the_folder(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for number, text in enumerate(re.findall(r"```toml\n(.*?)```", readme, re.S)):
+        (tmp_path / f"{number}.toml").write_text(text.replace("hdfs://", str(tmp_path)))
+    example = read_config(sorted(tmp_path.iterdir()))
+    assert isinstance(example.state.open(spark), DatabaseState)
+    assert example.definitions["db1.person"].time_zone == "America/New_York"
+
+
 def test_one_sites_definitions_are_read_from_the_shared_tables(spark, data_root):
     billing = Billing(spark, data_root / "sf0.001")
     shared = billing.read("table_defs"), billing.read("table_links")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from rowtide.jobs import __main__ as command
@@ -23,6 +25,7 @@ from rowtide.jobs import (
     runs,
     runs_sql,
 )
+from rowtide.operators import coverage
 from tests.helpers import plan_of
 from tests.oracle import assert_job_matches_sql, assert_matches_sql
 
@@ -117,6 +120,14 @@ def test_job_matches_its_sql(spark, data_dirs, job):
     assert_job_matches_sql(spark, with_plan_check, EXPECTED[job], data_dirs)
 
 
+@pytest.mark.parametrize("job", [monitoring.load_latency, monitoring.audit_window_reconcile])
+def test_job_matches_its_sql_with_too_many_checkpoints_to_broadcast(
+    spark, data_dirs, monkeypatch, job
+):
+    monkeypatch.setattr(coverage, "least_ahead", partial(coverage.least_ahead, max_answers=0))
+    assert_job_matches_sql(spark, job, EXPECTED[job], data_dirs)
+
+
 def test_every_listed_job_is_tested(capsys):
     command.main([])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
