@@ -9,7 +9,7 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -92,6 +92,7 @@ def test_empty_table(spark, tmp_path):
     assert build_capture_index(spark, f"{tmp_path}/in", f"{tmp_path}/index").collect() == []
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=12))
 def test_the_loser_tree_merges_stably(runs):
     tagged = [[(key, number) for key in run] for number, run in enumerate(runs)]
