@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,9 @@ from rowtide.llm.suffixes import MAX_SHARD_BYTES, POSITION_BITS, MergedSuffixes,
 # Text per task, and the text whose anchors, or whose shared strings, fill one bucket.
 _TASK_SHARDS, _ANCHOR_BUCKET_SHARDS, _MERGE_BUCKET_SHARDS = 64, 16, 2
 
+# A bucket takes in a shard's worth of fragments in this many steps.
+_MERGE_STEPS = 8
+
 _SEED_BYTES = 7
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -46,8 +49,7 @@ _SHARED_ANCHOR = np.dtype([("hash", "<u4"), ("crowded", "?")])
 
 # Consecutive strings of a group. They are repeats, or else echo strings earlier in their own
 # document, at ``origin``, and are repeats if those turn out to be.
-_RUN = [("start", "<u4"), ("strings", "<u4")]
-_REPEAT = np.dtype([*_RUN, ("origin", "<u4")])
+_REPEAT = np.dtype([("start", "<u4"), ("strings", "<u4"), ("origin", "<u4")])
 _CERTAIN = np.uint32(2**32 - 1)
 
 _FOUND = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -69,7 +71,7 @@ class RepeatSearch:
 
     def __post_init__(self) -> None:
         if not 1 <= self.length <= self.shard_bytes <= 2**20:
-            raise ValueError("length and shard_bytes must satisfy 1 <= length <= shard_bytes <= 2**20")
+            raise ValueError("the settings must satisfy 1 <= length <= shard_bytes <= 2**20")
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -98,10 +100,13 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     found = _search(renamed, search, whole_characters=True, carried=carried)
     text, columns = F.col("kept").cast("string"), [F.col(f"carried_{i}") for i in range(len(names))]
     columns[place] = F.when(columns[place], text)
-    return found.where((F.col("n_removed") == 0) | text.rlike(r"\S")).select(columns).toDF(*docs.columns)
+    left = found.where((F.col("n_removed") == 0) | text.rlike(r"\S"))
+    return left.select(columns).toDF(*docs.columns)
 
 
-def _search(docs: DataFrame, search: RepeatSearch, whole_characters: bool, carried: list) -> DataFrame:
+def _search(
+    docs: DataFrame, search: RepeatSearch, whole_characters: bool, carried: list[Column]
+) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(
@@ -138,7 +143,7 @@ class _Group:
     """The texts of one group end to end, in an order that does not depend on their arrival."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows.take(pc.sort_indices(rows, [("owner", "ascending"), ("text", "ascending")]))
+        self.rows = rows.sort_by([("owner", "ascending"), ("text", "ascending")])
         self.number = rows["group"][0].as_py()
         self.data, self.offsets = arrays.flat_bytes(self.rows["text"])
 
@@ -176,10 +181,11 @@ class _Job:
         self.merge_buckets = parts_of(groups, _MERGE_BUCKET_SHARDS)
         self.seed_bytes = min(_SEED_BYTES, search.length)
         # An anchor starts within this many bytes of its string.
-        self.reach = max(1, (search.length - self.seed_bytes + 1) // 2)
+        self.reach = min(max(1, (search.length - self.seed_bytes + 1) // 2), 255)
         # Neighbouring strings with one anchor travel as a single fragment of text.
         self.width = search.length + self.reach - 1
-        self.fragment = np.dtype([("owner", "<i8"), *_RUN, ("text", "u1", (self.width,))])
+        head = [("owner", "<i8"), ("start", "<u4"), ("route", "<u4"), ("strings", "u1")]
+        self.fragment = np.dtype([*head, ("text", "u1", (self.width,))])
 
     def list_anchors(self, texts: pa.Table) -> pa.Table:
         """Send each shard's different anchors to their buckets."""
@@ -217,21 +223,32 @@ class _Job:
 
     def merge_shards(self, parcels: pa.Table) -> pa.Table:
         """Merge the strings that the shards sent, oldest first, and return the repeated ones."""
-        settled, senders = _open(parcels.filter(parcels["settled"]), _REPEAT)
-        repeats, receivers = [settled], [senders]
+        settled, homes = _open(parcels.filter(parcels["settled"]), _REPEAT)
         fragments, senders = _open(parcels.filter(pc.invert(parcels["settled"])), self.fragment)
-        order, merged = np.argsort(fragments["owner"]), MergedSuffixes(self.search.length)
-        step = parts_of(self.search.shard_bytes, 4 * self.width)
-        for start in range(0, len(order), step):
-            chosen = order[start : start + step]
-            part = fragments[chosen]
-            wanted = np.arange(self.width) < part["strings"][:, None]
-            repeated = merged.add(np.ascontiguousarray(part["text"]), wanted, part["owner"])
-            row, edge = np.nonzero(np.diff(repeated[:, : self.reach], prepend=False, append=False))
-            row, first, stop = row[::2], edge[::2], edge[1::2]
-            repeats.append(_records(_REPEAT, part["start"][row] + first, stop - first, _CERTAIN))
-            receivers.append(senders[chosen[row]])
-        return _post(np.concatenate(receivers), 0, np.concatenate(repeats))
+        order = np.argsort(fragments["owner"])
+        fragments, senders = fragments.take(order), senders[order]
+        row, edge = np.nonzero(np.diff(self._merge(fragments), prepend=False, append=False))
+        row, first, stop = row[::2], edge[::2], edge[1::2]
+        found = _records(_REPEAT, fragments["start"][row] + first, stop - first, _CERTAIN)
+        return _post(np.append(homes, senders[row]), 0, np.append(settled, found))
+
+    def _merge(self, fragments: np.ndarray) -> np.ndarray:
+        """Which strings of fragments in order of their owners a smaller owner has too.
+
+        Only the first of equal fragments is merged, and only if others have the same route.
+        """
+        content = np.column_stack((fragments["text"], fragments["strings"]))
+        _, firsts, which, _ = np.unique_all(content.view(f"S{self.width + 1}").ravel())
+        _, _, route, rivals = np.unique_all(fragments["route"][firsts])
+        contested, merged = np.sort(firsts[rivals[route] > 1]), MergedSuffixes(self.search.length)
+        wanted, owners = np.arange(self.width) < fragments["strings"][:, None], fragments["owner"]
+        repeated = np.zeros_like(wanted)
+        step = parts_of(self.search.shard_bytes, _MERGE_STEPS * self.width)
+        for start in range(0, len(contested), step):
+            part = contested[start : start + step]
+            repeated[part] = merged.add(fragments["text"][part], wanted[part], owners[part])
+        is_copy = owners[firsts[which]] < owners
+        return np.where(is_copy[:, None], wanted, repeated[firsts[which]])[:, : self.reach]
 
     def _anchor_places(self, shard: _Shard) -> np.ndarray:
         """Where the anchor of the string at each position starts: its mod-minimizer.
@@ -260,7 +277,7 @@ class _Job:
         self, shard: _Shard, shared: np.ndarray, crowded: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The merge buckets and fragments of the shard's strings whose anchor is shared."""
-        positions = np.flatnonzero(shard.valid)
+        positions, length = np.flatnonzero(shard.valid), self.search.length
         places = self._anchor_places(shard)[positions]
         apart = arrays.changes(positions - np.arange(len(positions)))
         firsts, counts = arrays.runs(arrays.changes(places) | apart)
@@ -268,14 +285,15 @@ class _Job:
         split = _among(keys, crowded)
         whole = _among(keys, shared) & ~split
         singles = arrays.ranges(starts[split], counts[split])
-        routes = (arrays.scramble(keys[whole]), _hashes(shard.data, singles, self.search.length))
+        routes = np.append(arrays.scramble(keys[whole]), _hashes(shard.data, singles, length))
         starts = np.concatenate((starts[whole], singles))
         counts = np.concatenate((counts[whole], np.ones_like(singles)))
         padded = np.append(shard.data, np.zeros(self.width, np.uint8))
         texts = np.lib.stride_tricks.sliding_window_view(padded, self.width)[starts]
-        texts *= np.arange(self.width) < (counts + self.search.length - 1)[:, None]
-        records = _records(self.fragment, shard.owners[starts], shard.start + starts, counts, texts)
-        return (np.concatenate(routes) % self.merge_buckets).view(np.int64), records
+        texts *= np.arange(self.width) < (counts + length - 1)[:, None]
+        fields = (shard.owners[starts], shard.start + starts, routes, counts, texts)
+        buckets = (routes >> 32) % self.merge_buckets
+        return buckets.view(np.int64), _records(self.fragment, *fields)
 
 
 def _repeats_within(shard: _Shard, later: np.ndarray, origins: np.ndarray) -> np.ndarray:
@@ -356,7 +374,9 @@ def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _post(receivers: np.ndarray, sender: int, records: np.ndarray, settled: bool = False) -> pa.Table:
+def _post(
+    receivers: np.ndarray, sender: int, records: np.ndarray, settled: bool = False
+) -> pa.Table:
     """Pack records into one parcel for each receiver."""
     order = np.argsort(receivers)
     firsts, counts = arrays.runs(arrays.changes(receivers[order]))
