@@ -18,60 +18,18 @@ Hashes only decide where strings meet. Whether they are equal is always decided
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.llm import arrays
 from rowtide.llm.cluster import parts_of, ship_package, shuffle_partitions
-from rowtide.llm.suffixes import MAX_SHARD_BYTES, POSITION_BITS, MergedSuffixes, first_occurrences
-
-# Text per task, and the text whose anchors, or whose shared strings, fill one bucket.
-_TASK_SHARDS, _ANCHOR_BUCKET_SHARDS, _MERGE_BUCKET_SHARDS = 64, 16, 2
-
-# A bucket takes in a shard's worth of fragments in this many steps.
-_MERGE_STEPS = 8
-
-_SEED_BYTES = 7
-_LAST_ID = np.iinfo(np.int64).max
-
-# Records travel packed, one row for each sender and receiver. Repeats that a shard has settled
-# by itself pass through a merge bucket unopened, so that its suffix array is built only once.
-_PARCELS = "receiver long, sender long, settled boolean, records binary"
-_ANCHOR = np.dtype([("hash", "<u4"), ("log_count", "u1")])
-_SHARED_ANCHOR = np.dtype([("hash", "<u4"), ("crowded", "?")])
-
-# Consecutive strings of a group. They are repeats, or else echo strings earlier in their own
-# document, at ``origin``, and are repeats if those turn out to be.
-_REPEAT = np.dtype([("start", "<u4"), ("strings", "<u4"), ("origin", "<u4")])
-_CERTAIN = np.uint32(2**32 - 1)
-
-_FOUND = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+from rowtide.llm.parcels import PARCELS
+from rowtide.llm.shards import FOUND, RepeatSearch, ShardSearch
 
+# A task takes at most about this many shards, one after the other.
+_TASK_SHARDS = 64
 
-@dataclass(frozen=True)
-class RepeatSearch:
-    """Settings of the search. Only ``length`` affects its result.
-
-    Attributes:
-        length: Bytes in the shortest passage that counts as repeated.
-        shard_bytes: Average size of a shard, up to 1 MiB. A task needs 100 times this in memory.
-        crowd: Occurrences from which an anchor's strings are spread over all buckets.
-    """
-
-    length: int = 50
-    shard_bytes: int = 2**20
-    crowd: int = 50_000
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.length <= self.shard_bytes <= 2**20:
-            raise ValueError("the settings must satisfy 1 <= length <= shard_bytes <= 2**20")
+_LAST_ID = 2**63 - 1
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -116,9 +74,10 @@ def _search(
     )
     # Rows count for a few bytes each, so that a flood of empty texts is divided up too.
     size = rows.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0]
-    job = _Job(search, parts_of(size, search.shard_bytes))
-    tasks = max(shuffle_partitions(spark), parts_of(job.groups, _TASK_SHARDS))
-    group = F.pmod(F.xxhash64("owner", "text"), F.lit(job.groups))
+    groups = parts_of(size, search.shard_bytes)
+    job = ShardSearch(search, groups)
+    tasks = max(shuffle_partitions(spark), parts_of(groups, _TASK_SHARDS))
+    group = F.pmod(F.xxhash64("owner", "text"), F.lit(groups))
     grouped = rows.withColumn("group", group).repartition(tasks, "group")
 
     def delivered(parcels: DataFrame):
@@ -127,275 +86,13 @@ def _search(
     def with_texts(parcels: DataFrame):
         return grouped.groupBy("group").cogroup(delivered(parcels))
 
-    anchors = grouped.groupBy("group").applyInArrow(lambda texts: job.list_anchors(texts), _PARCELS)
-    shared = delivered(anchors).applyInArrow(lambda parcels: job.match_anchors(parcels), _PARCELS)
+    anchors = grouped.groupBy("group").applyInArrow(lambda texts: job.list_anchors(texts), PARCELS)
+    shared = delivered(anchors).applyInArrow(lambda parcels: job.match_anchors(parcels), PARCELS)
     strings = with_texts(shared).applyInArrow(
-        lambda texts, parcels: job.search_shards(texts, parcels), _PARCELS
+        lambda texts, parcels: job.search_shards(texts, parcels), PARCELS
     )
-    repeats = delivered(strings).applyInArrow(lambda parcels: job.merge_shards(parcels), _PARCELS)
+    repeats = delivered(strings).applyInArrow(lambda parcels: job.merge_shards(parcels), PARCELS)
     return with_texts(repeats).applyInArrow(
-        lambda texts, parcels: _cut(_Group(texts), parcels, search.length, whole_characters),
-        StructType(rows.schema.fields[2:] + StructType.fromDDL(_FOUND).fields),
+        lambda texts, parcels: job.cut_repeats(texts, parcels, whole_characters),
+        StructType(rows.schema.fields[2:] + StructType.fromDDL(FOUND).fields),
     )
-
-
-class _Group:
-    """The texts of one group end to end, in an order that does not depend on their arrival."""
-
-    def __init__(self, rows: pa.Table) -> None:
-        self.rows = rows.sort_by([("owner", "ascending"), ("text", "ascending")])
-        self.number = rows["group"][0].as_py()
-        self.data, self.offsets = arrays.flat_bytes(self.rows["text"])
-
-    def row_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, positions, "right") - 1
-
-    def shards(self, search: RepeatSearch) -> Iterator[_Shard]:
-        """One shard, or several that overlap by a string where very long texts call for it."""
-        limit, owners = min(2 * search.shard_bytes, MAX_SHARD_BYTES), self.rows["owner"].to_numpy()
-        for start in range(0, len(self.data) - search.length + 1, limit - search.length + 1):
-            data = self.data[start : start + limit]
-            sizes = np.diff(np.clip(self.offsets - start, 0, len(data)))
-            whole = np.maximum(sizes - search.length + 1, 0)
-            stretches = np.column_stack((whole, sizes - whole)).ravel()
-            valid = np.repeat(np.tile([True, False], len(sizes)), stretches)
-            yield _Shard(start, data, valid, np.repeat(owners, sizes))
-
-
-@dataclass(frozen=True)
-class _Shard:
-    """Bytes of a group from ``start`` on, with their owners and whether a string starts there."""
-
-    start: int
-    data: np.ndarray
-    valid: np.ndarray
-    owners: np.ndarray
-
-
-class _Job:
-    """The steps that run in tasks, for a corpus of a given number of groups."""
-
-    def __init__(self, search: RepeatSearch, groups: int) -> None:
-        self.search, self.groups = search, groups
-        self.anchor_buckets = parts_of(groups, _ANCHOR_BUCKET_SHARDS)
-        self.merge_buckets = parts_of(groups, _MERGE_BUCKET_SHARDS)
-        self.seed_bytes = min(_SEED_BYTES, search.length)
-        # An anchor starts within this many bytes of its string.
-        self.reach = min(max(1, (search.length - self.seed_bytes + 1) // 2), 255)
-        # Neighbouring strings with one anchor travel as a single fragment of text.
-        self.width = search.length + self.reach - 1
-        head = [("owner", "<i8"), ("start", "<u4"), ("route", "<u4"), ("strings", "u1")]
-        self.fragment = np.dtype([*head, ("text", "u1", (self.width,))])
-
-    def list_anchors(self, texts: pa.Table) -> pa.Table:
-        """Send each shard's different anchors to their buckets."""
-        group, parcels = _Group(texts), []
-        for shard in group.shards(self.search):
-            places = self._anchor_places(shard)[shard.valid]
-            keys = np.sort(self._anchor_keys(shard, places[arrays.changes(places)]))
-            firsts, counts = arrays.runs(arrays.changes(keys))
-            records = _records(_ANCHOR, keys[firsts], np.ceil(np.log2(counts)))
-            parcels.append(_post(keys[firsts] >> 32, group.number, records))
-        return _together(parcels)
-
-    def match_anchors(self, parcels: pa.Table) -> pa.Table:
-        """Tell the groups which of their anchors several shards have."""
-        anchors, senders = _open(parcels, _ANCHOR)
-        _, which, shards = np.unique(anchors["hash"], return_inverse=True, return_counts=True)
-        crowded = np.bincount(which, 2.0 ** anchors["log_count"]) >= self.search.crowd
-        shared = shards[which] > 1
-        records = _records(_SHARED_ANCHOR, anchors["hash"][shared], crowded[which[shared]])
-        return _post(senders[shared], parcels["receiver"][0].as_py(), records)
-
-    def search_shards(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Find the repeats within each shard, and send on the strings that others may have."""
-        group, (anchors, buckets), out = _Group(texts), _open(parcels, _SHARED_ANCHOR), []
-        shared = buckets << 32 | anchors["hash"]
-        for shard in group.shards(self.search):
-            _, later, origins = first_occurrences(shard.data, shard.valid, self.search.length)
-            records = _repeats_within(shard, later, origins)
-            bucket = np.full(len(records), group.number % self.merge_buckets)
-            out.append(_post(bucket, group.number, records, settled=True))
-            shard.valid[later] = False
-            bucket, fragments = self._fragments(shard, shared, shared[anchors["crowded"]])
-            out.append(_post(bucket, group.number, fragments))
-        return _together(out)
-
-    def merge_shards(self, parcels: pa.Table) -> pa.Table:
-        """Merge the strings that the shards sent, oldest first, and return the repeated ones."""
-        settled, homes = _open(parcels.filter(parcels["settled"]), _REPEAT)
-        fragments, senders = _open(parcels.filter(pc.invert(parcels["settled"])), self.fragment)
-        order = np.argsort(fragments["owner"])
-        fragments, senders = fragments.take(order), senders[order]
-        row, edge = np.nonzero(np.diff(self._merge(fragments), prepend=False, append=False))
-        row, first, stop = row[::2], edge[::2], edge[1::2]
-        found = _records(_REPEAT, fragments["start"][row] + first, stop - first, _CERTAIN)
-        return _post(np.append(homes, senders[row]), 0, np.append(settled, found))
-
-    def _merge(self, fragments: np.ndarray) -> np.ndarray:
-        """Which strings of fragments in order of their owners a smaller owner has too.
-
-        Only the first of equal fragments is merged, and only if others have the same route.
-        """
-        content = np.column_stack((fragments["text"], fragments["strings"]))
-        _, firsts, which, _ = np.unique_all(content.view(f"S{self.width + 1}").ravel())
-        _, _, route, rivals = np.unique_all(fragments["route"][firsts])
-        contested, merged = np.sort(firsts[rivals[route] > 1]), MergedSuffixes(self.search.length)
-        wanted, owners = np.arange(self.width) < fragments["strings"][:, None], fragments["owner"]
-        repeated = np.zeros_like(wanted)
-        step = parts_of(self.search.shard_bytes, _MERGE_STEPS * self.width)
-        for start in range(0, len(contested), step):
-            part = contested[start : start + step]
-            repeated[part] = merged.add(fragments["text"][part], wanted[part], owners[part])
-        is_copy = owners[firsts[which]] < owners
-        return np.where(is_copy[:, None], wanted, repeated[firsts[which]])[:, : self.reach]
-
-    def _anchor_places(self, shard: _Shard) -> np.ndarray:
-        """Where the anchor of the string at each position starts: its mod-minimizer.
-
-        That is the offset of the string's seed with the least hash, modulo the anchor's reach.
-        """
-        seeds = self.search.length - self.seed_bytes + 1
-        least = arrays.eight_bytes(shard.data, seeds - 1) << (64 - 8 * self.seed_bytes)
-        least *= np.uint64(0x9E3779B97F4A7C15)
-        least &= ~np.uint64(2 ** (POSITION_BITS + 1) - 1)
-        least |= np.arange(len(least), dtype=np.uint64)
-        covered = 1
-        while covered < seeds:
-            step = min(covered, seeds - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        positions = np.arange(len(least), dtype=np.int32)
-        offsets = (least.astype(np.int32) & (2 ** (POSITION_BITS + 1) - 1)) - positions
-        return positions + offsets - offsets // self.reach * self.reach
-
-    def _anchor_keys(self, shard: _Shard, places: np.ndarray) -> np.ndarray:
-        """Each anchor's bucket in the upper half of a number, and its hash in the lower."""
-        hashes = _hashes(shard.data, places, self.search.length - self.reach + 1)
-        return ((hashes >> 32) % self.anchor_buckets << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-
-    def _fragments(
-        self, shard: _Shard, shared: np.ndarray, crowded: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The merge buckets and fragments of the shard's strings whose anchor is shared."""
-        positions, length = np.flatnonzero(shard.valid), self.search.length
-        places = self._anchor_places(shard)[positions]
-        apart = arrays.changes(positions - np.arange(len(positions)))
-        firsts, counts = arrays.runs(arrays.changes(places) | apart)
-        starts, keys = positions[firsts], self._anchor_keys(shard, places[firsts])
-        split = _among(keys, crowded)
-        whole = _among(keys, shared) & ~split
-        singles = arrays.ranges(starts[split], counts[split])
-        routes = np.append(arrays.scramble(keys[whole]), _hashes(shard.data, singles, length))
-        starts = np.concatenate((starts[whole], singles))
-        counts = np.concatenate((counts[whole], np.ones_like(singles)))
-        padded = np.append(shard.data, np.zeros(self.width, np.uint8))
-        texts = np.lib.stride_tricks.sliding_window_view(padded, self.width)[starts]
-        texts *= np.arange(self.width) < (counts + length - 1)[:, None]
-        fields = (shard.owners[starts], shard.start + starts, routes, counts, texts)
-        buckets = (routes >> 32) % self.merge_buckets
-        return buckets.view(np.int64), _records(self.fragment, *fields)
-
-
-def _repeats_within(shard: _Shard, later: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Runs of the strings at ``later``, which the shard has at ``origins`` already."""
-    order = np.argsort(later)
-    later, origins = later[order], origins[order]
-    certain, base = shard.owners[origins] < shard.owners[later], np.int64(shard.start)
-    apart = arrays.changes(later - np.arange(len(later)))
-    firsts, counts = arrays.runs(apart | arrays.changes(np.where(certain, 0, later - origins)))
-    origins = np.where(certain[firsts], _CERTAIN, base + origins[firsts])
-    return _records(_REPEAT, base + later[firsts], counts, origins)
-
-
-def _repeated_strings(repeats: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each document's runs of repeated strings start and stop, with echoes resolved."""
-    certain, echoes = repeats[repeats["origin"] == _CERTAIN], repeats[repeats["origin"] != _CERTAIN]
-    steps = np.zeros(offsets[-1] + 1, np.int8)
-    steps[certain["start"]] += 1
-    steps[certain["start"] + certain["strings"]] -= 1
-    flags = np.cumsum(steps, dtype=np.int8).view(bool)
-    lots = arrays.offsets_of(echoes["strings"])[:-1] // MAX_SHARD_BYTES
-    for lot in np.split(echoes, np.flatnonzero(np.diff(lots)) + 1):
-        verdicts = flags[arrays.ranges(lot["origin"], lot["strings"])]
-        flags[arrays.ranges(lot["start"], lot["strings"])] = verdicts
-    crossed = np.unique(offsets[flags[offsets] & flags[offsets - 1]])
-    edges = np.sort(np.r_[np.flatnonzero(np.diff(flags, prepend=False)), crossed, crossed])
-    return edges[::2], edges[1::2]
-
-
-def _cut(group: _Group, parcels: pa.Table, length: int, whole_characters: bool) -> pa.Table:
-    """A group's rows with their repeated strings joined into spans, and the bytes left over."""
-    starts, stops = _repeated_strings(_open(parcels, _REPEAT)[0], group.offsets)
-    ends, rows = stops + length - 1, group.row_at(starts)
-    if whole_characters:
-        continues = np.append(group.data & 0xC0 == 0x80, False)
-        continues[group.offsets] = False
-        for _ in range(3):
-            starts, ends = starts - continues[starts], ends + continues[ends]
-    ends, opens = np.maximum.accumulate(ends), arrays.changes(rows)
-    opens[1:] |= starts[1:] > ends[:-1]
-    firsts, counts = arrays.runs(opens)
-    starts, ends, rows = starts[firsts], ends[firsts + counts - 1], rows[firsts]
-
-    sizes = np.diff(group.offsets)
-    removed = np.bincount(rows, ends - starts, len(sizes)).astype(np.int64)
-    stretches = np.diff(np.column_stack((starts, ends)).ravel(), prepend=0, append=len(group.data))
-    kept = group.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    spans = pa.StructArray.from_arrays(
-        [starts - group.offsets[rows], ends - group.offsets[rows]], ["start", "end"]
-    )
-    span_offsets = arrays.offsets_of(np.bincount(rows, minlength=len(sizes))).astype(np.int32)
-    carried = group.rows.drop_columns(["owner", "text", "group"])
-    found = {
-        "n_bytes": sizes,
-        "n_removed": removed,
-        "spans": pa.ListArray.from_arrays(span_offsets, spans),
-        "kept": arrays.binary_array(kept, arrays.offsets_of(sizes - removed)),
-    }
-    return pa.table(dict(zip(carried.column_names, carried.columns)) | found)
-
-
-def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the bytes of this length from each start."""
-    words, hashes = arrays.eight_bytes(data), np.zeros(len(starts), np.uint64)
-    for offset in range(0, length, 8):
-        hashes = arrays.scramble(hashes ^ words[starts + offset] << 8 * max(0, offset + 8 - length))
-    return hashes
-
-
-def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return pc.is_in(keys, pa.array(known)).to_numpy(zero_copy_only=False)
-
-
-def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
-    records = np.empty(len(fields[0]), layout)
-    for name, values in zip(layout.names, fields, strict=True):
-        records[name] = values
-    return records
-
-
-def _post(
-    receivers: np.ndarray, sender: int, records: np.ndarray, settled: bool = False
-) -> pa.Table:
-    """Pack records into one parcel for each receiver."""
-    order = np.argsort(receivers)
-    firsts, counts = arrays.runs(arrays.changes(receivers[order]))
-    return pa.table(
-        {
-            "receiver": receivers[order[firsts]],
-            "sender": np.full(len(firsts), sender),
-            "settled": np.full(len(firsts), settled),
-            "records": arrays.binary_array(records.take(order), arrays.offsets_of(counts)),
-        }
-    )
-
-
-def _together(parcels: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(parcels or [_post(np.empty(0, np.int64), 0, np.empty(0, _REPEAT))])
-
-
-def _open(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of these parcels, and the sender of each."""
-    data, offsets = arrays.flat_bytes(parcels["records"])
-    counts = np.diff(offsets) // layout.itemsize
-    return data.view(layout), np.repeat(parcels["sender"].to_numpy(), counts)
