@@ -75,6 +75,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         )
         sound = rows.where("not base_failed")
         groups = stage(_reference_groups(sound, rules.min_group))
+        # A document counts for its source, its language and the corpus, where those are needed.
         within = F.explode(F.array(*(F.slice("own", 1, depth) for depth in range(3))))
         points = sound.select(within.alias("group"), "x").join(groups, "group", "left_semi")
         points = stage(points.withColumn("group", F.xxhash64(F.to_json("group"))))
