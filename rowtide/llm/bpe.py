@@ -57,13 +57,11 @@ def encode(
         return pa.table(columns)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.in_chunks(batches, CHUNK_BYTES):
-            ids, offsets = model_of(tokenizer).encode(rows["text"])
+        for rows, ids, offsets in _encoded(batches, tokenizer):
             yield from finished(rows["doc_id"], ids, offsets).to_batches()
 
     def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.in_chunks(batches, CHUNK_BYTES):
-            ids, offsets = model_of(tokenizer).encode(rows["text"])
+        for rows, ids, offsets in _encoded(batches, tokenizer):
             yield rows.append_column("ids", id_column(ids, offsets, packed=True))
 
     def join_leaves(leaves: pa.Table) -> pa.Table:
@@ -113,6 +111,18 @@ def decode(rows: DataFrame, tokenizer: str, ids: Column | str = "ids") -> DataFr
     return rows.withColumn("decoded", F.arrow_udf(texts, "string")(ids))
 
 
+def _encoded(
+    batches: Iterator[pa.RecordBatch], tokenizer: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Chunks of rows, each with the ids of its texts and the offsets that bound them."""
+    encoder = None
+    for rows in arrays.in_chunks(batches, CHUNK_BYTES):
+        encoder = model_of(tokenizer).encode
+        yield rows, *encoder(rows["text"])
+    if encoder:
+        encoder.forget()
+
+
 def _leaves(batches: Iterator[pa.RecordBatch], leaf_chars: int) -> Iterator[pa.RecordBatch]:
     for rows in arrays.in_chunks(batches, CHUNK_BYTES):
         for doc_id, text in zip(rows["doc_id"], arrays.python_texts(rows["text"])):

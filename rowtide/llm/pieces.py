@@ -68,6 +68,11 @@ class PieceEncoder:
         data, offsets = arrays.flat_bytes(encoded.take(coded.indices))
         return data.view(ID_TYPE), offsets[bounds] // ID_TYPE.itemsize
 
+    def forget(self) -> None:
+        """Free the memory of the pieces seen, for whatever the worker is given to do next."""
+        self._known.clear()
+        pa.default_memory_pool().release_unused()
+
     def _look_up(self, pieces: np.ndarray) -> list[bytes]:
         known, found = self._known, list(map(self._known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
