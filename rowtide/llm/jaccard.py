@@ -58,7 +58,7 @@ class JaccardJoin:
     threshold: float = 0.8
     recall: float = 0.999
     max_hashes: int = 256
-    block_grams: int = 750_000
+    block_grams: int = 400_000
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -39,7 +39,7 @@ def edited(words: list[str], rng: random.Random, edits: int) -> list[str]:
     return [f"x{rng.randrange(9)}" if i in places else word for i, word in enumerate(words)]
 
 
-@pytest.mark.parametrize("block_grams", [750_000, 6000])
+@pytest.mark.parametrize("block_grams", [JaccardJoin.block_grams, 6000])
 def test_classes_and_links_match_brute_force(spark, block_grams):
     rng, base, drifting = random.Random(4), prose("base", 150).split(), prose("drift", 150).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, *[" ".join(base)] * 5, "\n".join(base)]
