@@ -20,8 +20,9 @@ from rowtide.store.folders import Stage, materialize, staged
 
 ANY = "*"
 
-# An epoch is cut into 2**12 slices by hash, and only the one where the budget ends is sorted.
-_SLICE_BITS = 12
+# An epoch is cut into slices by the first bits of a hash. The slice in which the budget ends is cut
+# again by more bits, and only what then remains is sorted.
+_SLICE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -157,9 +158,10 @@ def _last_places(sized: DataFrame, leaves: DataFrame, stage: Stage) -> DataFrame
     placed = sized.join(leaves.where("rest > 0"), "path").withColumn(
         "place", F.xxhash64("id", "epochs")
     )
-    placed = placed.withColumn("slice", F.shiftright("place", 64 - _SLICE_BITS))
-    last_slice = placed.drop("rest").join(stage(_crossing(placed, "slice")), ["path", "slice"])
-    return _crossing(last_slice, "place").select("path", F.col("place").alias("last_place"))
+    for bits in _SLICE_BITS:
+        placed = placed.withColumn("slice", F.shiftright("place", 64 - bits))
+        placed = placed.drop("rest").join(stage(_crossing(placed, "slice")), ["path", "slice"])
+    return _crossing(placed, "place").select("path", F.col("place").alias("last_place"))
 
 
 def _crossing(rows: DataFrame, step: str) -> DataFrame:
