@@ -2,14 +2,15 @@
 
 1. Documents with equal n-gram sets become one *node*, named after the smallest of their ids.
 2. Nodes are shuffled on their band hashes. Two that meet in a bucket are candidates.
-3. Candidates are never listed pair by pair, since a bucket of near copies holds too many. Nodes
-   instead gather in *cells* around the least node near them, and a large cell is cut into blocks.
-   Two blocks form a *tile* if their cells are the same or share a bucket.
-4. A task verifies a tile's pairs on their full n-gram sets. Every candidate pair lies in exactly
-   one tile, so each link is counted once. Only counts and one edge per node leave the task.
-
-Memory is bounded by the tile. Time grows with the square of a group of *different* near copies,
-as its number of links does, but that work is spread over all its tiles.
+3. Candidates gather in cells, which are cut into blocks and tiles; see :mod:`rowtide.llm.tiles`.
+4. One pass over the cells of many blocks *settles* large groups, whose inner pairs then need no
+   comparison. Jaccard distance is a metric, so the nodes within half the allowed distance of a
+   pivot are all linked to each other. Where only classes are wanted, any connected group will do.
+5. A task verifies a tile's pairs on their full n-gram sets. Every other candidate pair lies in
+   exactly one tile, so each link is counted once. Only counts and one edge per node leave the task.
+
+Memory is bounded by the tile. A cell takes time in its size times the number of its nodes that are
+not settled, and that work is spread over all its tiles.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm import arrays, shingles
+from rowtide.llm import arrays, shingles, tiles
 from rowtide.llm.cluster import (
     file_limit,
     shuffle_partitions,
@@ -37,8 +38,8 @@ from rowtide.llm.components import connected_components
 from rowtide.operators.keys import WantedKeys
 from rowtide.store.folders import Stage, materialize, staged
 
-# A node fills a block like at least this many n-grams, which bounds the pairs in a tile.
-_LEAST_WEIGHT = 400
+# Verifying all tiles of a cell of so few blocks costs less than settling some of it first.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,11 @@ class JaccardJoin:
         """The bands and rows that reach the recall."""
         return shingles.Banding.choose(self.threshold, self.recall, self.max_hashes)
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold in whole numbers, so that a pair right at it is a link."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
@@ -80,12 +86,12 @@ def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
     an id are one document, with the text of least hash. Rows without an id are left out, and other
     columns are ignored.
     """
-    return _classes(docs, join).drop("text_hash", "rows")
+    return _classes(docs, join, count_links=True).drop("text_hash", "rows")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of the first document of each class, and the rows that have no id to be joined by."""
-    classes = _classes(docs, join)
+    classes = _classes(docs, join, count_links=False)
     doubtful = classes.where("doc_id != class_id or rows > 1").select("doc_id")
     kept = WantedKeys.measure(doubtful).others(docs)
 
@@ -97,7 +103,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return kept.union(copies.dropDuplicates(key).drop(key[1]))
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
@@ -105,18 +111,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     signed = with_text_columns(texts, sign, "set_hash binary, n_grams long, bands array<long>")
     with staged(signed.drop("text")) as signed, side_tables(docs) as stage:
         members = stage(_equal_sets(signed))
-        nodes = members.where("doc_id = node")
-        buckets = stage(_shared_buckets(nodes))
-        tiles = _tiles(buckets, stage(_cells(buckets, nodes, stage)), join, stage)
-        verified = stage(
-            WantedKeys.measure(tiles.select("node"))
-            .matching(texts.withColumnRenamed("doc_id", "node"))
-            .join(tiles, ["node", "text_hash"])
-            .select("node", "copies", "text", F.inline("tiles"))
-            .repartition(shuffle_partitions(docs.sparkSession), "low", "high")
-            .groupBy("low", "high")
-            .applyInArrow(lambda tile: _verify(tile, join), "node long, root long, links long")
-        )
+        verified = _Verifier(texts, join, stage, count_links).links(members.where("doc_id = node"))
         classes = members.join(stage(_linked_nodes(verified, stage)), "node", "left").select(
             "doc_id",
             F.coalesce("class_id", "node").alias("class_id"),
@@ -124,9 +119,74 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
             "text_hash",
             "rows",
         )
+        classes = classes if count_links else classes.drop("n_links")
         return materialize(classes.coalesce(file_limit(docs)))
 
 
+@dataclass(frozen=True)
+class _Verifier:
+    """Finds links as rows of a ``node``, a ``root`` that it is connected to and a share of its
+    ``links``. Those shares add up to its number of links only if ``count_links`` is set.
+    """
+
+    texts: DataFrame
+    join: JaccardJoin
+    stage: Stage
+    count_links: bool
+
+    def links(self, nodes: DataFrame) -> DataFrame:
+        """The links between all candidates among these nodes."""
+        buckets = self.stage(_shared_buckets(nodes))
+        cells = self._in_blocks(tiles.gather_cells(buckets, nodes))
+        crowded = cells.where(F.col("blocks") > _FEW_BLOCKS)
+        if not crowded.count():
+            return self._between_candidates(buckets, cells)
+        settled = self._settle(crowded)
+        # The parts of a split cell share a bucket, so that all pairs between them are verified.
+        former = crowded.select("node", F.xxhash64("cell"))
+        buckets = buckets.select("node", "bucket").union(former)
+        cells = self._in_blocks(tiles.set_apart(cells, settled))
+        return settled.union(self._between_candidates(buckets, cells))
+
+    def _settle(self, cells: DataFrame) -> DataFrame:
+        """The inner links of the groups that fill more than a block and need no comparisons."""
+        threshold = self.join.exact_threshold
+        if self.count_links:
+            near_pivot = self._in_tiles(tiles.pivot_tiles(cells), (1 + threshold) / 2)
+            groups = near_pivot.select("node", "root").distinct()
+        else:
+            linked = _linked_nodes(self._in_tiles(tiles.panel_tiles(cells), threshold), self.stage)
+            groups = linked.select("node", F.col("class_id").alias("root"))
+        members = self.stage(groups.join(cells.select("node", "copies", "weight"), "node"))
+        sized = with_group_values(
+            members, "root", "node", load=(F.sum, "weight"), documents=(F.sum, "copies")
+        )
+        large = sized.where(F.col("load") > self.join.block_grams)
+        return self.stage(large.selectExpr("node", "root", "documents - copies as links"))
+
+    def _in_blocks(self, cells: DataFrame) -> DataFrame:
+        return self.stage(tiles.in_blocks(self.stage(cells), self.join.block_grams))
+
+    def _between_candidates(self, buckets: DataFrame, cells: DataFrame) -> DataFrame:
+        layout = tiles.candidate_tiles(buckets, cells, self.stage)
+        return self._in_tiles(layout, self.join.exact_threshold)
+
+    def _in_tiles(self, layout: DataFrame, threshold: Fraction) -> DataFrame:
+        """Send each node's text to its tiles, and verify those."""
+        layout, words = self.stage(layout), self.join.words
+        return self.stage(
+            WantedKeys.measure(layout.select("node"))
+            .matching(self.texts.withColumnRenamed("doc_id", "node"))
+            .join(layout, ["node", "text_hash"])
+            .select("node", "copies", "text", F.inline("tiles"))
+            .repartition(shuffle_partitions(layout.sparkSession), "low", "high")
+            .groupBy("low", "high")
+            .applyInArrow(
+                lambda tile: _verify(tile, words, threshold), "node long, root long, links long"
+            )
+        )
+
+
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """One row per document, with its node and the number of documents in that."""
     lone = F.col("doc_id").cast("string").cast("binary")
@@ -149,41 +209,6 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return shared.drop("last").withColumn("first", F.min("first").over(Window.partitionBy("node")))
 
 
-def _cells(buckets: DataFrame, nodes: DataFrame, stage: Stage) -> DataFrame:
-    """Each candidate with its ``cell``, the least node within two buckets, and that cell's load."""
-    reached = with_group_values(buckets, "bucket", "node", cell=(F.min, "first"))
-    cells = reached.groupBy("node").agg(F.min("cell").alias("cell"))
-    cells = stage(cells.join(nodes.select("node", "text_hash", "copies", "n_grams"), "node"))
-    weight = F.greatest("n_grams", F.lit(_LEAST_WEIGHT))
-    return with_group_values(cells, "cell", "node", load=(F.sum, weight), size=(F.sum, F.lit(1)))
-
-
-def _tiles(buckets: DataFrame, cells: DataFrame, join: JaccardJoin, stage: Stage) -> DataFrame:
-    """Each candidate with its tiles: the ``low`` and ``high`` block, and which one it is in."""
-    cells = cells.withColumn("blocks", F.least(F.ceil(F.col("load") / join.block_grams), "size"))
-    homes = cells.select("node", F.struct("cell", "blocks").alias("partner"))
-    present = buckets.join(homes, "node").select("bucket", "partner").distinct()
-    mixed = present.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
-    visits = buckets.join(stage(mixed), "bucket").select("node", "partner").union(homes)
-
-    own = F.xxhash64("cell", F.pmod(F.xxhash64("node"), "blocks"))
-
-    def tiles_with(partner):
-        numbers = F.sequence(F.lit(0).cast("long"), partner["blocks"] - 1)
-        return F.transform(
-            F.transform(numbers, lambda number: F.xxhash64(partner["cell"], number)),
-            lambda other: F.struct(
-                F.least(own, other).alias("low"),
-                F.greatest(own, other).alias("high"),
-                (own > other).alias("in_high"),
-            ),
-        )
-
-    partners = visits.groupBy("node").agg(F.collect_set("partner").alias("partners"))
-    tiles = F.flatten(F.transform("partners", tiles_with)).alias("tiles")
-    return stage(cells.join(partners, "node").select("node", "text_hash", "copies", tiles))
-
-
 def _linked_nodes(verified: DataFrame, stage: Stage) -> DataFrame:
     """Add up each node's links, and unite the classes that it has in different tiles."""
     per_node = Window.partitionBy("node")
@@ -210,7 +235,7 @@ def _sign(texts: pa.Array, join: JaccardJoin, banding: shingles.Banding) -> list
     return [pa.array(digests, pa.binary()), pa.array(counts), bands]
 
 
-def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
+def _verify(tile: pa.Table, words: int, threshold: Fraction) -> pa.Table:
     """A tile's linked nodes, with the least node that each is connected to and its link count."""
     _, distinct = np.unique(tile["node"].to_numpy(), return_index=True)
     in_high = tile["in_high"].to_numpy()[distinct]
@@ -218,10 +243,10 @@ def _verify(tile: pa.Table, join: JaccardJoin) -> pa.Table:
     left = slice(0, size - int(in_high.sum()))
     right = left if tile["low"][0] == tile["high"][0] else slice(left.stop, size)
 
-    grams, sizes = shingles.word_grams(tile["text"], join.words)
+    grams, sizes = shingles.word_grams(tile["text"], words)
     shared = shingles.overlaps(grams, sizes, left, right)
-    # shared / (a + b - shared) >= p / q, in whole numbers so that a pair right at it is a link.
-    p, q = Fraction(join.threshold).limit_denominator(10**6).as_integer_ratio()
+    # A link has shared / (a + b - shared) >= p / q.
+    p, q = threshold.as_integer_ratio()
     linked = np.zeros((size, size), bool)
     for row, counts in enumerate(shared):
         linked[row, right] = counts * np.int64(p + q) >= p * (sizes[row] + sizes[right])

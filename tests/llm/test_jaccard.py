@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rowtide.llm import tiles
 from rowtide.llm.components import connected_components
 from rowtide.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_join
 from rowtide.llm.shingles import Banding, band_hashes, overlaps, word_grams
@@ -54,6 +55,42 @@ def test_classes_and_links_match_brute_force(spark, block_grams):
     assert bag(found) == dict.fromkeys(brute_force(rows), 1)
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """For each join, how many texts it sent to the tiles of candidates that were not settled."""
+    counts, lay_out = [], tiles.candidate_tiles
+
+    def counting(*arguments):
+        layout = lay_out(*arguments)
+        counts.append(layout.selectExpr("explode(tiles)").count())
+        return layout
+
+    monkeypatch.setattr(tiles, "candidate_tiles", counting)
+    return counts
+
+
+def test_a_large_tight_group_is_settled_without_comparing_its_pairs(spark, texts_sent):
+    base, join = prose("template", 150), JaccardJoin(block_grams=20_000)
+    docs = documents(spark, [(n, f"{base} serial{n % 1500}") for n in range(2000)])
+    assert bag(jaccard_join(docs, join)["class_id", "n_links"]) == {(0, 1999): 2000}
+    assert bag(drop_near_duplicates(docs, join).select("doc_id")) == {(0,): 1}
+    assert texts_sent == [0, 0]
+
+
+def test_links_between_a_settled_group_and_its_fringe_are_all_found(spark, texts_sent):
+    rng, base = random.Random(8), prose("core", 200).split()
+    edits = [0, *[1] * 150, *(rng.randint(2, 7) for _ in range(40))]
+    texts = [" ".join(edited(base, rng, count)) for count in edits]
+    rows = dict(enumerate([*texts, *texts[::20], *ODD_TEXTS]))
+    docs, join = documents(spark, rows.items()), JaccardJoin(block_grams=4000)
+    expected = brute_force(rows)
+    assert bag(jaccard_join(docs, join)) == dict.fromkeys(expected, 1)
+    kept = drop_near_duplicates(docs, join).select("doc_id")
+    assert bag(kept) == {(class_id,): 1 for _, class_id, _ in expected}
+    # Without settling, each text would go to the tiles of some nineteen blocks.
+    assert all(0 < sent < 10 * len(texts) for sent in texts_sent)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose("kept", 100)
     rows = [(2, text), (2, text), (3, text + " more"), (4, None), (5, None), (None, text)]
